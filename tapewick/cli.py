@@ -1,0 +1,203 @@
+"""Run the trade jobs and queries from the command line."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tapewick import schemas
+from tapewick.functions.times import hour_id_at, wall_clock
+from tapewick.maintenance import inspection, replication
+from tapewick.maintenance.compaction import compact
+from tapewick.operators import candles
+from tapewick.operators.inventory import MIB, TARGET_FILE_BYTES
+from tapewick.plans.registry import named_queries
+from tapewick.session import build_session
+from tapewick.sources.catalog import run_sql
+from tapewick.sources.dataset import stream_parquet
+from tapewick.sources.log import LATEST, open_log
+from tapewick.sources.scratch import new_folder
+from tapewick.sources.table import ParquetTable
+from tapewick.streaming import runner
+from tapewick.streaming.ingest import WIDE_TRIGGER_SECONDS, start_preview
+from tapewick.streaming.publisher import start_publisher
+from tapewick.streaming.service import Settings, run_service
+
+_LOG_HELP = "a log folder, or kafka://servers/topic"
+_TRIGGER_HELP = 'seconds between micro-batches, or "once"'
+
+
+def publish(options: argparse.Namespace) -> None:
+    """Publish captured feed messages to the trade log."""
+    spark = build_session("tapewick publish")
+    messages = stream_parquet(spark, options.feed, schemas.FEED_MESSAGE)
+    products = spark.read.schema(schemas.PRODUCT).parquet(options.products)
+    log = open_log(options.log)
+    runner.finish(start_publisher(messages, products, log, options.exchange, options.checkpoint, options.trigger))
+
+
+def ingest(options: argparse.Namespace) -> None:
+    """Run the ingest service, as set up by the TAPEWICK_* environment variables."""
+    settings = Settings.from_environment()
+    run_service(build_session("tapewick ingest"), settings)
+
+
+def watch(options: argparse.Namespace) -> None:
+    """Print parsed trades as they reach the log."""
+    spark = build_session("tapewick watch")
+    checkpoint = new_folder(spark, "watch")
+    records = open_log(options.log).read_stream(spark, checkpoint, options.start)
+    runner.finish(start_preview(records, checkpoint, options.trigger, options.rows))
+
+
+def show_candles(options: argparse.Namespace) -> None:
+    """Show the recent candles of a table that the ingest service writes."""
+    trades = ParquetTable.open(build_session("tapewick candles"), options.table).read()
+    chosen = (options.symbol, options.bucket_seconds, options.lookback_hours, options.clock)
+    _deliver(candles.recent_candles(trades, *chosen, prune_hours=True), options)
+
+
+def describe(options: argparse.Namespace) -> None:
+    """Show a stored table's columns, size and commits."""
+    table = ParquetTable.open(build_session("tapewick describe"), options.table)
+    table.read().printSchema()
+    inspection.detail(table).show(truncate=False, vertical=True)
+    inspection.history(table).orderBy("table_version", ascending=False).show(options.rows, truncate=False)
+
+
+def compact_table(options: argparse.Namespace) -> None:
+    """Merge the small files of a table that nothing else is writing to."""
+    table = ParquetTable.open(build_session("tapewick compact"), options.table)
+    before_hour = options.before_hour or hour_id_at(wall_clock())
+    hours = compact(table, before_hour, int(options.target_mib * MIB), options.min_input_files, options.rewrite_all)
+    print(f"rewrote {len(hours)} hours before {before_hour}")
+
+
+def sync(options: argparse.Namespace) -> None:
+    """Bring a copy of a table level with it, hour by hour."""
+    source = ParquetTable.open(build_session("tapewick sync"), options.table)
+    copy = ParquetTable(source.spark, options.copy, source.schema)
+    replication.sync_hours(source.read(), copy).groupBy("action").count().show()
+
+
+def sql(options: argparse.Namespace) -> None:
+    """Answer SQL over Parquet tables."""
+    spark = build_session("tapewick sql")
+    views = {name: spark.read.parquet(path) for name, path in options.view}
+    _deliver(run_sql(spark, options.text, views, dict(options.set)), options)
+
+
+def query(options: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    queries = named_queries()
+    if options.name not in queries:
+        raise ValueError(f'there is no query called {options.name!r}; see "list"')
+    keywords = _keywords(queries[options.name], dict(options.set))
+    _deliver(queries[options.name](build_session(f"tapewick {options.name}"), options.data_dir, **keywords), options)
+
+
+def list_queries(options: argparse.Namespace) -> None:
+    """List the ready-made queries and their parameters."""
+    for name, function in named_queries().items():
+        print(f"{name}({', '.join(function.__kwdefaults__ or {})})\n    {inspect.getdoc(function)}")
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _keywords(function: Callable, texts: dict[str, str]) -> dict[str, Any]:
+    """Read each text as the type of the default that it replaces."""
+    defaults = function.__kwdefaults__ or {}
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        raise ValueError(f"{function.__name__} takes {sorted(defaults)}, not {unknown}")
+    readers = {int: int, float: float, datetime: datetime.fromisoformat}
+    return {name: readers.get(type(defaults[name]), str)(text) for name, text in texts.items()}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tapewick", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    delivered = argparse.ArgumentParser(add_help=False, parents=[shown])
+    delivered.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
+    assignments = {"type": _assignment, "action": "append", "default": []}
+
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=parents)
+        added.set_defaults(action=action)
+        return added
+
+    arguments = command("publish", publish)
+    arguments.add_argument("feed", help="a Parquet folder of captured messages")
+    arguments.add_argument("products", help="the Parquet table of subscribed products")
+    arguments.add_argument("log", help=_LOG_HELP)
+    arguments.add_argument("--checkpoint", required=True)
+    arguments.add_argument("--exchange", required=True, help="the venue's name")
+    arguments.add_argument("--trigger", type=runner.parse_trigger, default=1, help=_TRIGGER_HELP)
+
+    command("ingest", ingest)
+
+    arguments = command("watch", watch, shown)
+    arguments.add_argument("log", help=_LOG_HELP)
+    arguments.add_argument("--start", default=LATEST, help='"earliest", "latest" or offsets as JSON')
+    arguments.add_argument("--trigger", type=runner.parse_trigger, default=WIDE_TRIGGER_SECONDS, help=_TRIGGER_HELP)
+
+    arguments = command("candles", show_candles, delivered)
+    arguments.add_argument("table", help="the table's folder")
+    arguments.add_argument("--symbol", help="by default, all symbols")
+    arguments.add_argument("--bucket-seconds", type=int, default=60, choices=candles.DASHBOARD_SIZES)
+    arguments.add_argument("--lookback-hours", type=int, default=6)
+    arguments.add_argument("--clock", type=datetime.fromisoformat, help="a local time; by default, now")
+
+    command("describe", describe, shown).add_argument("table", help="the table's folder")
+
+    arguments = command("compact", compact_table)
+    arguments.add_argument("table", help="the table's folder")
+    arguments.add_argument("--before-hour", metavar="YYYYMMDDHH", help="by default, the current local hour")
+    arguments.add_argument("--target-mib", type=float, default=TARGET_FILE_BYTES / MIB)
+    arguments.add_argument("--min-input-files", type=int, default=2)
+    arguments.add_argument("--rewrite-all", action="store_true", help="also rewrite hours that fit the target")
+
+    arguments = command("sync", sync)
+    arguments.add_argument("table", help="the table's folder")
+    arguments.add_argument("copy", help="the copy's folder, on any file system")
+
+    arguments = command("sql", sql, delivered)
+    arguments.add_argument("text")
+    arguments.add_argument("--view", metavar="NAME=PATH", help="make a table available by name", **assignments)
+    arguments.add_argument("--set", metavar="NAME=VALUE", help="bind the parameter :NAME", **assignments)
+
+    arguments = command("query", query, delivered)
+    arguments.add_argument("name")
+    arguments.add_argument("data_dir")
+    arguments.add_argument("--set", metavar="NAME=VALUE", help="set one of the query's parameters", **assignments)
+
+    command("list", list_queries)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tapewick").setLevel(logging.INFO)
+    try:
+        options.action(options)
+    except ValueError as error:
+        parser.error(str(error))

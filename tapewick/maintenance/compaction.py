@@ -43,6 +43,8 @@ def compact(
     eligible = files_per_hour(table).where(hour_is_before(before_hour) & (F.col("file_count") >= min_input_files))
     plan = _plan(eligible, target_file_bytes, rewrite_all)
     chosen = sorted(plan)
+    if chosen:
+        table.require_known_columns(chosen[0])
     for _ in range(MOST_PASSES):
         if not plan:
             break

@@ -1,4 +1,4 @@
-"""The declared layouts of messages, log records and tables. Nothing is ever inferred from data."""
+"""The declared layouts of messages, log records and tables."""
 
 from pyspark.sql import types as T
 

@@ -75,6 +75,12 @@ class ParquetTable:
     partition_column: str | None = "hour_id"
     name: str | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> ParquetTable:
+        """An existing table partitioned by `hour_id`, with the columns that its files have."""
+        found = spark.read.parquet(location).drop("hour_id", *schemas.LINEAGE.names)
+        return cls(spark, location, schemas.layout(found.schema, hour_id=schemas.STRING))
+
     @cached_property
     def folder(self) -> Location:
         return Location(self.spark, self.location)
@@ -122,6 +128,12 @@ class ParquetTable:
         listing = self._scan("binaryFile", schemas.layout(_LISTING, schemas.subset(self.schema, *partition)), partitions)
         return listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size_in_bytes"), *partition)
 
+    def require_known_columns(self, partition: Partition) -> None:
+        """Fail if a partition's files have columns that `schema` lacks, which a rewrite would lose."""
+        found = self.spark.read.parquet(self._partition_folder(partition).path).columns
+        if unknown := [name for name in found if name not in self.stored_schema.names]:
+            raise ValueError(f"{self.location} has columns that its schema lacks: {unknown}")
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong to: one value per folder, however many rows there are."""
         return [row[0] for row in rows.select(self.partition_column).distinct().collect()]

@@ -42,11 +42,12 @@ def start_final_candles(
     )
     is_timely = F.abs(F.unix_micros(instant) - F.unix_micros("log_timestamp")) <= tolerance_seconds * MICROS
     final = (
-        trades.where(is_timely)
-        .withWatermark("exchange_instant", f"{2 * tolerance_seconds} seconds")
-        .groupBy("symbol", F.window(instant, f"{width_seconds} seconds"))
+        candles.bucketed(trades.where(is_timely), width_seconds)
+        # A watermark starts at 1970, and would drop anything older as late.
+        .withColumn("event_time", F.greatest(instant, F.timestamp_seconds(F.lit(0))))
+        .withWatermark("event_time", f"{2 * tolerance_seconds} seconds")
+        .groupBy(*candles.CANDLE_KEY, F.window("event_time", f"{width_seconds} seconds"))
         .agg(*candles.of_trades())
-        .withColumn("bucket_start", to_local(F.col("window.start"), zone))
         .transform(candles.with_prices)
     )
 
