@@ -1,7 +1,8 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,11 @@ from tapewick.plans import audits, bars, dashboard, estimates, indicators, inven
 MODULES = (dashboard, bars, pairs, indicators, estimates, audits, log, inventory, tables, streams)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: member
-        for module in MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
