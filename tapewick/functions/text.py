@@ -15,7 +15,9 @@ def as_text(data: Column) -> Column:
 
 def is_blank(data: Column) -> Column:
     """Whether bytes are null, empty, or only spaces, tabs and line breaks."""
-    return data.isNull() | (F.btrim(data.cast("string"), F.lit(" \t\r\n")) == "")
+    # Trimming is slow, and only bytes that start with white space sort before "!".
+    may_be_blank = data < F.lit(b"!")
+    return data.isNull() | (may_be_blank & (F.btrim(data.cast("string"), F.lit(" \t\r\n")) == ""))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -25,7 +27,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
     the first closing brace is the last character, which is the usual case. Any other text must
     also parse as a member of an enclosing object.
     """
-    closes_at_end = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    before_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    closes_at_end = ~before_last_byte.contains("}") & text.endswith("}")
     enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
     is_complete = closes_at_end | F.from_json(enclosed, "complete boolean", _STANDARD_JSON).complete
     return F.when(is_complete, F.from_json(text, schema, _STANDARD_JSON))

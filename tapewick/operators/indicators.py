@@ -10,6 +10,7 @@ from tapewick.functions.times import DAY, MINUTE, slot_number
 from tapewick.functions.trades import turnover
 from tapewick.operators import candles, filters, ordered
 from tapewick.operators.candles import CANDLE_KEY
+from tapewick.sources.scratch import materialize
 
 # Candles per block. Weights inside a block span decay^BLOCK, which must stay in a double's range.
 BLOCK = 256
@@ -24,13 +25,14 @@ class Recurrence:
 
 
 def numbered_candles(trades: DataFrame, width_seconds: int, *columns: str) -> DataFrame:
-    """Candles of the usable trades with `columns`, each symbol's numbered from 0 without gaps."""
-    found = candles.candles(filters.usable(trades), width_seconds).select(*CANDLE_KEY, *columns)
-    # Counting by the candle's own columns gives both sides of the scan one plan, which Spark runs once.
-    one = F.coalesce(*columns).isNotNull().cast("bigint")
+    """Candles of the usable trades with `columns`, each symbol's numbered from 0 without gaps.
+
+    The candles are stored, so the several passes over them need only one over the trades.
+    """
+    found = materialize(candles.candles(filters.usable(trades), width_seconds).select(*CANDLE_KEY, *columns))
     day = slot_number(F.col("bucket_start"), DAY)
-    counted = ordered.running(found, ["symbol"], ["bucket_start"], [day], {"number": ordered.total(one)})
-    return counted.withColumn("number", F.col("number") - 1)
+    earlier = {"number": ordered.total(F.lit(1))}
+    return ordered.running(found, ["symbol"], ["bucket_start"], [day], earlier, inclusive=False)
 
 
 def solve(numbered: DataFrame, recurrences: Mapping[str, Recurrence], block_size: int = BLOCK) -> DataFrame:

@@ -2,33 +2,35 @@
 
 A window partitioned by symbol, or by log partition, hands a busy key's whole history to one task.
 Here the sequence is cut into chunks of bounded size instead. Each chunk is scanned on its own,
-and starts from the summaries of the chunks before it, which are scanned in the same way.
+behind one extra row that sums up all chunks before it. Those rows are scanned in the same way.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Aggregate = Callable[[Column | str], Column]
+
 
 @dataclass(frozen=True)
 class Fold:
-    """A value, how to aggregate it, and how to merge the aggregates of two stretches of rows."""
+    """A value, an aggregate that can be applied again to its own results, and its result over no rows."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
+    aggregate: Aggregate
+    over_nothing: int | None = None
 
 
 def total(value: Column) -> Fold:
     """The sum so far; 0 over no rows."""
-    return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+    return Fold(value, F.sum, over_nothing=0)
 
 
 def greatest(value: Column) -> Fold:
     """The greatest value so far; null over no rows."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(value, F.max)
 
 
 def number_chunks(number: Column) -> list[Column]:
@@ -50,32 +52,41 @@ def running(
     """Add one column per fold, over the rows with the same `keys` that come earlier in `order`.
 
     With `inclusive`, a row and its ties are folded in too; without it, `order` must have no ties.
-    `chunks` go from coarse to fine, and must never fall as `order` rises. Keys and chunks must not
-    be null. Collapse copies first: rows that tie in `order` cannot be parted.
+    `chunks` go from coarse to fine, and must never fall as `order` rises. Collapse copies first:
+    rows that tie in `order` cannot be parted.
+
+    The plan reads `rows` twice, the second time only to sum up the chunks. Spark shares the work
+    up to their last shuffle if both readings need the same columns; else store costly rows first.
     """
-    levels = [f"_chunk_{level}" for level in range(len(chunks))]
-    chunked = rows.withColumns(dict(zip(levels, chunks, strict=True)))
-    return _scan(chunked, list(keys), list(order), levels, folds, inclusive).drop(*levels)
+    levels = {f"_chunk_{level}": chunk for level, chunk in enumerate(chunks)}
+    values = {f"_{name}": fold.value for name, fold in folds.items()}
+    aggregates = {f"_{name}": fold.aggregate for name, fold in folds.items()}
+    scanned = _scan(rows.withColumns(levels | values), list(keys), list(order), list(levels), aggregates, inclusive)
+    results = {name: F.coalesce(f"_{name}", F.lit(fold.over_nothing)) for name, fold in folds.items()}
+    return scanned.withColumns(results).drop(*levels, *values)
 
 
 def _scan(
-    rows: DataFrame, keys: list[str], order: list[str], levels: list[str], folds: Mapping[str, Fold], inclusive: bool
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    levels: list[str],
+    aggregates: Mapping[str, Aggregate],
+    inclusive: bool,
 ) -> DataFrame:
-    chunk = keys + levels
+    """Replace each column named in `aggregates` by its aggregate so far."""
+    # Spark sorts fastest when the first column tells most rows apart.
+    chunk = [*reversed(levels), *keys]
+    if levels:
+        summaries = rows.groupBy(*chunk).agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
+        openings = _scan(summaries, keys, levels[-1:], levels[:-1], aggregates, inclusive=False)
+        rows = rows.withColumn("_is_own", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+        order = ["_is_own", *order]
     window = Window.partitionBy(*chunk).orderBy(*order)
     if not inclusive:
         window = window.rowsBetween(Window.unboundedPreceding, -1)
-    inside = {name: fold.aggregate(fold.value).over(window) for name, fold in folds.items()}
-    if not levels:
-        return rows.withColumns(inside)
-
-    summaries = rows.groupBy(*chunk).agg(
-        *[fold.aggregate(fold.value).alias(f"_{name}") for name, fold in folds.items()]
-    )
-    of_summaries = {f"_{name}": replace(fold, value=F.col(f"_{name}")) for name, fold in folds.items()}
-    carried = _scan(summaries, keys, levels[-1:], levels[:-1], of_summaries, inclusive=False)
-    merged = {name: fold.merge(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()}
-    return rows.join(carried, chunk).withColumns(inside).withColumns(merged).drop(*of_summaries)
+    scanned = rows.withColumns({name: aggregate(name).over(window) for name, aggregate in aggregates.items()})
+    return scanned.where("_is_own").drop("_is_own") if levels else scanned
 
 
 def with_previous(

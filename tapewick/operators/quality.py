@@ -1,11 +1,12 @@
 """What a stored trade table holds, and what is wrong with it: gaps, repeats and impossible values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import hour_id
 from tapewick.functions.trades import BUY, SELL, TRADE_IDENTITY, is_positive
 from tapewick.operators import filters, ordered
+from tapewick.sources.scratch import materialize
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -72,14 +73,11 @@ def deduplicate(trades: DataFrame) -> DataFrame:
 def id_gaps(trades: DataFrame) -> DataFrame:
     """The ranges of ids missing between each symbol's first and last, with the times on either side."""
     trade_id, previous_id = F.col("trade_id"), F.col("previous.trade_id")
-    ids = (
-        trades.dropna(subset=TRADE_IDENTITY)
-        .groupBy(*TRADE_IDENTITY)
-        .agg(F.min("exchange_time_ts").alias("time_after"), F.max("exchange_time_ts").alias("time_before"))
-    )
+    chunks = ordered.number_chunks(trade_id)
+    ends = materialize(_ends_of_runs(trades, chunks[-1]))
     return (
-        ordered.with_previous(ids, ["symbol"], "trade_id", ordered.number_chunks(trade_id), ["time_before"])
-        .where(previous_id + 1 < trade_id)
+        ordered.with_previous(ends, ["symbol"], "trade_id", chunks, ["time_before"])
+        .where(F.col("opens_run") & (previous_id + 1 < trade_id))
         .select(
             "symbol",
             (previous_id + 1).alias("first_missing_id"),
@@ -91,6 +89,27 @@ def id_gaps(trades: DataFrame) -> DataFrame:
     )
 
 
+def _ends_of_runs(trades: DataFrame, chunk: Column) -> DataFrame:
+    """The first and last id of each unbroken run inside a chunk of ids. No other id can border a gap."""
+    trade_id, neighbours = F.col("trade_id"), Window.partitionBy(chunk, "symbol").orderBy("trade_id")
+
+    def is_broken(lower: Column, higher: Column) -> Column:
+        return ~(higher - lower).eqNullSafe(1)
+
+    return (
+        trades.dropna(subset=TRADE_IDENTITY)
+        .groupBy(*TRADE_IDENTITY)
+        .agg(F.min("exchange_time_ts").alias("time_after"), F.max("exchange_time_ts").alias("time_before"))
+        .withColumns(
+            {
+                "opens_run": is_broken(F.lag(trade_id).over(neighbours), trade_id),
+                "closes_run": is_broken(trade_id, F.lead(trade_id).over(neighbours)),
+            }
+        )
+        .where(F.col("opens_run") | F.col("closes_run"))
+    )
+
+
 def quality_report(trades: DataFrame, products: DataFrame) -> DataFrame:
     """Per symbol: the rows with each kind of fault, the repeats, and the ids with conflicting prices."""
     has_id = F.col("trade_id").isNotNull()

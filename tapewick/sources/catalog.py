@@ -26,10 +26,15 @@ def create_table(
     location: str | None = None,
     provider: str = "parquet",
 ) -> None:
-    """Create a table and its namespace, each only if it is missing."""
+    """Create a table and its namespace, each only if it is missing.
+
+    Dropping a namespace deletes its folder. So one that is made for a table at a `location` gets
+    an empty folder beside that table, and never the folder that holds it.
+    """
     namespace = name.rpartition(".")[0]
     if namespace:
-        place = f" LOCATION {quote_text(posixpath.dirname(location))}" if location else ""
+        beside = location and posixpath.join(posixpath.dirname(location), f"_{namespace}.db")
+        place = f" LOCATION {quote_text(beside)}" if beside else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}{place}")
     columns = ", ".join(f"{quote_name(column.name)} {column.dataType.simpleString()}" for column in schema)
     statement = f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING {provider}"

@@ -153,11 +153,14 @@ class ParquetTable:
             return self._append(commit.stamp(rows.exceptAll(written), "append"))
 
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> None:
-        """Make rows from another source the whole table. After a failure, run it again."""
+        """Make rows from another source the whole table, whatever its layout was. After a failure, run it again."""
         self.create()
         stamped = (commit or Commit()).stamp(rows.select(*self.schema.names), "replace")
-        self._writer(self._spread(stamped)).option("partitionOverwriteMode", "static").save(mode="overwrite")
-        self._refresh_catalog()
+        writer = self._writer(self._spread(stamped)).option("partitionOverwriteMode", "static").mode("overwrite")
+        if self.name:
+            writer.saveAsTable(self.name)
+        else:
+            writer.save()
         self.expire_versions(utc_now())
 
     def overwrite_partitions(
