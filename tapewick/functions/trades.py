@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 BUY = "buy"
 SELL = "sell"
 
-# A trade is named by its symbol and id; symbols share ids.
-TRADE_IDENTITY = ["symbol", "trade_id"]
+# A trade is named by its id and its symbol, since symbols share ids. Spark sorts fastest by the id first.
+TRADE_IDENTITY = ["trade_id", "symbol"]
 
 
 def is_positive(name: str) -> Column:

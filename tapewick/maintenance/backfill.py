@@ -9,8 +9,9 @@ from tapewick.functions.times import LOCAL_ZONE, utc_now
 from tapewick.functions.trades import TRADE_IDENTITY
 from tapewick.operators import quality, reconcile
 from tapewick.operators.records import ACCEPTED, conform, to_narrow, with_hour_id, with_verdict
+from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached, materialize
-from tapewick.sources.table import Commit, ParquetTable
+from tapewick.sources.table import ParquetTable
 
 MIGRATED_TRADE = schemas.layout(schemas.NARROW_TRADE, old_hour_id=schemas.STRING)
 
@@ -21,7 +22,8 @@ def catch_up(table: ParquetTable, records: DataFrame, zone: str = LOCAL_ZONE) ->
     It needs no checkpoint, and running it again adds nothing.
     """
     table.finish_interrupted_rewrites()
-    return table.append(reconcile.not_yet_stored(to_narrow(records, zone), table.read()), Commit("catch-up"))
+    missing = reconcile.not_yet_stored(to_narrow(records, zone), table.read())
+    return table.append(missing, Commit("catch-up")).row_count
 
 
 def validate_into(records: DataFrame, accepted: ParquetTable, quarantine: ParquetTable, zone: str = LOCAL_ZONE) -> None:

@@ -1,7 +1,7 @@
 """Rewriting the many small files that streaming leaves behind into few of a target size."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ OVERSIZE = 1.8
 CLUSTERING = ("symbol", "exchange_time_ts")
 # Files are planned from the bytes before a rewrite, which tiny files inflate; later passes correct that.
 MOST_PASSES = 3
+# The files written in one step. This bounds the spare space needed and the work that a failure undoes.
+FILES_PER_STEP = 8192
 
 _SLOTS = schemas.layout(hour_id=schemas.STRING, first_slot=schemas.INT, slots=schemas.INT)
 
@@ -30,25 +32,26 @@ def compact(
     target_file_bytes: int = TARGET_FILE_BYTES,
     min_input_files: int = 2,
     rewrite_all: bool = False,
+    among: Collection[str] | None = None,
+    files_per_step: int = FILES_PER_STEP,
 ) -> list[str]:
     """Rewrite hours before `before_hour` that have at least `min_input_files`; return which.
 
     Unless `rewrite_all` is set, an hour whose files already fit the target is left alone, so a
     second run does nothing. Rows and their commit columns stay as they are. An interrupted run
-    loses nothing: the table's next writer completes it.
+    loses nothing: the table's next writer completes it. Given `among`, no other hour is even listed.
     """
     if target_file_bytes < 1:
         raise ValueError(f"target_file_bytes must be positive, got {target_file_bytes}")
     table.finish_interrupted_rewrites()
-    eligible = files_per_hour(table).where(hour_is_before(before_hour) & (F.col("file_count") >= min_input_files))
-    plan = _plan(eligible, target_file_bytes, rewrite_all)
+    is_eligible = hour_is_before(before_hour) & (F.col("file_count") >= min_input_files)
+    plan = _plan(files_per_hour(table, among).where(is_eligible), target_file_bytes, rewrite_all)
     chosen = sorted(plan)
     if chosen:
         table.require_known_columns(chosen[0])
     for _ in range(MOST_PASSES):
-        if not plan:
-            break
-        _rewrite(table, plan)
+        for step in _steps(plan, files_per_step):
+            _rewrite(table, step)
         split = [hour for hour, files in plan.items() if files > 1]
         plan = _plan(files_per_hour(table, split), target_file_bytes, rewrite_all=False) if split else {}
     return chosen
@@ -64,6 +67,19 @@ def _plan(hours: DataFrame, target_file_bytes: int, rewrite_all: bool) -> dict[s
     return plan
 
 
+def _steps(plan: Mapping[str, int], files_per_step: int) -> Iterator[dict[str, int]]:
+    """The plan in parts of whole hours, oldest first."""
+    step, files_in_step = {}, 0
+    for hour, files in sorted(plan.items()):
+        if step and files_in_step + files > files_per_step:
+            yield step
+            step, files_in_step = {}, 0
+        step[hour] = files
+        files_in_step += files
+    if step:
+        yield step
+
+
 def _rewrite(table: ParquetTable, plan: Mapping[str, int]) -> None:
     """Give every wanted file a task of its own, so a large hour is written by many."""
     *first_slots, slot_count = accumulate(plan.values(), initial=0)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tapewick import schemas
 from tapewick.functions.times import utc_now
+from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import materialize
-from tapewick.sources.table import Commit, ParquetTable
+from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -63,10 +64,7 @@ def sync_hours(source: DataFrame, copy: ParquetTable) -> DataFrame:
     source = source.select(*copy.schema.names)
     comparison = materialize(compare_hours(source, copy.read()))
     if hours := copy.partitions_of(comparison.where(F.col("action") != "skipped")):
-        is_differing = F.col("hour_id").isin([hour for hour in hours if hour is not None])
-        if None in hours:
-            is_differing |= F.col("hour_id").isNull()
-        stamped = Commit().stamp(source.where(is_differing), "sync")
+        stamped = Commit().stamp(source.where(copy.is_in(hours)), "sync")
         copy.create().expire_versions(utc_now())
         copy.overwrite_partitions(stamped, hours)
     return comparison

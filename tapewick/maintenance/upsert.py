@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tapewick.functions.times import utc_now
 from tapewick.operators.matching import absent_from, present_in
+from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached
-from tapewick.sources.table import Commit, ParquetTable
+from tapewick.sources.table import ParquetTable
 
 
 def upsert(
@@ -26,6 +27,7 @@ def upsert(
     """
     commit = commit or Commit()
     columns = table.schema.names
+    table.finish_interrupted_rewrites()
     if table.is_empty():
         table.append(rows, commit)
         return

@@ -17,7 +17,7 @@ from tapewick.functions.trades import BUY, SELL, tick
 from tapewick.operators import filters, ordered
 from tapewick.sources.scratch import cached, materialize
 
-SWEEP = ["symbol", "exchange_time_ts"]
+SWEEP = ["exchange_time_ts", "symbol"]
 # Each is -1, 0 or 1: the direction of the sweep, and of the step to it after a short or long pause.
 FEATURES = ["sweep_direction", "quick_step", "recent_step", "stale_step"]
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewick import schemas
+from tapewick.functions import id_sets
 from tapewick.functions.times import DAY, MINUTE, bucket_start, epoch_seconds, local_literal, seconds
 from tapewick.functions.trades import BUY, SELL, side_volume, tick, turnover
 from tapewick.operators import filters
@@ -152,8 +153,10 @@ def distinct_trade_candles(trades: DataFrame, width_seconds: int = 300, by_symbo
     """
     counted = (
         bucketed(trades, width_seconds)
+        .groupBy(id_sets.word("trade_id"), *CANDLE_KEY)
+        .agg(*of_trades(), id_sets.members("trade_id").alias("ids"))
         .groupBy(*CANDLE_KEY)
-        .agg(*of_trades(), F.count_distinct("trade_id").alias("trade_count"))
+        .agg(*of_partials(), id_sets.count_members("ids").alias("trade_count"))
     )
     result = with_prices(counted).select(
         "symbol",

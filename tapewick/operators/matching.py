@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 
 def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in `others`, which should hold each key once."""
+    """The rows whose keys occur in `others`, where they must have the same types."""
     return _join(rows, others, keys, "left_semi")
 
 
 def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `others`, which should hold each key once."""
+    """The rows whose keys do not occur in `others`, where they must have the same types."""
     return _join(rows, others, keys, "left_anti")
 
 
 def _join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+    """Join on the keys as one struct, whose nulls are equal, behind a hash that makes sorting cheap.
+
+    Copies in `others` collapse before the one shuffle that the join needs anyway. Copies in `rows`
+    are split by adaptive execution.
+    """
+    packed = {"_key_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    other_keys = others.withColumns(packed).select(*packed).distinct()
+    return rows.withColumns(packed).join(other_keys, list(packed), how).drop(*packed)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewick.functions import id_sets
 from tapewick.functions.times import hour_id
 from tapewick.functions.trades import BUY, SELL, TRADE_IDENTITY, is_positive
 from tapewick.operators import filters, ordered
@@ -39,13 +40,15 @@ def scan_profile(rows: DataFrame) -> DataFrame:
 def trades_per_minute(wide_trades: DataFrame, day: int) -> DataFrame:
     """Different trades in each minute of a day of the month: by id alone, and by symbol and id."""
     minute = ["exchange_minute", "exchange_hour"]
+    ids_with_symbol = F.when(F.col("symbol").isNotNull(), F.col("ids"))
     return (
         filters.on_day_of_month(wide_trades, day)
+        .groupBy(*minute, id_sets.word("trade_id").alias("word"), "symbol")
+        .agg(id_sets.members("trade_id").alias("ids"))
+        .groupBy(*minute, "word")
+        .agg(F.bit_or("ids").alias("ids"), id_sets.count_members(ids_with_symbol).alias("named"))
         .groupBy(*minute)
-        .agg(
-            F.count_distinct("trade_id").alias("trade_cnt"),
-            F.count_distinct(*TRADE_IDENTITY).alias("symbol_trade_cnt"),
-        )
+        .agg(id_sets.count_members("ids").alias("trade_cnt"), F.sum("named").alias("symbol_trade_cnt"))
         .orderBy(F.desc("exchange_hour"), F.desc("exchange_minute"))
     )
 

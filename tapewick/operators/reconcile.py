@@ -70,7 +70,8 @@ def feed_missing_from_log(messages: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.min("received_at").alias("first_received_at"), F.count("*").alias("messages"))
     )
     logged = parse_payloads(records, TRADE_IDENTITY).select(*TRADE_IDENTITY).distinct()
-    return received.join(logged, TRADE_IDENTITY, "left_anti")
+    missing = received.join(logged, TRADE_IDENTITY, "left_anti")
+    return missing.select("symbol", "trade_id", "first_received_at", "messages")
 
 
 def partition_health(records: DataFrame, products: DataFrame, saved_offsets: DataFrame) -> DataFrame:

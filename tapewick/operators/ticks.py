@@ -55,7 +55,7 @@ def _ranked(trades: DataFrame, rows_per_task: int) -> DataFrame:
     chunks = [
         F.floor(minute / (DAY // MINUTE)),
         F.when(is_crowded, epoch_seconds(time)).otherwise(minute * MINUTE),
-        F.struct(F.when(is_crowded, time).alias("time"), F.when(is_crowded, id_range).alias("ids")),
+        F.when(is_crowded, F.struct(time, id_range.alias("ids"))),
     ]
     distinct = (
         timed.groupBy("symbol", "minute", *_MARKET_ORDER)
@@ -68,15 +68,27 @@ def _ranked(trades: DataFrame, rows_per_task: int) -> DataFrame:
 def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     """The `count` largest different trades of each symbol and day.
 
-    Spark keeps only each task's own top rows before it shuffles for the ranking.
+    A first pass deals the ids into hands and finds each hand's greatest size. Those belong to
+    different trades, so nothing below the `count`th of them can place, and it is never shuffled.
     """
-    distinct = filters.usable(trades).where(F.col("trade_id").isNotNull()).select(*_TRADE, "size").distinct()
-    by_size = Window.partitionBy("symbol", "day_start").orderBy(F.desc("size"), "exchange_time_ts", "trade_id", "price")
+    day = ["symbol", "day_start"]
+    named = bucketed(filters.usable(trades).where(F.col("trade_id").isNotNull()), DAY, "day_start")
+    floors = (
+        named.groupBy(*day, F.pmod(F.hash("trade_id"), F.lit(4 * count)))
+        .agg(F.max("size").alias("least_size"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*day).orderBy(F.desc("least_size"))))
+        .where(F.col("place") == count)
+        .select(*day, "least_size")
+    )
+    by_size = Window.partitionBy(*day).orderBy(F.desc("size"), "exchange_time_ts", "trade_id", "price")
     return (
-        bucketed(distinct, DAY, "day_start")
+        named.join(measured(floors), day, "left")
+        .where(F.col("size") >= F.zeroifnull("least_size"))
+        .select("day_start", *_TRADE, "size")
+        .distinct()
         .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= count)
-        .select("symbol", "day_start", "place", *_TRADE[1:], "size", turnover().alias("turnover"))
+        .select(*day, "place", *_TRADE[1:], "size", turnover().alias("turnover"))
     )
 
 

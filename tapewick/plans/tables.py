@@ -10,14 +10,16 @@ from tapewick import schemas
 from tapewick.maintenance import backfill, inspection
 from tapewick.operators import records
 from tapewick.plans.defaults import NARROW_TABLE, WIDE_TABLE, work_folder
+from tapewick.sources.commits import Commit
 from tapewick.sources.dataset import read_input
-from tapewick.sources.table import Commit, ParquetTable
+from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
 
 
 def _working_copy(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> ParquetTable:
     rows = read_input(spark, data_dir, name.rpartition(".")[2])
     table = Warehouse(spark, work_folder(spark, output_dir)).table(name, rows.schema).create()
+    table.finish_interrupted_rewrites()
     if table.is_empty():
         table.append(rows)
     return table

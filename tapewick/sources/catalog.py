@@ -25,6 +25,7 @@ def create_table(
     partition_column: str | None,
     location: str | None = None,
     provider: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Create a table and its namespace, each only if it is missing.
 
@@ -38,6 +39,9 @@ def create_table(
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}{place}")
     columns = ", ".join(f"{quote_name(column.name)} {column.dataType.simpleString()}" for column in schema)
     statement = f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING {provider}"
+    if options:
+        listed = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in options.items())
+        statement += f" OPTIONS ({listed})"
     if partition_column:
         statement += f" PARTITIONED BY ({quote_name(partition_column)})"
     if location:

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from tapewick.operators.inventory import TARGET_FILE_BYTES
 from tapewick.sources.catalog import create_table, quote_name, quote_text
+from tapewick.sources.commits import Commit, Written
 from tapewick.sources.scratch import cached
-from tapewick.sources.table import Commit
 
 
 def _timestamp(moment: datetime) -> str:
@@ -71,16 +71,16 @@ class IcebergTable:
             f" FROM {quote_name(self.name)}.snapshots"
         )
 
-    def append(self, rows: DataFrame, commit: Commit | None = None) -> int:
-        """Add rows in one snapshot and return how many. A retry whose snapshot exists adds none."""
+    def append(self, rows: DataFrame, commit: Commit | None = None) -> Written:
+        """Add rows in one snapshot. A retry whose snapshot exists adds none."""
         commit = commit or Commit()
         if commit.is_retry and not self.history().where(F.col("commit_id") == commit.id).isEmpty():
-            return 0
+            return Written()
         with cached(rows.select(*self.schema.names)) as batch:
-            count = batch.count()
-            if count:
+            counts = dict(batch.groupBy(self.partition_column or F.lit(None)).count().collect())
+            if counts:
                 batch.writeTo(self.name).options(**_snapshot_properties(commit)).append()
-        return count
+        return Written(sum(counts.values()), frozenset(counts))
 
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> None:
         """Swap in new content atomically. With another catalog's rows, this copies a table."""

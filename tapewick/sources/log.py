@@ -71,11 +71,13 @@ class FolderLog:
 
     def write(self, records: DataFrame) -> None:
         """Append a batch. Use a folder of its own: Spark ignores files added to a stream's folder."""
-        records.select(*schemas.LOG_RECORD.names).write.mode("append").parquet(self.path)
+        writer = records.select(*schemas.LOG_RECORD.names).write
+        writer.options(**schemas.PARQUET_OPTIONS).mode("append").parquet(self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A sink that appends each micro-batch exactly once."""
-        return records.select(*schemas.LOG_RECORD.names).writeStream.format("parquet").option("path", self.path)
+        writer = records.select(*schemas.LOG_RECORD.names).writeStream
+        return writer.format("parquet").options(path=self.path, **schemas.PARQUET_OPTIONS)
 
 
 @dataclass(frozen=True)

@@ -13,24 +13,25 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapewick import schemas
 from tapewick.functions.times import instant_literal, utc_now
 from tapewick.sources import catalog
-from tapewick.sources.scratch import cached, literal_rows
+from tapewick.sources.commits import Commit, Partition, Written
+from tapewick.sources.scratch import literal_rows
 from tapewick.sources.storage import Location
 
 logger = logging.getLogger(__name__)
 
-Partition = str | int | None
 Arrange = Callable[[DataFrame], DataFrame]
 
 # How Spark names partition folders: the stand-in for null, and the characters it escapes.
@@ -46,23 +47,18 @@ class VersionExpired(LookupError):
     """The table can no longer be read as it stood at the moment asked for."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One write. With `is_retry`, an attempt under the same id may already have stored rows."""
+class _Tally:
+    """Counts `rows` and notes their partitions while they are written, without a pass of its own."""
 
-    note: str | None = None
-    id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    is_retry: bool = False
+    def __init__(self, rows: DataFrame, partition_column: str | None):
+        self._seen = Observation()
+        # A set leaves out nulls, but not structs that hold one.
+        partitions = F.collect_set(F.struct(partition_column or F.lit(None).cast("string")))
+        self.rows = rows.observe(self._seen, F.count("*").alias("rows"), partitions.alias("partitions"))
 
-    def stamp(self, rows: DataFrame, operation: str) -> DataFrame:
-        return rows.withColumns(
-            {
-                "commit_id": F.lit(self.id),
-                "committed_at": instant_literal(utc_now()),
-                "commit_operation": F.lit(operation),
-                "commit_note": F.lit(self.note).cast("string"),
-            }
-        )
+    def result(self) -> Written:
+        seen = self._seen.get
+        return Written(seen["rows"], frozenset(value for (value,) in seen["partitions"]))
 
 
 @dataclass(frozen=True)
@@ -95,20 +91,20 @@ class ParquetTable:
         """Create whatever is missing. Existing rows stay, also under a catalog that is new."""
         self.folder.make_folder()
         if self.name and not self.spark.catalog.tableExists(self.name):
-            catalog.create_table(self.spark, self.name, self.stored_schema, self.partition_column, self.folder.uri())
+            layout = (self.stored_schema, self.partition_column, self.folder.uri())
+            catalog.create_table(self.spark, self.name, *layout, options=schemas.PARQUET_OPTIONS)
             if not self.is_empty():
                 self._refresh_catalog()
         return self
 
     def is_empty(self) -> bool:
         """Whether no rows were ever written. It lists one folder and reads no data."""
-        self.finish_interrupted_rewrites()
         return all(name.startswith(("_", ".")) for name in self.folder.child_names())
 
     def read(self) -> DataFrame:
         return self.read_with_lineage().select(*self.schema.names)
 
-    def read_with_lineage(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+    def read_with_lineage(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows with their commit columns. Given `partitions`, no other folder is even listed."""
         if partitions is None and self.name:
             return self.spark.table(self.name)
@@ -122,10 +118,11 @@ class ParquetTable:
             raise VersionExpired(f"{self.location} keeps no version from before {horizon}")
         return stored.select(*self.schema.names)
 
-    def files(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+    def files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The path, size and partition of each data file. Spark lists them and opens none."""
         partition = self._partition_columns()
-        listing = self._scan("binaryFile", schemas.layout(_LISTING, schemas.subset(self.schema, *partition)), partitions)
+        columns = schemas.layout(_LISTING, schemas.subset(self.schema, *partition))
+        listing = self._scan("binaryFile", columns, partitions)
         return listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size_in_bytes"), *partition)
 
     def require_known_columns(self, partition: Partition) -> None:
@@ -134,29 +131,43 @@ class ParquetTable:
         if unknown := [name for name in found if name not in self.stored_schema.names]:
             raise ValueError(f"{self.location} has columns that its schema lacks: {unknown}")
 
+    def partitions(self) -> list[str | None]:
+        """The value of each partition folder, as text. It lists one folder and reads no data."""
+        prefix = f"{self.partition_column}="
+        values = [name.removeprefix(prefix) for name in self.folder.child_names() if name.startswith(prefix)]
+        return [None if value == _NULL_PARTITION else unquote(value) for value in values]
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong to: one value per folder, however many rows there are."""
         return [row[0] for row in rows.select(self.partition_column).distinct().collect()]
 
-    def append(self, rows: DataFrame, commit: Commit | None = None) -> int:
-        """Add rows and return how many were written. No rows leave no files and no commit.
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs to one of `partitions`, which may include the null one."""
+        column = F.col(self.partition_column)
+        is_listed = column.isin([value for value in partitions if value is not None])
+        return is_listed | column.isNull() if None in partitions else is_listed
 
-        A retry adds only what the earlier attempt left out, equal rows counted one by one.
-        """
+    def append(self, rows: DataFrame, commit: Commit | None = None) -> Written:
+        """Add rows. No rows leave no commit, and a retry adds only what the earlier attempt left out."""
         commit = commit or Commit()
+        self.finish_interrupted_rewrites()
         rows = rows.select(*self.schema.names)
-        if self.is_empty() or not commit.is_retry:
-            return self._append(commit.stamp(rows, "append"))
-        with cached(rows):
-            stored = self.read_with_lineage(self.partitions_of(rows) if self.partition_column else None)
-            written = stored.where(F.col("commit_id") == commit.id).select(*self.schema.names)
-            return self._append(commit.stamp(rows.exceptAll(written), "append"))
+        if commit.is_retry and not self.is_empty():
+            rows = self._left_out(rows, commit)
+        self.create()
+        tally = _Tally(commit.stamp(self._spread(rows), "append"), self.partition_column)
+        if self.name:
+            tally.rows.select(*self.stored_schema.names).write.insertInto(self.name)
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            self._writer(tally.rows).save(mode="append")
+        return tally.result()
 
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> None:
         """Make rows from another source the whole table, whatever its layout was. After a failure, run it again."""
         self.create()
-        stamped = (commit or Commit()).stamp(rows.select(*self.schema.names), "replace")
-        writer = self._writer(self._spread(stamped)).option("partitionOverwriteMode", "static").mode("overwrite")
+        stamped = (commit or Commit()).stamp(self._spread(rows.select(*self.schema.names)), "replace")
+        writer = self._writer(stamped).option("partitionOverwriteMode", "static").mode("overwrite")
         if self.name:
             writer.saveAsTable(self.name)
         else:
@@ -164,24 +175,22 @@ class ParquetTable:
         self.expire_versions(utc_now())
 
     def overwrite_partitions(
-        self, stamped: DataFrame, partitions: Sequence[Partition], arrange: Arrange | None = None
+        self, stamped: DataFrame, partitions: Collection[Partition], arrange: Arrange | None = None
     ) -> None:
         """Make rows from another source the whole content of `partitions`; others keep their files.
 
         `arrange` shuffles the rows into the tasks that write them, and so decides the files.
         """
-        seen = Observation()
-        values = F.collect_set(F.struct(self.partition_column)).alias("partitions")
-        arranged = (arrange or self._spread)(stamped).observe(seen, values)
-        self._writer(arranged).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        tally = _Tally((arrange or self._spread)(stamped), self.partition_column)
+        self._writer(tally.rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        for emptied in set(partitions) - {row[0] for row in seen.get["partitions"]}:
+        for emptied in set(partitions) - tally.result().partitions:
             nothing = literal_rows(self.spark, [], self.stored_schema).drop(self.partition_column)
             nothing.write.mode("overwrite").parquet(self._partition_folder(emptied).path)
         self._refresh_catalog()
 
     def rewrite_partitions(
-        self, stamped: DataFrame, partitions: Sequence[Partition], arrange: Arrange | None = None
+        self, stamped: DataFrame, partitions: Collection[Partition], arrange: Arrange | None = None
     ) -> None:
         """Overwrite partitions with rows made from those same partitions, without risking them.
 
@@ -189,7 +198,7 @@ class ParquetTable:
         saved beside the table, where the next writer finds them if this one is interrupted.
         """
         staging = self.folder / "_rewrites" / uuid.uuid4().hex
-        stamped.write.parquet(f"{staging}/rows")
+        stamped.write.options(**schemas.PARQUET_OPTIONS).parquet(f"{staging}/rows")
         (staging / "partitions.json").write_text(json.dumps(list(partitions)))
         (staging / "ready").write_text("")
         self._apply_staged(staging, arrange)
@@ -224,26 +233,37 @@ class ParquetTable:
         self.overwrite_partitions(rows, json.loads((staging / "partitions.json").read_text()), arrange)
         (staging / "done").write_text("")
 
-    def _append(self, stamped: DataFrame) -> int:
-        self.create()
-        written = Observation()
-        counted = self._spread(stamped).observe(written, F.count("*").alias("rows"))
-        if self.name:
-            counted.select(*self.stored_schema.names).write.insertInto(self.name)
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self._writer(counted).save(mode="append")
-        return written.get["rows"]
+    def _left_out(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        """The rows that an earlier attempt at a commit did not store, equal rows counted one by one.
+
+        Counts settle the partitions that it wrote in full or not at all, which is nearly always all.
+        """
+
+        def stored(partitions: Collection[Partition] | None) -> DataFrame:
+            return self.read_with_lineage(partitions).where(F.col("commit_id") == commit.id).select(*rows.columns)
+
+        def counts(some: DataFrame) -> dict[Partition, int]:
+            return dict(some.groupBy(self.partition_column).count().collect())
+
+        if not self.partition_column:
+            return rows.exceptAll(stored(None))
+        wanted = counts(rows)
+        found = counts(stored(wanted))
+        halfway = [partition for partition, count in found.items() if count < wanted[partition]]
+        remainder = rows.where(self.is_in(halfway)).exceptAll(stored(halfway))
+        return rows.where(self.is_in(wanted.keys() - found.keys())).unionByName(remainder)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files; adaptive execution splits the large ones."""
-        return rows.hint("rebalance", *self._partition_columns())
+        if not self.partition_column:
+            return rows
+        return rows.hint("rebalance", self.partition_column).sortWithinPartitions(self.partition_column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.stored_schema.names).write.format("parquet").option("path", self.location)
-        return writer.partitionBy(self.partition_column) if self.partition_column else writer
+        writer = rows.select(*self.stored_schema.names).write.format("parquet")
+        return writer.partitionBy(self._partition_columns()).options(path=self.folder.uri(), **schemas.PARQUET_OPTIONS)
 
-    def _scan(self, file_format: str, schema: StructType, partitions: Sequence[Partition] | None) -> DataFrame:
+    def _scan(self, file_format: str, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
         folders = [self.folder] if partitions is None else map(self._partition_folder, partitions)
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:

@@ -13,6 +13,7 @@ from tapewick.functions.times import LOCAL_ZONE
 from tapewick.functions.trades import TRADE_IDENTITY
 from tapewick.operators import filters, ordered
 from tapewick.operators.records import LOG_ADDRESS, LOG_PARTITION, timed_trades
+from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached
 from tapewick.sources.table import ParquetTable
 from tapewick.streaming import runner
@@ -60,12 +61,13 @@ def start_deduplication(
 
     def store(batch: MicroBatch) -> None:
         firsts = first_deliveries(batch.rows).withColumn("id_range", id_range)
+        commit = Commit(id=batch.commit.id)
         if table.is_empty():
-            table.append(firsts, batch.commit)
+            table.append(firsts, commit)
             return
         with cached(firsts):
             known = table.read_with_lineage(table.partitions_of(firsts))
-            table.append(firsts.join(known, TRADE_IDENTITY, "left_anti"), batch.commit)
+            table.append(firsts.join(known, TRADE_IDENTITY, "left_anti"), commit)
 
     trades = timed_trades(records, "symbol", "trade_id", "side", "price", "size", zone=zone)
     return runner.for_each_batch(trades.drop("log_key", "exchange_time"), store, checkpoint, trigger_seconds)

@@ -37,8 +37,8 @@ def start_ingest(
     table.create()
 
     def store(batch: MicroBatch) -> None:
-        row_count = table.append(batch.rows, batch.commit)
-        on_batch(BatchReport(batch.id, utc_now(), row_count))
+        written = table.append(batch.rows, batch.commit)
+        on_batch(BatchReport(batch.id, utc_now(), written.row_count, written.partitions))
 
     return runner.for_each_batch(to_narrow(records, zone), store, checkpoint, trigger_seconds)
 
@@ -56,8 +56,8 @@ def start_wide_ingest(
     The Parquet sink lists its files in a log of its own, so nothing else may write to its folder.
     """
     rows = to_wide(records, zone).hint("rebalance", "hour_id")
-    writer = rows.writeStream.format(table_format).partitionBy("hour_id").option("path", target)
-    return runner.start(writer, checkpoint, trigger_seconds)
+    writer = rows.writeStream.format(table_format).partitionBy("hour_id")
+    return runner.start(writer.options(path=target, **schemas.PARQUET_OPTIONS), checkpoint, trigger_seconds)
 
 
 def start_resumed_ingest(

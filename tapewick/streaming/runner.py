@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tapewick.sources.commits import Commit
 from tapewick.sources.storage import Location
-from tapewick.sources.table import Commit
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +20,8 @@ UNTIL_CAUGHT_UP = None
 
 @dataclass(frozen=True)
 class MicroBatch:
+    """The rows that one trigger delivers, and the commit under which to store them."""
+
     id: int
     rows: DataFrame
     commit: Commit
@@ -27,9 +29,12 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class BatchReport:
+    """What a micro-batch stored, when, and in which hour partitions."""
+
     batch_id: int
     completed_at: datetime
     row_count: int
+    hours: frozenset[str | None]
 
 
 def log_batch(report: BatchReport) -> None:

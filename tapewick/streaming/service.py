@@ -93,7 +93,8 @@ class Upkeep:
     """Compacts closed hours and expires old versions. A failure is logged and tried again later.
 
     It runs between micro-batches, never beside one, so a late trade cannot reach an hour while
-    that hour is being rewritten.
+    that hour is being rewritten. The first pass examines the whole table. Later ones list only
+    the hours written since, so their cost does not grow with the table.
     """
 
     table: ParquetTable | IcebergTable
@@ -101,9 +102,12 @@ class Upkeep:
     clock: Callable[[], datetime] = utc_now
     last_run: float = field(default_factory=time.monotonic)
     is_owed: bool = True
+    has_seen_whole_table: bool = False
+    written_hours: set[str] = field(default_factory=set)
 
     def after_batch(self, report: runner.BatchReport) -> None:
         runner.log_batch(report)
+        self.written_hours |= report.hours - {None}
         self.is_owed = True
         if time.monotonic() - self.last_run >= self.settings.compaction_seconds:
             self.run()
@@ -123,8 +127,13 @@ class Upkeep:
         open_hour = hour_id_at(wall_clock(now, self.settings.time_zone))
         if isinstance(self.table, IcebergTable):
             self.table.compact(open_hour)
-        else:
-            logger.info("compacted %d hours before %s", len(compact(self.table, open_hour)), open_hour)
+            return
+        if not self.has_seen_whole_table:
+            self.written_hours |= set(self.table.partitions()) - {None}
+            self.has_seen_whole_table = True
+        closed = {hour for hour in self.written_hours if hour < open_hour}
+        logger.info("compacted %d hours before %s", len(compact(self.table, open_hour, among=closed)), open_hour)
+        self.written_hours -= closed
 
     def _expire(self, now: datetime) -> None:
         self.table.expire_versions(now - timedelta(minutes=self.settings.retention_minutes))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tapewick import schemas
 from tapewick.functions.times import utc_now
 from tapewick.maintenance import inspection
-from tapewick.sources.table import Commit, ParquetTable, VersionExpired
+from tapewick.sources.commits import Commit
+from tapewick.sources.table import ParquetTable, VersionExpired
 from tapewick.sources.warehouse import Warehouse
 from tests.builders import at, data_files, frame, trade
 from tests.comparing import assert_same_rows, tuples
@@ -27,14 +28,14 @@ def ids(rows) -> list[int]:
 
 
 def test_rows_come_back_unchanged_and_other_engines_can_read_them(spark, table):
-    assert table.append(frame(spark, ROWS)) == 4
+    assert table.append(frame(spark, ROWS)).row_count == 4
     assert_same_rows(table.create().read(), frame(spark, ROWS))
     assert_same_rows(ParquetTable.open(spark, table.location).read(), frame(spark, ROWS))
     assert duckdb.sql(f"SELECT count(*) FROM '{table.location}/**/*.parquet'").fetchall() == [(4,)]
 
 
 def test_an_empty_append_leaves_nothing(spark, table):
-    assert table.append(frame(spark, [])) == 0
+    assert table.append(frame(spark, [])).row_count == 0
     assert table.is_empty()
     assert inspection.history(table).isEmpty()
 
@@ -42,8 +43,8 @@ def test_an_empty_append_leaves_nothing(spark, table):
 def test_a_retry_adds_only_what_the_first_attempt_left_out(spark, table):
     table.append(frame(spark, ROWS[:1]), Commit(id="another write"))
     table.append(frame(spark, [ROWS[0], ROWS[3]]), Commit(id="batch"))
-    assert table.append(frame(spark, ROWS), Commit(id="batch", is_retry=True)) == 2
-    assert table.append(frame(spark, ROWS), Commit(id="batch", is_retry=True)) == 0
+    assert table.append(frame(spark, ROWS), Commit(id="batch", is_retry=True)).row_count == 2
+    assert table.append(frame(spark, ROWS), Commit(id="batch", is_retry=True)).row_count == 0
     assert ids(table.read()) == [1, 1, 1, 2, 3]
 
 
