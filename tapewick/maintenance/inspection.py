@@ -11,6 +11,7 @@ from tapewick import schemas
 from tapewick.functions.times import DAY, instant_literal
 from tapewick.operators import inventory, ordered
 from tapewick.sources.commits import Partition
+from tapewick.sources.dataset import export_parquet
 from tapewick.sources.table import ParquetTable
 
 
@@ -110,6 +111,12 @@ def detail(table: ParquetTable) -> DataFrame:
     )
 
 
+def write_description(table: ParquetTable, output_dir: str) -> DataFrame:
+    """Write a table's history to `commits` under `output_dir`, and return its detail."""
+    export_parquet(history(table), f"{output_dir}/commits")
+    return detail(table)
+
+
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     """A named table's data columns as the catalog lists them, with the rows in which each is filled."""
     columns = [column for column in spark.catalog.listColumns(name) if column.name not in schemas.LINEAGE.names]
