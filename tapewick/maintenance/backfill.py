@@ -8,7 +8,8 @@ from tapewick.functions.text import as_text
 from tapewick.functions.times import LOCAL_ZONE, utc_now
 from tapewick.functions.trades import TRADE_IDENTITY
 from tapewick.operators import quality, reconcile
-from tapewick.operators.records import ACCEPTED, conform, to_narrow, with_hour_id, with_verdict
+from tapewick.operators.matching import near, present_in
+from tapewick.operators.records import ACCEPTED, conform, with_hour_id, with_verdict
 from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached, materialize
 from tapewick.sources.table import ParquetTable
@@ -22,8 +23,7 @@ def catch_up(table: ParquetTable, records: DataFrame, zone: str = LOCAL_ZONE) ->
     It needs no checkpoint, and running it again adds nothing.
     """
     table.finish_interrupted_rewrites()
-    missing = reconcile.not_yet_stored(to_narrow(records, zone), table.read())
-    return table.append(missing, Commit("catch-up")).row_count
+    return table.append(reconcile.not_yet_stored(records, table.read(), zone), Commit("catch-up")).row_count
 
 
 def validate_into(records: DataFrame, accepted: ParquetTable, quarantine: ParquetTable, zone: str = LOCAL_ZONE) -> None:
@@ -47,27 +47,32 @@ def merge_trades(table: ParquetTable, replayed: DataFrame) -> DataFrame:
     Only hours that gain or lose a row are rewritten, so merging the same rows again writes nothing.
     """
     table.finish_interrupted_rewrites()
-    columns = table.schema.names
-    incoming = materialize(quality.latest_versions(replayed.select(*columns)).drop("copies"))
-    matches = (
-        table.read()
-        .join(incoming.select(*TRADE_IDENTITY, F.struct(*columns).alias("incoming")), TRADE_IDENTITY)
-        .groupBy(*TRADE_IDENTITY, "hour_id")
-        .agg(F.count("*").alias("rows"), F.count_if(F.struct(*columns) == F.col("incoming")).alias("equal_rows"))
-        .transform(materialize)
-    )
-    matched = matches.groupBy(*TRADE_IDENTITY).agg(((F.sum("rows") == 1) & (F.sum("equal_rows") == 1)).alias("is_level"))
-    level = matched.where("is_level")
+    incoming = materialize(quality.latest_versions(replayed.select(*table.schema.names)).drop("copies"))
+    places = materialize(_places(table, incoming))
+    level = materialize(_already_level(table, incoming, places))
     changes = incoming.join(level, TRADE_IDENTITY, "left_anti")
-    left_hours = matches.join(level, TRADE_IDENTITY, "left_anti").select("hour_id")
+    left_hours = places.join(level, TRADE_IDENTITY, "left_anti").select("hour_id")
 
     if hours := table.partitions_of(left_hours.union(changes.select("hour_id"))):
         untouched = table.read_with_lineage(hours).join(changes, TRADE_IDENTITY, "left_anti")
         stamped = Commit().stamp(changes, "merge")
         table.expire_versions(utc_now())
         table.rewrite_partitions(untouched.unionByName(stamped), hours)
-    action = F.when(F.col("is_level").isNull(), "inserted").otherwise("updated")
-    return incoming.join(matched, TRADE_IDENTITY, "left").select(*TRADE_IDENTITY, action.alias("action"))
+    updated = places.select(*TRADE_IDENTITY, F.lit("updated").alias("action")).distinct()
+    return incoming.select(*TRADE_IDENTITY).join(updated, TRADE_IDENTITY, "left").fillna({"action": "inserted"})
+
+
+def _places(table: ParquetTable, trades: DataFrame) -> DataFrame:
+    """The hours in which the table has each of the trades, and in how many `rows`. It reads two columns."""
+    counted = near(table.read(), trades, "symbol", "trade_id").groupBy(*TRADE_IDENTITY, "hour_id").count()
+    return counted.join(trades, TRADE_IDENTITY, "left_semi").withColumnRenamed("count", "rows")
+
+
+def _already_level(table: ParquetTable, trades: DataFrame, places: DataFrame) -> DataFrame:
+    """The trades that the table has exactly once, and just as they are."""
+    single = places.groupBy(*TRADE_IDENTITY).agg(F.sum("rows").alias("rows")).where(F.col("rows") == 1)
+    equal = present_in(trades, table.read(table.partitions_of(trades)), trades.columns)
+    return equal.select(*TRADE_IDENTITY).join(single, TRADE_IDENTITY, "left_semi")
 
 
 def with_merge_action(trades: DataFrame, actions: DataFrame) -> DataFrame:

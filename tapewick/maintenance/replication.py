@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewick import schemas
 from tapewick.functions.times import utc_now
 from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import materialize
@@ -17,9 +16,9 @@ logger = logging.getLogger(__name__)
 
 def copy_table(source: Warehouse, target: Warehouse, name: str, partition_column: str | None = None) -> ParquetTable:
     """Create or replace `namespace.table` in the target warehouse with all rows of the source's."""
-    logger.info("namespaces at %s: %s", source.location, source.namespaces())
-    logger.info("namespaces at %s: %s", target.location, target.namespaces())
-    rows = source.spark.table(source.prefix + name).drop(*schemas.LINEAGE.names)
+    rows = source.read(name)
+    for warehouse in (source, target):
+        logger.info("namespaces at %s: %s", warehouse.location, warehouse.namespaces())
     copy = target.table(name, rows.schema, partition_column)
     if copy.folder.uri() == source.table(name, rows.schema).folder.uri():
         raise ValueError(f"{name} cannot be replaced by a copy of itself")

@@ -44,6 +44,11 @@ def normalize(messages: DataFrame, exchange: str, subscribed: Sequence[str] | No
     )
 
 
+def of_products(trades: DataFrame, products: DataFrame) -> DataFrame:
+    """The trades whose symbol is in the table of subscribed products."""
+    return trades.join(products, F.col("symbol") == F.col("product_id"), "left_semi")
+
+
 def with_home_partition(rows: DataFrame, products: DataFrame, symbol: str = "symbol") -> DataFrame:
     """Add `home_partition`: the symbol's place in the product list, or 0 if it is not listed."""
     listed = rows.join(products, F.col(symbol) == F.col("product_id"), "left")

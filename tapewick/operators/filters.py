@@ -19,6 +19,11 @@ def of_symbol(trades: DataFrame, symbol: str | None) -> DataFrame:
     return trades if symbol is None else trades.where(F.col("symbol") == symbol)
 
 
+def first_hour_of_lookback(hours: float, clock: datetime | None = None) -> str:
+    """The oldest exchange-hour partition that a lookback from the local clock reaches."""
+    return hour_id_at((clock or wall_clock()) - timedelta(hours=hours))
+
+
 def within_lookback(
     trades: DataFrame, hours: float, clock: datetime | None = None, prune_hours: bool = False
 ) -> DataFrame:

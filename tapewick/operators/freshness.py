@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewick.functions.times import DAY, HOUR, LOCAL_ZONE, MICROS, micros_between, slot_number
+from tapewick.functions.times import DAY, HOUR, LOCAL_ZONE, MICROS, bucket_start, micros_between, slot_number, to_local
 from tapewick.operators import ordered
 from tapewick.operators.candles import bucketed
 from tapewick.operators.quantiles import exact_percentiles, value_counts
@@ -33,6 +33,33 @@ def delay_report(trades: DataFrame, goal_seconds: float = 15, zone: str = LOCAL_
     )
 
 
+def hop_delays(records: DataFrame, goal_seconds: float = 15, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per topic and UTC hour of the log: the time that trades spent on each of their two hops.
+
+    The feed hop leads from the venue to the publisher, and the publish hop from there to the log.
+    A trade that takes longer than the goal over both is put down to the slower. Records without
+    both payload times are left out.
+    """
+    timed = with_delay(timed_trades(records, "ingest_time", zone=zone), zone)
+    logged = to_local(F.col("log_timestamp"), zone)
+    feed, publish = F.col("delay_micros"), F.col("publish_micros")
+    is_over_goal = feed + publish > int(goal_seconds * MICROS)
+    return (
+        timed.withColumn("publish_micros", micros_between(F.col("ingest_time_ts"), logged))
+        .withColumn("hour_start", bucket_start("log_timestamp", HOUR))
+        .groupBy("topic", "hour_start")
+        .agg(
+            F.count("*").alias("trades"),
+            F.avg(feed).alias("feed_mean_micros"),
+            F.max(feed).alias("feed_max_micros"),
+            F.avg(publish).alias("publish_mean_micros"),
+            F.max(publish).alias("publish_max_micros"),
+            F.count_if(is_over_goal & (feed >= publish)).alias("late_by_feed"),
+            F.count_if(is_over_goal & (feed < publish)).alias("late_by_publish"),
+        )
+    )
+
+
 def late_arrivals(records: DataFrame, tolerance_seconds: float = 30, zone: str = LOCAL_ZONE) -> DataFrame:
     """The records whose exchange time lies more than the tolerance behind an earlier record's."""
     time = F.col("exchange_time_ts")

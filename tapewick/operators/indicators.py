@@ -1,5 +1,6 @@
 """Indicators that look back over a symbol's history. No task ever holds a whole history."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from tapewick.sources.scratch import materialize
 
 # Candles per block. Weights inside a block span decay^BLOCK, which must stay in a double's range.
 BLOCK = 256
+# The greatest double is less than 2^2098 times the least.
+_DOUBLE_RANGE_BITS = 2098
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ def solve(numbered: DataFrame, recurrences: Mapping[str, Recurrence], block_size
     """Add each recurrence's value over a symbol's rows, taken in the order of `number`.
 
     The recurrence is linear, so a block can be solved as if it began at 0, and the value it really
-    began with added afterwards, decayed. Only one number per block is chained; no term is cut off.
+    began with added afterwards, decayed. Only one number per block is chained, for as many blocks
+    as it takes the greatest double to decay below the least.
     """
     step = F.col("number") % block_size
     blocked = numbered.withColumn("block", F.floor(F.col("number") / block_size))
@@ -48,8 +52,8 @@ def solve(numbered: DataFrame, recurrences: Mapping[str, Recurrence], block_size
         return series.impulse * F.pow(series.decay, -step)
 
     def value_before(name: str, series: Recurrence) -> Column:
-        earlier = Window.partitionBy("symbol").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        ends = F.collect_list(name).over(earlier)
+        reach = math.ceil(_DOUBLE_RANGE_BITS / -math.log2(series.decay) / block_size) + 1
+        ends = F.collect_list(name).over(Window.partitionBy("symbol").orderBy("block").rowsBetween(-reach, -1))
         return F.aggregate(ends, F.lit(0.0), lambda value, end: value * series.decay**block_size + end)
 
     def value(name: str, series: Recurrence) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewick.sources.scratch import measured
+
 
 def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`, where they must have the same types."""
@@ -16,6 +18,17 @@ def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return _join(rows, others, keys, "left_anti")
 
 
+def near(rows: DataFrame, others: DataFrame, key: str, counter: str) -> DataFrame:
+    """The rows that could match one of `others`: same `key`, and a `counter` in the same run of 65,536.
+
+    Ids and offsets count up, so some hours of trades touch few runs. Joining them with years of
+    history then shuffles only the part of the history that they overlap.
+    """
+    run = F.shiftright(counter, 16).alias("_run")
+    touched = measured(others.select(key, run).distinct())
+    return present_in(rows.select("*", run), touched, [key, "_run"]).drop("_run")
+
+
 def _join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on the keys as one struct, whose nulls are equal, behind a hash that makes sorting cheap.
 

@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.functions.text import as_text
+from tapewick.functions.times import LOCAL_ZONE
 from tapewick.functions.trades import TRADE_IDENTITY
 from tapewick.operators import feed, offsets
-from tapewick.operators.matching import absent_from
-from tapewick.operators.records import LOG_PARTITION, drop_blank, parse_payloads
+from tapewick.operators.matching import absent_from, near
+from tapewick.operators.records import LOG_PARTITION, decode, drop_blank, parse_payloads, to_narrow
 
 # How a table row is traced to its record. The table has no partition number, and keyless or
 # misrouted records can share key and offset, so the trade id has to agree as well.
 RECORD_IDENTITY = ["log_key", "log_offset", "trade_id"]
 
 
-def not_yet_stored(replayed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of a log replay whose record has no row in the table."""
-    return absent_from(replayed, stored.select(*RECORD_IDENTITY).distinct(), RECORD_IDENTITY)
+def not_yet_stored(records: DataFrame, stored: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """An 11-column row for each log record that is not blank and has no row in the table."""
+    overlapped = near(stored.select(*RECORD_IDENTITY), decode(records), "log_key", "log_offset")
+    return absent_from(to_narrow(records, zone), overlapped, RECORD_IDENTITY)
 
 
 def _is_consumed() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewick.maintenance import candle_store
-from tapewick.operators import candles, reconcile, records, ticks
+from tapewick.operators import candles, reconcile, ticks
 from tapewick.plans.defaults import work_folder
 from tapewick.sources.dataset import read_input
 from tapewick.sources.table import ParquetTable
@@ -54,6 +54,5 @@ def refresh_stored_candles(spark: SparkSession, data_dir: str, *, output_dir: st
     table.finish_interrupted_rewrites()
     if table.is_empty():
         candle_store.store(table, trades)
-    replayed = records.to_narrow(read_input(spark, data_dir, "trade_log"))
-    candle_store.refresh(table, trades, reconcile.not_yet_stored(replayed, trades))
+    candle_store.refresh(table, trades, reconcile.not_yet_stored(read_input(spark, data_dir, "trade_log"), trades))
     return table.read().drop("hour_id")

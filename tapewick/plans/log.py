@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewick.operators import feed, freshness, offsets, reconcile, records
-from tapewick.plans.defaults import REPAIR_END, REPAIR_START
+from tapewick.plans.defaults import REPAIR_END, REPAIR_START, VENUE
 from tapewick.sources.dataset import read_input
 
 
@@ -46,6 +46,17 @@ def late_arrivals(spark: SparkSession, data_dir: str, *, tolerance_seconds: floa
     return freshness.late_arrivals(read_input(spark, data_dir, "trade_log"), tolerance_seconds)
 
 
+def hop_delay_report(spark: SparkSession, data_dir: str, *, goal_seconds: float = 15.0) -> DataFrame:
+    """Whether the feed or the publisher is to blame when trades reach the log too late."""
+    return freshness.hop_delays(read_input(spark, data_dir, "trade_log"), goal_seconds)
+
+
+def subscribed_feed_trades(spark: SparkSession, data_dir: str, *, exchange: str = VENUE) -> DataFrame:
+    """The subscribed products' trades straight from the captured feed, to fetch again what the log lost."""
+    trades = feed.normalize(read_input(spark, data_dir, "feed_messages"), exchange)
+    return feed.of_products(trades, read_input(spark, data_dir, "products"))
+
+
 def feed_message_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feed sent in each hour, including what the publisher drops or cannot convert."""
     return feed.census(read_input(spark, data_dir, "feed_messages"))

@@ -94,3 +94,23 @@ RECONCILE_LOG_WITH_TABLE = f"""
         count(*) FILTER (is_extra) AS extra_rows
     FROM findings GROUP BY log_key
 """
+
+HOP_DELAY_REPORT = f"""
+    SELECT topic, date_trunc('hour', log_timestamp) AS hour_start, count(*) AS trades,
+        avg(feed) AS feed_mean_micros, max(feed) AS feed_max_micros,
+        avg(publish) AS publish_mean_micros, max(publish) AS publish_max_micros,
+        count(*) FILTER (feed + publish > 15000000 AND feed >= publish) AS late_by_feed,
+        count(*) FILTER (feed + publish > 15000000 AND feed < publish) AS late_by_publish
+    FROM (
+        SELECT topic, log_timestamp, epoch_us(ingest_time_ts) - epoch_us(exchange_time_ts) AS feed,
+            epoch_us(log_timestamp) - epoch_us(ingest_time_ts - INTERVAL 7 HOUR) AS publish
+        FROM {PARSED_LOG}
+    )
+    WHERE feed IS NOT NULL GROUP BY ALL
+"""
+
+SUBSCRIBED_FEED_TRADES = f"""
+    SELECT message_id, received_at, 'demo_venue' AS exchange, symbol, trade_id, side, price, size, exchange_time,
+        strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS ingest_time
+    FROM {PARSED_FEED} WHERE message_type = 'match' AND symbol IN (SELECT product_id FROM products)
+"""

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewick import schemas
-from tapewick.operators import candles, records
+from tapewick.operators import candles, filters, records
 from tapewick.operators.pairs import Pair
 from tapewick.plans.defaults import FEED_CLOCK, LEAD_SYMBOL, NARROW_TABLE, SECOND_SYMBOL, VENUE, work_folder
 from tapewick.sources.dataset import read_input, stream_input
@@ -58,7 +58,8 @@ def feed_to_candles(
     table = ParquetTable(spark, f"{folder}/feed_trades", schemas.NARROW_TRADE)
     checkpoint = f"{folder}/checkpoints/feed_trades"
     finish(ingest.start_ingest(log.read_stream(spark, checkpoint), table, checkpoint, UNTIL_CAUGHT_UP))
-    return candles.recent_candles(table.read(), None, 60, lookback_hours, clock, prune_hours=True)
+    recent = table.read_from(filters.first_hour_of_lookback(lookback_hours, clock))
+    return candles.recent_candles(recent, None, 60, lookback_hours, clock, prune_hours=True)
 
 
 def stream_ingest_trades(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def iceberg_settings(warehouses: dict[str, str]) -> dict[str, str]:
 
 
 def read_path(spark: SparkSession, path: str, table_format: str) -> DataFrame:
-    """Scan an "iceberg" or "delta" table by its location, without a catalog."""
+    """Scan an "iceberg", "delta" or "parquet" table by its location, without a catalog."""
     return spark.read.format(table_format).load(path)
 
 

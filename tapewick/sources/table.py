@@ -13,7 +13,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -47,6 +47,11 @@ class VersionExpired(LookupError):
     """The table can no longer be read as it stood at the moment asked for."""
 
 
+def _data_entries(folder: Location) -> Iterator[str]:
+    """The names in a folder that Spark does not take for bookkeeping."""
+    return (name for name in folder.child_names() if not name.startswith(("_", ".")))
+
+
 class _Tally:
     """Counts `rows` and notes their partitions while they are written, without a pass of its own."""
 
@@ -72,10 +77,17 @@ class ParquetTable:
     name: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str) -> ParquetTable:
-        """An existing table partitioned by `hour_id`, with the columns that its files have."""
-        found = spark.read.parquet(location).drop("hour_id", *schemas.LINEAGE.names)
-        return cls(spark, location, schemas.layout(found.schema, hour_id=schemas.STRING))
+    def open(cls, spark: SparkSession, location: str, name: str | None = None) -> ParquetTable:
+        """An existing table, with the columns and partitioning that its files have."""
+        folder = Location(spark, location)
+        entry = next(_data_entries(folder), None)
+        if entry is None:
+            raise ValueError(f"there is no table with rows at {location}")
+        columns = spark.read.parquet((folder / entry).path).drop(*schemas.LINEAGE.names).schema
+        if "=" not in entry:
+            return cls(spark, location, columns, None, name)
+        partition_column = entry.partition("=")[0]
+        return cls(spark, location, columns.add(partition_column, schemas.STRING), partition_column, name)
 
     @cached_property
     def folder(self) -> Location:
@@ -99,13 +111,18 @@ class ParquetTable:
 
     def is_empty(self) -> bool:
         """Whether no rows were ever written. It lists one folder and reads no data."""
-        return all(name.startswith(("_", ".")) for name in self.folder.child_names())
+        return not any(_data_entries(self.folder))
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows. Given `partitions`, no other folder is even listed."""
+        return self.read_with_lineage(partitions).select(*self.schema.names)
 
-    def read(self) -> DataFrame:
-        return self.read_with_lineage().select(*self.schema.names)
+    def read_from(self, first_partition: str) -> DataFrame:
+        """The rows of one partition and all later ones, at a cost that the older ones do not add to."""
+        return self.read([value for value in self.partitions() if value and value >= first_partition])
 
     def read_with_lineage(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows with their commit columns. Given `partitions`, no other folder is even listed."""
+        """Like `read`, with the commit columns."""
         if partitions is None and self.name:
             return self.spark.table(self.name)
         return self._scan("parquet", self.stored_schema, partitions)
@@ -133,8 +150,7 @@ class ParquetTable:
 
     def partitions(self) -> list[str | None]:
         """The value of each partition folder, as text. It lists one folder and reads no data."""
-        prefix = f"{self.partition_column}="
-        values = [name.removeprefix(prefix) for name in self.folder.child_names() if name.startswith(prefix)]
+        values = [name.partition("=")[2] for name in _data_entries(self.folder) if "=" in name]
         return [None if value == _NULL_PARTITION else unquote(value) for value in values]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:

@@ -3,9 +3,10 @@
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapewick import schemas
 from tapewick.sources import catalog
 from tapewick.sources.table import ParquetTable
 
@@ -28,10 +29,21 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType, partition_column: str | None = "hour_id") -> ParquetTable:
         """The table called `namespace.table` in this warehouse, whether or not it exists yet."""
-        namespace, table = name.split(".")
-        location = f"{self.location.rstrip('/')}/{namespace}/{table}"
-        return ParquetTable(self.spark, location, schema, partition_column, self.prefix + name)
+        return ParquetTable(self.spark, self._folder_of(name), schema, partition_column, self.prefix + name)
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of `namespace.table`. A catalog that has not met the table yet learns it from its files."""
+        if not self.spark.catalog.tableExists(self.prefix + name):
+            ParquetTable.open(self.spark, self._folder_of(name), self.prefix + name).create()
+        return self.spark.table(self.prefix + name).drop(*schemas.LINEAGE.names)
 
     def namespaces(self) -> list[str]:
+        """The namespaces of this warehouse that the catalog knows."""
         known = catalog.list_namespaces(self.spark)
         return [name.removeprefix(self.prefix) for name in known if name.startswith(self.prefix)]
+
+    def _folder_of(self, name: str) -> str:
+        namespace, _, table = name.partition(".")
+        if not (namespace.isidentifier() and table.isidentifier()):
+            raise ValueError(f"expected namespace.table, got {name!r}")
+        return f"{self.location.rstrip('/')}/{namespace}/{table}"

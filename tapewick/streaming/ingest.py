@@ -1,6 +1,7 @@
 """Streams that carry the trade log into trade tables."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +30,19 @@ def start_ingest(
     trigger_seconds: float | None = NARROW_TRIGGER_SECONDS,
     on_batch: Callable[[BatchReport], None] = runner.log_batch,
     zone: str = LOCAL_ZONE,
+    write_lock: AbstractContextManager | None = None,
 ) -> StreamingQuery:
     """Append every record that is not blank to an 11-column table, exactly once across restarts.
 
     `on_batch` runs once a batch is stored and before the next begins, so it may work on the table.
+    So may another thread, while it holds `write_lock`.
     """
     table.create()
 
     def store(batch: MicroBatch) -> None:
-        written = table.append(batch.rows, batch.commit)
-        on_batch(BatchReport(batch.id, utc_now(), written.row_count, written.partitions))
+        with write_lock or nullcontext():
+            written = table.append(batch.rows, batch.commit)
+            on_batch(BatchReport(batch.id, utc_now(), written.row_count, written.partitions))
 
     return runner.for_each_batch(to_narrow(records, zone), store, checkpoint, trigger_seconds)
 

@@ -7,6 +7,8 @@ from tapewick.operators import feed
 from tapewick.sources.log import TradeLog
 from tapewick.streaming import runner
 
+PUBLISH_TRIGGER_SECONDS = 1
+
 
 def start_publisher(
     messages: DataFrame,
@@ -14,7 +16,7 @@ def start_publisher(
     log: TradeLog,
     exchange: str,
     checkpoint: str,
-    trigger_seconds: float | None = 1,
+    trigger_seconds: float | None = PUBLISH_TRIGGER_SECONDS,
 ) -> StreamingQuery:
     """Publish each trade message to the partition of its product, stamped with the venue's name."""
     records = feed.to_records(messages, products, exchange, log.topic)

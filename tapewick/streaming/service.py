@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import logging
 import os
+import threading
 import time
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import MISSING, dataclass, field, fields
 from datetime import datetime, timedelta
 
@@ -26,6 +28,7 @@ from tapewick.streaming.ingest import NARROW_TRIGGER_SECONDS, start_ingest
 logger = logging.getLogger(__name__)
 
 ENVIRONMENT_PREFIX = "TAPEWICK_"
+IDLE_CHECK_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -104,13 +107,18 @@ class Upkeep:
     is_owed: bool = True
     has_seen_whole_table: bool = False
     written_hours: set[str] = field(default_factory=set)
+    write_lock: AbstractContextManager = field(default_factory=threading.RLock)
 
     def after_batch(self, report: runner.BatchReport) -> None:
         runner.log_batch(report)
         self.written_hours |= report.hours - {None}
         self.is_owed = True
-        if time.monotonic() - self.last_run >= self.settings.compaction_seconds:
-            self.run()
+        self.run_if_due()
+
+    def run_if_due(self, least_pause_seconds: float = 0) -> None:
+        with self.write_lock:
+            if time.monotonic() - self.last_run >= max(self.settings.compaction_seconds, least_pause_seconds):
+                self.run()
 
     def run(self) -> None:
         now = self.clock()
@@ -147,11 +155,21 @@ def run_service(
     upkeep = Upkeep(table, settings, clock)
     log = open_log(settings.source, settings.batch_limit)
     records = log.read_stream(spark, settings.checkpoint, settings.starting_offsets)
-    runner.finish(
-        start_ingest(
-            records, table, settings.checkpoint, settings.trigger_seconds, upkeep.after_batch, settings.time_zone
-        )
+    query = start_ingest(
+        records,
+        table,
+        settings.checkpoint,
+        settings.trigger_seconds,
+        upkeep.after_batch,
+        settings.time_zone,
+        upkeep.write_lock,
     )
+    try:
+        # A quiet log brings no micro-batches, but its hours still close.
+        while not query.awaitTermination(IDLE_CHECK_SECONDS):
+            upkeep.run_if_due(IDLE_CHECK_SECONDS)
+    finally:
+        query.stop()
     if upkeep.is_owed:
         upkeep.run()
     return table

@@ -2,7 +2,9 @@ import uuid
 
 import pytest
 
+from tapewick import schemas
 from tapewick.cli import main
+from tapewick.functions.times import utc_now
 from tapewick.plans import common_sql, streams_sql
 from tests.comparing import assert_matches_sql
 
@@ -29,6 +31,8 @@ def test_the_commands_carry_the_feed_to_candles(spark, data_folder, duck, tmp_pa
     assert_matches_sql(spark.read.parquet(saved), duck("sf0.001"), streams_sql.FEED_TO_CANDLES)
 
     capsys.readouterr()
+    main(["catch-up", log, table])
+    assert capsys.readouterr().out == "added 0 rows\n"
     main(["describe", table])
     main(["watch", log, "--start", "earliest", "--trigger", "once", "--rows", "1"])
     main(["sql", "SELECT max(symbol) AS asked FROM t WHERE symbol = :s", "--view", f"t={table}", "--set", "s=BTC-USD"])
@@ -36,6 +40,21 @@ def test_the_commands_carry_the_feed_to_candles(spark, data_folder, duck, tmp_pa
     assert all(word in printed for word in ("partition_count", "table_version", "ingest_time_minute", "|BTC-USD|"))
 
 
+def test_the_log_is_replayed_streamed_and_copied_in_the_wide_layout(spark, data_folder, duck, tmp_path, capsys):
+    log, expected = f"{data_folder('sf0.001')}/trade_log.parquet", f"SELECT * FROM {common_sql.WIDE_LOG}"
+    table, streamed = str(tmp_path / "here/market/wide"), str(tmp_path / "streamed")
+    main(["ingest-wide", log, streamed, "--checkpoint", str(tmp_path / "checkpoint"), "--trigger", "once"])
+    main(["replay", log, table])
+    main(["replay", log, table, "--replace", "--note", "once more"])
+    main(["copy", "market.wide", str(tmp_path / "here"), str(tmp_path / "there")])
+    for folder in (streamed, str(tmp_path / "there/market/wide")):
+        assert_matches_sql(spark.read.schema(schemas.WIDE_TRADE).parquet(folder), duck("sf0.001"), expected)
+
+    main(["describe", table, "--as-of", utc_now().isoformat()])
+    printed = capsys.readouterr().out
+    assert "once more" in printed and "rows_then" in printed
+
+
 def test_query_parameters_take_the_types_of_their_defaults(spark, data_folder, duck, tmp_path):
     saved = str(tmp_path / "result")
     chosen = ["--set", "symbol=ETH-USD", "--set", "bucket_seconds=300", "--set", "clock=2024-02-29T06:00"]

@@ -50,6 +50,13 @@ def test_compaction_merges_closed_hours_only_and_only_once(spark, fragmented):
     assert compact(fragmented, TWELVE) == []
 
 
+def test_compaction_can_keep_to_some_hours_and_go_in_steps(spark, fragmented):
+    before = data_files(fragmented.location)
+    assert compact(fragmented, THIRTEEN, among=[TEN, TWELVE, THIRTEEN], files_per_step=1) == [TEN, TWELVE]
+    assert changed_hours(before, fragmented) == {TEN, TWELVE}
+    assert_same_rows(fragmented.read(), frame(spark, ONE_PER_HOUR * 3))
+
+
 def test_a_large_hour_is_split_to_the_target_size(spark, table, data_folder):
     rows = read_input(spark, data_folder("sf0.01"), "trades").withColumn("hour_id", F.lit(TEN))
     table.append(rows)

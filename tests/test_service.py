@@ -1,12 +1,14 @@
+import threading
 import uuid
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from tapewick.maintenance import inspection
 from tapewick.streaming import service
 from tapewick.streaming.service import Settings, run_service
-from tests.builders import at, data_files, deliver, instant, record, trade
+from tests.builders import at, data_files, deliver, frame, instant, record, trade
 
 REQUIRED = {"TAPEWICK_SOURCE": "log", "TAPEWICK_TABLE": "market.trades", "TAPEWICK_CHECKPOINT": "checkpoint"}
 
@@ -64,3 +66,24 @@ def test_a_failed_compaction_is_reported_and_stops_neither_ingest_nor_expiry(spa
     assert table.read().count() == 9
     assert "made-up failure" in caplog.text
     assert [row.table_version for row in inspection.history(table).collect()] == [2]
+
+
+def test_later_upkeep_looks_only_at_the_hours_written_since(spark, settings, monkeypatch):
+    asked, table = [], settings.open_table(spark)
+    monkeypatch.setattr(service, "compact", lambda table, before_hour, among: asked.append(among) or [])
+    table.append(frame(spark, [trade(7, at(-7200))]))
+    clocks = iter([half_past_noon(), half_past_noon(), instant(at(3600))])
+    run_service(spark, settings, lambda: next(clocks, instant(at(3600))))
+    assert asked[:3] == [{"2024030110", "2024030111"}, {"2024030111"}, {"2024030111", "2024030112"}]
+
+
+def test_an_hour_that_closes_while_the_log_is_quiet_is_compacted(spark, settings, monkeypatch):
+    def clock() -> datetime:
+        if threading.current_thread() is not threading.main_thread() or spark.table(settings.table).count() < 9:
+            return half_past_noon()
+        spark.streams.active[0].stop()
+        return instant(at(3600))
+
+    monkeypatch.setattr(service, "IDLE_CHECK_SECONDS", 1)
+    table = run_service(spark, replace(settings, trigger_seconds=0.1), clock)
+    assert file_counts(table)[:2] == [1, 1]

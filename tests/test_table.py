@@ -51,10 +51,18 @@ def test_a_retry_adds_only_what_the_first_attempt_left_out(spark, table):
 def test_partitions_with_odd_names_are_found(spark, table):
     hours = ["0001010100", "a/b=c", "50% *{x,y}?", "é", None]
     table.append(frame(spark, [trade(n, hour_id=hour) for n, hour in enumerate(hours)]))
+    assert set(table.partitions()) == set(hours)
     for hour in hours:
         assert tuples(table.read_with_lineage([hour, "absent"]).select("hour_id")) == [(hour,)]
 
 
+def test_reading_from_an_hour_opens_no_older_folder(spark, table):
+    written = table.append(frame(spark, ROWS))
+    assert written.partitions == {"2024030112", "2024030113", None}
+    recent = table.read_from("2024030113")
+    assert ids(recent) == [2] and len(recent.inputFiles()) == 1
+
+
 def test_replacing_leaves_no_old_row_or_hour(spark, table):
     table.append(frame(spark, ROWS))
     before = utc_now()
@@ -107,6 +115,8 @@ def test_a_catalog_that_forgot_the_table_finds_its_rows_again(spark, tmp_path):
     named.append(frame(spark, ROWS))
     spark.sql("DROP NAMESPACE lake_market CASCADE")
     assert ids(named.create().read()) == [1, 1, 2, 3]
+    spark.sql("DROP NAMESPACE lake_market CASCADE")
+    assert ids(warehouse.read("market.trades")) == [1, 1, 2, 3]
     assert warehouse.namespaces() == ["market"]
 
 
