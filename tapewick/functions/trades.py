@@ -8,6 +8,8 @@ SELL = "sell"
 
 # A trade is named by its id and its symbol, since symbols share ids. Spark sorts fastest by the id first.
 TRADE_IDENTITY = ["trade_id", "symbol"]
+# The columns by which a report shows a single trade.
+SHOWN_TRADE = ["symbol", "trade_id", "exchange_time_ts", "price"]
 
 
 def is_positive(name: str) -> Column:
@@ -42,3 +44,8 @@ def turnover() -> Column:
 def side_volume(side: str) -> Column:
     """Aggregate: the size traded on exactly this side, null if there is none."""
     return F.sum(F.when(F.col("side") == side, F.col("size")))
+
+
+def held_between(mean: Column | str, low: Column | str, high: Column | str) -> Column:
+    """A mean price kept within its prices' range, which summing doubles can overshoot by a bit."""
+    return F.greatest(low, F.least(mean, high))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tapewick import schemas
 from tapewick.functions.times import DAY, instant_literal
 from tapewick.operators import inventory, ordered
-from tapewick.sources.commits import Partition
 from tapewick.sources.dataset import export_parquet
+from tapewick.sources.folders import Partition
 from tapewick.sources.table import ParquetTable
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewick.functions.times import DAY, MICROS, MINUTE, local_literal, micros_between, slot_number
+from tapewick.functions.times import MICROS, MINUTE, local_literal, micros_between
 from tapewick.functions.trades import BUY, SELL, tick
 from tapewick.operators import filters, ordered
 from tapewick.sources.scratch import cached, materialize
@@ -36,7 +36,7 @@ def sweep_features(trades: DataFrame, trained_before: datetime) -> DataFrame:
             F.count_if(known_side == SELL).alias("sells"),
         )
     )
-    chunks = [slot_number(time, DAY), slot_number(time, MINUTE)]
+    chunks = ordered.time_chunks(time)
     step = F.signum(F.col("first_price") - F.col("previous.last_price"))
     pause = micros_between(F.col("previous.exchange_time_ts"), time) / MICROS
     return ordered.with_previous(sweeps, ["symbol"], "exchange_time_ts", chunks, ["last_price"]).select(
@@ -53,13 +53,14 @@ def sweep_features(trades: DataFrame, trained_before: datetime) -> DataFrame:
 def fit_buy_probability(sweeps: DataFrame) -> Column:
     """The fitted probability of a buy, as an expression over `FEATURES`.
 
-    Sweeps with equal features and side are one weighted example, so the fit costs the same at any size.
+    Sweeps with equal features and side are one weighted example. That leaves a few dozen at any size.
     """
     examples = (
         sweeps.groupBy(*FEATURES)
         .agg(F.array(F.sum("sells"), F.sum("buys")).alias("counts"))
         .select(array_to_vector(F.array(*FEATURES)).alias("features"), F.posexplode("counts").alias("label", "weight"))
         .where(F.col("weight") > 0)
+        .coalesce(1)
     )
     with cached(examples):
         if examples.select("label").distinct().count() < 2:
@@ -72,9 +73,15 @@ def fit_buy_probability(sweeps: DataFrame) -> Column:
 
 def classify_sides(trades: DataFrame, trained_before: datetime) -> DataFrame:
     """Fit on the trades before a local time, and predict the side of each usable trade from then on."""
-    sweeps = materialize(sweep_features(trades, trained_before))
     is_new = F.col("exchange_time_ts") >= local_literal(trained_before)
-    scored = sweeps.where(is_new).select(*SWEEP, fit_buy_probability(sweeps.where(~is_new)).alias("buy_probability"))
+    # Only the new sweeps need to be told apart; the others are summed up by their features.
+    sweeps = materialize(
+        sweep_features(trades, trained_before)
+        .groupBy(*[F.when(is_new, F.col(name)).alias(name) for name in SWEEP], *FEATURES)
+        .agg(F.sum("buys").alias("buys"), F.sum("sells").alias("sells"))
+    )
+    probability = fit_buy_probability(sweeps.where(F.col("symbol").isNull()))
+    scored = sweeps.where(is_new).select(*SWEEP, probability.alias("buy_probability"))
     return (
         filters.usable(trades)
         .where(is_new)

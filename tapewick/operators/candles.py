@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapewick import schemas
 from tapewick.functions import id_sets
 from tapewick.functions.times import DAY, MINUTE, bucket_start, epoch_seconds, local_literal, seconds
-from tapewick.functions.trades import BUY, SELL, side_volume, tick, turnover
+from tapewick.functions.trades import BUY, SELL, held_between, side_volume, tick, turnover
 from tapewick.operators import filters
 
 # The candle sizes, in seconds, and the longest lookback, in hours, that the dashboard offers.
@@ -259,7 +259,7 @@ def daily_summary(trades: DataFrame) -> DataFrame:
         "volume",
         "trades",
         "turnover",
-        (F.col("turnover") / F.col("volume")).alias("vwap"),
+        held_between(F.col("turnover") / F.col("volume"), "low", "high").alias("vwap"),
         F.try_divide("bought", F.col("bought") + F.col("sold")).alias("buy_share"),
         F.try_divide("turnover", market_turnover).alias("market_share"),
     )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewick import schemas
 from tapewick.functions.text import fields_computed_once, parse_decimal, parse_object
@@ -13,10 +14,9 @@ from tapewick.functions.times import HOUR, bucket_start, format_utc
 TRADE_TYPE = "match"
 
 
-def parse_messages(messages: DataFrame, fields: Sequence[str] = schemas.FEED_BODY.names) -> DataFrame:
+def parse_messages(messages: DataFrame, fields: StructType = schemas.FEED_BODY) -> DataFrame:
     """Add a column for each wanted field of the JSON in `message`."""
-    body = parse_object(F.col("message"), schemas.subset(schemas.FEED_BODY, *fields))
-    return messages.select("*", fields_computed_once(body))
+    return messages.select("*", fields_computed_once(parse_object(F.col("message"), fields)))
 
 
 def trade_messages(parsed: DataFrame, subscribed: Sequence[str] | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def census(messages: DataFrame) -> DataFrame:
     needed += [parse_decimal(F.col(name)) for name in ("price", "size")]
     lacks_a_field = F.greatest(*[value.isNull() for value in needed])
     return (
-        parse_messages(messages)
+        parse_messages(messages, schemas.layout(**dict.fromkeys(schemas.FEED_BODY.names, schemas.STRING)))
         .withColumn("hour_start", bucket_start("received_at", HOUR))
         .groupBy("hour_start", F.col("type").alias("message_type"))
         .agg(

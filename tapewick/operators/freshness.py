@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapewick.functions.times import DAY, HOUR, LOCAL_ZONE, MICROS, bucket_start, micros_between, slot_number, to_local
 from tapewick.operators import ordered
 from tapewick.operators.candles import bucketed
-from tapewick.operators.quantiles import exact_percentiles, value_counts
+from tapewick.operators.quantiles import exact_percentiles
 from tapewick.operators.records import LOG_ADDRESS, LOG_PARTITION, timed_trades, with_local_time
 from tapewick.sources.scratch import materialize
 
@@ -19,16 +19,16 @@ def with_delay(trades: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def delay_report(trades: DataFrame, goal_seconds: float = 15, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per exchange hour: exact delay percentiles, and how many delays miss the goal or are negative."""
-    counts = value_counts(bucketed(with_delay(trades, zone), HOUR, "hour_start"), ["hour_start"], "delay_micros")
-    percents = {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99}
-    delay, times = F.col("value"), F.col("times")
-    totals = counts.groupBy("hour_start").agg(
-        F.sum(times).alias("trades"),
+    delay, percents = F.col("delay_micros"), {"p50_micros": 50, "p95_micros": 95, "p99_micros": 99}
+    # Storing two numbers per trade costs less than parsing its time for each pass.
+    delays = materialize(bucketed(with_delay(trades, zone), HOUR, "hour_start").select("hour_start", delay))
+    totals = delays.groupBy("hour_start").agg(
+        F.count("*").alias("trades"),
         F.max(delay).alias("max_micros"),
-        F.sum(F.when(delay > int(goal_seconds * MICROS), times).otherwise(0)).alias("over_goal"),
-        F.sum(F.when(delay < 0, times).otherwise(0)).alias("negative"),
+        F.count_if(delay > int(goal_seconds * MICROS)).alias("over_goal"),
+        F.count_if(delay < 0).alias("negative"),
     )
-    return totals.join(exact_percentiles(counts, ["hour_start"], percents), "hour_start").select(
+    return totals.join(exact_percentiles(delays, ["hour_start"], "delay_micros", percents), "hour_start").select(
         "hour_start", "trades", *percents, "max_micros", "over_goal", "negative"
     )
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewick.functions.times import DAY, MINUTE, slot_number
-from tapewick.functions.trades import turnover
+from tapewick.functions.times import DAY, slot_number
+from tapewick.functions.trades import held_between, turnover
 from tapewick.operators import candles, filters, ordered
 from tapewick.operators.candles import CANDLE_KEY
 from tapewick.sources.scratch import materialize
@@ -123,13 +123,12 @@ def price_bands(trades: DataFrame, span: int = 20, width_seconds: int = 300) ->
     """The mean close, highest price and lowest price of the last `span` candles, once there are that many."""
     bands = {f"sma_{span}": F.avg("close"), "upper_band": F.max("high"), "lower_band": F.min("low")}
     spans = trailing(numbered_candles(trades, width_seconds, "close", "high", "low"), span, bands)
-    # Summing equal prices can overshoot by one bit; a mean never lies outside its values.
-    spans = spans.withColumn(f"sma_{span}", F.greatest("lower_band", F.least(f"sma_{span}", "upper_band")))
+    spans = spans.withColumn(f"sma_{span}", held_between(f"sma_{span}", "lower_band", "upper_band"))
     is_full = F.col("number") >= span - 1
     return spans.select(*CANDLE_KEY, "close", *[F.when(is_full, F.col(name)).alias(name) for name in bands])
 
 
-def running_vwap(trades: DataFrame, chunk_seconds: int = MINUTE) -> DataFrame:
+def running_vwap(trades: DataFrame) -> DataFrame:
     """Each symbol's trades, volume and volume-weighted price since local midnight, at each trade time."""
     time = F.col("exchange_time_ts")
     sums = {"day_trades": F.count("*"), "day_volume": F.sum("size"), "day_turnover": F.sum(turnover())}
@@ -143,7 +142,7 @@ def running_vwap(trades: DataFrame, chunk_seconds: int = MINUTE) -> DataFrame:
         moments,
         ["symbol", "day"],
         ["exchange_time_ts"],
-        [slot_number(time, chunk_seconds)],
+        [slot_number(time, ordered.SLOT_SECONDS)],
         {name: ordered.total(F.col(name)) for name in sums},
     )
     vwap = F.col("day_turnover") / F.col("day_volume")

@@ -11,6 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewick.functions.times import DAY, slot_number
+
+# However busy it is, a slot this long holds at most five million different times.
+SLOT_SECONDS = 5
+# Where rows can tie in time, a chunk with more rows than this is shared among tasks.
+ROWS_PER_TASK = 200_000
+
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -41,6 +48,11 @@ def number_chunks(number: Column) -> list[Column]:
     return [F.shiftright(number, 40), F.shiftright(number, 16)]
 
 
+def time_chunks(time: Column) -> list[Column]:
+    """Chunks for a sequence ordered by a local time: its day, and its slot of a few seconds."""
+    return [slot_number(time, DAY), slot_number(time, SLOT_SECONDS)]
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,48 +1,60 @@
 """Exact percentiles of groups of any size.
 
 Spark's own exact percentile gathers a group's values in one task's memory. Here a histogram finds
-the narrow bin in which each wanted rank falls, and only the values of that bin are sorted.
+the narrow bin in which each wanted rank falls, and only the values of that bin are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewick.operators import ordered
+from tapewick.sources.scratch import measured
+
 # Bins are 0.1% wide, so a group has at most about three million however far its values spread.
 _BINS_PER_E_FOLD = 1024
+# All of a group can lie in one bin, which is therefore sorted in slices.
+_SLICES_PER_BIN = 4096
 # Above the magnitude of any double's natural logarithm; it keeps negative bins below positive ones.
 _LOG_SHIFT = 750
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """How many `times` each finite `value` of a numeric column occurs in each group."""
-    return rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("times"))
-
-
-def exact_percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
-    """Per group of `value_counts`, the least value with at least each percent at or below it.
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], column: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per group, the least value of `column` with at least each percent of the rows at or below it.
 
-    Nothing is interpolated. Keys and values must not be null.
+    Nothing is interpolated. Keys must not be null and values must be finite. It reads `rows` twice.
     """
-    value, times = F.col("value"), F.col("times")
-    magnitude = F.zeroifnull(F.floor((F.log(F.abs(value)) + _LOG_SHIFT) * _BINS_PER_E_FOLD))
-    binned = counts.withColumn("bin", F.when(value < 0, -magnitude).otherwise(magnitude))
-
-    group = Window.partitionBy(*keys)
-    below, reached = F.col("below"), F.col("reached")
-    goals = {name: F.col("group_size") * percent for name, percent in percents.items()}
-    holds_a_goal = F.greatest(F.lit(False), *[(below * 100 < g) & ((below + times) * 100 >= g) for g in goals.values()])
-    wanted_bins = (
-        binned.groupBy(*keys, "bin")
-        .agg(F.sum(times).alias("times"))
-        .withColumns({"group_size": F.sum(times).over(group), "below": F.sum(times).over(group.orderBy("bin")) - times})
-        .where(holds_a_goal)
-        .drop("times")
+    value, wanted_bin = F.col(column), [*keys, "bin", "below", "group_size"]
+    binned = rows.select(*keys, value, _bin(value, _BINS_PER_E_FOLD).alias("bin"))
+    wanted = measured(_wanted_bins(binned, keys, percents.values()))
+    candidates = binned.join(wanted, [*keys, "bin"]).groupBy(*wanted_bin, value).count()
+    slices = [_bin(value, _BINS_PER_E_FOLD * _SLICES_PER_BIN)]
+    ranked = ordered.running(candidates, wanted_bin, [column], slices, {"inside": ordered.total(F.col("count"))})
+    reached = F.col("below") + F.col("inside")
+    return ranked.groupBy(*keys).agg(
+        *[F.min(F.when(_reaches(reached, percent), value)).alias(name) for name, percent in percents.items()]
     )
+
+
+def _bin(value: Column, bins_per_e_fold: int) -> Column:
+    """A bin number that never falls as the value rises."""
+    magnitude = F.zeroifnull(F.floor((F.log(F.abs(value)) + _LOG_SHIFT) * bins_per_e_fold))
+    return F.when(value < 0, -magnitude).otherwise(magnitude)
+
+
+def _reaches(rank: Column, percent: int) -> Column:
+    return rank * 100 >= F.col("group_size") * percent
+
+
+def _wanted_bins(binned: DataFrame, keys: Sequence[str], percents: Iterable[int]) -> DataFrame:
+    """The bins that hold a percentile, each with the rows `below` it and its `group_size`."""
+    group, count, below = Window.partitionBy(*keys), F.col("count"), F.col("below")
+    crossings = [_reaches(below + count, percent) & ~_reaches(below, percent) for percent in percents]
     return (
-        binned.join(wanted_bins, [*keys, "bin"])
-        .withColumn("reached", below + F.sum(times).over(Window.partitionBy(*keys, "bin").orderBy(value)))
-        .groupBy(*keys)
-        .agg(*[F.min(F.when(reached * 100 >= goal, value)).alias(name) for name, goal in goals.items()])
+        binned.groupBy(*keys, "bin")
+        .count()
+        .withColumns({"group_size": F.sum(count).over(group), "below": F.sum(count).over(group.orderBy("bin")) - count})
+        .where(F.greatest(F.lit(False), *crossings))
+        .drop("count")
     )

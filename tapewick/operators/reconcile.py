@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewick import schemas
 from tapewick.functions.text import as_text
 from tapewick.functions.times import LOCAL_ZONE
 from tapewick.functions.trades import TRADE_IDENTITY
@@ -61,9 +62,8 @@ def log_against_table(records: DataFrame, stored: DataFrame, saved_offsets: Data
 def feed_missing_from_log(messages: DataFrame, records: DataFrame) -> DataFrame:
     """The trades received while the retained log was being written that are in none of its records."""
     first, last = (records.agg(edge("log_timestamp")).scalar() for edge in (F.min, F.max))
-    parsed = feed.parse_messages(
-        messages.where(F.col("received_at").between(first, last)), ["type", "product_id", "trade_id"]
-    )
+    fields = schemas.subset(schemas.FEED_BODY, "type", "product_id", "trade_id")
+    parsed = feed.parse_messages(messages.where(F.col("received_at").between(first, last)), fields)
     received = (
         feed.trade_messages(parsed)
         .withColumnRenamed("product_id", "symbol")

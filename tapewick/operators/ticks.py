@@ -4,20 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import DAY, MINUTE, epoch_seconds, slot_number
-from tapewick.functions.trades import tick, turnover
+from tapewick.functions.trades import SHOWN_TRADE, tick, turnover
 from tapewick.operators import filters, ordered
 from tapewick.operators.candles import bucketed
-from tapewick.operators.quantiles import exact_percentiles, value_counts
+from tapewick.operators.quantiles import exact_percentiles
 from tapewick.sources.scratch import measured
 
-# The rows of one minute that a task takes before the minute is shared out.
-ROWS_PER_TASK = 1_000_000
-
 _MARKET_ORDER = ["exchange_time_ts", "trade_id", "price", "size"]
-_TRADE = ["symbol", "trade_id", "exchange_time_ts", "price"]
 
 
-def tick_bars(trades: DataFrame, trades_per_bar: int = 100, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def tick_bars(trades: DataFrame, trades_per_bar: int = 100, rows_per_task: int = ordered.ROWS_PER_TASK) -> DataFrame:
     """Cut each symbol's usable trades into candles of `trades_per_bar`; the last may be shorter."""
     bar, rank, copies = F.col("bar"), F.col("rank"), F.col("copies")
     first_bar, last_bar = F.floor((rank - copies) / trades_per_bar), F.floor((rank - 1) / trades_per_bar)
@@ -84,11 +80,11 @@ def largest_trades(trades: DataFrame, count: int = 10) -> DataFrame:
     return (
         named.join(measured(floors), day, "left")
         .where(F.col("size") >= F.zeroifnull("least_size"))
-        .select("day_start", *_TRADE, "size")
+        .select("day_start", *SHOWN_TRADE, "size")
         .distinct()
         .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= count)
-        .select(*day, "place", *_TRADE[1:], "size", turnover().alias("turnover"))
+        .select(*day, "place", *SHOWN_TRADE[1:], "size", turnover().alias("turnover"))
     )
 
 
@@ -96,62 +92,9 @@ def price_spikes(trades: DataFrame, lowest: float = 0.9, highest: float = 1.1, w
     """The trades whose price, as a multiple of their bucket's median, is outside the two bounds."""
     keys = ["symbol", "bucket_start"]
     priced = bucketed(filters.usable(trades), width_seconds)
-    medians = exact_percentiles(value_counts(priced, keys, "price"), keys, {"median_price": 50})
+    medians = exact_percentiles(priced, keys, "price", {"median_price": 50})
     return (
         priced.join(measured(medians), keys)
-        .select(*_TRADE, "median_price", (F.col("price") / F.col("median_price")).alias("ratio"))
+        .select(*SHOWN_TRADE, "median_price", (F.col("price") / F.col("median_price")).alias("ratio"))
         .where(~F.col("ratio").between(lowest, highest))
     )
-
-
-def with_lead_trade(trades: DataFrame, lead: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """As-of join: every other usable trade, with the time and price of the lead symbol's latest.
-
-    The two sides are sorted together within a minute, which starts from the last lead trade before
-    it. A crowded minute is shared among lanes that each get a copy of its lead trades. There are
-    never so many lanes that the copies outnumber the other trades.
-    """
-    time = F.col("exchange_time_ts")
-    timed = filters.usable(trades).select(*_TRADE, slot_number(time, MINUTE).alias("minute"))
-    others = timed.where(F.col("symbol") != lead)
-    quotes = timed.where(F.col("symbol") == lead).groupBy("minute", time).agg(F.max(tick()).alias("quote"))
-    minutes = measured(_plan_minutes(others, quotes, rows_per_task))
-
-    lanes = minutes.select("minute", "lanes")
-    openings = minutes.select("minute", "lanes", "opening.exchange_time_ts", F.col("opening").alias("quote"))
-    offered = (
-        quotes.join(lanes, "minute")
-        .unionByName(openings)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    )
-    # The input split tells even identical rows apart, and is the same when a task is run again.
-    asking = (
-        others.withColumn("lane", F.spark_partition_id())
-        .join(lanes, "minute")
-        .withColumn("lane", F.col("lane") % F.col("lanes"))
-    )
-    so_far = Window.partitionBy("minute", "lane").orderBy(time, F.col("quote").isNull())
-    latest = F.last("quote", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        asking.unionByName(offered, allowMissingColumns=True)
-        .select(*_TRADE, latest.alias("latest"))
-        .where(F.col("symbol").isNotNull())
-        .select(*_TRADE, F.col("latest.exchange_time_ts").alias("lead_time"), F.col("latest.price").alias("lead_price"))
-        .withColumn("price_in_lead", F.col("price") / F.col("lead_price"))
-    )
-
-
-def _plan_minutes(others: DataFrame, quotes: DataFrame, rows_per_task: int) -> DataFrame:
-    """For each minute with other trades: the `opening` quote, and its number of `lanes`."""
-    asked = others.groupBy("minute").agg(F.count("*").alias("asked"))
-    quoted = quotes.groupBy("minute").agg(F.max("quote").alias("closing"), F.count("*").alias("quoted"))
-    minutes = ordered.running(
-        asked.join(quoted, "minute", "full"),
-        [],
-        ["minute"],
-        [F.floor(F.col("minute") / (DAY // MINUTE))],
-        {"opening": ordered.greatest(F.col("closing"))},
-        inclusive=False,
-    )
-    lanes = F.ceil(F.col("asked") / F.greatest("quoted", F.lit(rows_per_task))).cast("int")
-    return minutes.where(F.col("asked").isNotNull()).select("minute", "opening", lanes.alias("lanes"))

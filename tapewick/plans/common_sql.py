@@ -94,7 +94,7 @@ WIDE_LOG = f"""(
 )"""
 
 PARSED_FEED = f"""(
-    SELECT message_id, received_at, message, body ->> '$.type' AS message_type,
+    SELECT message_id, received_at, message, body, body ->> '$.type' AS message_type,
         body ->> '$.product_id' AS symbol, {json_number("trade_id", "BIGINT")} AS trade_id,
         body ->> '$.side' AS side, {json_decimal("price")} AS price, {json_decimal("size")} AS size,
         body ->> '$.time' AS exchange_time

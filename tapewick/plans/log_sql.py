@@ -59,7 +59,7 @@ FEED_MESSAGE_CENSUS = f"""
         count(*) AS messages, sum(strlen(message))::BIGINT AS total_bytes,
         count(*) FILTER (
             message_type = 'match' AND (
-                symbol IS NULL OR trade_id IS NULL OR side IS NULL
+                symbol IS NULL OR (body ->> '$.trade_id') IS NULL OR side IS NULL
                 OR price IS NULL OR size IS NULL OR exchange_time IS NULL
             )
         ) AS incomplete_trades

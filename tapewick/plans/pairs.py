@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewick.operators import pairs, records, ticks
+from tapewick.operators import as_of, pairs, records
 from tapewick.operators.pairs import Pair
 from tapewick.plans.defaults import LEAD_SYMBOL, SECOND_SYMBOL, work_folder
 from tapewick.sources.catalog import run_sql
@@ -75,4 +75,4 @@ def asof_reference_price(spark: SparkSession, data_dir: str, *, lead: str = LEAD
     """Every other trade's price in units of the lead symbol, at that symbol's latest price."""
     unit = pairs.base_asset(lead)
     names = {"lead_time": f"{unit}_time", "lead_price": f"{unit}_price", "price_in_lead": f"price_in_{unit}"}
-    return ticks.with_lead_trade(read_input(spark, data_dir, "trades"), lead).withColumnsRenamed(names)
+    return as_of.with_lead_trade(read_input(spark, data_dir, "trades"), lead).withColumnsRenamed(names)

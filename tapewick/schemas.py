@@ -93,10 +93,6 @@ QUARANTINED_RECORD = layout(LOG_RECORD, symbol=STRING, trade_id=BIGINT, verdict=
 # Bookkeeping columns: a Parquet table stamps every row with the write that stored it.
 LINEAGE = layout(commit_id=STRING, committed_at=INSTANT, commit_operation=STRING, commit_note=STRING)
 
-# Nearly every value of these columns is new, so a Parquet writer would build their dictionaries in vain.
-_SELDOM_REPEATED = "log_value log_offset trade_id exchange_time ingest_time exchange_time_ts ingest_time_ts".split()
-PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _SELDOM_REPEATED}
-
 # A warehouse's inventory of writes and data files.
 TABLE_COMMIT = layout(
     commit_id=BIGINT,

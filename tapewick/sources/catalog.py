@@ -1,7 +1,7 @@
 """Statements on Spark's catalog: create, list and query tables by name."""
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,6 @@ def create_table(
     partition_column: str | None,
     location: str | None = None,
     provider: str = "parquet",
-    options: Mapping[str, str] | None = None,
 ) -> None:
     """Create a table and its namespace, each only if it is missing.
 
@@ -39,9 +38,6 @@ def create_table(
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}{place}")
     columns = ", ".join(f"{quote_name(column.name)} {column.dataType.simpleString()}" for column in schema)
     statement = f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns}) USING {provider}"
-    if options:
-        listed = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in options.items())
-        statement += f" OPTIONS ({listed})"
     if partition_column:
         statement += f" PARTITIONED BY ({quote_name(partition_column)})"
     if location:
@@ -49,6 +45,15 @@ def create_table(
     spark.sql(statement)
 
 
+def add_partitions(spark: SparkSession, name: str, column: str | None, values: Collection[Any]) -> None:
+    """Let the catalog see what was written straight to some partition folders, without listing the others."""
+    if column and values:
+        literals = ["NULL" if value in (None, "") else quote_text(str(value)) for value in values]
+        partitions = " ".join(f"PARTITION ({quote_name(column)} = {literal})" for literal in literals)
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {partitions}")
+    spark.catalog.refreshTable(name)
+
+
 def refresh_table(spark: SparkSession, name: str, is_partitioned: bool) -> None:
     """Let the catalog see what was written straight to a table's folder."""
     if is_partitioned:

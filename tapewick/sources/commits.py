@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import instant_literal, utc_now
-
-Partition = str | int | None
+from tapewick.sources.folders import Partition
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tapewick import schemas
 from tapewick.operators import offsets
 from tapewick.sources.dataset import stream_parquet
+from tapewick.sources.folders import write_options
 from tapewick.sources.scratch import literal_rows
 from tapewick.sources.storage import Location
 
@@ -72,12 +73,12 @@ class FolderLog:
     def write(self, records: DataFrame) -> None:
         """Append a batch. Use a folder of its own: Spark ignores files added to a stream's folder."""
         writer = records.select(*schemas.LOG_RECORD.names).write
-        writer.options(**schemas.PARQUET_OPTIONS).mode("append").parquet(self.path)
+        writer.options(**write_options()).mode("append").parquet(self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A sink that appends each micro-batch exactly once."""
         writer = records.select(*schemas.LOG_RECORD.names).writeStream
-        return writer.format("parquet").options(path=self.path, **schemas.PARQUET_OPTIONS)
+        return writer.format("parquet").options(path=self.path, **write_options())
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapewick.schemas import PARQUET_OPTIONS
+from tapewick.sources.folders import write_options
 from tapewick.sources.storage import Location
 
 
@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Location(spark, new_folder(spark, "intermediate"))
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder.path)
+    rows.write.options(**write_options()).parquet(folder.path)
     folder.file_system.deleteOnExit(folder.hadoop_path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 

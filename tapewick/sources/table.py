@@ -11,13 +11,11 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +23,9 @@ from pyspark.sql.types import StructType
 
 from tapewick import schemas
 from tapewick.functions.times import instant_literal, utc_now
-from tapewick.sources import catalog
-from tapewick.sources.commits import Commit, Partition, Written
+from tapewick.sources import catalog, folders
+from tapewick.sources.commits import Commit, Written
+from tapewick.sources.folders import Partition
 from tapewick.sources.scratch import literal_rows
 from tapewick.sources.storage import Location
 
@@ -34,9 +33,6 @@ logger = logging.getLogger(__name__)
 
 Arrange = Callable[[DataFrame], DataFrame]
 
-# How Spark names partition folders: the stand-in for null, and the characters it escapes.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 # The columns of Spark's binaryFile source, which reads a file only if `content` is selected.
 _LISTING = schemas.layout(
     path=schemas.STRING, modificationTime=schemas.INSTANT, length=schemas.BIGINT, content=schemas.BINARY
@@ -47,11 +43,6 @@ class VersionExpired(LookupError):
     """The table can no longer be read as it stood at the moment asked for."""
 
 
-def _data_entries(folder: Location) -> Iterator[str]:
-    """The names in a folder that Spark does not take for bookkeeping."""
-    return (name for name in folder.child_names() if not name.startswith(("_", ".")))
-
-
 class _Tally:
     """Counts `rows` and notes their partitions while they are written, without a pass of its own."""
 
@@ -80,7 +71,7 @@ class ParquetTable:
     def open(cls, spark: SparkSession, location: str, name: str | None = None) -> ParquetTable:
         """An existing table, with the columns and partitioning that its files have."""
         folder = Location(spark, location)
-        entry = next(_data_entries(folder), None)
+        entry = next(folders.data_entries(folder), None)
         if entry is None:
             raise ValueError(f"there is no table with rows at {location}")
         columns = spark.read.parquet((folder / entry).path).drop(*schemas.LINEAGE.names).schema
@@ -103,15 +94,14 @@ class ParquetTable:
         """Create whatever is missing. Existing rows stay, also under a catalog that is new."""
         self.folder.make_folder()
         if self.name and not self.spark.catalog.tableExists(self.name):
-            layout = (self.stored_schema, self.partition_column, self.folder.uri())
-            catalog.create_table(self.spark, self.name, *layout, options=schemas.PARQUET_OPTIONS)
+            catalog.create_table(self.spark, self.name, self.stored_schema, self.partition_column, self.folder.uri())
             if not self.is_empty():
                 self._refresh_catalog()
         return self
 
     def is_empty(self) -> bool:
         """Whether no rows were ever written. It lists one folder and reads no data."""
-        return not any(_data_entries(self.folder))
+        return not any(folders.data_entries(self.folder))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows. Given `partitions`, no other folder is even listed."""
@@ -150,8 +140,7 @@ class ParquetTable:
 
     def partitions(self) -> list[str | None]:
         """The value of each partition folder, as text. It lists one folder and reads no data."""
-        values = [name.partition("=")[2] for name in _data_entries(self.folder) if "=" in name]
-        return [None if value == _NULL_PARTITION else unquote(value) for value in values]
+        return folders.partition_values(self.folder)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong to: one value per folder, however many rows there are."""
@@ -172,12 +161,13 @@ class ParquetTable:
             rows = self._left_out(rows, commit)
         self.create()
         tally = _Tally(commit.stamp(self._spread(rows), "append"), self.partition_column)
-        if self.name:
-            tally.rows.select(*self.stored_schema.names).write.insertInto(self.name)
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self._writer(tally.rows).save(mode="append")
-        return tally.result()
+        self._writer(tally.rows).save(mode="append")
+        written = tally.result()
+        if commit.is_retry:
+            self._refresh_catalog()
+        elif self.name:
+            catalog.add_partitions(self.spark, self.name, self.partition_column, written.partitions)
+        return written
 
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> None:
         """Make rows from another source the whole table, whatever its layout was. After a failure, run it again."""
@@ -214,7 +204,7 @@ class ParquetTable:
         saved beside the table, where the next writer finds them if this one is interrupted.
         """
         staging = self.folder / "_rewrites" / uuid.uuid4().hex
-        stamped.write.options(**schemas.PARQUET_OPTIONS).parquet(f"{staging}/rows")
+        stamped.write.options(**folders.write_options()).parquet(f"{staging}/rows")
         (staging / "partitions.json").write_text(json.dumps(list(partitions)))
         (staging / "ready").write_text("")
         self._apply_staged(staging, arrange)
@@ -277,11 +267,11 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.select(*self.stored_schema.names).write.format("parquet")
-        return writer.partitionBy(self._partition_columns()).options(path=self.folder.uri(), **schemas.PARQUET_OPTIONS)
+        return writer.partitionBy(self._partition_columns()).options(path=self.folder.uri(), **folders.write_options())
 
     def _scan(self, file_format: str, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
-        folders = [self.folder] if partitions is None else map(self._partition_folder, partitions)
-        paths = [folder.path for folder in folders if folder.exists()]
+        wanted = [self.folder] if partitions is None else map(self._partition_folder, partitions)
+        paths = sorted({folder.path for folder in wanted if folder.exists()})
         if not paths:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.location).load(paths, file_format)
@@ -290,8 +280,7 @@ class ParquetTable:
         return [self.partition_column] if self.partition_column else []
 
     def _partition_folder(self, value: Partition) -> Location:
-        text = "" if value is None else _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-        return self.folder / f"{self.partition_column}={text or _NULL_PARTITION}"
+        return folders.partition_folder(self.folder, self.partition_column, value)
 
     def _refresh_catalog(self) -> None:
         if self.name:

@@ -12,6 +12,7 @@ from tapewick import schemas
 from tapewick.functions.times import LOCAL_ZONE
 from tapewick.functions.trades import TRADE_IDENTITY
 from tapewick.operators import filters, ordered
+from tapewick.operators.matching import near
 from tapewick.operators.records import LOG_ADDRESS, LOG_PARTITION, timed_trades
 from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached
@@ -66,7 +67,7 @@ def start_deduplication(
             table.append(firsts, commit)
             return
         with cached(firsts):
-            known = table.read_with_lineage(table.partitions_of(firsts))
+            known = near(table.read(table.partitions_of(firsts)), firsts, "symbol", "trade_id")
             table.append(firsts.join(known, TRADE_IDENTITY, "left_anti"), commit)
 
     trades = timed_trades(records, "symbol", "trade_id", "side", "price", "size", zone=zone)
@@ -105,7 +106,7 @@ def start_price_jump_alerts(
 
     def store(batch: MicroBatch) -> None:
         slot = batch.id % 2
-        remembered = memory.read_with_lineage([1 - slot]).select(*_ARRIVAL.names)
+        remembered = memory.read([1 - slot]).drop("slot")
         with cached(batch.rows):
             arrivals = batch.rows.unionByName(remembered)
             alerts.append(price_jumps(arrivals, lowest, highest), batch.commit)

@@ -11,6 +11,7 @@ from tapewick import schemas
 from tapewick.functions.times import LOCAL_ZONE, instant_literal, utc_now
 from tapewick.operators import offsets
 from tapewick.operators.records import to_addressed, to_narrow, to_wide
+from tapewick.sources.folders import write_options
 from tapewick.sources.lakehouse import IcebergTable
 from tapewick.sources.scratch import cached, materialize
 from tapewick.sources.table import ParquetTable
@@ -61,7 +62,7 @@ def start_wide_ingest(
     """
     rows = to_wide(records, zone).hint("rebalance", "hour_id")
     writer = rows.writeStream.format(table_format).partitionBy("hour_id")
-    return runner.start(writer.options(path=target, **schemas.PARQUET_OPTIONS), checkpoint, trigger_seconds)
+    return runner.start(writer.options(path=target, **write_options()), checkpoint, trigger_seconds)
 
 
 def start_resumed_ingest(

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewick import schemas
-from tapewick.operators import correlation, indicators, ordered, ticks
+from tapewick.operators import as_of, correlation, indicators, ordered, ticks
 from tapewick.operators.components import least_connected
-from tapewick.operators.quantiles import exact_percentiles, value_counts
+from tapewick.operators.quantiles import exact_percentiles
 from tapewick.plans import bars_sql, indicators_sql, pairs_sql
 from tapewick.sources.dataset import read_input
 from tests.builders import at, frame, trade
@@ -74,7 +74,7 @@ def test_percentiles_are_exact_for_any_spread_of_values(spark):
     }
     rows = series(spark, [(name, 0, value) for name, values in groups.items() for value in values])
     percents = {f"p{percent}": percent for percent in (1, 50, 99, 100)}
-    found = exact_percentiles(value_counts(rows, ["symbol"], "value"), ["symbol"], percents)
+    found = exact_percentiles(rows, ["symbol"], "value", percents)
     assert {name: rest for name, *rest in tuples(found)} == {
         name: [sorted(values)[math.ceil(len(values) * percent / 100) - 1] for percent in percents.values()]
         for name, values in groups.items()
@@ -92,8 +92,8 @@ def test_copies_of_one_trade_fill_as_many_bars_as_they_need(spark):
     assert tuples(found) == [(70_001, 70_001, 140_001)]
 
 
-def test_the_as_of_join_is_the_same_when_crowded_minutes_get_lanes(spark, data_folder, duck):
-    found = ticks.with_lead_trade(read_input(spark, data_folder("awkward"), "trades"), "BTC-USD", rows_per_task=1)
+def test_the_as_of_join_is_the_same_when_crowded_slots_get_lanes(spark, data_folder, duck):
+    found = as_of.with_lead_trade(read_input(spark, data_folder("awkward"), "trades"), "BTC-USD", rows_per_task=1)
     assert_same_rows(found, duck("awkward").sql(pairs_sql.ASOF_REFERENCE_PRICE).fetchall())
 
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -48,6 +49,23 @@ def test_a_retry_adds_only_what_the_first_attempt_left_out(spark, table):
     assert ids(table.read()) == [1, 1, 1, 2, 3]
 
 
+def test_what_a_killed_write_left_uncommitted_never_appears(spark, table):
+    table.append(frame(spark, ROWS), Commit(id="batch"))
+    # Put the files back where they lie once their task has finished, but the job has not.
+    pending = Path(table.location, "_temporary/0/task_202403010000_0001_m_000000")
+    pending.mkdir(parents=True)
+    for folder in Path(table.location).glob("hour_id=*"):
+        folder.rename(pending / folder.name)
+    table.append(frame(spark, ROWS), Commit(id="batch", is_retry=True))
+    assert ids(table.read()) == [1, 1, 2, 3]
+
+
+def test_a_retry_tells_the_catalog_of_hours_that_the_first_attempt_did_not(spark, table):
+    replace(table, name=None).append(frame(spark, ROWS), Commit(id="batch"))
+    table.append(frame(spark, ROWS), Commit(id="batch", is_retry=True))
+    assert ids(table.read()) == [1, 1, 2, 3]
+
+
 def test_partitions_with_odd_names_are_found(spark, table):
     hours = ["0001010100", "a/b=c", "50% *{x,y}?", "é", None]
     table.append(frame(spark, [trade(n, hour_id=hour) for n, hour in enumerate(hours)]))
