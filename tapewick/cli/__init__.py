@@ -9,6 +9,7 @@ from tapewick.sources.table import VersionExpired
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job and report."""
     parser = argparse.ArgumentParser(prog="tapewick", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*jobs.COMMANDS, *reports.COMMANDS):
@@ -21,6 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A wrong value is reported like a wrong argument, without a stack trace."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -13,6 +13,8 @@ Action = Callable[[Namespace], None]
 
 @dataclass(frozen=True)
 class Command:
+    """A subcommand: what it is called, takes and does."""
+
     name: str
     arguments: tuple[Argument, ...]
     action: Action
@@ -34,11 +36,13 @@ def assignments(name: str, metavar: str, about: str) -> Argument:
 
 
 def trigger(default_seconds: float) -> Argument:
+    """The option that sets a stream's pace."""
     about = 'seconds between micro-batches, or "once" to take what has arrived and stop'
     return argument("--trigger", type=parse_trigger, default=default_seconds, help=about)
 
 
 def offsets(name: str, default: str) -> Argument:
+    """An option that names a place in the log."""
     return argument(name, default=default, help=f'"earliest", "latest" or offsets as JSON; by default "{default}"')
 
 
@@ -54,5 +58,6 @@ CHECKPOINT = argument("--checkpoint", required=True, help="the stream's checkpoi
 PARQUET_TABLE = argument("table", help="the table's folder")
 ANY_TABLE = argument("table", help="the table's folder, or its name for Iceberg")
 FORMAT = argument("--format", default="parquet", choices=("parquet", "iceberg", "delta"))
+MAINTAINED_FORMAT = argument("--format", default="parquet", choices=("parquet", "iceberg"))
 ROWS = argument("--rows", type=int, default=20, help="how many rows to print")
 SAVE = argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")

@@ -1,6 +1,7 @@
 """The commands that write: to the log, to a table, or to a second warehouse."""
 
 from argparse import Namespace
+from datetime import timedelta
 
 from tapewick import schemas
 from tapewick.cli.arguments import (
@@ -8,20 +9,22 @@ from tapewick.cli.arguments import (
     CHECKPOINT,
     FORMAT,
     LOG,
+    MAINTAINED_FORMAT,
     PARQUET_TABLE,
     argument,
     command,
     offsets,
     trigger,
 )
-from tapewick.functions.times import hour_id_at, wall_clock
+from tapewick.functions.times import hour_id_at, utc_now, wall_clock
 from tapewick.maintenance import backfill, compaction, replication
+from tapewick.maintenance.retention import RETENTION
 from tapewick.operators.inventory import MIB, TARGET_FILE_BYTES
 from tapewick.operators.records import to_wide
 from tapewick.session import build_session
 from tapewick.sources.commits import Commit
 from tapewick.sources.dataset import stream_parquet
-from tapewick.sources.lakehouse import IcebergTable
+from tapewick.sources.lakehouse import IcebergTable, iceberg_settings
 from tapewick.sources.log import EARLIEST, LATEST, open_log
 from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
@@ -30,6 +33,8 @@ from tapewick.streaming.publisher import PUBLISH_TRIGGER_SECONDS, start_publishe
 from tapewick.streaming.runner import finish
 from tapewick.streaming.service import Settings, run_service
 
+TABLE_TYPES = {"parquet": ParquetTable, "iceberg": IcebergTable}
+
 
 @command(
     "publish",
@@ -53,7 +58,7 @@ def publish(options: Namespace) -> None:
 def ingest(options: Namespace) -> None:
     """Run the ingest service, as set up by the TAPEWICK_* environment variables."""
     settings = Settings.from_environment()
-    run_service(build_session("tapewick ingest"), settings)
+    run_service(build_session("tapewick ingest", settings=settings.session_settings()), settings)
 
 
 @command("ingest-wide", LOG, ANY_TABLE, FORMAT, CHECKPOINT, offsets("--start", EARLIEST), trigger(WIDE_TRIGGER_SECONDS))
@@ -68,7 +73,7 @@ def ingest_wide(options: Namespace) -> None:
     "replay",
     LOG,
     ANY_TABLE,
-    argument("--format", default="parquet", choices=("parquet", "iceberg")),
+    MAINTAINED_FORMAT,
     offsets("--start", EARLIEST),
     offsets("--end", LATEST),
     argument("--replace", action="store_true", help="replace the table instead of appending to it"),
@@ -77,8 +82,7 @@ def ingest_wide(options: Namespace) -> None:
 def replay(options: Namespace) -> None:
     """Load a stretch of the log into an 18-column table, in batch."""
     spark = build_session("tapewick replay")
-    table_type = IcebergTable if options.format == "iceberg" else ParquetTable
-    table = table_type(spark, options.table, schemas.WIDE_TRADE).create()
+    table = TABLE_TYPES[options.format](spark, options.table, schemas.WIDE_TRADE).create()
     store = table.replace if options.replace else table.append
     store(to_wide(open_log(options.log).read(spark, options.start, options.end)), Commit(options.note))
 
@@ -92,18 +96,33 @@ def catch_up(options: Namespace) -> None:
 
 @command(
     "compact",
-    PARQUET_TABLE,
+    ANY_TABLE,
+    MAINTAINED_FORMAT,
     argument("--before-hour", metavar="YYYYMMDDHH", help="by default, the current local hour"),
     argument("--target-mib", type=float, default=TARGET_FILE_BYTES / MIB),
     argument("--min-input-files", type=int, default=2),
     argument("--rewrite-all", action="store_true", help="also rewrite hours that fit the target"),
 )
 def compact(options: Namespace) -> None:
-    """Merge the small files of a table that nothing else is writing to."""
-    table = ParquetTable.open(build_session("tapewick compact"), options.table)
-    before_hour, target = options.before_hour or hour_id_at(wall_clock()), int(options.target_mib * MIB)
-    hours = compaction.compact(table, before_hour, target, options.min_input_files, options.rewrite_all)
-    print(f"rewrote {len(hours)} hours before {before_hour}")
+    """Rewrite older hours into files of a target size. Stop a Parquet table's other writers first."""
+    spark, before_hour = build_session("tapewick compact"), options.before_hour or hour_id_at(wall_clock())
+    wishes = (before_hour, int(options.target_mib * MIB), options.min_input_files, options.rewrite_all)
+    if options.format == "iceberg":
+        IcebergTable.open(spark, options.table).compact(*wishes)
+    else:
+        print(f"rewrote {len(compaction.compact(ParquetTable.open(spark, options.table), *wishes))} hours")
+
+
+@command(
+    "expire",
+    ANY_TABLE,
+    MAINTAINED_FORMAT,
+    argument("--retention-minutes", type=float, default=RETENTION / timedelta(minutes=1)),
+)
+def expire(options: Namespace) -> None:
+    """Give up the table versions that are older than the retention period. The current rows all stay."""
+    table = TABLE_TYPES[options.format].open(build_session("tapewick expire"), options.table)
+    table.expire_versions(utc_now() - timedelta(minutes=options.retention_minutes))
 
 
 @command(
@@ -112,12 +131,18 @@ def compact(options: Namespace) -> None:
     argument("source", help="the folder of the warehouse that has the table"),
     argument("target", help="the folder of the second warehouse, on any file system"),
     argument("--partition-by", metavar="COLUMN", help="by default, the copy is not partitioned"),
+    MAINTAINED_FORMAT,
 )
 def copy(options: Namespace) -> None:
     """Replace a table in a second warehouse with a full copy."""
-    spark = build_session("tapewick copy")
-    source, target = Warehouse(spark, options.source), Warehouse(spark, options.target)
-    print(f"copied to {replication.copy_table(source, target, options.name, options.partition_by).location}")
+    if options.format == "iceberg":
+        catalogs = iceberg_settings({"source": options.source, "target": options.target})
+        spark = build_session("tapewick copy", settings=catalogs)
+        replication.copy_between_catalogs(spark, "source", "target", options.name, options.partition_by)
+    else:
+        spark = build_session("tapewick copy")
+        source, target = Warehouse(spark, options.source), Warehouse(spark, options.target)
+        replication.copy_table(source, target, options.name, options.partition_by)
 
 
 @command("sync", PARQUET_TABLE, argument("copy", help="the copy's folder, on any file system"))

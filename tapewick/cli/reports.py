@@ -9,14 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tapewick.cli import arguments
-from tapewick.cli.arguments import ANY_TABLE, FORMAT, LOG, PARQUET_TABLE, ROWS, SAVE, argument, assignments, command
+from tapewick.cli.arguments import ANY_TABLE, FORMAT, LOG, ROWS, SAVE, argument, assignments, command
 from tapewick.maintenance import inspection
 from tapewick.operators.candles import DASHBOARD_SIZES, recent_candles
 from tapewick.operators.filters import first_hour_of_lookback
 from tapewick.plans.registry import named_queries
 from tapewick.session import build_session
 from tapewick.sources.catalog import run_sql
-from tapewick.sources.lakehouse import read_path
+from tapewick.sources.lakehouse import DeltaFolder, IcebergTable, read_path
 from tapewick.sources.log import LATEST, open_log
 from tapewick.sources.scratch import new_folder
 from tapewick.sources.table import ParquetTable
@@ -58,16 +58,23 @@ def candles(options: Namespace) -> None:
 
 @command(
     "describe",
-    PARQUET_TABLE,
+    ANY_TABLE,
+    FORMAT,
     argument("--as-of", type=datetime.fromisoformat, help="also compare with the table at this time; give its zone"),
     ROWS,
 )
 def describe(options: Namespace) -> None:
     """Show a stored table's columns, size and commits."""
-    table = ParquetTable.open(build_session("tapewick describe"), options.table)
+    spark = build_session("tapewick describe")
+    if options.format == "parquet":
+        table = ParquetTable.open(spark, options.table)
+        detail, history = inspection.detail(table), inspection.history(table).orderBy("table_version", ascending=False)
+    else:
+        table = (IcebergTable.open if options.format == "iceberg" else DeltaFolder)(spark, options.table)
+        detail, history = table.detail(), table.history()
     table.read().printSchema()
-    inspection.detail(table).show(truncate=False, vertical=True)
-    inspection.history(table).orderBy("table_version", ascending=False).show(options.rows, truncate=False)
+    detail.show(truncate=False, vertical=True)
+    history.show(options.rows, truncate=False)
     if options.as_of:
         inspection.growth_since(table, options.as_of).orderBy("symbol").show(options.rows, truncate=False)
 

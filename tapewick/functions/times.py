@@ -118,6 +118,7 @@ def hour_id_at(clock: datetime) -> str:
 
 
 def utc_now() -> datetime:
+    """The present instant."""
     return datetime.now(UTC)
 
 

@@ -26,13 +26,20 @@ def catch_up(table: ParquetTable, records: DataFrame, zone: str = LOCAL_ZONE) ->
     return table.append(reconcile.not_yet_stored(records, table.read(), zone), Commit("catch-up")).row_count
 
 
-def validate_into(records: DataFrame, accepted: ParquetTable, quarantine: ParquetTable, zone: str = LOCAL_ZONE) -> None:
+def validate_into(
+    records: DataFrame,
+    accepted: ParquetTable,
+    quarantine: ParquetTable,
+    commit: Commit | None = None,
+    zone: str = LOCAL_ZONE,
+) -> None:
     """Append complete trades to one table, and every other record, raw and with its verdict, to another."""
     is_accepted = F.col("verdict") == ACCEPTED
-    judged = with_verdict(records, zone).withColumn("log_value", F.when(~is_accepted, F.col("log_value")))
-    with cached(judged.drop("exchange")) as parsed:
-        accepted.append(with_hour_id(parsed.where(is_accepted)).withColumn("log_key", as_text(F.col("log_key"))))
-        quarantine.append(parsed.where(~is_accepted))
+    checked = with_verdict(records, zone).withColumn("log_value", F.when(~is_accepted, F.col("log_value")))
+    with cached(checked.drop("exchange")) as parsed:
+        trades = with_hour_id(parsed.where(is_accepted)).withColumn("log_key", as_text(F.col("log_key")))
+        accepted.append(trades, commit)
+        quarantine.append(parsed.where(~is_accepted), commit)
 
 
 def refile_by_exchange_hour(wide_trades: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tapewick.functions.times import DAY, instant_literal
 from tapewick.operators import inventory, ordered
 from tapewick.sources.dataset import export_parquet
 from tapewick.sources.folders import Partition
+from tapewick.sources.lakehouse import DeltaFolder, IcebergTable
 from tapewick.sources.table import ParquetTable
 
 
@@ -135,7 +136,7 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).agg(every_column.alias("described")).select(F.inline("described"))
 
 
-def growth_since(table: ParquetTable, moment: datetime) -> DataFrame:
+def growth_since(table: ParquetTable | IcebergTable | DeltaFolder, moment: datetime) -> DataFrame:
     """Each symbol's rows and latest trade time in the table as of an instant, and as it is now."""
 
     def per_symbol(trades: DataFrame, when: str) -> DataFrame:

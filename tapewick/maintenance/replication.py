@@ -2,11 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import utc_now
+from tapewick.sources.catalog import list_namespaces
 from tapewick.sources.commits import Commit
+from tapewick.sources.lakehouse import IcebergTable
 from tapewick.sources.scratch import materialize
 from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
@@ -26,6 +28,18 @@ def copy_table(source: Warehouse, target: Warehouse, name: str, partition_column
     return copy
 
 
+def copy_between_catalogs(
+    spark: SparkSession, source: str, target: str, name: str, partition_column: str | None = None
+) -> IcebergTable:
+    """Like `copy_table`, between two Iceberg catalogs. Readers of the target see the old rows or the new."""
+    for catalog in (source, target):
+        logger.info("namespaces in %s: %s", catalog, list_namespaces(spark, catalog))
+    rows = spark.table(f"{source}.{name}")
+    copy = IcebergTable(spark, f"{target}.{name}", rows.schema, partition_column)
+    copy.replace(rows, Commit(f"copy from {source}"))
+    return copy
+
+
 def compare_hours(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Per hour on either side: the copy's `rows_before`, and the `action` that would level it.
 

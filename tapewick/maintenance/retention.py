@@ -15,7 +15,7 @@ def expire_inventory(
 ) -> DataFrame:
     """Write `kept_commits` and `freed_files` under `output_dir`, and report on them per table.
 
-    A file is judged by the versions that need it, never by its age. The job deletes nothing: the
+    A file is freed when no kept version needs it, never for its age. The job deletes nothing: the
     list of freed paths is for whoever owns those files.
     """
     kept = export_parquet(inventory.kept_commits(commits, clock - retention), f"{output_dir}/kept_commits")

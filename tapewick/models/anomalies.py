@@ -13,7 +13,7 @@ from tapewick.functions.times import local_literal
 from tapewick.models.regimes import candle_shapes
 from tapewick.sources.scratch import materialize
 
-# A symbol with fewer training candles is judged by the whole market's.
+# A symbol with fewer training candles is compared with the whole market's.
 MIN_CANDLES = 30
 # From the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _SPREAD_IN_DEVIATIONS = 2.563

@@ -21,7 +21,9 @@ _RECENT_BUCKETS = 4
 _WEIGHT_DECIMALS = 6
 
 
-def load_features(trades: DataFrame, products: DataFrame, start: datetime, end: datetime, width_seconds: int) -> DataFrame:
+def load_features(
+    trades: DataFrame, products: DataFrame, start: datetime, end: datetime, width_seconds: int
+) -> DataFrame:
     """Each product and bucket from `start` up to `end`, with its count and features of earlier buckets.
 
     Buckets in which the whole market is silent are outages, and say nothing about the usual load.

@@ -42,8 +42,12 @@ def with_lead_trade(trades: DataFrame, lead: str, rows_per_task: int = ordered.R
         asking.unionByName(offered, allowMissingColumns=True)
         .select(*SHOWN_TRADE, latest.alias("latest"))
         .where(F.col("symbol").isNotNull())
-        .select(*SHOWN_TRADE, F.col("latest.exchange_time_ts").alias("lead_time"), F.col("latest.price").alias("lead_price"))
-        .withColumn("price_in_lead", F.col("price") / F.col("lead_price"))
+        .select(
+            *SHOWN_TRADE,
+            F.col("latest.exchange_time_ts").alias("lead_time"),
+            F.col("latest.price").alias("lead_price"),
+            (F.col("price") / F.col("latest.price")).alias("price_in_lead"),
+        )
     )
 
 

@@ -68,10 +68,12 @@ def bucketed(trades: DataFrame, width_seconds: int, name: str = "bucket_start")
 
 
 def partial_candles(trades: DataFrame, width_seconds: int) -> DataFrame:
+    """One partial candle per symbol and bucket with trades."""
     return bucketed(trades, width_seconds).groupBy(*CANDLE_KEY).agg(*of_trades())
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
+    """One partial candle per symbol and bucket, from several that were made of different trades."""
     return partials.groupBy(*CANDLE_KEY).agg(*of_partials())
 
 
@@ -127,6 +129,7 @@ def chart_series(finished: DataFrame) -> DataFrame:
 
 
 def traded_symbols(trades: DataFrame) -> DataFrame:
+    """Each symbol that has a row, spelled as it is stored."""
     return trades.select("symbol").where(F.col("symbol").isNotNull()).distinct()
 
 

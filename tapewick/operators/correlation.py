@@ -34,7 +34,10 @@ def return_correlations(
 
 
 def correlated_groups(
-    trades: DataFrame, min_correlation: float = 0.7, min_shared_hours: int = 10, symbols_per_band: int = SYMBOLS_PER_BAND
+    trades: DataFrame,
+    min_correlation: float = 0.7,
+    min_shared_hours: int = 10,
+    symbols_per_band: int = SYMBOLS_PER_BAND,
 ) -> DataFrame:
     """Each symbol's group, joined by chains of strong correlation and named by its least member."""
     returns = materialize(log_returns(trades, HOUR))

@@ -54,8 +54,9 @@ def history(commits: DataFrame, files: DataFrame) -> DataFrame:
         "files_removed": F.count_if(~is_added),
         "rows_removed": F.sum(F.when(~is_added, F.col("record_count"))),
     }
+    both_commits = F.array("added_commit_id", "removed_commit_id")
     changes = (
-        files.select("*", F.posexplode(F.array("added_commit_id", "removed_commit_id")).alias("is_removal", "commit_id"))
+        files.select("*", F.posexplode(both_commits).alias("is_removal", "commit_id"))
         .groupBy("commit_id")
         .agg(*[metric.alias(name) for name, metric in metrics.items()])
     )

@@ -79,6 +79,7 @@ def keep_aligned(sides: DataFrame, pair: Pair, how: str) -> DataFrame:
 
 
 def prices_only(sides: DataFrame, pair: Pair) -> DataFrame:
+    """Aligned rows without their trade counts."""
     return sides.drop(*[f"{label}_trades" for label in pair.labels])
 
 

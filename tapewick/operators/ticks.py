@@ -17,13 +17,14 @@ def tick_bars(trades: DataFrame, trades_per_bar: int = 100, rows_per_task: int =
     """Cut each symbol's usable trades into candles of `trades_per_bar`; the last may be shorter."""
     bar, rank, copies = F.col("bar"), F.col("rank"), F.col("copies")
     first_bar, last_bar = F.floor((rank - copies) / trades_per_bar), F.floor((rank - 1) / trades_per_bar)
+    copies_in_bar = F.least(rank, (bar + 1) * trades_per_bar) - F.greatest(rank - copies, bar * trades_per_bar)
     # The copies of one trade can fill any number of bars, so those are listed a stride at a time.
     stride = 65_536
     pieces = (
         _ranked(filters.usable(trades), rows_per_task)
         .withColumn("bar", F.explode(F.sequence(first_bar, last_bar, F.lit(stride))))
         .withColumn("bar", F.explode(F.sequence(bar, F.least(bar + (stride - 1), last_bar))))
-        .withColumn("share", F.least(rank, (bar + 1) * trades_per_bar) - F.greatest(rank - copies, bar * trades_per_bar))
+        .withColumn("share", copies_in_bar)
     )
     first, last = F.min(tick()), F.max(tick())
     return pieces.groupBy("symbol", (bar + 1).alias("bar_number")).agg(

@@ -22,14 +22,17 @@ OHLCV = f"""
 
 
 def bucket(seconds: int, time: str = "exchange_time_ts") -> str:
+    """The start of a time's bucket."""
     return f"time_bucket(INTERVAL {seconds} SECOND, {time})"
 
 
 def hour_id(time: str) -> str:
+    """A time's hour as yyyyMMddHH."""
     return f"strftime({time}, '%Y%m%d%H')"
 
 
 def candles(source: str, seconds: int, condition: str = "true") -> str:
+    """The candles of the rows that meet a condition."""
     return f"""
         SELECT symbol, {bucket(seconds)} AS bucket_start, max(exchange_time_ts) AS exchange_time_max, {OHLCV}
         FROM {source} WHERE exchange_time_ts IS NOT NULL AND {condition} GROUP BY ALL
@@ -37,6 +40,7 @@ def candles(source: str, seconds: int, condition: str = "true") -> str:
 
 
 def local(instant: str) -> str:
+    """An instant as local time."""
     return f"make_timestamp(epoch_us({instant})) + INTERVAL 7 HOUR"
 
 
@@ -56,11 +60,13 @@ def json_object(text: str) -> str:
 
 
 def json_number(name: str, kind: str) -> str:
+    """A field of `body` if it is an unquoted number of that kind."""
     kinds = "'BIGINT', 'UBIGINT'" + (", 'DOUBLE'" if kind == "DOUBLE" else "")
     return f"CASE WHEN json_type(body, '$.{name}') IN ({kinds}) THEN TRY_CAST(body ->> '$.{name}' AS {kind}) END"
 
 
 def json_decimal(name: str) -> str:
+    """A field of `body` as a finite double, quoted or not."""
     number = f"TRY_CAST(body ->> '$.{name}' AS DOUBLE)"
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 

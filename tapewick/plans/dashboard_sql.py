@@ -11,7 +11,9 @@ DASHBOARD_CANDLES = candles("trades", 60, f"symbol = 'BTC-USD' AND {_recent(6)}"
 
 ALL_SYMBOL_CANDLES = candles("trades", 30, _recent(6))
 
-LATEST_CANDLES = candles("trades", 300, f"symbol = 'ETH-USD' AND {_recent(48)}") + "ORDER BY bucket_start DESC LIMIT 100"
+LATEST_CANDLES = (
+    candles("trades", 300, f"symbol = 'ETH-USD' AND {_recent(48)}") + "ORDER BY bucket_start DESC LIMIT 100"
+)
 
 _HALF_HOURS = candles("trades", 1800, f"symbol = 'BTC-USD' AND {_recent(48)}")
 CHART_SERIES = f"SELECT bucket_start, open, high, low, close FROM ({_HALF_HOURS})"

@@ -7,6 +7,7 @@ from tapewick.operators.pairs import Pair
 from tapewick.plans.defaults import LEAD_SYMBOL, SECOND_SYMBOL, work_folder
 from tapewick.sources.catalog import run_sql
 from tapewick.sources.dataset import export_parquet, read_input
+from tapewick.sources.log import replay_input
 
 # An analyst's question, as an example of SQL over the registered table with bound symbols.
 PAIR_QUESTION = """
@@ -65,7 +66,7 @@ def replay_pair_export(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Align two symbols straight from the log, and export the result as a Parquet folder."""
-    log = records.mentioning(read_input(spark, data_dir, "trade_log"), [left, right])
+    log = records.mentioning(replay_input(spark, data_dir), [left, right])
     trades = records.with_calendar(records.timed_trades(log, "symbol", "price"))
     aligned = pairs.align_by_calendar(trades, Pair(left, right))
     return pairs.in_reading_order(export_parquet(aligned, f"{work_folder(spark, output_dir)}/pair_prices"))

@@ -4,7 +4,9 @@ from tapewick.plans.common_sql import CALENDAR_SECOND, MARKET_ORDER, USABLE, WID
 
 
 def _highest(source: str, symbol: str) -> str:
-    return f"(SELECT {CALENDAR_SECOND}, symbol, max(price) AS price_max FROM {source} WHERE symbol = '{symbol}' GROUP BY ALL)"
+    return f"""(
+        SELECT {CALENDAR_SECOND}, symbol, max(price) AS price_max FROM {source} WHERE symbol = '{symbol}' GROUP BY ALL
+    )"""
 
 
 def _by_calendar(source: str) -> str:
@@ -15,6 +17,7 @@ def _by_calendar(source: str) -> str:
 
 
 def by_second(source: str, label: str, symbol: str) -> str:
+    """Both symbols' highest prices and trades in each second in which either traded."""
     return f"""(
         SELECT {bucket(1)} AS second_start, max(price) AS {label}_price_max, count(*) AS {label}_rows
         FROM {source} WHERE symbol = '{symbol}' AND exchange_time_ts IS NOT NULL GROUP BY ALL

@@ -12,6 +12,7 @@ from tapewick.operators import records
 from tapewick.plans.defaults import NARROW_TABLE, WIDE_TABLE, work_folder
 from tapewick.sources.commits import Commit
 from tapewick.sources.dataset import read_input
+from tapewick.sources.log import replay_input
 from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
 
@@ -34,7 +35,7 @@ def create_trade_table(spark: SparkSession, data_dir: str, *, output_dir: str |
 def replay_replace_wide(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Backfill: replace the 18-column table with a replay of the whole log."""
     table = _working_copy(spark, data_dir, WIDE_TABLE, output_dir)
-    table.replace(records.to_wide(read_input(spark, data_dir, "trade_log")))
+    table.replace(records.to_wide(replay_input(spark, data_dir)))
     return table.read()
 
 
@@ -43,14 +44,14 @@ def replay_append_wide(
 ) -> DataFrame:
     """Append a replay of the whole log to the 18-column table, and sum up each hour by commit note."""
     table = _working_copy(spark, data_dir, WIDE_TABLE, output_dir)
-    table.append(records.to_wide(read_input(spark, data_dir, "trade_log")), Commit(note))
+    table.append(records.to_wide(replay_input(spark, data_dir)), Commit(note))
     return inspection.rows_per_note(table)
 
 
 def catch_up_append(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """After a lost checkpoint: add to the trade table just the log records that it lacks."""
     table = _working_copy(spark, data_dir, NARROW_TABLE, output_dir)
-    backfill.catch_up(table, read_input(spark, data_dir, "trade_log"))
+    backfill.catch_up(table, replay_input(spark, data_dir))
     return table.read()
 
 
@@ -74,7 +75,8 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str, *, output_dir: s
     folder = work_folder(spark, output_dir)
     accepted = ParquetTable(spark, f"{folder}/accepted_trades", schemas.ADDRESSED_TRADE)
     quarantine = ParquetTable(spark, f"{folder}/quarantine", schemas.QUARANTINED_RECORD, "verdict")
-    backfill.validate_into(read_input(spark, data_dir, "trade_log"), accepted, quarantine)
+    # Every run counts as the same write, so a second one stores only what the first did not.
+    backfill.validate_into(replay_input(spark, data_dir), accepted, quarantine, Commit(id="validation", is_retry=True))
     columns = [*records.LOG_ADDRESS, "symbol", "trade_id", "verdict"]
     stored = accepted.read().withColumn("verdict", F.lit(records.ACCEPTED))
     return stored.select(*columns).unionByName(quarantine.read().select(*columns))

@@ -62,6 +62,7 @@ def refresh_table(spark: SparkSession, name: str, is_partitioned: bool) -> None:
 
 
 def list_namespaces(spark: SparkSession, catalog: str = "spark_catalog") -> list[str]:
+    """The names of a catalog's namespaces, in order."""
     return sorted(row[0] for row in spark.sql(f"SHOW NAMESPACES IN {quote_name(catalog)}").collect())
 
 

@@ -19,6 +19,7 @@ TABLES = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewick.operators.inventory import TARGET_FILE_BYTES
+from tapewick.operators.inventory import TARGET_FILE_BYTES, file_size_stats
 from tapewick.sources.catalog import create_table, quote_name, quote_text
 from tapewick.sources.commits import Commit, Written
 from tapewick.sources.scratch import cached
@@ -51,20 +51,34 @@ class IcebergTable:
     schema: StructType
     partition_column: str | None = "hour_id"
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str) -> IcebergTable:
+        """An existing table partitioned by `hour_id`, with the columns that its catalog lists."""
+        return cls(spark, name, spark.table(name).schema)
+
     def create(self) -> IcebergTable:
+        """Create the namespace and the table, each only if it is missing."""
         create_table(self.spark, self.name, self.schema, self.partition_column, provider="iceberg")
         return self
 
     def read(self) -> DataFrame:
+        """The rows of the current snapshot."""
         return self.spark.sql(f"SELECT * FROM {quote_name(self.name)}")
 
     def read_as_of(self, moment: datetime) -> DataFrame:
+        """The rows of the snapshot that was current at an instant."""
         return self.spark.sql(f"SELECT * FROM {quote_name(self.name)} TIMESTAMP AS OF {_timestamp(moment)}")
 
     def files(self) -> DataFrame:
+        """The path, size and rows of each current data file."""
         return self.spark.sql(f"SELECT file_path, file_size_in_bytes, record_count FROM {quote_name(self.name)}.files")
 
+    def detail(self) -> DataFrame:
+        """One row with the number and sizes of the current data files."""
+        return file_size_stats(self.files())
+
     def history(self) -> DataFrame:
+        """One row for each snapshot that has not expired."""
         return self.spark.sql(
             "SELECT snapshot_id, committed_at, operation, CAST(summary['added-records'] AS BIGINT) AS row_count,"
             " summary['commit-note'] AS commit_note, summary['commit-id'] AS commit_id"
@@ -90,18 +104,31 @@ class IcebergTable:
             writer = writer.partitionedBy(F.col(self.partition_column))
         writer.options(**_snapshot_properties(commit or Commit())).createOrReplace()
 
-    def compact(self, before_hour: str, target_file_bytes: int = TARGET_FILE_BYTES, min_input_files: int = 2) -> None:
-        sizes = {"target-file-size-bytes": target_file_bytes, "min-input-files": min_input_files}
-        options = ", ".join(quote_text(str(part)) for entry in sizes.items() for part in entry)
+    def compact(
+        self,
+        before_hour: str,
+        target_file_bytes: int = TARGET_FILE_BYTES,
+        min_input_files: int = 2,
+        rewrite_all: bool = False,
+    ) -> None:
+        """Rewrite the hours before `before_hour` into files of about the target size."""
+        wishes = {
+            "target-file-size-bytes": target_file_bytes,
+            "min-input-files": min_input_files,
+            "rewrite-all": rewrite_all,
+        }
+        options = ", ".join(quote_text(str(part).lower()) for entry in wishes.items() for part in entry)
         older = f"{self.partition_column} < {quote_text(before_hour)}"
         self._call("rewrite_data_files", where=quote_text(older), options=f"map({options})")
 
     def expire_versions(self, older_than: datetime) -> None:
+        """Give up the snapshots before an instant, never the current one."""
         self._call("expire_snapshots", older_than=_timestamp(older_than), retain_last="1")
 
     def _call(self, procedure: str, **arguments: str) -> None:
         catalog = self.name.partition(".")[0]
-        listed = ", ".join(f"{name} => {value}" for name, value in {"table": quote_text(self.name), **arguments}.items())
+        named = {"table": quote_text(self.name), **arguments}
+        listed = ", ".join(f"{name} => {value}" for name, value in named.items())
         self.spark.sql(f"CALL {quote_name(catalog)}.system.{procedure}({listed})")
 
 
@@ -114,16 +141,21 @@ class DeltaFolder:
 
     @property
     def name(self) -> str:
+        """The table's name in SQL."""
         return "delta.`" + self.location.replace("`", "``") + "`"
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         return read_path(self.spark, self.location, "delta")
 
     def read_as_of(self, moment: datetime) -> DataFrame:
+        """The rows of the version that was current at an instant."""
         return self.spark.sql(f"SELECT * FROM {self.name} TIMESTAMP AS OF {_timestamp(moment)}")
 
     def history(self) -> DataFrame:
+        """One row for each write, with its version, time, operation and metrics."""
         return self.spark.sql(f"DESCRIBE HISTORY {self.name}")
 
     def detail(self) -> DataFrame:
+        """One row with the table's location, partitioning and size."""
         return self.spark.sql(f"DESCRIBE DETAIL {self.name}")

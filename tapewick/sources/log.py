@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapewick import schemas
 from tapewick.operators import offsets
-from tapewick.sources.dataset import stream_parquet
+from tapewick.sources.dataset import input_path, stream_parquet
 from tapewick.sources.folders import write_options
 from tapewick.sources.scratch import literal_rows
 from tapewick.sources.storage import Location
@@ -95,6 +95,7 @@ class KafkaLog:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, start: str = EARLIEST, end: str = LATEST) -> DataFrame:
+        """Replay from `start` up to, but not including, `end`."""
         options = {**self.source_options(start), "endingOffsets": end}
         return from_kafka_columns(spark.read.format("kafka").options(**options).load())
 
@@ -103,6 +104,7 @@ class KafkaLog:
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options(start)).load())
 
     def write(self, records: DataFrame) -> None:
+        """Publish a batch, each record to the partition that it names."""
         to_kafka_columns(records).write.format("kafka").options(**self.sink_options()).save()
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
@@ -110,6 +112,7 @@ class KafkaLog:
         return to_kafka_columns(records).writeStream.format("kafka").options(**self.sink_options())
 
     def source_options(self, start: str) -> dict[str, str]:
+        """The connector's options for reading."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
@@ -119,6 +122,7 @@ class KafkaLog:
         }
 
     def sink_options(self) -> dict[str, str]:
+        """The connector's options for writing. A record counts as sent once all replicas have it."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all", **self.options}
 
 
@@ -126,6 +130,7 @@ TradeLog = FolderLog | KafkaLog
 
 
 def from_kafka_columns(rows: DataFrame) -> DataFrame:
+    """The connector's rows as log records."""
     return rows.select(*[F.col(theirs).alias(ours) for ours, theirs in _KAFKA_NAMES.items()])
 
 
@@ -147,6 +152,11 @@ def open_log(address: str, batch_limit: int | None = None) -> TradeLog:
     return KafkaLog(servers, topic or DEFAULT_TOPIC, options=options)
 
 
+def replay_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's log in batch, from its earliest to its latest offset."""
+    return FolderLog(input_path(data_dir, "trade_log")).read(spark, EARLIEST, LATEST)
+
+
 def _parse_positions(spark: SparkSession, text: str) -> DataFrame:
     try:
         rows = [

@@ -53,9 +53,11 @@ class Location:
                 yield listing.next().getPath().getName()
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small text file."""
         with closing(self.file_system.create(self.hadoop_path)) as stream:
             stream.write(bytearray(text.encode()))
 
     def read_text(self) -> str:
+        """The whole of a small text file."""
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -53,6 +53,7 @@ class _Tally:
         self.rows = rows.observe(self._seen, F.count("*").alias("rows"), partitions.alias("partitions"))
 
     def result(self) -> Written:
+        """What was seen. Ask only after the write."""
         seen = self._seen.get
         return Written(seen["rows"], frozenset(value for (value,) in seen["partitions"]))
 

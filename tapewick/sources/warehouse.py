@@ -25,6 +25,7 @@ class Warehouse:
 
     @property
     def prefix(self) -> str:
+        """What this warehouse's namespaces start with in the catalog."""
         return (self.alias or "w" + hashlib.sha256(self.location.encode()).hexdigest()[:10]).lower() + "_"
 
     def table(self, name: str, schema: StructType, partition_column: str | None = "hour_id") -> ParquetTable:

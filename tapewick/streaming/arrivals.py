@@ -35,6 +35,7 @@ _PRICE_SERIES = [*LOG_PARTITION, "symbol"]
 
 
 def first_delivery_table(spark: SparkSession, location: str) -> ParquetTable:
+    """The table that `start_deduplication` fills."""
     return ParquetTable(spark, location, schemas.layout(FIRST_DELIVERY, id_range=schemas.INT), "id_range")
 
 
@@ -103,6 +104,7 @@ def start_price_jump_alerts(
     memory = ParquetTable(
         records.sparkSession, f"{checkpoint}/last_trades", schemas.layout(_ARRIVAL, slot=schemas.INT), "slot"
     )
+    of_last_trade = [F.max_by(name, "log_offset").alias(name) for name in _ARRIVAL.names if name not in _PRICE_SERIES]
 
     def store(batch: MicroBatch) -> None:
         slot = batch.id % 2
@@ -110,11 +112,7 @@ def start_price_jump_alerts(
         with cached(batch.rows):
             arrivals = batch.rows.unionByName(remembered)
             alerts.append(price_jumps(arrivals, lowest, highest), batch.commit)
-            last_trades = (
-                arrivals.groupBy(*_PRICE_SERIES)
-                .agg(*[F.max_by(name, "log_offset").alias(name) for name in ("log_offset", "exchange_time_ts", "price")])
-                .withColumn("slot", F.lit(slot))
-            )
+            last_trades = arrivals.groupBy(*_PRICE_SERIES).agg(*of_last_trade).withColumn("slot", F.lit(slot))
             memory.overwrite_partitions(batch.commit.stamp(last_trades, "replace"), [slot])
 
     trades = filters.usable(timed_trades(records, "symbol", "price", "size", zone=zone))

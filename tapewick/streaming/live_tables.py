@@ -42,6 +42,7 @@ class LiveAggregate:
     present: Callable[[DataFrame], DataFrame]
 
     def table(self, spark: SparkSession, location: str) -> ParquetTable:
+        """The table of partial results, partitioned by the hour of their time."""
         return ParquetTable(spark, location, schemas.layout(self.schema, hour_id=schemas.STRING))
 
     def start(
@@ -60,6 +61,7 @@ class LiveAggregate:
         return runner.for_each_batch(records.select("log_key", "log_value"), store, checkpoint, trigger_seconds)
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
+        """The result so far."""
         return self.present(self.table(spark, location).read().drop("hour_id"))
 
 
@@ -145,6 +147,7 @@ _LATEST_SHARDS = 4
 
 
 def latest_trade_table(spark: SparkSession, location: str) -> ParquetTable:
+    """The table that `start_latest_trades` keeps current."""
     return ParquetTable(spark, location, schemas.layout(LATEST_TRADE, shard=schemas.INT), "shard")
 
 

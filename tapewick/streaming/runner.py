@@ -38,6 +38,7 @@ class BatchReport:
 
 
 def log_batch(report: BatchReport) -> None:
+    """Log a micro-batch's id, row count and time of completion."""
     logger.info("batch %d stored %d rows at %s", report.batch_id, report.row_count, report.completed_at.isoformat())
 
 
@@ -47,6 +48,7 @@ def parse_trigger(text: str) -> float | None:
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger_seconds: float | None) -> StreamingQuery:
+    """Start a stream with a checkpoint, and a micro-batch every so many seconds or `UNTIL_CAUGHT_UP`."""
     if trigger_seconds is UNTIL_CAUGHT_UP:
         writer = writer.trigger(availableNow=True)
     else:

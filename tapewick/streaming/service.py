@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tapewick import schemas
 from tapewick.functions.times import LOCAL_ZONE, hour_id_at, utc_now, wall_clock
 from tapewick.maintenance.compaction import compact
-from tapewick.sources.lakehouse import IcebergTable
+from tapewick.sources.lakehouse import IcebergTable, iceberg_settings
 from tapewick.sources.log import EARLIEST, open_log
 from tapewick.sources.table import ParquetTable
 from tapewick.streaming import runner
@@ -40,6 +40,7 @@ class Settings:
     checkpoint: the stream's checkpoint folder.
     table_format: "parquet" or "iceberg".
     table_location: a Parquet table's folder; by default it lies in the session's warehouse.
+    iceberg_warehouse: the folder of the table's Iceberg catalog, unless the session already has it.
     starting_offsets: where a first run begins: "earliest", "latest" or offsets as JSON.
     trigger_seconds: the time between micro-batches; "once" takes what has arrived and stops.
     batch_limit: the most files (folder) or records (Kafka) in a micro-batch; the rest follows.
@@ -53,6 +54,7 @@ class Settings:
     checkpoint: str
     table_format: str = "parquet"
     table_location: str | None = None
+    iceberg_warehouse: str | None = None
     starting_offsets: str = EARLIEST
     trigger_seconds: float | None = NARROW_TRIGGER_SECONDS
     batch_limit: int | None = None
@@ -66,6 +68,7 @@ class Settings:
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Settings:
+        """The settings in the environment. A missing or unreadable one is named in a ValueError."""
         readers = {
             "trigger_seconds": runner.parse_trigger,
             "batch_limit": int,
@@ -84,7 +87,13 @@ class Settings:
                 raise ValueError(f"{variable} must be set")
         return cls(**values)
 
+    def session_settings(self) -> dict[str, str]:
+        """What the Spark session needs to reach the table."""
+        catalog = self.table.partition(".")[0]
+        return iceberg_settings({catalog: self.iceberg_warehouse}) if self.iceberg_warehouse else {}
+
     def open_table(self, spark: SparkSession) -> ParquetTable | IcebergTable:
+        """The table to fill, whether or not it exists yet."""
         if self.table_format == "iceberg":
             return IcebergTable(spark, self.table, schemas.NARROW_TRADE)
         location = self.table_location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.table.replace('.', '/')}"
@@ -110,17 +119,20 @@ class Upkeep:
     write_lock: AbstractContextManager = field(default_factory=threading.RLock)
 
     def after_batch(self, report: runner.BatchReport) -> None:
+        """Report a stored micro-batch and note the hours that it reached."""
         runner.log_batch(report)
         self.written_hours |= report.hours - {None}
         self.is_owed = True
         self.run_if_due()
 
     def run_if_due(self, least_pause_seconds: float = 0) -> None:
+        """Run if the compaction interval has passed, once no micro-batch is being stored."""
         with self.write_lock:
             if time.monotonic() - self.last_run >= max(self.settings.compaction_seconds, least_pause_seconds):
                 self.run()
 
     def run(self) -> None:
+        """Compact, then expire. If one fails, the other still runs."""
         now = self.clock()
         self.is_owed = False
         for task in (self._compact, self._expire):

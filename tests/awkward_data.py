@@ -113,7 +113,8 @@ def _messages(chance: random.Random) -> list[dict]:
 
 
 def _inventory(chance: random.Random) -> tuple[list[dict], list[dict]]:
-    versions = [(name, n * 9000) for name, count in {"a.b.busy": 30, "a.b.Busy": 6, "a.b.new": 1}.items() for n in range(count)]
+    writes = {"a.b.busy": 30, "a.b.Busy": 6, "a.b.new": 1}
+    versions = [(name, n * 9000) for name, count in writes.items() for n in range(count)]
     commits = [
         {
             "commit_id": commit_id,

@@ -93,7 +93,8 @@ def test_sizes_that_do_not_nest_are_refused(trades):
 def test_quiet_minutes_carry_the_last_price_however_old(spark):
     rows = frame(spark, [trade(1, datetime(2020, 1, 1), 5.0), trade(2, at(70), 6.0), trade(3, at(180), 9.0)])
     filled = candles.gap_filled(rows, products(spark, "BTC-USD", "IDLE-USD"), NOON, at(180))
-    expected = [("BTC-USD", 5.0, True), ("BTC-USD", 6.0, False), ("BTC-USD", 6.0, True)] + [("IDLE-USD", None, True)] * 3
+    expected = [("BTC-USD", 5.0, True), ("BTC-USD", 6.0, False), ("BTC-USD", 6.0, True)]
+    expected += [("IDLE-USD", None, True)] * 3
     assert_same_rows(filled.select("symbol", "close", "is_filled"), expected)
 
 

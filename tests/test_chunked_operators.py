@@ -25,10 +25,12 @@ def series(spark, rows):
 
 def test_running_totals_cross_chunks_and_take_ties_together(spark):
     chance = random.Random(2)
-    rows = [(chance.choice("aab"), chance.randrange(-60, 60), chance.choice([None, 1.0, 2.5, -4.0])) for _ in range(200)]
+    amounts = [None, 1.0, 2.5, -4.0]
+    rows = [(chance.choice("aab"), chance.randrange(-60, 60), chance.choice(amounts)) for _ in range(200)]
     number = F.col("number")
     folds = {"sum": ordered.total(F.col("value")), "top": ordered.greatest(F.col("value"))}
-    found = ordered.running(series(spark, rows), ["symbol"], ["number"], [F.floor(number / 20), F.floor(number / 4)], folds)
+    chunks = [F.floor(number / 20), F.floor(number / 4)]
+    found = ordered.running(series(spark, rows), ["symbol"], ["number"], chunks, folds)
 
     def so_far(symbol, limit):
         values = [v for s, n, v in rows if s == symbol and n <= limit and v is not None]

@@ -53,7 +53,8 @@ def test_delay_quantiles_are_within_two_percent_of_rank(spark, data_folder, duck
 
 @pytest.mark.parametrize("data", DATA)
 def test_size_quantiles_are_within_two_per_mille_of_rank(spark, data_folder, duck, data):
-    statement = "SELECT symbol, list(size) FROM trades WHERE symbol IS NOT NULL AND isfinite(size) AND size > 0 GROUP BY 1"
+    is_sized = "symbol IS NOT NULL AND isfinite(size) AND size > 0"
+    statement = f"SELECT symbol, list(size) FROM trades WHERE {is_sized} GROUP BY 1"
     sizes = dict(duck(data).sql(statement).fetchall())
     assert_quantiles_within(estimates.approx_size_quantiles(spark, data_folder(data)), sizes, [0.5, 0.9, 0.99], 0.002)
 
@@ -83,7 +84,8 @@ def test_equal_candles_share_a_regime(spark, shapes):
 def test_sides_are_recovered_on_held_out_trades_without_seeing_them(spark, data_folder, duck):
     trades = read_input(spark, data_folder("sf0.01"), "trades")
     found = estimates.trade_side_classifier(spark, data_folder("sf0.01"))
-    held_out = f"SELECT symbol, trade_id, exchange_time_ts, price, side FROM {USABLE} WHERE exchange_time_ts >= '2024-03-01'"
+    copied = "symbol, trade_id, exchange_time_ts, price, side"
+    held_out = f"SELECT {copied} FROM {USABLE} WHERE exchange_time_ts >= '2024-03-01'"
     assert_matches_sql(found.drop("buy_probability", "predicted_side"), duck("sf0.01"), held_out)
 
     rows = found.collect()
@@ -105,7 +107,8 @@ def test_load_forecasts_beat_the_best_constant(spark, data_folder, duck):
     counts = f"""
         SELECT product_id AS symbol, bucket_start, count(log_offset) AS actual_trades
         FROM (
-            SELECT *, unnest(range(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-01 07:00', INTERVAL 30 MINUTE)) AS bucket_start
+            SELECT *, unnest(range(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-01 07:00', INTERVAL 30 MINUTE))
+                AS bucket_start
             FROM products
         ) LEFT JOIN trades ON symbol = product_id AND {bucket(1800)} = bucket_start GROUP BY ALL
     """
@@ -159,5 +162,6 @@ def test_a_scan_profile_accounts_for_every_piece_and_row(spark, data_folder, duc
     for source in ("trade_log", "trades"):
         pieces = [row for row in profile if row.source == source]
         assert sorted(row.piece for row in pieces) == list(range(pieces[0].pieces))
-        assert [(sum(row.row_count for row in pieces),)] == duck("awkward").sql(f"SELECT count(*) FROM {source}").fetchall()
+        [(total,)] = duck("awkward").sql(f"SELECT count(*) FROM {source}").fetchall()
+        assert sum(row.row_count for row in pieces) == total
         assert np.mean([row.load_ratio for row in pieces]) == pytest.approx(1)

@@ -72,7 +72,8 @@ def test_the_two_layouts_file_a_trade_by_different_clocks(spark):
 
 def test_blank_records_reach_only_the_wide_table(spark):
     log = log_frame(spark, [record(n, raw) for n, raw in enumerate([None, b" \n", b"{x", b"\xff\xfe"])])
-    assert_same_rows(records.to_narrow(log).select("log_offset", "symbol", "hour_id"), [(2, None, None), (3, None, None)])
+    narrow = records.to_narrow(log).select("log_offset", "symbol", "hour_id")
+    assert_same_rows(narrow, [(2, None, None), (3, None, None)])
     assert records.to_wide(log).count() == 4
 
 

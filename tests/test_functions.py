@@ -32,7 +32,8 @@ def test_iso_times_become_local_and_are_cut_to_microseconds(spark):
 
 def test_anything_else_is_no_time(spark):
     unreadable = [None, "", "2024", "2024-03-01", "10:15:00", "now", "1709201700123", "29/02/2024 10:15"]
-    unreadable += ["2023-02-29T10:00:00Z", "2024-02-29T25:61:00Z", "2024-03-01T00:00:00Z\n", "2024-03-01T00:00:00+99:00"]
+    unreadable += ["2023-02-29T10:00:00Z", "2024-02-29T25:61:00Z"]
+    unreadable += ["2024-03-01T00:00:00Z\n", "2024-03-01T00:00:00+99:00"]
     assert evaluate(spark, times.parse_local, unreadable) == [None] * len(unreadable)
 
 

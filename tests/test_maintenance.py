@@ -186,7 +186,14 @@ def test_expiry_writes_what_it_reports(spark, data_folder, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [tables.create_trade_table, tables.replay_replace_wide, pairs.replay_pair_export, bars.store_candles_all_sizes]
+    "query",
+    [
+        tables.create_trade_table,
+        tables.replay_replace_wide,
+        tables.validate_and_quarantine,
+        pairs.replay_pair_export,
+        bars.store_candles_all_sizes,
+    ],
 )
 def test_a_second_run_in_the_same_folder_gives_the_same_rows(spark, data_folder, tmp_path, query):
     first = tuples(query(spark, data_folder("sf0.001"), output_dir=tmp_path))

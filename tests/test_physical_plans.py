@@ -74,7 +74,8 @@ def test_the_trades_are_scanned_once(session, data_folder, query):
     [bars.tick_bars, indicators.running_vwap, audits.trade_id_gaps, log.late_arrivals, inventory.table_history],
 )
 def test_only_chunk_summaries_are_windowed_by_key_alone(session, data_folder, query):
-    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", planned(query(session, data_folder("sf0.001"))))
+    plan = planned(query(session, data_folder("sf0.001")))
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     assert windows and all("_chunk_" in window for window in windows)
 
 

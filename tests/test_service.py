@@ -87,3 +87,10 @@ def test_an_hour_that_closes_while_the_log_is_quiet_is_compacted(spark, settings
     monkeypatch.setattr(service, "IDLE_CHECK_SECONDS", 1)
     table = run_service(spark, replace(settings, trigger_seconds=0.1), clock)
     assert file_counts(table)[:2] == [1, 1]
+
+
+def test_an_iceberg_warehouse_becomes_the_catalog_that_the_table_names():
+    iceberg = {"TABLE": "lake.market.trades", "TABLE_FORMAT": "iceberg", "ICEBERG_WAREHOUSE": "/lake"}
+    found = Settings.from_environment(REQUIRED | {f"TAPEWICK_{name}": value for name, value in iceberg.items()})
+    assert found.session_settings()["spark.sql.catalog.lake.warehouse"] == "/lake"
+    assert Settings.from_environment(REQUIRED).session_settings() == {}

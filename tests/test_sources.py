@@ -73,7 +73,8 @@ def test_a_delta_table_is_named_by_its_location():
 def test_sql_parameters_are_values_and_never_code(spark):
     hostile = "x' OR '1' = '1"
     views = {"some_trades": frame(spark, [trade(1), trade(2, symbol=hostile)])}
-    found = catalog.run_sql(spark, "SELECT trade_id FROM some_trades WHERE symbol = :symbol", views, {"symbol": hostile})
+    question = "SELECT trade_id FROM some_trades WHERE symbol = :symbol"
+    found = catalog.run_sql(spark, question, views, {"symbol": hostile})
     assert tuples(found) == [(2,)]
 
 

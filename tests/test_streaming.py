@@ -128,7 +128,10 @@ def test_a_second_takeover_adds_nothing_even_with_a_new_checkpoint(spark, job):
     job.deliver(*[record(offset, trade(offset)) for offset in range(4)])
     job.deliver(record(4, trade(4)), record(0, None, log_partition=1))
     place = {"topic": "trades", "log_partition": 0, "planned_at": instant(NOON)}
-    batches = [{"batch_id": 7, "end_offset": 2, "is_committed": True}, {"batch_id": 8, "end_offset": 4, "is_committed": False}]
+    batches = [
+        {"batch_id": 7, "end_offset": 2, "is_committed": True},
+        {"batch_id": 8, "end_offset": 4, "is_committed": False},
+    ]
     saved = frame(spark, [{**place, **batch} for batch in batches], schemas.SAVED_OFFSET)
     progress = ParquetTable(spark, str(job.folder / "progress"), schemas.SAVED_OFFSET, None)
     for name in ("first", "second"):
@@ -136,7 +139,8 @@ def test_a_second_takeover_adds_nothing_even_with_a_new_checkpoint(spark, job):
         records = job.log.read_stream(spark, checkpoint)
         finish(ingest.start_resumed_ingest(records, saved, job.table, progress, checkpoint, UNTIL_CAUGHT_UP))
         assert job.stored_offsets() == [2, 3, 4]
-    assert_same_rows(progress.read().select("batch_id", "log_partition", "end_offset"), [(9, 0, 4), (10, 0, 5), (10, 1, 1)])
+    reached = progress.read().select("batch_id", "log_partition", "end_offset")
+    assert_same_rows(reached, [(9, 0, 4), (10, 0, 5), (10, 1, 1)])
 
 
 def test_a_candle_waits_for_the_latest_timely_trade_and_the_untimely_are_set_aside(spark, job):

@@ -141,6 +141,7 @@ def test_a_catalog_that_forgot_the_table_finds_its_rows_again(spark, tmp_path):
 def test_a_hot_hour_is_written_by_several_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    rows = session.range(0, 100_000, numPartitions=8).select(F.xxhash64("id").alias("id"), F.lit("hot").alias("hour_id"))
+    numbers = session.range(0, 100_000, numPartitions=8)
+    rows = numbers.select(F.xxhash64("id").alias("id"), F.lit("hot").alias("hour_id"))
     ParquetTable(session, str(tmp_path), rows.schema).append(rows)
     assert len(data_files(tmp_path)["hot"]) > 1
