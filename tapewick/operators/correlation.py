@@ -57,6 +57,9 @@ def _correlated_pairs(
     returns: DataFrame, min_shared_hours: int, min_correlation: float | None, symbols_per_band: int
 ) -> DataFrame:
     known = returns.where(F.col("log_return").isNotNull())
+    # Stray symbols can be many, and those with too few returns of their own can share too few.
+    long_enough = known.groupBy("symbol").count().where(F.col("count") >= min_shared_hours)
+    known = known.join(long_enough, "symbol", "left_semi")
     symbols, hours = known.agg(F.approx_count_distinct("symbol"), F.approx_count_distinct("bucket_start")).first()
     bands = max(1, math.ceil(symbols / symbols_per_band), math.ceil(symbols * hours / CELLS_PER_BAND))
     return (

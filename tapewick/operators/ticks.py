@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewick.functions.times import DAY, MINUTE, epoch_seconds, slot_number
-from tapewick.functions.trades import SHOWN_TRADE, tick, turnover
+from tapewick.functions.trades import SHOWN_TRADE, turnover
 from tapewick.operators import filters, ordered
 from tapewick.operators.candles import bucketed
 from tapewick.operators.quantiles import exact_percentiles
@@ -26,14 +26,13 @@ def tick_bars(trades: DataFrame, trades_per_bar: int = 100, rows_per_task: int =
         .withColumn("bar", F.explode(F.sequence(bar, F.least(bar + (stride - 1), last_bar))))
         .withColumn("share", copies_in_bar)
     )
-    first, last = F.min(tick()), F.max(tick())
     return pieces.groupBy("symbol", (bar + 1).alias("bar_number")).agg(
-        first.exchange_time_ts.alias("first_time"),
-        last.exchange_time_ts.alias("last_time"),
-        first.price.alias("open"),
+        F.min("exchange_time_ts").alias("first_time"),
+        F.max("exchange_time_ts").alias("last_time"),
+        F.min_by("price", rank).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        last.price.alias("close"),
+        F.max_by("price", rank).alias("close"),
         F.sum(F.col("size") * F.col("share")).alias("volume"),
         F.sum("share").alias("trades"),
     )

@@ -53,3 +53,8 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     found, expected = result.toArrow(), pa.table(connection.sql(statement))
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(found, expected)
+
+
+def planned(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()

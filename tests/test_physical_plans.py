@@ -10,10 +10,7 @@ from tapewick.plans import audits, bars, dashboard, indicators, inventory, log,
 from tapewick.sources.dataset import read_input
 from tapewick.sources.table import ParquetTable
 from tests.builders import NOON, frame, trade
-
-
-def planned(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import planned
 
 
 def executed(rows) -> str:

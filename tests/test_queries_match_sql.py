@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from tapewick.plans.registry import named_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, planned
 
 QUERIES = named_queries()
 
@@ -22,7 +23,9 @@ STATED = [name for name in QUERIES if statement_of(name)]
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_folder, duck, name, data):
-    assert_matches_sql(QUERIES[name](spark, data_folder(data)), duck(data), statement_of(name))
+    result = QUERIES[name](spark, data_folder(data))
+    assert_matches_sql(result, duck(data), statement_of(name))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", planned(result))
 
 
 @pytest.mark.parametrize("name", STATED)

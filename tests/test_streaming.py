@@ -8,7 +8,7 @@ import pytest
 
 from tapewick import schemas
 from tapewick.plans import streams, streams_sql
-from tapewick.sources.dataset import TABLES
+from tapewick.sources.dataset import TABLES, stream_parquet
 from tapewick.sources.log import FolderLog
 from tapewick.sources.table import ParquetTable
 from tapewick.streaming import final_candles, ingest
@@ -169,3 +169,11 @@ def test_the_preview_prints_whole_values_of_each_batchs_first_rows(spark, job, c
     finish(ingest.start_preview(job.log.read_stream(spark, checkpoint), checkpoint, UNTIL_CAUGHT_UP, 20, transcript))
     assert sum(symbol in line for line in capsys.readouterr().out.splitlines()) == 21
     assert_same_rows(transcript.read().groupBy("batch_id", "batch_rows").count(), [(0, 30, 20), (1, 2, 2)])
+
+
+def test_a_backlog_over_the_byte_limit_arrives_whole_in_several_batches(spark, job):
+    for offset in range(3):
+        job.deliver(record(offset, trade(offset)))
+    records = stream_parquet(spark, job.log.path, schemas.LOG_RECORD, bytes_per_batch=1)
+    finish(ingest.start_ingest(records, job.table, str(job.folder / "checkpoint"), UNTIL_CAUGHT_UP, job.reports.append))
+    assert (len(job.reports), job.stored_offsets()) == (3, [0, 1, 2])
