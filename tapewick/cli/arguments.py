@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
+from tapewick.functions.times import LOCAL_ZONE
 from tapewick.streaming.runner import parse_trigger
 
 Argument = tuple[str, dict[str, Any]]
@@ -59,5 +60,6 @@ PARQUET_TABLE = argument("table", help="the table's folder")
 ANY_TABLE = argument("table", help="the table's folder, or its name for Iceberg")
 FORMAT = argument("--format", default="parquet", choices=("parquet", "iceberg", "delta"))
 MAINTAINED_FORMAT = argument("--format", default="parquet", choices=("parquet", "iceberg"))
+TIME_ZONE = argument("--time-zone", default=LOCAL_ZONE, help=f"the zone of local times; by default {LOCAL_ZONE}")
 ROWS = argument("--rows", type=int, default=20, help="how many rows to print")
 SAVE = argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")

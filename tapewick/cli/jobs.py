@@ -11,6 +11,7 @@ from tapewick.cli.arguments import (
     LOG,
     MAINTAINED_FORMAT,
     PARQUET_TABLE,
+    TIME_ZONE,
     argument,
     command,
     offsets,
@@ -61,12 +62,22 @@ def ingest(options: Namespace) -> None:
     run_service(build_session("tapewick ingest", settings=settings.session_settings()), settings)
 
 
-@command("ingest-wide", LOG, ANY_TABLE, FORMAT, CHECKPOINT, offsets("--start", EARLIEST), trigger(WIDE_TRIGGER_SECONDS))
+@command(
+    "ingest-wide",
+    LOG,
+    ANY_TABLE,
+    FORMAT,
+    CHECKPOINT,
+    offsets("--start", EARLIEST),
+    trigger(WIDE_TRIGGER_SECONDS),
+    TIME_ZONE,
+)
 def ingest_wide(options: Namespace) -> None:
     """Stream the log into an 18-column table."""
     spark = build_session("tapewick ingest-wide")
     records = open_log(options.log).read_stream(spark, options.checkpoint, options.start)
-    finish(start_wide_ingest(records, options.table, options.checkpoint, options.trigger, options.format))
+    settings = (options.checkpoint, options.trigger, options.format, options.time_zone)
+    finish(start_wide_ingest(records, options.table, *settings))
 
 
 @command(
@@ -78,20 +89,22 @@ def ingest_wide(options: Namespace) -> None:
     offsets("--end", LATEST),
     argument("--replace", action="store_true", help="replace the table instead of appending to it"),
     argument("--note", help="a note to keep with the commit"),
+    TIME_ZONE,
 )
 def replay(options: Namespace) -> None:
     """Load a stretch of the log into an 18-column table, in batch."""
     spark = build_session("tapewick replay")
     table = TABLE_TYPES[options.format](spark, options.table, schemas.WIDE_TRADE).create()
     store = table.replace if options.replace else table.append
-    store(to_wide(open_log(options.log).read(spark, options.start, options.end)), Commit(options.note))
+    records = open_log(options.log).read(spark, options.start, options.end)
+    store(to_wide(records, options.time_zone), Commit(options.note))
 
 
-@command("catch-up", LOG, PARQUET_TABLE)
+@command("catch-up", LOG, PARQUET_TABLE, TIME_ZONE)
 def catch_up(options: Namespace) -> None:
     """After a lost checkpoint, add to an 11-column table the log records that it lacks."""
     table = ParquetTable.open(build_session("tapewick catch-up"), options.table)
-    print(f"added {backfill.catch_up(table, open_log(options.log).read(table.spark))} rows")
+    print(f"added {backfill.catch_up(table, open_log(options.log).read(table.spark), options.time_zone)} rows")
 
 
 @command(
@@ -102,10 +115,12 @@ def catch_up(options: Namespace) -> None:
     argument("--target-mib", type=float, default=TARGET_FILE_BYTES / MIB),
     argument("--min-input-files", type=int, default=2),
     argument("--rewrite-all", action="store_true", help="also rewrite hours that fit the target"),
+    TIME_ZONE,
 )
 def compact(options: Namespace) -> None:
     """Rewrite older hours into files of a target size. Stop a Parquet table's other writers first."""
-    spark, before_hour = build_session("tapewick compact"), options.before_hour or hour_id_at(wall_clock())
+    spark = build_session("tapewick compact")
+    before_hour = options.before_hour or hour_id_at(wall_clock(zone=options.time_zone))
     wishes = (before_hour, int(options.target_mib * MIB), options.min_input_files, options.rewrite_all)
     if options.format == "iceberg":
         IcebergTable.open(spark, options.table).compact(*wishes)

@@ -8,8 +8,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tapewick.cli import arguments
-from tapewick.cli.arguments import ANY_TABLE, FORMAT, LOG, ROWS, SAVE, argument, assignments, command
+from tapewick.cli.arguments import (
+    ANY_TABLE,
+    FORMAT,
+    LOG,
+    ROWS,
+    SAVE,
+    TIME_ZONE,
+    argument,
+    assignments,
+    command,
+    offsets,
+    trigger,
+)
+from tapewick.functions.times import wall_clock
 from tapewick.maintenance import inspection
 from tapewick.operators.candles import DASHBOARD_SIZES, recent_candles
 from tapewick.operators.filters import first_hour_of_lookback
@@ -20,17 +32,28 @@ from tapewick.sources.lakehouse import DeltaFolder, IcebergTable, read_path
 from tapewick.sources.log import LATEST, open_log
 from tapewick.sources.scratch import new_folder
 from tapewick.sources.table import ParquetTable
-from tapewick.streaming.ingest import WIDE_TRIGGER_SECONDS, start_preview
-from tapewick.streaming.runner import finish
+from tapewick.streaming.preview import start_preview, start_raw_preview
+from tapewick.streaming.runner import LIVE_TRIGGER_SECONDS, finish
 
 
-@command("watch", LOG, arguments.offsets("--start", LATEST), arguments.trigger(WIDE_TRIGGER_SECONDS), ROWS)
+@command(
+    "watch",
+    LOG,
+    offsets("--start", LATEST),
+    trigger(LIVE_TRIGGER_SECONDS),
+    argument("--raw", action="store_true", help="print the records as text instead of parsing them"),
+    ROWS,
+    TIME_ZONE,
+)
 def watch(options: Namespace) -> None:
-    """Print parsed trades as they reach the log."""
+    """Print trades as they reach the log."""
     spark = build_session("tapewick watch")
     checkpoint = new_folder(spark, "watch")
     records = open_log(options.log).read_stream(spark, checkpoint, options.start)
-    finish(start_preview(records, checkpoint, options.trigger, options.rows))
+    if options.raw:
+        finish(start_raw_preview(records, checkpoint, options.trigger, options.rows))
+    else:
+        finish(start_preview(records, checkpoint, options.trigger, options.rows, zone=options.time_zone))
 
 
 @command(
@@ -41,18 +64,19 @@ def watch(options: Namespace) -> None:
     argument("--bucket-seconds", type=int, default=60, choices=DASHBOARD_SIZES),
     argument("--lookback-hours", type=int, default=6),
     argument("--clock", type=datetime.fromisoformat, help="a local time; by default, now"),
+    TIME_ZONE,
     ROWS,
     SAVE,
 )
 def candles(options: Namespace) -> None:
     """Show the recent candles of a table that the ingest service writes."""
-    spark = build_session("tapewick candles")
+    spark, clock = build_session("tapewick candles"), options.clock or wall_clock(zone=options.time_zone)
     if options.format == "parquet":
-        first_hour = first_hour_of_lookback(options.lookback_hours, options.clock)
+        first_hour = first_hour_of_lookback(options.lookback_hours, clock)
         trades = ParquetTable.open(spark, options.table).read_from(first_hour)
     else:
         trades = read_path(spark, options.table, options.format)
-    chosen = (options.symbol, options.bucket_seconds, options.lookback_hours, options.clock)
+    chosen = (options.symbol, options.bucket_seconds, options.lookback_hours, clock)
     _deliver(recent_candles(trades, *chosen, prune_hours=True), options)
 
 

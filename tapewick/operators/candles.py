@@ -24,17 +24,7 @@ LONGEST_LOOKBACK = 48
 CANDLE_KEY = ["symbol", "bucket_start"]
 OHLC = ["open", "high", "low", "close"]
 
-_TICK = schemas.subset(schemas.NARROW_TRADE, "exchange_time_ts", "trade_id", "price")
-PARTIAL_CANDLE = schemas.layout(
-    symbol=schemas.STRING,
-    bucket_start=schemas.LOCAL_TIME,
-    first_trade=_TICK,
-    last_trade=_TICK,
-    high=schemas.DOUBLE,
-    low=schemas.DOUBLE,
-    volume=schemas.DOUBLE,
-    trades=schemas.BIGINT,
-)
+TICK = schemas.subset(schemas.NARROW_TRADE, "exchange_time_ts", "trade_id", "price")
 CANDLE = schemas.layout(
     symbol=schemas.STRING,
     bucket_start=schemas.LOCAL_TIME,

@@ -15,7 +15,7 @@ from tapewick.sources.dataset import read_input, stream_input
 from tapewick.sources.log import FolderLog
 from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
-from tapewick.streaming import arrivals, final_candles, ingest, live_tables
+from tapewick.streaming import arrivals, final_candles, ingest, live_tables, preview
 from tapewick.streaming.publisher import start_publisher
 from tapewick.streaming.runner import UNTIL_CAUGHT_UP, finish
 
@@ -93,8 +93,8 @@ def stream_console_preview(
 ) -> DataFrame:
     """Print the first parsed rows of each micro-batch, and return what was printed."""
     folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log")
-    transcript = ParquetTable(spark, f"{folder}/previewed", ingest.PREVIEWED_TRADE, None)
-    finish(ingest.start_preview(log, f"{folder}/checkpoints/previewed", UNTIL_CAUGHT_UP, rows_shown, transcript))
+    transcript = ParquetTable(spark, f"{folder}/previewed", preview.PREVIEWED_TRADE, None)
+    finish(preview.start_preview(log, f"{folder}/checkpoints/previewed", UNTIL_CAUGHT_UP, rows_shown, transcript))
     return transcript.read()
 
 
@@ -147,6 +147,6 @@ def stream_deduplicate_trades(spark: SparkSession, data_dir: str, *, output_dir:
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a symbol's price moves over 1% from one arriving trade to the next."""
     folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log", needs_order=True)
-    alerts = ParquetTable(spark, f"{folder}/price_jumps", arrivals.PRICE_JUMP, "topic")
+    alerts = arrivals.price_jump_table(spark, f"{folder}/price_jumps")
     finish(arrivals.start_price_jump_alerts(log, alerts, f"{folder}/checkpoints/price_jumps", UNTIL_CAUGHT_UP))
     return alerts.read()

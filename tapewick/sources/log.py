@@ -7,6 +7,7 @@ them: "earliest", "latest", or JSON such as `{"trades": {"0": 120, "1": 75}}`.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,13 +144,14 @@ def to_kafka_columns(records: DataFrame) -> DataFrame:
 def open_log(address: str, batch_limit: int | None = None) -> TradeLog:
     """The log at `kafka://host:port,host:port/topic`, or else the folder at that path.
 
+    Options for the Kafka connector may follow the topic, as in `?kafka.linger.ms=5&failOnDataLoss=false`.
     `batch_limit` bounds a micro-batch: in files for a folder, in records for Kafka.
     """
     if not address.startswith("kafka://"):
         return FolderLog(address, files_per_batch=batch_limit)
-    servers, _, topic = address.removeprefix("kafka://").partition("/")
-    options = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
-    return KafkaLog(servers, topic or DEFAULT_TOPIC, options=options)
+    parts = urlsplit(address)
+    limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
+    return KafkaLog(parts.netloc, parts.path.strip("/") or DEFAULT_TOPIC, options=limit | dict(parse_qsl(parts.query)))
 
 
 def replay_input(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached
 from tapewick.sources.table import ParquetTable
 from tapewick.streaming import runner
-from tapewick.streaming.runner import MicroBatch
+from tapewick.streaming.runner import LIVE_TRIGGER_SECONDS, MicroBatch
 
 FIRST_DELIVERY = schemas.layout(
     schemas.subset(schemas.NARROW_TRADE, "symbol", "trade_id"),
@@ -52,7 +52,11 @@ def first_deliveries(trades: DataFrame) -> DataFrame:
 
 
 def start_deduplication(
-    records: DataFrame, table: ParquetTable, checkpoint: str, trigger_seconds: float | None = 5, zone: str = LOCAL_ZONE
+    records: DataFrame,
+    table: ParquetTable,
+    checkpoint: str,
+    trigger_seconds: float | None = LIVE_TRIGGER_SECONDS,
+    zone: str = LOCAL_ZONE,
 ) -> StreamingQuery:
     """Append each trade's first delivery, and drop its repeats however late they come.
 
@@ -75,6 +79,11 @@ def start_deduplication(
     return runner.for_each_batch(trades.drop("log_key", "exchange_time"), store, checkpoint, trigger_seconds)
 
 
+def price_jump_table(spark: SparkSession, location: str) -> ParquetTable:
+    """The table that `start_price_jump_alerts` fills."""
+    return ParquetTable(spark, location, PRICE_JUMP, "topic")
+
+
 def price_jumps(arrivals: DataFrame, lowest: float = 0.99, highest: float = 1.01) -> DataFrame:
     """The trades whose price, over that of their symbol's previous one in the partition, is out of bounds."""
     chunks = ordered.number_chunks(F.col("log_offset"))
@@ -91,7 +100,7 @@ def start_price_jump_alerts(
     records: DataFrame,
     alerts: ParquetTable,
     checkpoint: str,
-    trigger_seconds: float | None = 5,
+    trigger_seconds: float | None = LIVE_TRIGGER_SECONDS,
     lowest: float = 0.99,
     highest: float = 1.01,
     zone: str = LOCAL_ZONE,

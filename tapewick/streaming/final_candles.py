@@ -23,7 +23,7 @@ def start_final_candles(
     candles_path: str,
     untimely_path: str,
     checkpoint: str,
-    trigger_seconds: float | None = 5,
+    trigger_seconds: float | None = runner.LIVE_TRIGGER_SECONDS,
     width_seconds: int = MINUTE,
     tolerance_seconds: int = 300,
     zone: str = LOCAL_ZONE,

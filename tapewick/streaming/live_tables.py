@@ -22,37 +22,39 @@ from tapewick.operators import candles, filters, pairs
 from tapewick.operators.records import mentioning, timed_trades, with_hour_id
 from tapewick.sources.table import ParquetTable
 from tapewick.streaming import runner
-from tapewick.streaming.runner import MicroBatch
+from tapewick.streaming.runner import LIVE_TRIGGER_SECONDS, MicroBatch
 
-TRIGGER_SECONDS = 5
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class LiveAggregate:
     """An aggregate by time that can be built up piece by piece.
 
-    `summarize` reduces log records to one row of `schema` per key, `merge` reduces several such
-    rows of a key to one, and `present` makes the reader's view. The last key is the time.
+    `summarize` reduces log records to one partial result per key, and `merge` reduces several of a
+    key to one. `complete` adds the columns that readers want, so that any engine can use the table.
+    `present` leaves out what only the merging needs. The last key is the time.
     """
 
     schema: StructType
     keys: Sequence[str]
-    summarize: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
-    present: Callable[[DataFrame], DataFrame]
+    summarize: Transform
+    merge: Transform
+    complete: Transform
+    present: Transform
 
     def table(self, spark: SparkSession, location: str) -> ParquetTable:
-        """The table of partial results, partitioned by the hour of their time."""
+        """The stored results, partitioned by the hour of their time."""
         return ParquetTable(spark, location, schemas.layout(self.schema, hour_id=schemas.STRING))
 
     def start(
-        self, records: DataFrame, location: str, checkpoint: str, trigger_seconds: float | None = TRIGGER_SECONDS
+        self, records: DataFrame, location: str, checkpoint: str, trigger_seconds: float | None = LIVE_TRIGGER_SECONDS
     ) -> StreamingQuery:
         """Keep the table at `location` current. A batch that is run again counts nothing twice."""
         table = self.table(records.sparkSession, location)
 
         def filed(rows: DataFrame) -> DataFrame:
-            return with_hour_id(rows, self.keys[-1])
+            return with_hour_id(self.complete(rows), self.keys[-1])
 
         def store(batch: MicroBatch) -> None:
             partials = filed(self.summarize(batch.rows))
@@ -72,7 +74,9 @@ def live_candles(width_seconds: int = MINUTE, zone: str = LOCAL_ZONE) -> LiveAgg
         trades = timed_trades(records, "symbol", "trade_id", "price", "size", zone=zone)
         return candles.partial_candles(trades, width_seconds)
 
-    return LiveAggregate(candles.PARTIAL_CANDLE, candles.CANDLE_KEY, summarize, candles.merge_partials, candles.finish)
+    schema = schemas.layout(candles.CANDLE, first_trade=candles.TICK, last_trade=candles.TICK)
+    steps = (summarize, candles.merge_partials, candles.with_prices, candles.finish)
+    return LiveAggregate(schema, candles.CANDLE_KEY, *steps)
 
 
 def live_pair_prices(pair: pairs.Pair, zone: str = LOCAL_ZONE) -> LiveAggregate:
@@ -91,10 +95,13 @@ def live_pair_prices(pair: pairs.Pair, zone: str = LOCAL_ZONE) -> LiveAggregate:
         trades = timed_trades(mentioning(records, [pair.left, pair.right]), "symbol", "price", zone=zone)
         return pairs.align_by_time(trades, pair, "outer")
 
+    def merge(sides: DataFrame) -> DataFrame:
+        return pairs.merge_sides(sides, pair, keys)
+
     def present(sides: DataFrame) -> DataFrame:
         return pairs.prices_only(pairs.keep_aligned(sides, pair, "inner"), pair)
 
-    return LiveAggregate(schema, keys, summarize, lambda sides: pairs.merge_sides(sides, pair, keys), present)
+    return LiveAggregate(schema, keys, summarize, merge, lambda sides: sides, present)
 
 
 def live_sliding_vwap(window_seconds: int = 300, slide_seconds: int = MINUTE, zone: str = LOCAL_ZONE) -> LiveAggregate:
@@ -109,7 +116,9 @@ def live_sliding_vwap(window_seconds: int = 300, slide_seconds: int = MINUTE, zo
     schema = schemas.layout(
         symbol=schemas.STRING,
         window_start=schemas.LOCAL_TIME,
+        window_end=schemas.LOCAL_TIME,
         trades=schemas.BIGINT,
+        vwap=schemas.DOUBLE,
         **dict.fromkeys(amounts, schemas.DOUBLE),
     )
 
@@ -132,11 +141,10 @@ def live_sliding_vwap(window_seconds: int = 300, slide_seconds: int = MINUTE, zo
             .withColumn("window_start", F.col("bucket_start") - seconds(F.col("age")))
         )
 
-    def present(sums: DataFrame) -> DataFrame:
-        vwap = (F.col("turnover") / F.col("volume")).alias("vwap")
-        return candles.with_window_end(sums.select(*keys, "trades", vwap, "volume_buy", "volume_sell"), window_seconds)
+    def complete(sums: DataFrame) -> DataFrame:
+        return candles.with_window_end(sums, window_seconds).withColumn("vwap", F.col("turnover") / F.col("volume"))
 
-    return LiveAggregate(schema, keys, summarize, merge, present)
+    return LiveAggregate(schema, keys, summarize, merge, complete, lambda sums: sums.drop("volume", "turnover"))
 
 
 LATEST_TRADE = schemas.layout(
@@ -155,7 +163,7 @@ def start_latest_trades(
     records: DataFrame,
     table: ParquetTable,
     checkpoint: str,
-    trigger_seconds: float | None = TRIGGER_SECONDS,
+    trigger_seconds: float | None = LIVE_TRIGGER_SECONDS,
     zone: str = LOCAL_ZONE,
 ) -> StreamingQuery:
     """Keep each symbol's last usable trade, by market order rather than arrival, and its trade count.

@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 
 # As a trigger interval: take what has arrived, then stop.
 UNTIL_CAUGHT_UP = None
+# The default interval of the streams that print or keep derived tables.
+LIVE_TRIGGER_SECONDS = 5
 
 
 @dataclass(frozen=True)

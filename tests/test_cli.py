@@ -35,6 +35,7 @@ def test_the_commands_carry_the_feed_to_candles(spark, data_folder, duck, tmp_pa
     assert capsys.readouterr().out == "added 0 rows\n"
     main(["describe", table])
     main(["watch", log, "--start", "earliest", "--trigger", "once", "--rows", "1"])
+    main(["watch", log, "--start", "earliest", "--trigger", "once", "--rows", "1", "--raw"])
     main(["sql", "SELECT max(symbol) AS asked FROM t WHERE symbol = :s", "--view", f"t={table}", "--set", "s=BTC-USD"])
     printed = capsys.readouterr().out
     assert all(word in printed for word in ("partition_count", "table_version", "ingest_time_minute", "|BTC-USD|"))
@@ -55,6 +56,29 @@ def test_the_log_is_replayed_streamed_and_copied_in_the_wide_layout(spark, data_
     assert "once more" in printed and "rows_then" in printed
 
 
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        (["live-candles"], streams_sql.STREAM_CANDLES),
+        (["live-vwap"], streams_sql.STREAM_SLIDING_VWAP),
+        (["live-pair", "--symbols", "ETH-USD", "BTC-USD"], streams_sql.STREAM_PAIR_PRICES),
+        (["live-prices"], streams_sql.STREAM_LATEST_PRICE),
+        (["final-candles", "--untimely", "{}/untimely"], streams_sql.STREAM_CLOSED_CANDLES),
+        (["deduplicate"], streams_sql.STREAM_DEDUPLICATE_TRADES),
+        (["jump-alerts"], streams_sql.STREAM_PRICE_JUMP_ALERTS),
+    ],
+    ids=lambda value: value[0] if isinstance(value, list) else "sql",
+)
+def test_a_live_command_leaves_a_table_that_any_reader_can_use(spark, data_folder, duck, tmp_path, command, statement):
+    name, *options = [word.format(tmp_path) for word in command]
+    log, table = f"{data_folder('sf0.01')}/trade_log.parquet", str(tmp_path / "table")
+    main([name, log, table, "--checkpoint", str(tmp_path / "checkpoint"), "--trigger", "once", *options])
+    stored = spark.read.parquet(table)
+    if name == "live-pair":
+        stored = stored.where("eth_trades > 0 AND btc_trades > 0")
+    assert_matches_sql(stored.select(duck("sf0.01").sql(statement).columns), duck("sf0.01"), statement)
+
+
 def test_query_parameters_take_the_types_of_their_defaults(spark, data_folder, duck, tmp_path):
     saved = str(tmp_path / "result")
     chosen = ["--set", "symbol=ETH-USD", "--set", "bucket_seconds=300", "--set", "clock=2024-02-29T06:00"]

@@ -41,6 +41,11 @@ def test_a_kafka_address_gives_the_connectors_options():
     assert log.sink_options()["kafka.acks"] == "all"
 
 
+def test_options_after_the_topic_reach_the_connector():
+    options = open_log("kafka://one:9092,two:9092/spot?kafka.linger.ms=5").sink_options()
+    assert (options["topic"], options["kafka.linger.ms"]) == ("spot", "5")
+
+
 def test_records_are_renamed_for_kafka_and_back(spark):
     records = log_frame(spark, [record(3, trade())])
     assert to_kafka_columns(records).columns == ["key", "value", "partition"]

@@ -11,7 +11,7 @@ from tapewick.plans import streams, streams_sql
 from tapewick.sources.dataset import TABLES, stream_parquet
 from tapewick.sources.log import FolderLog
 from tapewick.sources.table import ParquetTable
-from tapewick.streaming import final_candles, ingest
+from tapewick.streaming import final_candles, ingest, preview
 from tapewick.streaming.runner import UNTIL_CAUGHT_UP, finish
 from tests import awkward_data
 from tests.builders import NOON, at, data_files, deliver, forget_last_batch, frame, instant, record, trade
@@ -164,9 +164,9 @@ def test_the_preview_prints_whole_values_of_each_batchs_first_rows(spark, job, c
     symbol = "LONG" * 40
     job.deliver(*[record(offset, trade(offset, symbol=symbol)) for offset in range(30)])
     job.deliver(record(30, trade(30, symbol=symbol)), record(31, None))
-    transcript = ParquetTable(spark, str(job.folder / "shown"), ingest.PREVIEWED_TRADE, None)
+    transcript = ParquetTable(spark, str(job.folder / "shown"), preview.PREVIEWED_TRADE, None)
     checkpoint = str(job.folder / "checkpoint")
-    finish(ingest.start_preview(job.log.read_stream(spark, checkpoint), checkpoint, UNTIL_CAUGHT_UP, 20, transcript))
+    finish(preview.start_preview(job.log.read_stream(spark, checkpoint), checkpoint, UNTIL_CAUGHT_UP, 20, transcript))
     assert sum(symbol in line for line in capsys.readouterr().out.splitlines()) == 21
     assert_same_rows(transcript.read().groupBy("batch_id", "batch_rows").count(), [(0, 30, 20), (1, 2, 2)])
 
