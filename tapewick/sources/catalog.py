@@ -1,5 +1,6 @@
 """Statements on Spark's catalog: create, list and query tables by name."""
 
+import json
 import posixpath
 from collections.abc import Collection, Mapping
 from typing import Any
@@ -7,6 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapewick.sources.storage import Location
+
 
 def quote_name(name: str) -> str:
     """A dotted name as an SQL identifier."""
@@ -45,6 +48,12 @@ def create_table(
     spark.sql(statement)
 
 
+def table_folder(spark: SparkSession, name: str) -> Location:
+    """Where the catalog says that a table's files lie."""
+    [(description,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)} AS JSON").collect()
+    return Location(spark, json.loads(description)["location"])
+
+
 def add_partitions(spark: SparkSession, name: str, column: str | None, values: Collection[Any]) -> None:
     """Let the catalog see what was written straight to some partition folders, without listing the others."""
     if column and values:

@@ -92,12 +92,22 @@ class ParquetTable:
         return StructType(sorted(fields, key=lambda column: column.name == self.partition_column))
 
     def create(self) -> ParquetTable:
-        """Create whatever is missing. Existing rows stay, also under a catalog that is new."""
+        """Create whatever is missing. Existing rows stay, also under a catalog that is new.
+
+        It fails where a write would be lost: in the folder of Spark's streaming file sink, whose
+        readers see only the files in its own log, and if the catalog has the name at another place.
+        """
+        if (self.folder / "_spark_metadata").exists():
+            raise ValueError(f"{self.location} belongs to a stream's file sink; copy it to change it")
         self.folder.make_folder()
-        if self.name and not self.spark.catalog.tableExists(self.name):
+        if not self.name:
+            return self
+        if not self.spark.catalog.tableExists(self.name):
             catalog.create_table(self.spark, self.name, self.stored_schema, self.partition_column, self.folder.uri())
             if not self.is_empty():
                 self._refresh_catalog()
+        elif (known := catalog.table_folder(self.spark, self.name)).uri() != self.folder.uri():
+            raise ValueError(f"{self.name} lies at {known}, not at {self.location}")
         return self
 
     def is_empty(self) -> bool:
@@ -119,8 +129,9 @@ class ParquetTable:
         return self._scan("parquet", self.stored_schema, partitions)
 
     def read_as_of(self, moment: datetime) -> DataFrame:
-        """The rows of the writes that had begun by an instant."""
-        stored = self.read_with_lineage().where(F.col("committed_at") <= instant_literal(moment))
+        """The rows of the writes that had begun by an instant, and those that other tools wrote without a time."""
+        committed_at = F.col("committed_at")
+        stored = self.read_with_lineage().where(committed_at.isNull() | (committed_at <= instant_literal(moment)))
         horizon = self.horizon()
         if horizon and moment < horizon:
             raise VersionExpired(f"{self.location} keeps no version from before {horizon}")
@@ -130,7 +141,8 @@ class ParquetTable:
         """The path, size and partition of each data file. Spark lists them and opens none."""
         partition = self._partition_columns()
         columns = schemas.layout(_LISTING, schemas.subset(self.schema, *partition))
-        listing = self._scan("binaryFile", columns, partitions)
+        # Without any partition folder, the source would take the partition column for one of its own.
+        listing = self._scan("binaryFile", columns, [] if self.is_empty() else partitions)
         return listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size_in_bytes"), *partition)
 
     def require_known_columns(self, partition: Partition) -> None:
@@ -204,6 +216,7 @@ class ParquetTable:
         Spark's overwrite drops a partition before it moves the new files in. So the rows are first
         saved beside the table, where the next writer finds them if this one is interrupted.
         """
+        self.create()
         staging = self.folder / "_rewrites" / uuid.uuid4().hex
         stamped.write.options(**folders.write_options()).parquet(f"{staging}/rows")
         (staging / "partitions.json").write_text(json.dumps(list(partitions)))

@@ -39,6 +39,7 @@ def test_an_empty_append_leaves_nothing(spark, table):
     assert table.append(frame(spark, [])).row_count == 0
     assert table.is_empty()
     assert inspection.history(table).isEmpty()
+    assert tuples(inspection.detail(table).select("commits", "row_count", "file_count")) == [(0, 0, 0)]
 
 
 def test_a_retry_adds_only_what_the_first_attempt_left_out(spark, table):
@@ -145,3 +146,27 @@ def test_a_hot_hour_is_written_by_several_tasks(spark, tmp_path):
     rows = numbers.select(F.xxhash64("id").alias("id"), F.lit("hot").alias("hour_id"))
     ParquetTable(session, str(tmp_path), rows.schema).append(rows)
     assert len(data_files(tmp_path)["hot"]) > 1
+
+
+def test_a_name_that_the_catalog_has_elsewhere_is_refused(spark, tmp_path):
+    named = Warehouse(spark, str(tmp_path)).table("market.trades", schemas.NARROW_TRADE).create()
+    with pytest.raises(ValueError, match="lies at"):
+        replace(named, location=str(tmp_path / "elsewhere")).append(frame(spark, ROWS))
+
+
+def test_the_folder_of_a_file_sink_is_not_changed(spark, table):
+    table.append(frame(spark, ROWS))
+    before, untimed = data_files(table.location), table.read_with_lineage([None])
+    Path(table.location, "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="file sink"):
+        table.append(frame(spark, ROWS))
+    with pytest.raises(ValueError, match="file sink"):
+        table.rewrite_partitions(untimed, [None])
+    assert data_files(table.location) == before
+
+
+def test_rows_from_another_writer_belong_to_every_version(spark, tmp_path):
+    frame(spark, ROWS).write.partitionBy("hour_id").parquet(str(tmp_path / "trades"))
+    adopted, before = ParquetTable.open(spark, str(tmp_path / "trades")), utc_now()
+    adopted.append(frame(spark, [trade(9)]))
+    assert (ids(adopted.read_as_of(before)), ids(adopted.read())) == ([1, 1, 2, 3], [1, 1, 2, 3, 9])
