@@ -50,7 +50,7 @@ def refile_by_exchange_hour(wide_trades: DataFrame) -> DataFrame:
 def merge_trades(table: ParquetTable, replayed: DataFrame) -> DataFrame:
     """Make the latest replayed row of each trade the table's only row of that trade.
 
-    Returns each such trade's symbol, id and `action`: "updated" if the table had it, or "inserted".
+    Returns each such trade's id, symbol, hour and `action`: "updated" if the table had it, or "inserted".
     Only hours that gain or lose a row are rewritten, so merging the same rows again writes nothing.
     """
     table.finish_interrupted_rewrites()
@@ -66,7 +66,8 @@ def merge_trades(table: ParquetTable, replayed: DataFrame) -> DataFrame:
         table.expire_versions(utc_now())
         table.rewrite_partitions(untouched.unionByName(stamped), hours)
     updated = places.select(*TRADE_IDENTITY, F.lit("updated").alias("action")).distinct()
-    return incoming.select(*TRADE_IDENTITY).join(updated, TRADE_IDENTITY, "left").fillna({"action": "inserted"})
+    actions = incoming.select(*TRADE_IDENTITY, "hour_id").join(updated, TRADE_IDENTITY, "left")
+    return actions.fillna({"action": "inserted"})
 
 
 def _places(table: ParquetTable, trades: DataFrame) -> DataFrame:
@@ -82,7 +83,11 @@ def _already_level(table: ParquetTable, trades: DataFrame, places: DataFrame) ->
     return equal.select(*TRADE_IDENTITY).join(single, TRADE_IDENTITY, "left_semi")
 
 
-def with_merge_action(trades: DataFrame, actions: DataFrame) -> DataFrame:
-    """Add to each row what `merge_trades` did with its trade, or "kept"."""
-    action = F.coalesce("action", F.lit("kept")).alias("action")
-    return trades.join(actions, TRADE_IDENTITY, "left").select(*trades.columns, action)
+def with_merge_action(table: ParquetTable, actions: DataFrame) -> DataFrame:
+    """The table's rows, each with what `merge_trades` did with its trade, or "kept".
+
+    Only the hours that hold a merged trade are joined; the rest of the table is not shuffled.
+    """
+    trades, is_merged_hour = table.read(), table.is_in(table.partitions_of(actions)).eqNullSafe(True)
+    marked = trades.where(is_merged_hour).join(actions.drop("hour_id"), TRADE_IDENTITY, "left")
+    return trades.where(~is_merged_hour).unionByName(marked, allowMissingColumns=True).fillna({"action": "kept"})

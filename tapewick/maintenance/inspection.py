@@ -90,11 +90,11 @@ def history(table: ParquetTable) -> DataFrame:
 
 def detail(table: ParquetTable) -> DataFrame:
     """One row: where the table lies, how it is partitioned, and its commits, rows and files."""
-    partition = F.struct(table.partition_column or F.lit(0))
-    content = table.read_with_lineage().agg(
+    pieces = table.read_with_lineage().groupBy("commit_id", table.partition_column or F.lit("all")).count()
+    content = pieces.toDF("commit_id", "partition", "count").agg(
         F.count_distinct("commit_id").alias("commits"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(partition).alias("partition_count"),
+        F.zeroifnull(F.sum("count")).alias("row_count"),
+        F.count_distinct(F.struct("partition")).alias("partition_count"),
     )
     return (
         inventory.file_size_stats(table.files())

@@ -60,7 +60,7 @@ def upsert_backfill_trades(spark: SparkSession, data_dir: str, *, output_dir: st
     table = _working_copy(spark, data_dir, NARROW_TABLE, output_dir)
     replayed = backfill.refile_by_exchange_hour(read_input(spark, data_dir, "batch_trades"))
     actions = backfill.merge_trades(table, replayed)
-    return backfill.with_merge_action(table.read(), actions)
+    return backfill.with_merge_action(table, actions)
 
 
 def migrate_wide_to_narrow(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
