@@ -149,3 +149,15 @@ def test_results_come_sorted(spark, data_folder, query, order):
     keys = [(name.lstrip("-"), "descending" if name[0] == "-" else "ascending") for name in order.split()]
     found = query(spark, data_folder("sf0.01")).toArrow().select([name for name, _ in keys])
     assert tuples(found) == tuples(found.sort_by(keys, null_placement="at_start"))
+
+
+def test_an_analysts_own_join_gives_the_same_pair_prices(spark, data_folder):
+    second = "exchange_day, exchange_hour, exchange_minute, exchange_second"
+    question = f"""
+        WITH highs AS (SELECT {second}, symbol, max(price) AS price FROM batch_trades GROUP BY ALL)
+        SELECT {second}, one.price AS eth_price_max, other.price AS btc_price_max
+        FROM highs AS one JOIN highs AS other USING ({second})
+        WHERE one.symbol = :left AND other.symbol = :right
+    """
+    answer = pair_plans.pair_prices_sql(spark, data_folder("awkward"), question=question)
+    assert_same_rows(answer, pair_plans.pair_prices(spark, data_folder("awkward")))
