@@ -1,43 +1,50 @@
 """Texts to token ids, with a tokenizer file of the `tokenizers` library.
 
 A corpus repeats its words, and a BPE tokenizer encodes each on its own. So texts are cut where the
-tokenizer would cut them anyway, and it is asked once about each distinct piece. The ids are those
-that it gives for the whole text. A tokenizer not known to cut there gets the texts whole.
+tokenizer would cut them anyway, and it is asked once about each distinct piece. A piece that is one
+plain word goes straight to its model. The ids are those that it gives for the whole text. A
+tokenizer not known to cut in these places gets the texts whole.
 """
 
+import codecs
 import json
 import os
-import re
-from array import array
+import string
 from collections.abc import Callable, Iterator
-from functools import cached_property
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tapewick.llm.arrays import from_binary, to_binary
+from tapewick.llm.arrays import bounds_of, from_binary, to_binary
 
 BATCH_BYTES = 8 * 2**20
 
 _REMEMBERED_PIECES = 2**20
 _LONGEST_REMEMBERED = 48
-# The pattern of word-level BPE vocabularies: contractions, letters, one digit, or other signs.
+_PIECES_PER_CALL = 256
+
+# The two known ways to split a text: byte-level BPE keeps a space with the word after it, and
+# word-level BPE drops white space. Both make tokens of contractions, letters, digits or other signs.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Steps that end a token at every cut of `_cuts`, and steps that do the same to pieces as to the whole.
-_CUTTING_STEPS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+_KEEPING_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_DROPPING_SPACES = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-_LOCAL_STEPS = (
-    {"type": "ByteLevel", "add_prefix_space": False},
-    {"type": "Lowercase"},
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+_LOWERCASE, _NFC = {"type": "Lowercase"}, {"type": "NFC"}
+_SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
+# Latin and Cyrillic letters that NFC leaves alone, and that are letters in lower case too.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žА-я]+$"
+# Byte-level vocabularies spell the bytes that are no visible Latin-1 character from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_RESPELLED = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES) if byte != ord("\n")}
+_SPELLING_OF_LINES = "".join(chr(_RESPELLED.get(byte, byte)) for byte in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -62,9 +69,24 @@ class Encoder:
     """Encodes without special tokens, padding or truncation, and remembers a bounded number of pieces."""
 
     def __init__(self, definition: str):
-        self._definition = definition
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self._known: dict[bytes, bytes] = {}
-        self.by_pieces = _encodes_by_pieces(json.loads(definition))
+
+        described = json.loads(definition)
+        normalizers, splitters = list(_steps(described["normalizer"])), list(_steps(described["pre_tokenizer"]))
+        self._lowers, self._drops_spaces = _LOWERCASE in normalizers, splitters == _DROPPING_SPACES
+        harmless = [_LOWERCASE, _NFC, *([_SINGLE_SPACES] if self._drops_spaces else [])]
+        self.by_pieces = (
+            splitters in (_KEEPING_SPACES, _DROPPING_SPACES)
+            and all(step in harmless for step in normalizers)
+            and all(map(_survives_cuts, described["added_tokens"]))
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text's. A null text is empty; invalid UTF-8 reads as U+FFFD."""
@@ -73,68 +95,74 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, piece_bounds = from_binary(encoded.take(pieces.indices))
+        ids, piece_bounds = from_binary(self._ids_of(pieces.dictionary).take(pieces.indices))
         return ids.view(np.uint32), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _ids_of(self, pieces: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_PIECES:
-            self._known = {piece: ids for piece, ids in zip(pieces, found, strict=True) if ids is not None}
-        for some in batched(missing, 1024):
-            texts = [pieces[position].decode(errors="replace") for position in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for position, encoding in zip(some, encodings, strict=True):
-                found[position] = array("I", encoding.ids).tobytes()
-                if len(pieces[position]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[position]] = found[position]
-        return found
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes."""
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, pieces), object, len(pieces))
+        new = np.flatnonzero(np.equal(found, None))
+        is_plain = np.array(pc.match_substring_regex(distinct.take(new).view(pa.large_string()), _PLAIN_WORD))
+        is_plain &= self.by_pieces
+        for places, encode in ((new[is_plain], self._encode_words), (new[~is_plain], self._encode_texts)):
+            for first in range(0, len(places), _PIECES_PER_CALL):
+                some = places[first : first + _PIECES_PER_CALL]
+                ids, counts = encode(pieces[some])
+                found[some] = np.array(to_binary(np.array(ids, np.uint32), 4 * bounds_of(counts)))
+        if len(self._known) + len(new) > _REMEMBERED_PIECES:
+            self._known, new = {}, np.arange(len(pieces))
+        short = new[pc.binary_length(distinct).to_numpy()[new] <= _LONGEST_REMEMBERED]
+        self._known.update(zip(pieces[short], found[short], strict=True))
+        return pa.array(found, pa.large_binary())
+
+    def _encode_texts(self, pieces: np.ndarray) -> tuple[list[int], list[int]]:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return list(chain.from_iterable(ids)), list(map(len, ids))
+
+    def _encode_words(self, words: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """Several times as fast, since the words are prepared together and need not be split."""
+        lines = b"\n".join(words).decode()
+        lines = lines.lower() if self._lowers else lines
+        lines = lines.replace(" ", "") if self._drops_spaces else lines
+        encoding = self._model.encode(codecs.charmap_decode(lines.encode(), "strict", _SPELLING_OF_LINES)[0])
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Whether to cut before each byte, and at the end. Only ASCII bytes decide, so no character is cut."""
-    is_visible = (data > 0x20) & (data < 0x7F)
-    is_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_space = data == ord(" ")
+    """Whether to cut before each byte, and at the end."""
+
+    def is_among(members: bytes) -> np.ndarray:
+        return np.frombuffer(text.translate(bytes(byte in members for byte in range(256))), bool)
+
+    text = data.tobytes()
+    is_space, is_newline = data == ord(" "), data == ord("\n")
+    is_blank, is_ascii_ink = is_space | is_newline, (data > 0x20) & (data < 0x7F)
+    # No character of two bytes from U+00C0 on is white space.
+    leads_ink = (data >= 0xC3) & (data < 0xE0)
+    starts_ink = is_ascii_ink | leads_ink
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & (is_space | (data == ord("\n")))[1:]
-    is_cut[1:-1] |= is_letter[:-1] & ((data == ord(",")) | (data == ord(".")))[1:]
-    is_cut[:-2] |= is_space[:-1] & is_visible[1:]
+    is_cut[1:-1] = is_ascii_ink[:-1] & is_blank[1:]
+    is_cut[2:-1] |= leads_ink[:-2] & is_blank[2:] & (data[1:-1] >= 0x80)
+    is_cut[:-2] |= is_blank[:-1] & starts_ink[1:]
+    is_cut[1:-1] |= is_newline[:-1] & starts_ink[1:]
+    is_cut[1:-1] |= is_among(string.ascii_letters.encode())[:-1] & is_among(b'!"#$%&()*,-./:;?')[1:]
     return is_cut
 
 
 def _steps(stage: dict | None) -> Iterator[dict]:
+    """The steps of a normalizer or pre-tokenizer, without the setting that changes no id."""
     if stage and stage["type"] == "Sequence":
         for inner in stage.get("normalizers", stage.get("pretokenizers")):
             yield from _steps(inner)
     elif stage:
-        yield stage
-
-
-def _encodes_by_pieces(definition: dict) -> bool:
-    def is_among(step: dict, kinds: tuple[dict, ...]) -> bool:
-        return any(all(step.get(key, value) == value for key, value in kind.items()) for kind in kinds)
-
-    steps = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]
-    kinds = {step["type"] for step in steps}
-    looks_around = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s,.]", token["content"])
-        for token in definition["added_tokens"]
-    )
-    return (
-        not looks_around
-        and any(is_among(step, _CUTTING_STEPS) for step in steps)
-        and all(is_among(step, _CUTTING_STEPS + _LOCAL_STEPS) for step in steps)
-        # A run of white space that is cut shrinks to two spaces, which matters unless it is dropped.
-        and ("Replace" not in kinds or "Split" in kinds)
-    )
+        yield {name: value for name, value in stage.items() if name != "trim_offsets"}
+
+
+def _survives_cuts(added_token: dict) -> bool:
+    """Whether a token that is matched before any splitting is found just the same in pieces."""
+    content = added_token["content"]
+    looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
+    is_cut = content.split() != [content] or _cuts(np.frombuffer(content.encode(), np.uint8)).any()
+    return not (looks_around or is_cut or content.isalpha())
