@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Control characters, nested values, an early end and escapes.
+_MAY_HIDE_A_FAULT = r"[\x00-\x1f\[{}\\]"
 _DECIMAL = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
@@ -23,14 +25,19 @@ def is_blank(data: Column) -> Column:
 def parse_object(text: Column, schema: StructType) -> Column:
     """The fields of a JSON object; no field has a value unless the text is one complete object.
 
-    `from_json` stops at the first object's end and ignores what follows. Nothing can follow if
-    the first closing brace is the last character, which is the usual case. Any other text must
-    also parse as a member of an enclosing object.
+    `from_json` ignores what follows the first object, and passes over some faults inside a field.
+    Neither can happen in the usual text, which is one flat object of plain values.
+    Any other text must parse both as an object's member and as an array's element, as nothing but
+    a single value does.
     """
-    before_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-    closes_at_end = ~before_last_byte.contains("}") & text.endswith("}")
-    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    is_complete = closes_at_end | F.from_json(enclosed, "complete boolean", _STANDARD_JSON).complete
+
+    def parses_between(opening: str, closing: str) -> Column:
+        enclosed = F.concat(F.lit('{"body":' + opening), text, F.lit(closing + ',"complete":true}'))
+        return F.from_json(enclosed, "complete boolean", _STANDARD_JSON).complete
+
+    inside = F.substring(text.cast("binary"), 2, F.octet_length(text) - 2).cast("string")
+    is_plain = text.endswith("}") & ~inside.rlike(_MAY_HIDE_A_FAULT)
+    is_complete = is_plain | (parses_between("", "") & parses_between("[", "]"))
     return F.when(is_complete, F.from_json(text, schema, _STANDARD_JSON))
 
 

@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import UTC, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -88,6 +90,13 @@ def test_only_one_complete_json_object_has_fields(spark):
         '{"name": "a"} x': (None, None),
         '{"name": "a"}}': (None, None),
         '{"name": "a"}{"name": "b"}': (None, None),
+        '{"name": "a"},"side":"buy"': (None, None),
+        '{"name": "a"},"x":{"y":1}': (None, None),
+        '{"name": "a"},{"name": "b"}': (None, None),
+        '{"name": "a"},"complete":true}': (None, None),
+        '{"name": "a"}],"complete":true}': (None, None),
+        r'{"n": 1, "name": "\q}': (None, None),
+        '{"name": [x], "n": 1}': (None, None),
         '[{"name": "a"}]': (None, None),
         "{'name': 'a'}": (None, None),
         "null": (None, None),
@@ -99,6 +108,33 @@ def test_only_one_complete_json_object_has_fields(spark):
     assert [tuple(fields.values()) if fields else (None, None) for fields in found] == list(cases.values())
 
 
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(seed=st.integers())
+def test_corrupted_payloads_are_objects_just_when_python_agrees(spark, seed):
+    chance = random.Random(seed)
+    # Made-up payloads, and the scraps with which they are deliberately corrupted.
+    sound = ['{"n":7,"name":"a","m":1.5}', '{"n":7,"m":2,"name":"b"}', r'{"n":7,"o":{"p":[1,"\n"]},"name":"é"}']
+    scraps = [*'{}[]",:\\ \t\n\x01-.0e/\'x', "", "", "true", "NaN", r"\u12", ',"name":', ',"m":', "}]"]
+
+    def corrupted() -> str:
+        body = chance.choice(sound)
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randint(len('{"n":7,'), len(body))
+            body = body[:place] + chance.choice(scraps) + body[place + chance.choice([0, 0, 1, 2]) :]
+        return body
+
+    def strictly(body: str) -> float | None:
+        try:
+            return json.loads(body, parse_constant=int)["n"]
+        except ValueError:
+            return None
+
+    bodies = [corrupted() for _ in range(10_000)]
+    schema = schemas.layout(n=schemas.BIGINT, name=schemas.STRING, m=schemas.DOUBLE)
+    found = evaluate(spark, lambda value: text.parse_object(value, schema), bodies)
+    assert [body for body, row in zip(bodies, found, strict=True) if (row and row["n"]) != strictly(body)] == []
+
+
 def test_only_decimal_text_is_a_number(spark):
     cases = {"1.50": 1.5, "-.5": -0.5, " 7 ": 7.0, "1.0E-5": 1e-5}
     cases |= dict.fromkeys([None, "", "n/a", "1,204.50", "NaN", "Infinity", "1e999", "1d", "0x1p3"])
