@@ -4,14 +4,15 @@ Counts are modelled as logarithms. A ridge regression blends the product's usual
 last buckets and with how busy the whole market just was, since bursts reach all products at once.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewick.functions.times import DAY, local_literal
+from tapewick.functions.times import DAY, local_literal, slot_number
+from tapewick.operators import indicators, ordered
 from tapewick.operators.candles import CANDLE_KEY, bucket_grid, bucketed
 from tapewick.sources.scratch import materialize
 
@@ -24,39 +25,42 @@ _WEIGHT_DECIMALS = 6
 def load_features(
     trades: DataFrame, products: DataFrame, start: datetime, end: datetime, width_seconds: int
 ) -> DataFrame:
-    """Each product and bucket from `start` up to `end`, with its count and features of earlier buckets.
+    """Each product's count in every bucket before `end`, with features of its earlier buckets.
 
-    Buckets in which the whole market is silent are outages, and say nothing about the usual load.
+    Before `start`, a bucket counts only if some product traded in it: an outage says nothing about
+    the usual load, and a stray time long ago adds one bucket rather than years of empty ones.
     """
-    time = F.col("exchange_time_ts")
-    in_span = trades.where((time >= local_literal(start)) & (time < local_literal(end)))
-    counts = bucketed(in_span, width_seconds).groupBy(*CANDLE_KEY).count()
+    earlier = bucketed(trades.where(F.col("exchange_time_ts") < local_literal(end)), width_seconds)
+    symbols = products.select(F.col("product_id").alias("symbol"))
+    counts = materialize(earlier.groupBy(*CANDLE_KEY).count().join(symbols, "symbol", "left_semi"))
+    known = counts.unionByName(bucket_grid(products, start, end, width_seconds), allowMissingColumns=True)
+    buckets = known.groupBy("bucket_start").agg(F.log1p(F.sum("count")).alias("market_load"))
+    day, number = slot_number(F.col("bucket_start"), DAY), {"number": ordered.total(F.lit(1))}
+    market = materialize(ordered.running(buckets, [], ["bucket_start"], [day], number, inclusive=False))
     loads = (
-        bucket_grid(products, start, end, width_seconds)
+        symbols.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(market.count()))))
+        .join(market, "number")
         .join(counts, CANDLE_KEY, "left")
-        .select(*CANDLE_KEY, F.zeroifnull("count").alias("actual_trades"))
+        .withColumn("actual_trades", F.zeroifnull("count"))
+        .withColumn("load", F.when(F.col("market_load").isNotNull(), F.log1p("actual_trades")))
     )
-    market = loads.groupBy("bucket_start").agg(F.sum("actual_trades").alias("market_trades"))
-    is_open = F.col("market_trades") > 0
+    per_day = DAY // width_seconds
+    with_past = indicators.trailing(loads, per_day + 1, {"past": F.collect_list(F.struct("load", "market_load"))})
 
     def mean_of_last(name: str, buckets: int) -> Column:
-        return F.avg(name).over(Window.partitionBy("symbol").orderBy("bucket_start").rowsBetween(-buckets, -1))
+        values = F.array_compact(F.slice(F.reverse(f"past.{name}"), 2, buckets))
+        return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
 
-    usual, market_usual = (mean_of_last(name, DAY // width_seconds) for name in ("load", "market_load"))
-    return (
-        loads.join(market, "bucket_start")
-        .withColumn("load", F.when(is_open, F.log1p("actual_trades")))
-        .withColumn("market_load", F.when(is_open, F.log1p("market_trades")))
-        .select(
-            *CANDLE_KEY,
-            "actual_trades",
-            "load",
-            usual.alias("usual"),
-            F.coalesce(mean_of_last("load", _RECENT_BUCKETS), usual).alias("recent"),
-            F.coalesce(mean_of_last("load", 1), usual).alias("last"),
-            market_usual.alias("market_usual"),
-            F.coalesce(mean_of_last("market_load", 1), market_usual).alias("market_last"),
-        )
+    usual, market_usual = (mean_of_last(name, per_day) for name in ("load", "market_load"))
+    return with_past.select(
+        *CANDLE_KEY,
+        "actual_trades",
+        "load",
+        usual.alias("usual"),
+        F.coalesce(mean_of_last("load", _RECENT_BUCKETS), usual).alias("recent"),
+        F.coalesce(mean_of_last("load", 1), usual).alias("last"),
+        market_usual.alias("market_usual"),
+        F.coalesce(mean_of_last("market_load", 1), market_usual).alias("market_last"),
     )
 
 
@@ -72,18 +76,13 @@ def fit_load(examples: DataFrame) -> Column:
 
 
 def forecast_load(
-    trades: DataFrame,
-    products: DataFrame,
-    start: datetime,
-    end: datetime,
-    width_seconds: int = 1800,
-    training: timedelta = timedelta(days=7),
+    trades: DataFrame, products: DataFrame, start: datetime, end: datetime, width_seconds: int = 1800
 ) -> DataFrame:
     """Forecast each bucket from `start` up to `end` from the trades before it, beside its actual count.
 
-    The model is fitted once, on the `training` period that ends at `start`.
+    The model is fitted once, on all trades before `start`.
     """
-    features = materialize(load_features(trades, products, start - training, end, width_seconds))
+    features = materialize(load_features(trades, products, start, end, width_seconds))
     is_forecast = F.col("bucket_start") >= local_literal(start)
     predicted = F.greatest(F.expm1(fit_load(features.where(~is_forecast))), F.lit(0.0))
     return features.where(is_forecast).select(*CANDLE_KEY, "actual_trades", predicted.alias("predicted_trades"))

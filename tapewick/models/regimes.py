@@ -33,6 +33,31 @@ def cluster_regimes(trades: DataFrame, regimes: int = 4, width_seconds: int = 30
         mean, deviation = spread
         return (feature - mean) / deviation if deviation else F.lit(0.0)
 
-    points = shapes.withColumn("features", array_to_vector(F.array(*map(standardized, features, spreads))))
-    model = KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01, predictionCol="regime").fit(points)
-    return model.transform(points).drop("features")
+    points = shapes.withColumn("point", F.array(*map(standardized, features, spreads)))
+    model = KMeans(k=regimes, seed=seed, maxIter=50, tol=0.01)
+    centres = model.fit(points.withColumn("features", array_to_vector("point"))).clusterCenters()
+    nearest = _nearest(_with_every_centre_used(points, [centre.tolist() for centre in centres], regimes))
+    return points.withColumn("regime", nearest["regime"]).drop("point")
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared `distance` from a row's point to the nearest centre, and that centre's number as `regime`."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance")
+
+    choices = [F.struct(distance(centre), F.lit(number).alias("regime")) for number, centre in enumerate(centres)]
+    return F.array_min(F.array(*choices))
+
+
+def _with_every_centre_used(points: DataFrame, centres: list[list[float]], wanted: int) -> list[list[float]]:
+    """k-means samples its first centres and can find too few. Add the farthest point until all have members."""
+    while True:
+        placed = points.select("point", _nearest(centres).alias("nearest")).select("point", "nearest.*")
+        outermost, is_mixed = F.max(F.struct("distance", "point")), F.min("point") != F.max("point")
+        clusters = placed.groupBy("regime").agg(F.when(is_mixed, outermost).alias("outermost")).collect()
+        centres = [centres[regime] for regime in sorted(cluster.regime for cluster in clusters)]
+        outliers = [cluster.outermost for cluster in clusters if cluster.outermost]
+        if len(centres) == wanted or not outliers or not max(outliers).distance > 0:
+            return centres
+        centres.append(max(outliers).point)

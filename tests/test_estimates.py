@@ -1,7 +1,7 @@
 """Sketches against exact values, and models against held-out data."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from tapewick.plans.audits_sql import DELAYS
 from tapewick.plans.common_sql import USABLE, bucket, candles
 from tapewick.plans.defaults import FORECAST_END, TRAINING_END
 from tapewick.sources.dataset import read_input
-from tests.builders import at, frame, trade
+from tests.builders import at, frame, products, trade
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 
 DATA = ["sf0.1", "awkward"]
@@ -81,6 +81,14 @@ def test_equal_candles_share_a_regime(spark, shapes):
     assert len(found) == len({regime for _, regime in found}) == shapes
 
 
+def test_one_candle_close_to_many_others_still_makes_the_fourth_regime(spark):
+    closes = [100.0, 101.0, 200.0] * 200 + [100.01]
+    rows = [trade(side, at(300 * n + side), (100.0, close)[side]) for n, close in enumerate(closes) for side in (0, 1)]
+    sizes = regimes.cluster_regimes(frame(spark, rows)).groupBy("regime").count()
+    assert sorted(regime for regime, _ in tuples(sizes)) == [0, 1, 2, 3]
+    assert sorted(size for _, size in tuples(sizes)) == [1, 200, 200, 200]
+
+
 def test_sides_are_recovered_on_held_out_trades_without_seeing_them(spark, data_folder, duck):
     trades = read_input(spark, data_folder("sf0.01"), "trades")
     found = estimates.trade_side_classifier(spark, data_folder("sf0.01"))
@@ -130,6 +138,14 @@ def test_a_forecast_repeats_exactly_and_ignores_later_trades(spark, data_folder)
     assert all(0 <= predicted < np.inf for _, _, predicted in forecasts)
 
 
+def test_trades_of_any_age_inform_the_forecast_and_a_stray_time_adds_one_bucket(spark):
+    times = [TRAINING_END - timedelta(days=10, minutes=-5 * n) for n in range(576)] + [datetime(1970, 1, 1)]
+    given = frame(spark, [trade(n, time) for n, time in enumerate(times)]), products(spark, "BTC-USD")
+    assert load.load_features(*given, TRAINING_END, FORECAST_END, 1800).count() == 1 + 96 + 14
+    forecasts = load.forecast_load(*given, TRAINING_END, FORECAST_END).collect()
+    assert [row.predicted_trades for row in forecasts] == pytest.approx([6] * 14)
+
+
 def test_faults_planted_in_new_candles_are_flagged_with_their_reason(spark):
     def candle(number, count=3, spike=1.0, size=1.0, symbol="BTC-USD"):
         prices = [100.0, 100.1 * spike, *[100.05] * (count - 2)]
