@@ -9,7 +9,6 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +73,21 @@ def _correlated_pairs(
 def _tile_function(min_shared_hours: int, min_correlation: float | None) -> Callable[[pa.Table], pa.Table]:
     """A closure that names nothing of this package, so executors need not have it installed."""
 
+    def pearson(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each column of one and each of the other: the rows that both fill, and their correlation there."""
+        has_x, has_y = (~np.isnan(one)).astype(float), (~np.isnan(other)).astype(float)
+        x, y = np.nan_to_num(one), np.nan_to_num(other)
+        shared, sum_x, sum_y = has_x.T @ has_y, x.T @ has_y, has_x.T @ y
+        squares_x, squares_y = (x * x).T @ has_y, has_x.T @ (y * y)
+        with np.errstate(all="ignore"):
+            spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
+            correlation = (x.T @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        # Where a series hardly varies these sums cancel, so the few such pairs are done on their own.
+        for a, b in np.argwhere((spread_x < squares_x / 100) | (spread_y < squares_y / 100)):
+            both = np.column_stack([one[:, a], other[:, b]])[has_x[:, a] * has_y[:, b] > 0]
+            correlation[a, b] = np.corrcoef(both.T)[0, 1] if np.ptp(both, axis=0).all() else np.nan
+        return shared.astype("int64"), correlation.clip(-1, 1)
+
     def correlate(tile: pa.Table) -> pa.Table:
         symbols = tile["symbol"].combine_chunks().dictionary_encode()
         names, column = np.array(symbols.dictionary.to_pylist(), dtype=object), symbols.indices.to_numpy()
@@ -82,21 +96,20 @@ def _tile_function(min_shared_hours: int, min_correlation: float | None) -> Call
         series[row, column] = tile["log_return"].to_numpy()
         band = np.zeros(len(names), dtype=int)
         band[column] = tile["band"].to_numpy()
+        left, right = (np.flatnonzero(band == tile[side][0].as_py()) for side in ("tile_row", "tile_column"))
+        shared, correlation = pearson(series[:, left], series[:, right])
 
-        present = (~np.isnan(series)).astype(float)
-        shared = (present.T @ present).astype("int64")
-        correlation = pd.DataFrame(series).corr().to_numpy().clip(-1, 1)
-
-        wanted = (names[:, None] < names) & (shared >= min_shared_hours)
-        if tile["tile_row"][0] != tile["tile_column"][0]:
-            wanted &= band[:, None] != band
+        wanted = shared >= min_shared_hours
+        if tile["tile_row"][0] == tile["tile_column"][0]:
+            wanted &= left[:, None] < right
         if min_correlation is not None:
             wanted &= correlation >= min_correlation
         a, b = np.nonzero(wanted)
+        one, other = names[left[a]], names[right[b]]
         return pa.table(
             {
-                "symbol_a": symbols.dictionary.take(a),
-                "symbol_b": symbols.dictionary.take(b),
+                "symbol_a": pa.array(np.minimum(one, other), pa.string()),
+                "symbol_b": pa.array(np.maximum(one, other), pa.string()),
                 "shared_hours": shared[a, b],
                 "correlation": pa.array(correlation[a, b], from_pandas=True),
             }

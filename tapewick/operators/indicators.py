@@ -1,7 +1,7 @@
 """Indicators that look back over a symbol's history. No task ever holds a whole history."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,8 @@ from tapewick.sources.scratch import materialize
 BLOCK = 256
 # The greatest double is less than 2^2098 times the least.
 _DOUBLE_RANGE_BITS = 2098
+# Impulses above 1 are summed apart, in this unit, so that the growing weights cannot overflow them.
+_LARGE_UNIT = 2.0**512
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,11 @@ def solve(numbered: DataFrame, recurrences: Mapping[str, Recurrence], block_size
     step = F.col("number") % block_size
     blocked = numbered.withColumn("block", F.floor(F.col("number") / block_size))
 
-    def scaled(series: Recurrence) -> Column:
-        return series.impulse * F.pow(series.decay, -step)
+    def decayed_sum(series: Recurrence, add_up: Callable[[Column], Column], last_step: Column) -> Column:
+        is_large, weight = F.abs(series.impulse) > 1, F.pow(series.decay, -step)
+        small = add_up(F.when(is_large, 0.0).otherwise(series.impulse) * weight)
+        large = add_up(F.when(is_large, series.impulse / _LARGE_UNIT).otherwise(0.0) * weight)
+        return small * F.pow(series.decay, last_step) + large * F.pow(series.decay, last_step) * _LARGE_UNIT
 
     def value_before(name: str, series: Recurrence) -> Column:
         reach = math.ceil(_DOUBLE_RANGE_BITS / -math.log2(series.decay) / block_size) + 1
@@ -57,11 +62,12 @@ def solve(numbered: DataFrame, recurrences: Mapping[str, Recurrence], block_size
         return F.aggregate(ends, F.lit(0.0), lambda value, end: value * series.decay**block_size + end)
 
     def value(name: str, series: Recurrence) -> Column:
-        inside = F.sum(scaled(series)).over(Window.partitionBy("symbol", "block").orderBy("number"))
-        return (F.col(f"_{name}") * series.decay + inside) * F.pow(series.decay, step)
+        so_far = Window.partitionBy("symbol", "block").orderBy("number")
+        inside = decayed_sum(series, lambda terms: F.sum(terms).over(so_far), step)
+        return F.col(f"_{name}") * F.pow(series.decay, step + 1) + inside
 
     ends = blocked.groupBy("symbol", "block").agg(
-        *[(F.sum(scaled(series)) * series.decay ** (block_size - 1)).alias(n) for n, series in recurrences.items()]
+        *[decayed_sum(series, F.sum, F.lit(block_size - 1)).alias(name) for name, series in recurrences.items()]
     )
     starts = ends.select(
         "symbol", "block", *[value_before(name, series).alias(f"_{name}") for name, series in recurrences.items()]
@@ -73,6 +79,11 @@ def solve(numbered: DataFrame, recurrences: Mapping[str, Recurrence], block_size
 
 def exponential_averages(trades: DataFrame, spans: Sequence[int] = (12, 26), width_seconds: int = 300) -> DataFrame:
     """`ema_<span>` of each symbol's closes, starting from its first close."""
+    return with_exponential_averages(numbered_candles(trades, width_seconds, "close"), spans).drop("number")
+
+
+def with_exponential_averages(numbered: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Add `ema_<span>` to the result of `numbered_candles`."""
     if min(spans) < 2:
         raise ValueError(f"a span is at least 2 candles, got {spans}")
     close = F.col("close")
@@ -82,7 +93,7 @@ def exponential_averages(trades: DataFrame, spans: Sequence[int] = (12, 26), wid
         )
         for span in spans
     }
-    return solve(numbered_candles(trades, width_seconds, "close"), averages).drop("number")
+    return solve(numbered, averages)
 
 
 def relative_strength(trades: DataFrame, period: int = 14, width_seconds: int = 300) -> DataFrame:

@@ -18,15 +18,17 @@ def tick_bars(trades: DataFrame, trades_per_bar: int = 100, rows_per_task: int =
     bar, rank, copies = F.col("bar"), F.col("rank"), F.col("copies")
     first_bar, last_bar = F.floor((rank - copies) / trades_per_bar), F.floor((rank - 1) / trades_per_bar)
     copies_in_bar = F.least(rank, (bar + 1) * trades_per_bar) - F.greatest(rank - copies, bar * trades_per_bar)
-    # The copies of one trade can fill any number of bars, so those are listed a stride at a time.
+    # The copies of one trade can fill any number of equal bars. Each stride of those is made once, and
+    # repeated only after the shuffle has spread the strides over tasks.
     stride = 65_536
+    filled = F.when(last_bar - first_bar > 1, F.sequence(first_bar + 1, last_bar - 1, F.lit(stride)))
+    repeats = F.when(bar.between(first_bar + 1, last_bar - 1), F.least(F.lit(stride), last_bar - bar)).otherwise(1)
     pieces = (
         _ranked(filters.usable(trades), rows_per_task)
-        .withColumn("bar", F.explode(F.sequence(first_bar, last_bar, F.lit(stride))))
-        .withColumn("bar", F.explode(F.sequence(bar, F.least(bar + (stride - 1), last_bar))))
-        .withColumn("share", copies_in_bar)
+        .withColumn("bar", F.explode(F.array_union(F.array(first_bar, last_bar), F.coalesce(filled, F.array()))))
+        .withColumns({"share": copies_in_bar, "repeats": repeats})
     )
-    return pieces.groupBy("symbol", (bar + 1).alias("bar_number")).agg(
+    bars = pieces.groupBy("symbol", "bar", "repeats").agg(
         F.min("exchange_time_ts").alias("first_time"),
         F.max("exchange_time_ts").alias("last_time"),
         F.min_by("price", rank).alias("open"),
@@ -36,6 +38,8 @@ def tick_bars(trades: DataFrame, trades_per_bar: int = 100, rows_per_task: int =
         F.sum(F.col("size") * F.col("share")).alias("volume"),
         F.sum("share").alias("trades"),
     )
+    numbers = F.explode(F.sequence(bar + 1, bar + F.col("repeats"))).alias("bar_number")
+    return bars.select("symbol", numbers, *bars.drop("symbol", "bar", "repeats").columns)
 
 
 def _ranked(trades: DataFrame, rows_per_task: int) -> DataFrame:

@@ -12,8 +12,8 @@ from tapewick.sources.log import replay_input
 # An analyst's question, as an example of SQL over the registered table with bound symbols.
 PAIR_QUESTION = """
     SELECT exchange_day, exchange_hour, exchange_minute, exchange_second,
-        max(price) FILTER (WHERE symbol = :left) AS eth_price_max,
-        max(price) FILTER (WHERE symbol = :right) AS btc_price_max
+        max(price) FILTER (WHERE symbol = :left) AS left_price_max,
+        max(price) FILTER (WHERE symbol = :right) AS right_price_max
     FROM batch_trades
     WHERE symbol IN (:left, :right)
         AND exchange_day IS NOT NULL AND exchange_hour IS NOT NULL
@@ -52,9 +52,14 @@ def pair_prices_sql(
     left: str = SECOND_SYMBOL,
     right: str = LEAD_SYMBOL,
 ) -> DataFrame:
-    """Answer SQL over the view `batch_trades`, with two symbols bound as `:left` and `:right`."""
+    """Answer SQL over the view `batch_trades`, with two symbols bound as `:left` and `:right`.
+
+    The columns `left_price_max` and `right_price_max` are named after those symbols.
+    """
     views = {"batch_trades": read_input(spark, data_dir, "batch_trades")}
-    return run_sql(spark, question, views, {"left": left, "right": right})
+    sides = zip(("left", "right"), Pair(left, right).labels, strict=True)
+    answer = run_sql(spark, question, views, {"left": left, "right": right})
+    return answer.withColumnsRenamed({f"{side}_price_max": f"{label}_price_max" for side, label in sides})
 
 
 def replay_pair_export(

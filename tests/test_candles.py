@@ -7,7 +7,7 @@ import pytest
 
 from tapewick.operators import candles, filters, pairs, quality
 from tapewick.operators.records import with_calendar
-from tapewick.plans import bars, dashboard
+from tapewick.plans import audits, bars, dashboard
 from tapewick.plans import pairs as pair_plans
 from tests.builders import NOON, at, frame, products, trade
 from tests.comparing import assert_same_rows, tuples
@@ -140,6 +140,7 @@ BY_DAY_THEN_NEWEST = "exchange_day -exchange_hour -exchange_minute -exchange_sec
         (bars.distinct_trade_candles, "-candle_time"),
         (bars.candle_quality_view, "symbol -candle_time"),
         (bars.side_volume_bars, "-window_start symbol"),
+        (audits.trades_per_minute, "-exchange_hour -exchange_minute"),
         (pair_plans.pair_prices, BY_DAY_THEN_NEWEST),
         (pair_plans.pair_prices_sql, BY_DAY_THEN_NEWEST),
         (pair_plans.replay_pair_export, BY_DAY_THEN_NEWEST),
@@ -161,3 +162,10 @@ def test_an_analysts_own_join_gives_the_same_pair_prices(spark, data_folder):
     """
     answer = pair_plans.pair_prices_sql(spark, data_folder("awkward"), question=question)
     assert_same_rows(answer, pair_plans.pair_prices(spark, data_folder("awkward")))
+
+
+def test_the_sql_answer_is_labelled_with_the_bound_symbols(spark, data_folder):
+    chosen = {"data_dir": data_folder("sf0.01"), "left": "BTC-USD", "right": "SOL-USD"}
+    answer = pair_plans.pair_prices_sql(spark, **chosen)
+    assert answer.columns[-2:] == ["btc_price_max", "sol_price_max"]
+    assert_same_rows(answer, pair_plans.pair_prices(spark, **chosen))

@@ -53,6 +53,15 @@ def test_recurrences_chain_through_blocks(spark):
     assert_same_rows(found.select("number", "y"), enumerate(accumulate(impulses, lambda y, x: 0.97 * y + x)))
 
 
+def test_averages_hold_over_the_whole_range_of_doubles(spark):
+    prices = {"huge": [1e295] * 260, "tiny": [1e-295] * 260, "both": [1e-295] * 200 + [1.7e308] * 60}
+    rows = [trade(n, at(300 * n), price, symbol=symbol) for symbol in prices for n, price in enumerate(prices[symbol])]
+    found = indicators.exponential_averages(frame(spark, rows), [2]).orderBy("bucket_start").collect()
+    for symbol, closes in prices.items():
+        expected = list(accumulate(closes, lambda average, close: average / 3 + close * (2 / 3)))
+        assert [row.ema_2 for row in found if row.symbol == symbol] == pytest.approx(expected, rel=1e-9, abs=0)
+
+
 def test_trailing_spans_reach_into_the_block_before(spark):
     rows = series(spark, [("a", n, float(n)) for n in range(23)])
     found = indicators.trailing(rows, 3, {"sum": F.sum("value")}, block_size=4)
