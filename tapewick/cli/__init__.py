@@ -4,15 +4,17 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from tapewick.cli import jobs, live, reports
+from tapewick.cli import jobs, live, reports, upkeep
 from tapewick.sources.table import VersionExpired
 
+COMMANDS = (*jobs.COMMANDS, *upkeep.COMMANDS, *live.COMMANDS, *reports.COMMANDS)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each job and report."""
     parser = argparse.ArgumentParser(prog="tapewick", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*jobs.COMMANDS, *live.COMMANDS, *reports.COMMANDS):
+    for command in COMMANDS:
         about = command.action.__doc__
         choice = choices.add_parser(command.name, help=about, description=about)
         choice.set_defaults(action=command.action)

@@ -3,9 +3,16 @@
 from argparse import ArgumentTypeError, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from tapewick.functions.times import LOCAL_ZONE
+from tapewick.session import build_session
+from tapewick.sources.lakehouse import DeltaFolder, IcebergTable
+from tapewick.sources.named_catalogs import FORMATS, NamedCatalog, StoredTable, open_table, session_settings
+from tapewick.sources.table import ParquetTable
 from tapewick.streaming.runner import parse_trigger
 
 Argument = tuple[str, dict[str, Any]]
@@ -47,6 +54,28 @@ def offsets(name: str, default: str) -> Argument:
     return argument(name, default=default, help=f'"earliest", "latest" or offsets as JSON; by default "{default}"')
 
 
+def table_session(name: str, options: Namespace) -> SparkSession:
+    """A session that can reach the catalogs and the table format that a command was given."""
+    return build_session(f"tapewick {name}", settings=session_settings(options.catalog, [options.format]))
+
+
+def stored_table(name: str, options: Namespace, every_file: bool = False) -> StoredTable:
+    """The existing table that a command names: in one of its catalogs, or else as `--format` has it."""
+    spark = table_session(name, options)
+    if options.catalog:
+        return open_table(spark, options.catalog, options.table)
+    if options.format == "parquet":
+        return ParquetTable.open(spark, options.table, every_file=every_file)
+    return IcebergTable.open(spark, options.table) if options.format == "iceberg" else DeltaFolder(spark, options.table)
+
+
+def _catalog(text: str) -> NamedCatalog:
+    try:
+        return NamedCatalog.parse(text)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -58,7 +87,17 @@ LOG = argument("log", help="a log folder, or kafka://servers/topic")
 CHECKPOINT = argument("--checkpoint", required=True, help="the stream's checkpoint folder")
 PARQUET_TABLE = argument("table", help="the table's folder")
 ANY_TABLE = argument("table", help="the table's folder, or its name for Iceberg")
-FORMAT = argument("--format", default="parquet", choices=("parquet", "iceberg", "delta"))
+STORED_TABLE = argument("table", help="the table's folder, or catalog.namespace.table with --catalog or for Iceberg")
+CATALOG = argument(
+    "--catalog",
+    type=_catalog,
+    action="append",
+    default=[],
+    metavar="NAME=FORMAT:LOCATION",
+    help="a catalog, with its table format and its warehouse folder; can be repeated",
+)
+LOCAL_CLOCK = argument("--clock", type=datetime.fromisoformat, help="a local time; by default, now")
+FORMAT = argument("--format", default="parquet", choices=FORMATS)
 MAINTAINED_FORMAT = argument("--format", default="parquet", choices=("parquet", "iceberg"))
 TIME_ZONE = argument("--time-zone", default=LOCAL_ZONE, help=f"the zone of local times; by default {LOCAL_ZONE}")
 ROWS = argument("--rows", type=int, default=20, help="how many rows to print")

@@ -1,11 +1,13 @@
-"""The commands that write: to the log, to a table, or to a second warehouse."""
+"""The commands that carry trades along: from the feed to the log, and from there into tables."""
 
 from argparse import Namespace
-from datetime import timedelta
+
+from pyspark.sql import SparkSession
 
 from tapewick import schemas
 from tapewick.cli.arguments import (
     ANY_TABLE,
+    CATALOG,
     CHECKPOINT,
     FORMAT,
     LOG,
@@ -15,20 +17,17 @@ from tapewick.cli.arguments import (
     argument,
     command,
     offsets,
+    table_session,
     trigger,
 )
-from tapewick.functions.times import hour_id_at, utc_now, wall_clock
-from tapewick.maintenance import backfill, compaction, replication
-from tapewick.maintenance.retention import RETENTION
-from tapewick.operators.inventory import MIB, TARGET_FILE_BYTES
+from tapewick.maintenance import backfill
 from tapewick.operators.records import to_wide
 from tapewick.session import build_session
 from tapewick.sources.commits import Commit
 from tapewick.sources.dataset import stream_parquet
-from tapewick.sources.lakehouse import IcebergTable, iceberg_settings
+from tapewick.sources.lakehouse import IcebergTable
 from tapewick.sources.log import EARLIEST, LATEST, open_log
 from tapewick.sources.table import ParquetTable
-from tapewick.sources.warehouse import Warehouse
 from tapewick.streaming.ingest import WIDE_TRIGGER_SECONDS, start_wide_ingest
 from tapewick.streaming.publisher import PUBLISH_TRIGGER_SECONDS, start_publisher
 from tapewick.streaming.runner import finish
@@ -67,6 +66,7 @@ def ingest(options: Namespace) -> None:
     LOG,
     ANY_TABLE,
     FORMAT,
+    CATALOG,
     CHECKPOINT,
     offsets("--start", EARLIEST),
     trigger(WIDE_TRIGGER_SECONDS),
@@ -74,7 +74,7 @@ def ingest(options: Namespace) -> None:
 )
 def ingest_wide(options: Namespace) -> None:
     """Stream the log into an 18-column table."""
-    spark = build_session("tapewick ingest-wide")
+    spark = _writing_session("ingest-wide", options)
     records = open_log(options.log).read_stream(spark, options.checkpoint, options.start)
     settings = (options.checkpoint, options.trigger, options.format, options.time_zone)
     finish(start_wide_ingest(records, options.table, *settings))
@@ -85,6 +85,7 @@ def ingest_wide(options: Namespace) -> None:
     LOG,
     ANY_TABLE,
     MAINTAINED_FORMAT,
+    CATALOG,
     offsets("--start", EARLIEST),
     offsets("--end", LATEST),
     argument("--replace", action="store_true", help="replace the table instead of appending to it"),
@@ -93,7 +94,7 @@ def ingest_wide(options: Namespace) -> None:
 )
 def replay(options: Namespace) -> None:
     """Load a stretch of the log into an 18-column table, in batch."""
-    spark = build_session("tapewick replay")
+    spark = _writing_session("replay", options)
     table = TABLE_TYPES[options.format](spark, options.table, schemas.WIDE_TRADE).create()
     store = table.replace if options.replace else table.append
     records = open_log(options.log).read(spark, options.start, options.end)
@@ -107,65 +108,10 @@ def catch_up(options: Namespace) -> None:
     print(f"added {backfill.catch_up(table, open_log(options.log).read(table.spark), options.time_zone)} rows")
 
 
-@command(
-    "compact",
-    ANY_TABLE,
-    MAINTAINED_FORMAT,
-    argument("--before-hour", metavar="YYYYMMDDHH", help="by default, the current local hour"),
-    argument("--target-mib", type=float, default=TARGET_FILE_BYTES / MIB),
-    argument("--min-input-files", type=int, default=2),
-    argument("--rewrite-all", action="store_true", help="also rewrite hours that fit the target"),
-    TIME_ZONE,
-)
-def compact(options: Namespace) -> None:
-    """Rewrite older hours into files of a target size. Stop a Parquet table's other writers first."""
-    spark = build_session("tapewick compact")
-    before_hour = options.before_hour or hour_id_at(wall_clock(zone=options.time_zone))
-    wishes = (before_hour, int(options.target_mib * MIB), options.min_input_files, options.rewrite_all)
-    if options.format == "iceberg":
-        IcebergTable.open(spark, options.table).compact(*wishes)
-    else:
-        print(f"rewrote {len(compaction.compact(ParquetTable.open(spark, options.table), *wishes))} hours")
+def _writing_session(name: str, options: Namespace) -> SparkSession:
+    if options.catalog and options.format != "iceberg":
+        raise ValueError(f"{name} takes --catalog only with --format iceberg; give other tables by their folder")
+    return table_session(name, options)
 
 
-@command(
-    "expire",
-    ANY_TABLE,
-    MAINTAINED_FORMAT,
-    argument("--retention-minutes", type=float, default=RETENTION / timedelta(minutes=1)),
-)
-def expire(options: Namespace) -> None:
-    """Give up the table versions that are older than the retention period. The current rows all stay."""
-    table = TABLE_TYPES[options.format].open(build_session("tapewick expire"), options.table)
-    table.expire_versions(utc_now() - timedelta(minutes=options.retention_minutes))
-
-
-@command(
-    "copy",
-    argument("name", metavar="NAMESPACE.TABLE"),
-    argument("source", help="the folder of the warehouse that has the table"),
-    argument("target", help="the folder of the second warehouse, on any file system"),
-    argument("--partition-by", metavar="COLUMN", help="by default, the copy is not partitioned"),
-    MAINTAINED_FORMAT,
-)
-def copy(options: Namespace) -> None:
-    """Replace a table in a second warehouse with a full copy."""
-    if options.format == "iceberg":
-        catalogs = iceberg_settings({"source": options.source, "target": options.target})
-        spark = build_session("tapewick copy", settings=catalogs)
-        replication.copy_between_catalogs(spark, "source", "target", options.name, options.partition_by)
-    else:
-        spark = build_session("tapewick copy")
-        source, target = Warehouse(spark, options.source), Warehouse(spark, options.target)
-        replication.copy_table(source, target, options.name, options.partition_by)
-
-
-@command("sync", PARQUET_TABLE, argument("copy", help="the copy's folder, on any file system"))
-def sync(options: Namespace) -> None:
-    """Bring a copy of a table level with it, hour by hour."""
-    source = ParquetTable.open(build_session("tapewick sync"), options.table)
-    target = ParquetTable(source.spark, options.copy, source.schema)
-    replication.sync_hours(source.read(), target).groupBy("action").count().show()
-
-
-COMMANDS = (publish, ingest, ingest_wide, replay, catch_up, compact, copy, sync)
+COMMANDS = (publish, ingest, ingest_wide, replay, catch_up)

@@ -11,11 +11,20 @@ from tapewick.sources.log import EARLIEST, open_log
 from tapewick.streaming import arrivals, final_candles, live_tables
 from tapewick.streaming.runner import LIVE_TRIGGER_SECONDS, finish
 
-_STREAM = (LOG, PARQUET_TABLE, CHECKPOINT, offsets("--start", EARLIEST), trigger(LIVE_TRIGGER_SECONDS), TIME_ZONE)
+_STREAM = (
+    LOG,
+    PARQUET_TABLE,
+    CHECKPOINT,
+    offsets("--start", EARLIEST),
+    trigger(LIVE_TRIGGER_SECONDS),
+    argument("--batch-limit", type=int, help="the most files (folder) or records (Kafka) in a micro-batch"),
+    TIME_ZONE,
+)
 
 
-def _follow(options: Namespace) -> DataFrame:
-    return open_log(options.log).read_stream(build_session("tapewick live"), options.checkpoint, options.start)
+def _follow(options: Namespace, in_order: bool = False) -> DataFrame:
+    log = open_log(options.log, options.batch_limit, in_order)
+    return log.read_stream(build_session("tapewick live"), options.checkpoint, options.start)
 
 
 def _keep_current(aggregate: live_tables.LiveAggregate, options: Namespace) -> None:
@@ -55,14 +64,14 @@ def prices(options: Namespace) -> None:
 @command("final-candles", *_STREAM, argument("--untimely", required=True, help="the folder for trades out of time"))
 def finals(options: Namespace) -> None:
     """Append each one-minute candle once, when it can no longer change."""
-    folders = (options.table, options.untimely)
-    finish(*final_candles.start_final_candles(_follow(options), *folders, **_stream_settings(options)))
+    records, folders = _follow(options, in_order=True), (options.table, options.untimely)
+    finish(*final_candles.start_final_candles(records, *folders, **_stream_settings(options)))
 
 
 @command("deduplicate", *_STREAM)
 def deduplicate(options: Namespace) -> None:
     """Append each trade's first delivery and none of its repeats."""
-    records = _follow(options)
+    records = _follow(options, in_order=True)
     table = arrivals.first_delivery_table(records.sparkSession, options.table)
     finish(arrivals.start_deduplication(records, table, **_stream_settings(options)))
 
@@ -70,7 +79,7 @@ def deduplicate(options: Namespace) -> None:
 @command("jump-alerts", *_STREAM, argument("--percent", type=float, default=1, help="the largest move that is no jump"))
 def jumps(options: Namespace) -> None:
     """Append an alert whenever a symbol's price jumps from one arriving trade to the next."""
-    records, move = _follow(options), options.percent / 100
+    records, move = _follow(options, in_order=True), options.percent / 100
     table = arrivals.price_jump_table(records.sparkSession, options.table)
     settings = {"lowest": 1 - move, "highest": 1 + move, **_stream_settings(options)}
     finish(arrivals.start_price_jump_alerts(records, table, **settings))

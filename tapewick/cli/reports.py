@@ -9,16 +9,20 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tapewick.cli.arguments import (
-    ANY_TABLE,
+    CATALOG,
     FORMAT,
+    LOCAL_CLOCK,
     LOG,
     ROWS,
     SAVE,
+    STORED_TABLE,
     TIME_ZONE,
     argument,
     assignments,
     command,
     offsets,
+    stored_table,
+    table_session,
     trigger,
 )
 from tapewick.functions.times import wall_clock
@@ -28,8 +32,9 @@ from tapewick.operators.filters import first_hour_of_lookback
 from tapewick.plans.registry import named_queries
 from tapewick.session import build_session
 from tapewick.sources.catalog import run_sql
-from tapewick.sources.lakehouse import DeltaFolder, IcebergTable, read_path
+from tapewick.sources.lakehouse import read_path
 from tapewick.sources.log import LATEST, open_log
+from tapewick.sources.named_catalogs import open_table, session_settings
 from tapewick.sources.scratch import new_folder
 from tapewick.sources.table import ParquetTable
 from tapewick.streaming.preview import start_preview, start_raw_preview
@@ -58,43 +63,44 @@ def watch(options: Namespace) -> None:
 
 @command(
     "candles",
-    ANY_TABLE,
+    STORED_TABLE,
     FORMAT,
+    CATALOG,
     argument("--symbol", help="by default, all symbols"),
     argument("--bucket-seconds", type=int, default=60, choices=DASHBOARD_SIZES),
     argument("--lookback-hours", type=int, default=6),
-    argument("--clock", type=datetime.fromisoformat, help="a local time; by default, now"),
+    LOCAL_CLOCK,
     TIME_ZONE,
     ROWS,
     SAVE,
 )
 def candles(options: Namespace) -> None:
     """Show the recent candles of a table that the ingest service writes."""
-    spark, clock = build_session("tapewick candles"), options.clock or wall_clock(zone=options.time_zone)
-    if options.format == "parquet":
-        first_hour = first_hour_of_lookback(options.lookback_hours, clock)
-        trades = ParquetTable.open(spark, options.table).read_from(first_hour)
+    clock = options.clock or wall_clock(zone=options.time_zone)
+    if options.format != "parquet" and not options.catalog:
+        trades = read_path(table_session("candles", options), options.table, options.format)
+    elif isinstance(table := stored_table("candles", options), ParquetTable) and table.partition_column:
+        trades = table.read_from(first_hour_of_lookback(options.lookback_hours, clock))
     else:
-        trades = read_path(spark, options.table, options.format)
+        trades = table.read()
     chosen = (options.symbol, options.bucket_seconds, options.lookback_hours, clock)
     _deliver(recent_candles(trades, *chosen, prune_hours=True), options)
 
 
 @command(
     "describe",
-    ANY_TABLE,
+    STORED_TABLE,
     FORMAT,
+    CATALOG,
     argument("--as-of", type=datetime.fromisoformat, help="also compare with the table at this time; give its zone"),
     ROWS,
 )
 def describe(options: Namespace) -> None:
     """Show a stored table's columns, size and commits."""
-    spark = build_session("tapewick describe")
-    if options.format == "parquet":
-        table = ParquetTable.open(spark, options.table)
+    table = stored_table("describe", options, every_file=True)
+    if isinstance(table, ParquetTable):
         detail, history = inspection.detail(table), inspection.history(table).orderBy("table_version", ascending=False)
     else:
-        table = (IcebergTable.open if options.format == "iceberg" else DeltaFolder)(spark, options.table)
         detail, history = table.detail(), table.history()
     table.read().printSchema()
     detail.show(truncate=False, vertical=True)
@@ -103,19 +109,32 @@ def describe(options: Namespace) -> None:
         inspection.growth_since(table, options.as_of).orderBy("symbol").show(options.rows, truncate=False)
 
 
+@command("tables", CATALOG, ROWS, SAVE)
+def tables(options: Namespace) -> None:
+    """Find the tables of the given catalogs, and show the columns, rows and files of each."""
+    if not options.catalog:
+        raise ValueError("name at least one --catalog")
+    spark = build_session("tapewick tables", settings=session_settings(options.catalog))
+    _deliver(inspection.describe_catalogs(spark, options.catalog), options)
+
+
 @command(
     "sql",
     argument("text"),
-    assignments("--view", "NAME=PATH", "make a table available by name"),
+    assignments("--view", "NAME=TABLE", "make a folder, or with --catalog a table of one, available by name"),
     assignments("--set", "NAME=VALUE", "bind the parameter :NAME"),
     FORMAT,
+    CATALOG,
     ROWS,
     SAVE,
 )
 def sql(options: Namespace) -> None:
     """Answer SQL over stored tables."""
-    spark = build_session("tapewick sql")
-    views = {name: read_path(spark, path, options.format) for name, path in options.view}
+    spark, catalogs = table_session("sql", options), options.catalog
+    views = {
+        name: open_table(spark, catalogs, table).read() if catalogs else read_path(spark, table, options.format)
+        for name, table in options.view
+    }
     _deliver(run_sql(spark, options.text, views, dict(options.set)), options)
 
 
@@ -159,4 +178,4 @@ def _keywords(function: Callable, texts: dict[str, str]) -> dict[str, Any]:
     return {name: readers.get(type(defaults[name]), str)(text) for name, text in texts.items()}
 
 
-COMMANDS = (watch, candles, describe, sql, query, list_queries)
+COMMANDS = (watch, candles, describe, tables, sql, query, list_queries)

@@ -9,7 +9,7 @@ from tapewick.functions.times import LOCAL_ZONE, utc_now
 from tapewick.functions.trades import TRADE_IDENTITY
 from tapewick.operators import quality, reconcile
 from tapewick.operators.matching import near, present_in
-from tapewick.operators.records import ACCEPTED, conform, with_hour_id, with_verdict
+from tapewick.operators.records import ACCEPTED, LOG_ADDRESS, conform, with_hour_id, with_verdict
 from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached, materialize
 from tapewick.sources.table import ParquetTable
@@ -26,20 +26,23 @@ def catch_up(table: ParquetTable, records: DataFrame, zone: str = LOCAL_ZONE) ->
     return table.append(reconcile.not_yet_stored(records, table.read(), zone), Commit("catch-up")).row_count
 
 
-def validate_into(
-    records: DataFrame,
-    accepted: ParquetTable,
-    quarantine: ParquetTable,
-    commit: Commit | None = None,
-    zone: str = LOCAL_ZONE,
-) -> None:
-    """Append complete trades to one table, and every other record, raw and with its verdict, to another."""
+def validate_into(records: DataFrame, accepted: ParquetTable, quarantine: ParquetTable, zone: str = LOCAL_ZONE) -> None:
+    """Append complete trades to one table, and every other record, raw and with its verdict, to another.
+
+    A record whose address is there already is passed over, so the log may be given again, grown or rolled.
+    """
     is_accepted = F.col("verdict") == ACCEPTED
     checked = with_verdict(records, zone).withColumn("log_value", F.when(~is_accepted, F.col("log_value")))
     with cached(checked.drop("exchange")) as parsed:
         trades = with_hour_id(parsed.where(is_accepted)).withColumn("log_key", as_text(F.col("log_key")))
-        accepted.append(trades, commit)
-        quarantine.append(parsed.where(~is_accepted), commit)
+        for table, rows in ((accepted, trades), (quarantine, parsed.where(~is_accepted))):
+            table.finish_interrupted_rewrites()
+            table.append(rows if table.is_empty() else _at_new_addresses(rows, table), Commit("validation"))
+
+
+def _at_new_addresses(rows: DataFrame, table: ParquetTable) -> DataFrame:
+    stored = table.read(table.partitions_of(rows)).select(*LOG_ADDRESS)
+    return rows.join(near(stored, rows, "log_partition", "log_offset"), LOG_ADDRESS, "left_anti")
 
 
 def refile_by_exchange_hour(wide_trades: DataFrame) -> DataFrame:

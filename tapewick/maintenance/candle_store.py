@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewick import schemas
-from tapewick.functions.times import MINUTE
+from tapewick.functions.times import HOUR, LOCAL_ZONE, MINUTE, local_literal, seconds, slot_number
 from tapewick.maintenance.upsert import upsert
-from tapewick.operators import candles
+from tapewick.operators import candles, filters, reconcile
 from tapewick.operators.candles import CANDLE_KEY
-from tapewick.operators.matching import present_in
-from tapewick.operators.records import with_hour_id
+from tapewick.operators.matching import absent_from, present_in
+from tapewick.operators.records import timed_trades, with_hour_id
 from tapewick.sources.scratch import materialize
 from tapewick.sources.table import ParquetTable
 
@@ -17,21 +17,67 @@ SIZED_CANDLE = schemas.layout(schemas.layout(bucket_seconds=schemas.INT), candle
 REFRESHED_CANDLE = schemas.layout(candles.CANDLE, action=schemas.STRING, hour_id=schemas.STRING)
 
 
+def bring_up_to_date(
+    table: ParquetTable, trades: DataFrame, records: DataFrame, width_seconds: int = MINUTE, zone: str = LOCAL_ZONE
+) -> None:
+    """Make a table hold the candles of `trades`, a file scan, and of the log records that those lack.
+
+    The first run stores all candles. Later ones make again only those that the retained log touches,
+    or a trade file that is newer than all seen before. So a trade counts even if it was stored, and
+    left the log, between two runs.
+    """
+    marker, modified = table.folder / "_newest_trade_file", F.col("_metadata.file_modification_time")
+    table.finish_interrupted_rewrites()
+    newest = trades.agg(F.unix_micros(F.max(modified))).first()[0] or 0
+    touching = timed_trades(records, "symbol", zone=zone).select("symbol", "exchange_time_ts")
+    if seen := marker.exists() and marker.read_text():
+        stored_since = trades.where(modified > F.timestamp_micros(F.lit(int(seen))))
+        touching = touching.union(stored_since.select(*touching.columns))
+    else:
+        store(table, trades, width_seconds)
+    refresh(table, trades, reconcile.not_yet_stored(records, trades, zone), width_seconds, touching)
+    marker.write_text(str(newest))
+
+
 def store(table: ParquetTable, trades: DataFrame, width_seconds: int = MINUTE) -> None:
     """Fill a table of `REFRESHED_CANDLE` rows with the candles of stored trades."""
     kept = candles.candles(trades, width_seconds).withColumn("action", F.lit("kept"))
     table.replace(with_hour_id(kept, "bucket_start"))
 
 
-def refresh(table: ParquetTable, old_trades: DataFrame, new_trades: DataFrame, width_seconds: int = MINUTE) -> None:
-    """Upsert the candles that new trades touch, however old, as "inserted" or "updated".
+def refresh(
+    table: ParquetTable,
+    old_trades: DataFrame,
+    new_trades: DataFrame,
+    width_seconds: int = MINUTE,
+    touching: DataFrame | None = None,
+) -> None:
+    """Make again the candles that the trades in `touching`, by default the new ones, fall into, however old.
 
-    Each is made again from its old and new trades rather than added to. So the refresh can be
-    repeated, also with a log that has grown meanwhile, without counting a trade twice.
+    Those that come out different are upserted: as "inserted" if they have only new trades, "kept" if
+    only old ones, and else "updated". None is added to, so repeating a refresh counts nothing twice.
     """
-    fresh = materialize(candles.partial_candles(new_trades, width_seconds))
-    touched = present_in(candles.bucketed(old_trades, width_seconds), fresh, CANDLE_KEY)
-    earlier = touched.groupBy(*CANDLE_KEY).agg(*candles.of_trades())
-    action = F.when(F.count("*") == 1, "inserted").otherwise("updated")
-    merged = fresh.unionByName(earlier).groupBy(*CANDLE_KEY).agg(*candles.of_partials(), action.alias("action"))
-    upsert(table, with_hour_id(candles.with_prices(merged), "bucket_start"), CANDLE_KEY)
+    touched = candles.bucketed(new_trades if touching is None else touching, width_seconds)
+    keys = materialize(touched.select(*CANDLE_KEY).distinct())
+    start = F.col("bucket_start")
+    per_hour = keys.groupBy(slot_number(start, HOUR)).agg(F.min(start), F.max(start) + seconds(width_seconds))
+    in_reach = filters.around_ranges("exchange_time_ts", [span[1:] for span in per_hour.collect()], local_literal)
+    old = present_in(candles.bucketed(old_trades.where(in_reach), width_seconds), keys, CANDLE_KEY)
+    new = candles.bucketed(new_trades, width_seconds).withColumn("is_new", F.lit(True))
+
+    action = F.when(F.count("is_new") == 0, "kept").when(F.count("is_new") == F.count("*"), "inserted")
+    remade = (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(*CANDLE_KEY)
+        .agg(*candles.of_trades(), action.otherwise("updated").alias("action"))
+        .transform(candles.with_prices)
+    )
+    stored = table.read(table.partitions_of(with_hour_id(keys, "bucket_start")))
+    upsert(table, _differing(with_hour_id(remade, "bucket_start"), stored), CANDLE_KEY)
+
+
+def _differing(remade: DataFrame, stored: DataFrame) -> DataFrame:
+    """Sums differ in their last bits from run to run, so volumes are compared to twelve digits."""
+    rounded = {"rounded_volume": F.format_string("%.11e", "volume")}
+    compared = [*stored.drop("volume").columns, *rounded]
+    return absent_from(remade.withColumns(rounded), stored.withColumns(rounded), compared).drop(*rounded)

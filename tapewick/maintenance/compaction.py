@@ -1,16 +1,17 @@
 """Rewriting the many small files that streaming leaves behind into few of a target size."""
 
 import math
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewick import schemas
-from tapewick.maintenance.inspection import files_per_hour
-from tapewick.operators.filters import hour_is_before
+from tapewick.maintenance.inspection import files_per_partition
 from tapewick.operators.inventory import TARGET_FILE_BYTES
+from tapewick.sources.folders import Partition
 from tapewick.sources.scratch import literal_rows
 from tapewick.sources.table import ParquetTable
 
@@ -18,12 +19,12 @@ from tapewick.sources.table import ParquetTable
 OVERSIZE = 1.8
 # The order of rows in a rewritten file, so that a query for one symbol can skip most of it.
 CLUSTERING = ("symbol", "exchange_time_ts")
-# Files are planned from the bytes before a rewrite, which tiny files inflate; later passes correct that.
-MOST_PASSES = 3
-# The files written in one step. This bounds the spare space needed and the work that a failure undoes.
-FILES_PER_STEP = 8192
+# The files written in one step. This bounds the spare space needed, the work that a failure undoes,
+# and the time for which another writer has to wait.
+FILES_PER_STEP = 2048
 
-_SLOTS = schemas.layout(hour_id=schemas.STRING, first_slot=schemas.INT, slots=schemas.INT)
+# The number of files wanted for each partition that needs a rewrite.
+Plan = Mapping[Partition, int]
 
 
 def compact(
@@ -33,64 +34,110 @@ def compact(
     min_input_files: int = 2,
     rewrite_all: bool = False,
     among: Collection[str] | None = None,
-    files_per_step: int = FILES_PER_STEP,
+    **options,
 ) -> list[str]:
-    """Rewrite hours before `before_hour` that have at least `min_input_files`; return which.
+    """Apply `compact_partitions` to the hours before `before_hour`. Given `among`, no other hour is even listed."""
+    hours = table.partitions() if among is None else among
+    closed = [hour for hour in hours if hour is not None and hour < before_hour]
+    return compact_partitions(table, closed, target_file_bytes, min_input_files, rewrite_all, **options)
+
 
-    Unless `rewrite_all` is set, an hour whose files already fit the target is left alone, so a
-    second run does nothing. Rows and their commit columns stay as they are. An interrupted run
-    loses nothing: the table's next writer completes it. Given `among`, no other hour is even listed.
+def compact_partitions(
+    table: ParquetTable,
+    partitions: Collection[Partition],
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    min_input_files: int = 2,
+    rewrite_all: bool = False,
+    files_per_step: int = FILES_PER_STEP,
+    write_lock: AbstractContextManager | None = None,
+    on_prepared: Callable[[Plan], None] = lambda step: None,
+) -> list[Partition]:
+    """Rewrite those of the partitions that have at least `min_input_files`; return which.
+
+    Unless `rewrite_all` is set, one whose files already fit the target is left alone, so a second
+    run does nothing. Rows and their commit columns stay as they are. An interrupted run loses
+    nothing: the table's next writer completes it. If the target cannot be met, it fails.
+
+    Another thread may go on appending under `write_lock`. A step's new files are prepared without
+    that lock, and `on_prepared` is called before it is taken to put them in place. Rows that came
+    meanwhile stay, in files of their own.
     """
     if target_file_bytes < 1:
         raise ValueError(f"target_file_bytes must be positive, got {target_file_bytes}")
-    table.finish_interrupted_rewrites()
-    is_eligible = hour_is_before(before_hour) & (F.col("file_count") >= min_input_files)
-    plan = _plan(files_per_hour(table, among).where(is_eligible), target_file_bytes, rewrite_all)
-    chosen = sorted(plan)
-    if chosen:
-        table.require_known_columns(chosen[0])
-    for _ in range(MOST_PASSES):
+    write_lock = write_lock or nullcontext()
+    with write_lock:
+        table.finish_interrupted_rewrites()
+    plan = _plan(table, partitions, target_file_bytes, min_input_files, rewrite_all)
+    chosen, tried = sorted(plan), []
+    # Files are planned from the bytes before a rewrite, which tiny files inflate; later passes correct that.
+    while plan:
+        if plan in tried:
+            raise ValueError(f"{sorted(plan)} of {table.location} cannot be cut into {target_file_bytes}-byte files")
+        tried.append(plan)
+        grown = set()
         for step in _steps(plan, files_per_step):
-            _rewrite(table, step)
-        split = [hour for hour, files in plan.items() if files > 1]
-        plan = _plan(files_per_hour(table, split), target_file_bytes, rewrite_all=False) if split else {}
+            grown |= _rewrite(table, step, write_lock, on_prepared)
+        split = [partition for partition, files in plan.items() if files > 1 and partition not in grown]
+        plan = _plan(table, split, target_file_bytes)
     return chosen
 
 
-def _plan(hours: DataFrame, target_file_bytes: int, rewrite_all: bool) -> dict[str, int]:
-    """The number of files wanted for each hour that needs a rewrite: one entry per partition."""
+def _plan(
+    table: ParquetTable, partitions: Collection[Partition], target: int, min_files: int = 1, rewrite_all: bool = False
+) -> Plan:
     plan = {}
-    for hour in hours.collect():
-        wanted = max(1, math.ceil(hour.size_in_bytes / target_file_bytes))
-        if rewrite_all or hour.file_count >= 2 * wanted or hour.largest_file_bytes > OVERSIZE * target_file_bytes:
-            plan[hour.hour_id] = wanted
+    for partition, files, size, largest in files_per_partition(table, partitions).collect() if partitions else []:
+        wanted = max(1, math.ceil(size / target))
+        if files >= min_files and (rewrite_all or files >= 2 * wanted or largest > OVERSIZE * target):
+            plan[partition] = wanted
     return plan
 
 
-def _steps(plan: Mapping[str, int], files_per_step: int) -> Iterator[dict[str, int]]:
-    """The plan in parts of whole hours, oldest first."""
+def _steps(plan: Plan, files_per_step: int) -> Iterator[Plan]:
+    """The plan in parts of whole partitions, oldest first."""
     step, files_in_step = {}, 0
-    for hour, files in sorted(plan.items()):
+    for partition, files in sorted(plan.items()):
         if step and files_in_step + files > files_per_step:
             yield step
             step, files_in_step = {}, 0
-        step[hour] = files
+        step[partition] = files
         files_in_step += files
     if step:
         yield step
 
 
-def _rewrite(table: ParquetTable, plan: Mapping[str, int]) -> None:
-    """Give every wanted file a task of its own, so a large hour is written by many."""
-    *first_slots, slot_count = accumulate(plan.values(), initial=0)
-    slots = literal_rows(table.spark, list(zip(plan, first_slots, plan.values(), strict=True)), _SLOTS)
-    order = [name for name in CLUSTERING if name in table.schema.names]
-
-    def into_slots(staged: DataFrame) -> DataFrame:
-        # A row's place in the staged files spreads even identical rows, and survives a retried task.
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        slot = (F.col("first_slot") + F.pmod("place", "slots")).cast("int")
-        placed = staged.withColumn("place", place).join(slots, "hour_id")
-        return placed.repartitionById(slot_count, slot).sortWithinPartitions("hour_id", *order)
-
-    table.rewrite_partitions(table.read_with_lineage(list(plan)), list(plan), into_slots)
+def _rewrite(
+    table: ParquetTable, step: Plan, write_lock: AbstractContextManager, on_prepared: Callable[[Plan], None]
+) -> set[Partition]:
+    """Replace the files of one step, and return the partitions that gained rows while it was prepared."""
+    with write_lock:
+        rows = table.read_with_lineage(step)
+    with table.begin_rewrite(step) as rewrite:
+        rewrite.save(_one_task_per_file(rows, table.partition_column, step))
+        on_prepared(step)
+        with write_lock:
+            current, grown = table.read_with_lineage(step), []
+            before, now = set(rows.inputFiles()), set(current.inputFiles())
+            if before - now:
+                raise RuntimeError(f"another writer replaced files of {table.location} during its compaction")
+            # A file's name holds the id of the write that made it.
+            if added := {path.rpartition("/")[2] for path in now - before}:
+                late = current.where(F.col("_metadata.file_name").isin(added))
+                grown = table.partitions_of(late)
+                table.require_known_columns(grown)
+                rewrite.save(late)
+            rewrite.seal(step)
+            table.finish_rewrite(rewrite)
+    return set(grown)
+
+
+def _one_task_per_file(rows: DataFrame, column: str, step: Plan) -> DataFrame:
+    """Give every wanted file a task of its own, so a large partition is written by many."""
+    *first_slots, slot_count = accumulate(step.values(), initial=0)
+    layout = schemas.layout(schemas.subset(rows.schema, column), first_slot=schemas.INT, slots=schemas.INT)
+    slots = literal_rows(rows.sparkSession, list(zip(step, first_slots, step.values(), strict=True)), layout)
+    # A row's place in its file spreads even identical rows, and survives a retried task.
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index")).join(slots, column)
+    slot = (F.col("first_slot") + F.pmod("_place", "slots")).cast("int")
+    order = [name for name in CLUSTERING if name in rows.columns]
+    return placed.repartitionById(slot_count, slot).sortWithinPartitions(*order or [column]).select(*rows.columns)

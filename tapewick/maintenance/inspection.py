@@ -1,6 +1,6 @@
 """Describing a stored table. Every figure comes from its files, its rows or the catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -12,15 +12,27 @@ from tapewick.functions.times import DAY, instant_literal
 from tapewick.operators import inventory, ordered
 from tapewick.sources.dataset import export_parquet
 from tapewick.sources.folders import Partition
-from tapewick.sources.lakehouse import DeltaFolder, IcebergTable
+from tapewick.sources.named_catalogs import NamedCatalog, StoredTable
+from tapewick.sources.scratch import literal_rows
 from tapewick.sources.table import ParquetTable
 
+TABLE_SUMMARY = schemas.layout(
+    **dict.fromkeys(("catalog_name", "namespace_name", "table_name"), schemas.STRING),
+    column_count=schemas.INT,
+    partition_columns=schemas.STRING,
+    row_count=schemas.BIGINT,
+    last_exchange_time=schemas.LOCAL_TIME,
+    location=schemas.STRING,
+    file_count=schemas.BIGINT,
+    size_in_bytes=schemas.BIGINT,
+)
 
-def files_per_hour(table: ParquetTable, hours: Sequence[Partition] | None = None) -> DataFrame:
-    """The number, total size and largest size of each hour's data files."""
+
+def files_per_partition(table: ParquetTable, partitions: Collection[Partition] | None = None) -> DataFrame:
+    """The number, total size and largest size of each partition's data files."""
     return (
-        table.files(hours)
-        .groupBy("hour_id")
+        table.files(partitions)
+        .groupBy(table.partition_column)
         .agg(
             F.count("*").alias("file_count"),
             F.sum("file_size_in_bytes").alias("size_in_bytes"),
@@ -54,7 +66,7 @@ def beside(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
 
 def hour_report(table: ParquetTable) -> DataFrame:
     """Each hour's rows beside its files."""
-    return beside("hour_id", rows_per_hour(table), files_per_hour(table))
+    return beside("hour_id", rows_per_hour(table), files_per_partition(table))
 
 
 def rows_per_note(table: ParquetTable) -> DataFrame:
@@ -136,7 +148,7 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).agg(every_column.alias("described")).select(F.inline("described"))
 
 
-def growth_since(table: ParquetTable | IcebergTable | DeltaFolder, moment: datetime) -> DataFrame:
+def growth_since(table: StoredTable, moment: datetime) -> DataFrame:
     """Each symbol's rows and latest trade time in the table as of an instant, and as it is now."""
 
     def per_symbol(trades: DataFrame, when: str) -> DataFrame:
@@ -148,3 +160,23 @@ def growth_since(table: ParquetTable | IcebergTable | DeltaFolder, moment: datet
     return both.select(
         "symbol", F.zeroifnull("rows_then").alias("rows_then"), "rows_now", "last_time_then", "last_time_now"
     )
+
+
+def describe_catalogs(spark: SparkSession, catalogs: Sequence[NamedCatalog]) -> DataFrame:
+    """One row of `TABLE_SUMMARY` for each table found in the catalogs, empty ones included."""
+    summaries = [_summary(spark, catalog, *name) for catalog in catalogs for name in catalog.table_names(spark)]
+    return reduce(lambda some, more: some.union(more), summaries, literal_rows(spark, [], TABLE_SUMMARY))
+
+
+def _summary(spark: SparkSession, catalog: NamedCatalog, namespace: str, name: str) -> DataFrame:
+    table = catalog.open(spark, namespace, name)
+    rows = table.read()
+    time = F.col("exchange_time_ts") if "exchange_time_ts" in rows.columns else F.lit(None).cast(schemas.LOCAL_TIME)
+    content = rows.agg(F.count("*").alias("row_count"), F.max(time).alias("last_exchange_time"))
+    known = dict(catalog_name=catalog.name, namespace_name=namespace, table_name=name, column_count=len(rows.columns))
+    return (
+        content.withColumns({column: F.lit(value) for column, value in known.items()})
+        .withColumn("storage", table.storage().select(F.struct("*")).scalar())
+        .select("*", "storage.*")
+        .select(*TABLE_SUMMARY.names)
+    )

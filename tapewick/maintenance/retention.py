@@ -1,15 +1,33 @@
-"""Applying a retention period to a warehouse's inventory."""
+"""Applying a retention period to a stored table, or to a warehouse's inventory."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tapewick.functions.times import format_utc, instant_literal
 from tapewick.operators import inventory
 from tapewick.sources.dataset import export_parquet
+from tapewick.sources.lakehouse import IcebergTable
+from tapewick.sources.table import ParquetTable
 
 RETENTION = timedelta(minutes=90)
 
 
+def expire_table(table: ParquetTable | IcebergTable, clock: datetime, retention: timedelta = RETENTION) -> None:
+    """Give up the versions committed before an instant minus the retention, except the newest.
+
+    The current rows all stay, and the table can still be read as of every version that is kept.
+    """
+    if isinstance(table, IcebergTable):
+        table.expire_versions(clock - retention)
+        return
+    time = F.col("committed_at")
+    oldest_kept = F.coalesce(F.min(F.when(time >= instant_literal(clock - retention), time)), F.max(time))
+    if found := table.read_with_lineage().agg(format_utc(oldest_kept)).first()[0]:
+        table.expire_versions(datetime.fromisoformat(found))
+
+
 def expire_inventory(
     commits: DataFrame, files: DataFrame, output_dir: str, clock: datetime, retention: timedelta = RETENTION
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from tapewick.functions import id_sets
 from tapewick.functions.times import DAY, MINUTE, bucket_start, epoch_seconds, local_literal, seconds
 from tapewick.functions.trades import BUY, SELL, held_between, side_volume, tick, turnover
 from tapewick.operators import filters
+from tapewick.sources.scratch import materialize
 
 # The candle sizes, in seconds, and the longest lookback, in hours, that the dashboard offers.
 DASHBOARD_SIZES = (30, 60, 300, 1800)
@@ -201,27 +202,36 @@ def bucket_grid(products: DataFrame, start: datetime, end: datetime, width_secon
     )
 
 
+def last_trades(trades: DataFrame, products: DataFrame, moment: datetime) -> DataFrame:
+    """Each product's last usable trade at or before a local time, however old, as `symbol` and `carried`.
+
+    The hour before settles nearly all products. Older trades are read only for the rest.
+    """
+    time, edge = F.col("exchange_time_ts"), local_literal(moment - timedelta(hours=1))
+
+    def latest(span: Column, symbols: DataFrame) -> DataFrame:
+        found = filters.of_symbols(filters.usable(trades).where(span), symbols)
+        return found.groupBy("symbol").agg(F.max(tick()).alias("carried"))
+
+    recent = materialize(latest(time.between(edge, local_literal(moment)), _symbols(products)))
+    return recent.unionByName(latest(time < edge, _symbols(products).join(recent, "symbol", "left_anti")))
+
+
+def _symbols(products: DataFrame) -> DataFrame:
+    return products.select(F.col("product_id").alias("symbol"))
+
+
 def gap_filled(
     trades: DataFrame, products: DataFrame, start: datetime, end: datetime, width_seconds: int = MINUTE
 ) -> DataFrame:
-    """A candle for every product and bucket from `start` up to `end`, quiet ones at the last price.
-
-    All older trades fall into one extra bucket before the first, which supplies the price to start
-    from. So a product's window holds one row per bucket asked for, whatever its history.
-    """
-    before_first = start - timedelta(seconds=width_seconds)
-    traded = (
-        bucketed(filters.usable(trades).where(F.col("exchange_time_ts") < local_literal(end)), width_seconds)
-        .withColumn("bucket_start", F.greatest("bucket_start", local_literal(before_first)))
-        .groupBy(*CANDLE_KEY)
-        .agg(*of_trades())
-    )
-    last_price = F.last("close", ignorenulls=True).over(Window.partitionBy("symbol").orderBy("bucket_start"))
+    """A candle for every product and bucket from `start` up to `end`, quiet ones at the last price."""
+    grid, time = bucket_grid(products, start, end, width_seconds), F.col("exchange_time_ts")
+    in_span = filters.usable(trades).where((time >= local_literal(start)) & (time < local_literal(end)))
+    last_close = F.last("close", ignorenulls=True).over(Window.partitionBy("symbol").orderBy("bucket_start"))
     return (
-        bucket_grid(products, before_first, end, width_seconds)
-        .join(with_prices(traded), CANDLE_KEY, "left")
-        .withColumn("last_price", last_price)
-        .where(F.col("bucket_start") >= local_literal(start))
+        grid.join(with_prices(partial_candles(in_span, width_seconds)), CANDLE_KEY, "left")
+        .join(last_trades(trades, products, start - timedelta.resolution), "symbol", "left")
+        .withColumn("last_price", F.coalesce(last_close, "carried.price"))
         .select(
             *CANDLE_KEY,
             *[F.coalesce(name, "last_price").alias(name) for name in OHLC],
@@ -260,23 +270,13 @@ def daily_summary(trades: DataFrame) -> DataFrame:
 
 def ticker(trades: DataFrame, products: DataFrame, clock: datetime) -> DataFrame:
     """Each product's last price at the local clock, with its change, range and volume over 24 hours."""
-    is_recent = F.col("exchange_time_ts") > local_literal(clock - timedelta(hours=24))
-    board = (
-        filters.usable(trades)
-        .where(F.col("exchange_time_ts") <= local_literal(clock))
-        .groupBy("symbol")
-        .agg(
-            F.max(tick()).alias("latest"),
-            F.max(F.when(~is_recent, tick())).price.alias("price_24h_ago"),
-            F.max(F.when(is_recent, F.col("price"))).alias("high"),
-            F.min(F.when(is_recent, F.col("price"))).alias("low"),
-            F.sum(F.when(is_recent, F.col("size"))).alias("volume"),
-            F.count_if(is_recent).alias("trades"),
-        )
-    )
+    time, day_before = F.col("exchange_time_ts"), clock - timedelta(hours=24)
+    in_span = filters.usable(trades).where((time > local_literal(day_before)) & (time <= local_literal(clock)))
     return (
-        products.select(F.col("product_id").alias("symbol"))
-        .join(board, "symbol", "left")
+        _symbols(products)
+        .join(in_span.groupBy("symbol").agg(*of_trades()), "symbol", "left")
+        .join(last_trades(trades, products, day_before), "symbol", "left")
+        .withColumns({"latest": F.coalesce("last_trade", "carried"), "price_24h_ago": F.col("carried.price")})
         .select(
             "symbol",
             F.col("latest.price").alias("last_price"),

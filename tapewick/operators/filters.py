@@ -1,6 +1,9 @@
 """Row filters on trade tables. Each compares a bare column with a constant, so it reaches the scan."""
 
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
+from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,10 @@ from pyspark.sql import functions as F
 from tapewick.functions.times import hour_id_at, local_literal, wall_clock
 from tapewick.functions.trades import is_usable
 
+# So many symbols, and so many ranges, are handed to a scan as constants.
+_LISTED_SYMBOLS = 1000
+_LISTED_RANGES = 32
+
 
 def usable(trades: DataFrame) -> DataFrame:
     """The trades that have a symbol, a time, and a finite price and size above 0."""
@@ -19,6 +26,26 @@ def of_symbol(trades: DataFrame, symbol: str | None) -> DataFrame:
     return trades if symbol is None else trades.where(F.col("symbol") == symbol)
 
 
+def of_symbols(trades: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The trades of the symbols in a table. A short list reaches the scan, and a long one is joined."""
+    listed = [row.symbol for row in symbols.take(_LISTED_SYMBOLS + 1)]
+    if len(listed) > _LISTED_SYMBOLS:
+        return trades.join(symbols, "symbol", "left_semi")
+    return trades.where(F.col("symbol").isin(listed))
+
+
+def around_ranges(column: str, ranges: Iterable[tuple], literal: Callable[..., Column] = F.lit) -> Column:
+    """A condition that holds in all the inclusive ranges. To stay short, it may hold in the narrowest gaps too."""
+    in_order = sorted(ranges)
+    if not in_order:
+        return F.lit(False)
+    lows, highs = [low for low, _ in in_order], list(accumulate((high for _, high in in_order), max))
+    after_widest = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])[: _LISTED_RANGES - 1]
+    groups = pairwise([0, *sorted(after_widest), len(lows)])
+    merged = [F.col(column).between(literal(lows[first]), literal(highs[end - 1])) for first, end in groups]
+    return reduce(lambda some, more: some | more, merged)
+
+
 def first_hour_of_lookback(hours: float, clock: datetime | None = None) -> str:
     """The oldest exchange-hour partition that a lookback from the local clock reaches."""
     return hour_id_at((clock or wall_clock()) - timedelta(hours=hours))

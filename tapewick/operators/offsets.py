@@ -3,17 +3,25 @@
 A *positions* table has one row per topic and partition, whose `position` is the next offset to read.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewick.functions.text import is_blank
 from tapewick.functions.times import instant_literal
 from tapewick.operators import ordered
 from tapewick.operators.records import LOG_PARTITION
+from tapewick.sources.catalog import quote_text
 from tapewick.sources.scratch import measured
 
+# A scan is given offset bounds for so many single partitions, and as many runs of them. More would
+# cost more per record than they save. They are chosen among the partitions that have come furthest.
+_SCAN_BOUNDS = 16
+_PARTITIONS_CONSIDERED = 10_000
+
 
 def committed_positions(saved_offsets: DataFrame) -> DataFrame:
     """Where each partition's last finished batch ended."""
@@ -42,14 +50,29 @@ def with_position(records: DataFrame, positions: DataFrame) -> DataFrame:
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records at or after the positions. A partition without one is kept whole."""
+    positions = measured(positions)
     is_ahead = F.coalesce(F.col("log_offset") >= F.col("position"), F.lit(True))
-    return with_position(records, positions).where(is_ahead).drop("position")
+    return with_position(records.where(_scan_bounds(positions, ">=", min)), positions).where(is_ahead).drop("position")
 
 
 def before_positions(records: DataFrame, positions: DataFrame, keep_others: bool = False) -> DataFrame:
     """The records before the positions. A partition without one is kept only with `keep_others`."""
+    positions = measured(positions)
     is_behind = F.coalesce(F.col("log_offset") < F.col("position"), F.lit(keep_others))
-    return with_position(records, positions).where(is_behind).drop("position")
+    return with_position(records.where(_scan_bounds(positions, "<", max)), positions).where(is_behind).drop("position")
+
+
+def _scan_bounds(positions: DataFrame, comparison: str, loosest: Callable) -> Column:
+    """A condition on constants, which lets a scan skip row groups. No record on the wanted side fails it."""
+    furthest = positions.select(*LOG_PARTITION, "position").orderBy(F.desc("position")).take(_PARTITIONS_CONSIDERED)
+    neighbours = groupby(enumerate(sorted(furthest)), lambda item: (item[1].topic, item[1].log_partition - item[0]))
+    runs = sorted(([place for _, place in run] for _, run in neighbours), key=len, reverse=True)
+    bounds = [
+        f"(log_offset {comparison} {loosest(place.position for place in run)} OR log_partition < {run[0].log_partition}"
+        f" OR log_partition > {run[-1].log_partition} OR topic != {quote_text(run[0].topic)})"
+        for run in (*runs[:_SCAN_BOUNDS], *([place] for place in furthest[:_SCAN_BOUNDS]))
+    ]
+    return F.expr(" AND ".join(bounds) or "true")
 
 
 def consumed_between(records: DataFrame, saved_offsets: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -58,6 +81,19 @@ def consumed_between(records: DataFrame, saved_offsets: DataFrame, start: dateti
     return before_positions(begun, positions_at(saved_offsets, end))
 
 
+def with_batch(rows: DataFrame, saved_offsets: DataFrame) -> DataFrame:
+    """Add `batch`: the `batch_id` and `planned_at` of the first batch that read past each row's offset, or null.
+
+    Rows and batch ends are scanned together, from each partition's last offset down.
+    """
+    first = F.min(F.struct("batch_id", "planned_at")).alias("ending")
+    ends = saved_offsets.groupBy(*LOG_PARTITION, (F.col("end_offset") - 1).alias("log_offset")).agg(first)
+    both = rows.unionByName(ends, allowMissingColumns=True).withColumn("falling", F.bitwise_not("log_offset"))
+    earliest = {"batch": ordered.Fold(F.col("ending"), F.min)}
+    scanned = ordered.running(both, LOG_PARTITION, ["falling"], ordered.number_chunks(F.col("falling")), earliest)
+    return scanned.where(F.col("ending").isNull()).drop("ending", "falling")
+
+
 def batch_metrics(saved_offsets: DataFrame, records: DataFrame) -> DataFrame:
     """The records, rows and partitions that each micro-batch covered, empty batches included.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewick.maintenance import candle_store
-from tapewick.operators import candles, reconcile, ticks
+from tapewick.operators import candles, ticks
 from tapewick.plans.defaults import work_folder
 from tapewick.sources.dataset import read_input
 from tapewick.sources.table import ParquetTable
@@ -48,11 +48,8 @@ def store_candles_all_sizes(spark: SparkSession, data_dir: str, *, output_dir: s
 
 
 def refresh_stored_candles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Bring stored one-minute candles up to date with the log records that the trade table lacks."""
+    """Bring stored one-minute candles up to date with the trade table, and with the log records that it lacks."""
     table = ParquetTable(spark, f"{work_folder(spark, output_dir)}/minute_candles", candle_store.REFRESHED_CANDLE)
-    trades = read_input(spark, data_dir, "trades")
-    table.finish_interrupted_rewrites()
-    if table.is_empty():
-        candle_store.store(table, trades)
-    candle_store.refresh(table, trades, reconcile.not_yet_stored(read_input(spark, data_dir, "trade_log"), trades))
+    trades, log = read_input(spark, data_dir, "trades"), read_input(spark, data_dir, "trade_log")
+    candle_store.bring_up_to_date(table, trades, log)
     return table.read().drop("hour_id")

@@ -15,7 +15,7 @@ from tapewick.sources.dataset import read_input, stream_input
 from tapewick.sources.log import FolderLog
 from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
-from tapewick.streaming import arrivals, final_candles, ingest, live_tables, preview
+from tapewick.streaming import arrivals, final_candles, ingest, live_tables, preview, takeover
 from tapewick.streaming.publisher import start_publisher
 from tapewick.streaming.runner import UNTIL_CAUGHT_UP, finish
 
@@ -84,7 +84,7 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str, *, output_dir:
     table = ParquetTable(spark, f"{folder}/resumed_trades", schemas.ADDRESSED_TRADE)
     progress = ParquetTable(spark, f"{folder}/resumed_offsets", schemas.SAVED_OFFSET, None)
     saved = read_input(spark, data_dir, "saved_offsets")
-    finish(ingest.start_resumed_ingest(log, saved, table, progress, f"{folder}/checkpoints/resumed", UNTIL_CAUGHT_UP))
+    finish(takeover.start_resumed_ingest(log, saved, table, progress, f"{folder}/checkpoints/resumed", UNTIL_CAUGHT_UP))
     return table.read()
 
 
@@ -130,7 +130,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def stream_closed_candles(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Emit each one-minute candle once it is final, and set untimely trades aside."""
-    folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log", needs_order=True)
+    folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log")
     target, checkpoint = f"{folder}/final_candles", f"{folder}/checkpoints/final_candles"
     finish(*final_candles.start_final_candles(log, target, f"{folder}/untimely_trades", checkpoint, UNTIL_CAUGHT_UP))
     return spark.read.schema(final_candles.FINAL_CANDLE).parquet(target)
@@ -138,7 +138,7 @@ def stream_closed_candles(spark: SparkSession, data_dir: str, *, output_dir: str
 
 def stream_deduplicate_trades(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Pass on each trade's first delivery and none of its repeats."""
-    folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log", needs_order=True)
+    folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log")
     table = arrivals.first_delivery_table(spark, f"{folder}/first_deliveries")
     finish(arrivals.start_deduplication(log, table, f"{folder}/checkpoints/first_deliveries", UNTIL_CAUGHT_UP))
     return table.read().select(*arrivals.FIRST_DELIVERY.names)
@@ -146,7 +146,7 @@ def stream_deduplicate_trades(spark: SparkSession, data_dir: str, *, output_dir:
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Raise an alert whenever a symbol's price moves over 1% from one arriving trade to the next."""
-    folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log", needs_order=True)
+    folder, log = work_folder(spark, output_dir), stream_input(spark, data_dir, "trade_log")
     alerts = arrivals.price_jump_table(spark, f"{folder}/price_jumps")
     finish(arrivals.start_price_jump_alerts(log, alerts, f"{folder}/checkpoints/price_jumps", UNTIL_CAUGHT_UP))
     return alerts.read()

@@ -75,8 +75,7 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str, *, output_dir: s
     folder = work_folder(spark, output_dir)
     accepted = ParquetTable(spark, f"{folder}/accepted_trades", schemas.ADDRESSED_TRADE)
     quarantine = ParquetTable(spark, f"{folder}/quarantine", schemas.QUARANTINED_RECORD, "verdict")
-    # Every run counts as the same write, so a second one stores only what the first did not.
-    backfill.validate_into(replay_input(spark, data_dir), accepted, quarantine, Commit(id="validation", is_retry=True))
+    backfill.validate_into(replay_input(spark, data_dir), accepted, quarantine)
     columns = [*records.LOG_ADDRESS, "symbol", "trade_id", "verdict"]
     stored = accepted.read().withColumn("verdict", F.lit(records.ACCEPTED))
     return stored.select(*columns).unionByName(quarantine.read().select(*columns))

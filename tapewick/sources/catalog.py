@@ -1,6 +1,5 @@
 """Statements on Spark's catalog: create, list and query tables by name."""
 
-import json
 import posixpath
 from collections.abc import Collection, Mapping
 from typing import Any
@@ -8,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapewick.sources.folders import stored_value
 from tapewick.sources.storage import Location
 
 
@@ -50,21 +50,21 @@ def create_table(
 
 def table_folder(spark: SparkSession, name: str) -> Location:
     """Where the catalog says that a table's files lie."""
-    [(description,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)} AS JSON").collect()
-    return Location(spark, json.loads(description)["location"])
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
+    return Location(spark, {row.col_name: row.data_type for row in described}["Location"])
 
 
 def add_partitions(spark: SparkSession, name: str, column: str | None, values: Collection[Any]) -> None:
     """Let the catalog see what was written straight to some partition folders, without listing the others."""
     if column and values:
-        literals = ["NULL" if value in (None, "") else quote_text(str(value)) for value in values]
+        literals = ["NULL" if value is None else quote_text(str(stored_value(value))) for value in values]
         partitions = " ".join(f"PARTITION ({quote_name(column)} = {literal})" for literal in literals)
         spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {partitions}")
     spark.catalog.refreshTable(name)
 
 
 def refresh_table(spark: SparkSession, name: str, is_partitioned: bool) -> None:
-    """Let the catalog see what was written straight to a table's folder."""
+    """Let the catalog see all that a table's folder holds. This lists every partition."""
     if is_partitioned:
         spark.sql(f"REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)

@@ -16,8 +16,6 @@ TABLES = {
     "table_commits": schemas.TABLE_COMMIT,
     "table_files": schemas.TABLE_FILE,
 }
-# A backlog is taken in micro-batches of this size, so that a failure repeats no more than one of them.
-BYTES_PER_BATCH = 512 * 2**30
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -30,32 +28,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, needs_order: bool = False) -> DataFrame:
-    """An input table as a stream that picks up each new file.
-
-    The files already there can hold their rows in any order. A job that `needs_order` sorts within
-    a micro-batch, so it gets all of them in one.
-    """
-    bytes_per_batch = None if needs_order else BYTES_PER_BATCH
-    return stream_parquet(spark, input_path(data_dir, name), TABLES[name], bytes_per_batch=bytes_per_batch)
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream that picks up each new file."""
+    return stream_parquet(spark, input_path(data_dir, name), TABLES[name])
 
 
-def stream_parquet(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
-    bytes_per_batch: int | None = BYTES_PER_BATCH,
-) -> DataFrame:
-    """Stream a Parquet folder, oldest file first, or a single Parquet file.
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream a Parquet folder or a single Parquet file.
 
-    A micro-batch takes `files_per_batch` if that is given, or else `bytes_per_batch`; the rest follows.
+    A micro-batch takes all files that have arrived, as they may hold their rows in any order. With
+    `files_per_batch` it takes only so many, oldest first, and the rest follows.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -2,9 +2,12 @@
 
 import re
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from tapewick.sources.storage import Location
 
 Partition = str | int | None
@@ -12,6 +15,8 @@ Partition = str | int | None
 # How Spark names partition folders: the stand-in for null, and the characters it escapes.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+# Spark would file an empty text with the nulls, so it is stored under a name of its own.
+_EMPTY_PARTITION = "__EMPTY_PARTITION__"
 # Nearly every value of these columns is new, so a writer would build their dictionaries in vain.
 _SELDOM_REPEATED = "log_value log_offset trade_id exchange_time ingest_time exchange_time_ts ingest_time_ts".split()
 
@@ -31,13 +36,45 @@ def data_entries(folder: Location) -> Iterator[str]:
     return (name for name in folder.child_names() if not name.startswith(("_", ".")))
 
 
+def stored_value(value: Partition) -> Partition:
+    """A partition's value as its folder and the catalog have it."""
+    return _EMPTY_PARTITION if value == "" else value
+
+
 def partition_folder(table: Location, column: str, value: Partition) -> Location:
     """Where a table keeps the rows with this value in its partition column."""
-    text = "" if value is None else _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-    return table / f"{column}={text or _NULL_PARTITION}"
+    if value is None:
+        return table / f"{column}={_NULL_PARTITION}"
+    return table / f"{column}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', str(stored_value(value)))}"
 
 
 def partition_values(table: Location) -> list[str | None]:
     """The value of each of a table's partition folders, as text."""
     values = [name.partition("=")[2] for name in data_entries(table) if "=" in name]
-    return [None if value == _NULL_PARTITION else unquote(value) for value in values]
+    return [{_NULL_PARTITION: None, _EMPTY_PARTITION: ""}.get(value, unquote(value)) for value in values]
+
+
+def with_stored_values(rows: DataFrame, column: str | None) -> DataFrame:
+    """Rows ready to be partitioned by `column`, as `stored_value` has it."""
+    is_text = (column, "string") in rows.dtypes
+    return rows.withColumn(column, _exchanged(column, "", _EMPTY_PARTITION)) if is_text else rows
+
+
+def with_given_values(rows: DataFrame, table: Location, column: str | None) -> DataFrame:
+    """Undo `with_stored_values` on rows read from a table."""
+    has_empty = column and partition_folder(table, column, "").exists()
+    return rows.withColumn(column, _exchanged(column, _EMPTY_PARTITION, "")) if has_empty else rows
+
+
+def storage_of(files: DataFrame, table: Location, partition_columns: Sequence[str]) -> DataFrame:
+    """One row that sums up where and how a table's data files lie."""
+    return files.agg(
+        F.lit(table.uri().removeprefix("file:")).alias("location"),
+        F.lit(",".join(partition_columns) or None).cast("string").alias("partition_columns"),
+        F.count("*").alias("file_count"),
+        F.zeroifnull(F.sum("file_size_in_bytes")).alias("size_in_bytes"),
+    )
+
+
+def _exchanged(column: str, old: str, new: str) -> Column:
+    return F.when(F.col(column) == old, new).otherwise(F.col(column))

@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapewick import schemas
 from tapewick.operators.inventory import TARGET_FILE_BYTES, file_size_stats
-from tapewick.sources.catalog import create_table, quote_name, quote_text
+from tapewick.sources.catalog import create_table, quote_name, quote_text, table_folder
 from tapewick.sources.commits import Commit, Written
+from tapewick.sources.folders import data_entries, storage_of, with_given_values
 from tapewick.sources.scratch import cached
+from tapewick.sources.storage import Location
+
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
 
 
 def _timestamp(moment: datetime) -> str:
@@ -39,7 +47,12 @@ def iceberg_settings(warehouses: dict[str, str]) -> dict[str, str]:
 
 def read_path(spark: SparkSession, path: str, table_format: str) -> DataFrame:
     """Scan an "iceberg", "delta" or "parquet" table by its location, without a catalog."""
-    return spark.read.format(table_format).load(path)
+    rows, folder = spark.read.format(table_format).load(path), Location(spark, path)
+    if table_format != "parquet" or not next(data_entries(folder), "").startswith("hour_id="):
+        return rows
+    # Spark takes folder names that are all digits for numbers.
+    declared = schemas.layout(rows.drop("hour_id").schema, hour_id=schemas.STRING)
+    return with_given_values(spark.read.schema(declared).parquet(path), folder, "hour_id")
 
 
 @dataclass(frozen=True)
@@ -73,6 +86,11 @@ class IcebergTable:
         """The path, size and rows of each current data file."""
         return self.spark.sql(f"SELECT file_path, file_size_in_bytes, record_count FROM {quote_name(self.name)}.files")
 
+    def storage(self) -> DataFrame:
+        """One row with the table's `location`, `partition_columns`, `file_count` and `size_in_bytes`."""
+        partitioning = [column.name for column in self.spark.catalog.listColumns(self.name) if column.isPartition]
+        return storage_of(self.files(), table_folder(self.spark, self.name), partitioning)
+
     def detail(self) -> DataFrame:
         """One row with the number and sizes of the current data files."""
         return file_size_stats(self.files())
@@ -159,3 +177,9 @@ class DeltaFolder:
     def detail(self) -> DataFrame:
         """One row with the table's location, partitioning and size."""
         return self.spark.sql(f"DESCRIBE DETAIL {self.name}")
+
+    def storage(self) -> DataFrame:
+        """One row with the table's `location`, `partition_columns`, `file_count` and `size_in_bytes`."""
+        partitioning = F.nullif(F.array_join("partitionColumns", ","), F.lit(""))
+        described = self.detail().select("location", partitioning, "numFiles", "sizeInBytes")
+        return described.toDF("location", "partition_columns", "file_count", "size_in_bytes")

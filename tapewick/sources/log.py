@@ -141,13 +141,16 @@ def to_kafka_columns(records: DataFrame) -> DataFrame:
     return records.select(*[F.col(name).alias(_KAFKA_NAMES[name]) for name in chosen])
 
 
-def open_log(address: str, batch_limit: int | None = None) -> TradeLog:
+def open_log(address: str, batch_limit: int | None = None, in_order: bool = False) -> TradeLog:
     """The log at `kafka://host:port,host:port/topic`, or else the folder at that path.
 
     Options for the Kafka connector may follow the topic, as in `?kafka.linger.ms=5&failOnDataLoss=false`.
-    `batch_limit` bounds a micro-batch: in files for a folder, in records for Kafka.
+    `batch_limit` bounds a micro-batch: in files for a folder, in records for Kafka. A job that needs
+    its records `in_order` cannot have one on a folder, whose older files may hold later records.
     """
     if not address.startswith("kafka://"):
+        if batch_limit and in_order:
+            raise ValueError("this job depends on the order of arrival, so a log folder takes no batch limit")
         return FolderLog(address, files_per_batch=batch_limit)
     parts = urlsplit(address)
     limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}

@@ -10,9 +10,7 @@ partitions it reads are being replaced. Where that matters, use `sources.lakehou
 from __future__ import annotations
 
 import json
-import logging
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -26,17 +24,16 @@ from tapewick.functions.times import instant_literal, utc_now
 from tapewick.sources import catalog, folders
 from tapewick.sources.commits import Commit, Written
 from tapewick.sources.folders import Partition
+from tapewick.sources.rewrites import Rewrite
 from tapewick.sources.scratch import literal_rows
 from tapewick.sources.storage import Location
 
-logger = logging.getLogger(__name__)
-
-Arrange = Callable[[DataFrame], DataFrame]
-
 # The columns of Spark's binaryFile source, which reads a file only if `content` is selected.
 _LISTING = schemas.layout(
     path=schemas.STRING, modificationTime=schemas.INSTANT, length=schemas.BIGINT, content=schemas.BINARY
 )
+# A named table's columns and partitioning, for sessions that meet it before it has rows.
+_LAYOUT = "_layout.json"
 
 
 class VersionExpired(LookupError):
@@ -69,17 +66,33 @@ class ParquetTable:
     name: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, name: str | None = None) -> ParquetTable:
-        """An existing table, with the columns and partitioning that its files have."""
+    def open(
+        cls, spark: SparkSession, location: str, name: str | None = None, every_file: bool = False
+    ) -> ParquetTable:
+        """An existing table, with the partitioning that its folders have.
+
+        Its columns are those of one file, or with `every_file` those of all. That reads every footer.
+        """
         folder = Location(spark, location)
         entry = next(folders.data_entries(folder), None)
         if entry is None:
-            raise ValueError(f"there is no table with rows at {location}")
-        columns = spark.read.parquet((folder / entry).path).drop(*schemas.LINEAGE.names).schema
+            if not (folder / _LAYOUT).exists():
+                raise ValueError(f"there is no table at {location}")
+            layout = json.loads((folder / _LAYOUT).read_text())
+            return cls(spark, location, StructType.fromJson(layout["schema"]), layout["partition_column"], name)
+        sampled = spark.read.option("recursiveFileLookup", True).option("mergeSchema", every_file)
+        columns = sampled.parquet((folder if every_file else folder / entry).path).drop(*schemas.LINEAGE.names).schema
         if "=" not in entry:
             return cls(spark, location, columns, None, name)
         partition_column = entry.partition("=")[0]
-        return cls(spark, location, columns.add(partition_column, schemas.STRING), partition_column, name)
+        data_columns = StructType([column for column in columns if column.name != partition_column])
+        return cls(spark, location, data_columns.add(partition_column, schemas.STRING), partition_column, name)
+
+    @staticmethod
+    def exists_at(folder: Location) -> bool:
+        """Whether a folder holds Parquet files, partitions, or the layout of a table that has no rows yet."""
+        has_data = any("=" in name or name.endswith(".parquet") for name in folders.data_entries(folder))
+        return not folder.is_file() and (has_data or (folder / _LAYOUT).exists())
 
     @cached_property
     def folder(self) -> Location:
@@ -104,8 +117,10 @@ class ParquetTable:
             return self
         if not self.spark.catalog.tableExists(self.name):
             catalog.create_table(self.spark, self.name, self.stored_schema, self.partition_column, self.folder.uri())
-            if not self.is_empty():
-                self._refresh_catalog()
+            if self.is_empty():
+                self._note_layout()
+            else:
+                catalog.refresh_table(self.spark, self.name, is_partitioned=bool(self.partition_column))
         elif (known := catalog.table_folder(self.spark, self.name)).uri() != self.folder.uri():
             raise ValueError(f"{self.name} lies at {known}, not at {self.location}")
         return self
@@ -125,7 +140,7 @@ class ParquetTable:
     def read_with_lineage(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like `read`, with the commit columns."""
         if partitions is None and self.name:
-            return self.spark.table(self.name)
+            return folders.with_given_values(self.spark.table(self.name), self.folder, self.partition_column)
         return self._scan("parquet", self.stored_schema, partitions)
 
     def read_as_of(self, moment: datetime) -> DataFrame:
@@ -145,9 +160,14 @@ class ParquetTable:
         listing = self._scan("binaryFile", columns, [] if self.is_empty() else partitions)
         return listing.select(F.col("path").alias("file_path"), F.col("length").alias("file_size_in_bytes"), *partition)
 
-    def require_known_columns(self, partition: Partition) -> None:
-        """Fail if a partition's files have columns that `schema` lacks, which a rewrite would lose."""
-        found = self.spark.read.parquet(self._partition_folder(partition).path).columns
+    def storage(self) -> DataFrame:
+        """One row with the table's `location`, `partition_columns`, `file_count` and `size_in_bytes`."""
+        return folders.storage_of(self.files(), self.folder, self._partition_columns())
+
+    def require_known_columns(self, partitions: Collection[Partition]) -> None:
+        """Fail if any file of these partitions has a column that `schema` lacks, which a rewrite would lose."""
+        paths = self._paths(partitions)
+        found = self.spark.read.option("mergeSchema", True).parquet(*paths).columns if paths else []
         if unknown := [name for name in found if name not in self.stored_schema.names]:
             raise ValueError(f"{self.location} has columns that its schema lacks: {unknown}")
 
@@ -169,17 +189,15 @@ class ParquetTable:
         """Add rows. No rows leave no commit, and a retry adds only what the earlier attempt left out."""
         commit = commit or Commit()
         self.finish_interrupted_rewrites()
+        self._require_own_partitioning()
+        self.create()
         rows = rows.select(*self.schema.names)
         if commit.is_retry and not self.is_empty():
             rows = self._left_out(rows, commit)
-        self.create()
         tally = _Tally(commit.stamp(self._spread(rows), "append"), self.partition_column)
         self._writer(tally.rows).save(mode="append")
         written = tally.result()
-        if commit.is_retry:
-            self._refresh_catalog()
-        elif self.name:
-            catalog.add_partitions(self.spark, self.name, self.partition_column, written.partitions)
+        self._register(written.partitions)
         return written
 
     def replace(self, rows: DataFrame, commit: Commit | None = None) -> None:
@@ -189,49 +207,53 @@ class ParquetTable:
         writer = self._writer(stamped).option("partitionOverwriteMode", "static").mode("overwrite")
         if self.name:
             writer.saveAsTable(self.name)
+            self._note_layout()
         else:
             writer.save()
         self.expire_versions(utc_now())
 
-    def overwrite_partitions(
-        self, stamped: DataFrame, partitions: Collection[Partition], arrange: Arrange | None = None
-    ) -> None:
+    def overwrite_partitions(self, stamped: DataFrame, partitions: Collection[Partition], spread: bool = True) -> None:
         """Make rows from another source the whole content of `partitions`; others keep their files.
 
-        `arrange` shuffles the rows into the tasks that write them, and so decides the files.
+        Without `spread`, the rows are written by the tasks that they are in.
         """
-        tally = _Tally((arrange or self._spread)(stamped), self.partition_column)
+        tally = _Tally(self._spread(stamped) if spread else stamped, self.partition_column)
         self._writer(tally.rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        filled = tally.result().partitions
+        self._register(filled)
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        for emptied in set(partitions) - tally.result().partitions:
-            nothing = literal_rows(self.spark, [], self.stored_schema).drop(self.partition_column)
-            nothing.write.mode("overwrite").parquet(self._partition_folder(emptied).path)
-        self._refresh_catalog()
-
-    def rewrite_partitions(
-        self, stamped: DataFrame, partitions: Collection[Partition], arrange: Arrange | None = None
-    ) -> None:
-        """Overwrite partitions with rows made from those same partitions, without risking them.
-
-        Spark's overwrite drops a partition before it moves the new files in. So the rows are first
-        saved beside the table, where the next writer finds them if this one is interrupted.
-        """
-        self.create()
-        staging = self.folder / "_rewrites" / uuid.uuid4().hex
-        stamped.write.options(**folders.write_options()).parquet(f"{staging}/rows")
-        (staging / "partitions.json").write_text(json.dumps(list(partitions)))
-        (staging / "ready").write_text("")
-        self._apply_staged(staging, arrange)
-        staging.file_system.delete(staging.hadoop_path, True)
+        if emptied := set(partitions) - filled:
+            self.empty_partitions(emptied)
+
+    def empty_partitions(self, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions with no rows, one after the other."""
+        nothing = literal_rows(self.spark, [], self.stored_schema).drop(self.partition_column)
+        for path in self._paths(partitions):
+            nothing.write.mode("overwrite").parquet(path)
+        self._register([])
+
+    def rewrite_partitions(self, stamped: DataFrame, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions with rows made from those same partitions, without risking them."""
+        with self.begin_rewrite(partitions) as rewrite:
+            rewrite.save(self._spread(stamped))
+            rewrite.seal(partitions)
+            self.finish_rewrite(rewrite)
+
+    def begin_rewrite(self, partitions: Collection[Partition]) -> Rewrite:
+        """A place to save the new content of partitions, once it is clear that they lose no column."""
+        self.create().require_known_columns(partitions)
+        return Rewrite.begin(self.folder)
+
+    def finish_rewrite(self, rewrite: Rewrite) -> None:
+        """Put the rows of a sealed rewrite in place, file by file."""
+        with rewrite.reading(self.stored_schema) as rows:
+            self.overwrite_partitions(rows, rewrite.partitions(), False)
+        rewrite.close()
 
     def finish_interrupted_rewrites(self) -> None:
         """Complete what an earlier writer began. Every writer calls this before it reads or writes."""
-        rewrites = self.folder / "_rewrites"
-        for name in list(rewrites.child_names()):
-            staging = rewrites / name
-            if (staging / "ready").exists() and not (staging / "done").exists():
-                self._apply_staged(staging)
-                logger.warning("finished an interrupted rewrite; %s is no longer needed", staging)
+        for rewrite in Rewrite.interrupted(self.folder):
+            self.finish_rewrite(rewrite)
 
     def horizon(self) -> datetime | None:
         """The earliest moment as of which the table can be read, or None if there is no limit."""
@@ -248,10 +270,14 @@ class ParquetTable:
         if horizon is None or horizon < older_than:
             (self.folder / "_horizon").write_text(older_than.isoformat())
 
-    def _apply_staged(self, staging: Location, arrange: Arrange | None = None) -> None:
-        rows = self.spark.read.schema(self.stored_schema).parquet(f"{staging}/rows")
-        self.overwrite_partitions(rows, json.loads((staging / "partitions.json").read_text()), arrange)
-        (staging / "done").write_text("")
+    def _require_own_partitioning(self) -> None:
+        entry = next(folders.data_entries(self.folder), None)
+        if entry and (entry.partition("=")[0] if "=" in entry else None) != self.partition_column:
+            raise ValueError(f"{self.location} holds {entry}, so it is not partitioned by {self.partition_column}")
+
+    def _note_layout(self) -> None:
+        layout = {"schema": self.schema.jsonValue(), "partition_column": self.partition_column}
+        (self.folder / _LAYOUT).write_text(json.dumps(layout))
 
     def _left_out(self, rows: DataFrame, commit: Commit) -> DataFrame:
         """The rows that an earlier attempt at a commit did not store, equal rows counted one by one.
@@ -269,6 +295,7 @@ class ParquetTable:
             return rows.exceptAll(stored(None))
         wanted = counts(rows)
         found = counts(stored(wanted))
+        self._register(found)
         halfway = [partition for partition, count in found.items() if count < wanted[partition]]
         remainder = rows.where(self.is_in(halfway)).exceptAll(stored(halfway))
         return rows.where(self.is_in(wanted.keys() - found.keys())).unionByName(remainder)
@@ -277,18 +304,22 @@ class ParquetTable:
         """Gather each partition into few files; adaptive execution splits the large ones."""
         if not self.partition_column:
             return rows
-        return rows.hint("rebalance", self.partition_column).sortWithinPartitions(self.partition_column)
+        return rows.hint("rebalance", self.partition_column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.stored_schema.names).write.format("parquet")
+        stored = folders.with_stored_values(rows.select(*self.stored_schema.names), self.partition_column)
+        writer = stored.write.format("parquet")
         return writer.partitionBy(self._partition_columns()).options(path=self.folder.uri(), **folders.write_options())
 
     def _scan(self, file_format: str, schema: StructType, partitions: Collection[Partition] | None) -> DataFrame:
-        wanted = [self.folder] if partitions is None else map(self._partition_folder, partitions)
-        paths = sorted({folder.path for folder in wanted if folder.exists()})
-        if not paths:
+        if not (paths := self._paths(partitions)):
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.location).load(paths, file_format)
+        rows = self.spark.read.schema(schema).option("basePath", self.location).load(paths, file_format)
+        return folders.with_given_values(rows, self.folder, self.partition_column)
+
+    def _paths(self, partitions: Collection[Partition] | None) -> list[str]:
+        wanted = [self.folder] if partitions is None else map(self._partition_folder, partitions)
+        return sorted({folder.path for folder in wanted if folder.exists()})
 
     def _partition_columns(self) -> list[str]:
         return [self.partition_column] if self.partition_column else []
@@ -296,6 +327,6 @@ class ParquetTable:
     def _partition_folder(self, value: Partition) -> Location:
         return folders.partition_folder(self.folder, self.partition_column, value)
 
-    def _refresh_catalog(self) -> None:
+    def _register(self, partitions: Collection[Partition]) -> None:
         if self.name:
-            catalog.refresh_table(self.spark, self.name, is_partitioned=bool(self.partition_column))
+            catalog.add_partitions(self.spark, self.name, self.partition_column, partitions)

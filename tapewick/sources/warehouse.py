@@ -1,13 +1,15 @@
 """A warehouse: a folder, on any file system, whose Parquet tables are known to the catalog by name."""
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tapewick import schemas
 from tapewick.sources import catalog
+from tapewick.sources.folders import with_given_values
+from tapewick.sources.storage import Location
 from tapewick.sources.table import ParquetTable
 
 
@@ -32,11 +34,16 @@ class Warehouse:
         """The table called `namespace.table` in this warehouse, whether or not it exists yet."""
         return ParquetTable(self.spark, self._folder_of(name), schema, partition_column, self.prefix + name)
 
+    def open(self, name: str) -> ParquetTable:
+        """The existing table `namespace.table`, as all its files describe it. The catalog is not changed."""
+        return ParquetTable.open(self.spark, self._folder_of(name), every_file=True)
+
     def read(self, name: str) -> DataFrame:
         """The rows of `namespace.table`. A catalog that has not met the table yet learns it from its files."""
         if not self.spark.catalog.tableExists(self.prefix + name):
-            ParquetTable.open(self.spark, self._folder_of(name), self.prefix + name).create()
-        return self.spark.table(self.prefix + name).drop(*schemas.LINEAGE.names)
+            replace(self.open(name), name=self.prefix + name).create()
+        rows = self.spark.table(self.prefix + name).drop(*schemas.LINEAGE.names)
+        return with_given_values(rows, Location(self.spark, self._folder_of(name)), rows.columns[-1])
 
     def namespaces(self) -> list[str]:
         """The namespaces of this warehouse that the catalog knows."""

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewick import schemas
 from tapewick.functions.times import LOCAL_ZONE
 from tapewick.functions.trades import TRADE_IDENTITY
+from tapewick.maintenance.compaction import compact_partitions
 from tapewick.operators import filters, ordered
-from tapewick.operators.matching import near
 from tapewick.operators.records import LOG_ADDRESS, LOG_PARTITION, timed_trades
 from tapewick.sources.commits import Commit
 from tapewick.sources.scratch import cached
@@ -28,15 +28,19 @@ FIRST_DELIVERY = schemas.layout(
 _ARRIVAL = schemas.subset(schemas.ADDRESSED_TRADE, *LOG_ADDRESS, "symbol", "exchange_time_ts", "price")
 PRICE_JUMP = schemas.layout(_ARRIVAL, previous_price=schemas.DOUBLE, ratio=schemas.DOUBLE)
 
-# First deliveries are filed by ranges of 2^24 ids, folded onto a fixed number of partitions.
-_ID_RANGE_BITS = 24
+# A shelf of first deliveries holds 2^20 consecutive ids of the symbols in one of 16 buckets. The id
+# ranges are folded onto 4,096, so that stray ids cannot make folders without end.
+_SYMBOL_BUCKETS = 16
+_ID_RANGE_BITS = 20
 _ID_RANGES = 4096
+# A shelf is compacted once it has this many files.
+FILES_PER_SHELF = 16
 _PRICE_SERIES = [*LOG_PARTITION, "symbol"]
 
 
 def first_delivery_table(spark: SparkSession, location: str) -> ParquetTable:
     """The table that `start_deduplication` fills."""
-    return ParquetTable(spark, location, schemas.layout(FIRST_DELIVERY, id_range=schemas.INT), "id_range")
+    return ParquetTable(spark, location, schemas.layout(FIRST_DELIVERY, shelf=schemas.INT), "shelf")
 
 
 def first_deliveries(trades: DataFrame) -> DataFrame:
@@ -61,19 +65,25 @@ def start_deduplication(
     """Append each trade's first delivery, and drop its repeats however late they come.
 
     The table itself says which trades are known, which also makes a repeated batch harmless. Ids
-    mostly count up, so a batch looks into the few ranges that its own ids fall in.
+    mostly count up, so a batch looks only at the shelves, and there at the ids, that its own fall
+    among. As shelves are compacted on the way, its cost does not grow with the stream's age.
     """
-    id_range = F.pmod(F.shiftright("trade_id", _ID_RANGE_BITS), F.lit(_ID_RANGES)).cast("int")
+    id_range = F.pmod(F.shiftright("trade_id", _ID_RANGE_BITS), F.lit(_ID_RANGES))
+    shelf = (id_range * _SYMBOL_BUCKETS + F.pmod(F.xxhash64("symbol"), F.lit(_SYMBOL_BUCKETS))).cast("int")
 
     def store(batch: MicroBatch) -> None:
-        firsts = first_deliveries(batch.rows).withColumn("id_range", id_range)
+        firsts = first_deliveries(batch.rows).withColumn("shelf", shelf)
         commit = Commit(id=batch.commit.id)
+        table.finish_interrupted_rewrites()
         if table.is_empty():
             table.append(firsts, commit)
             return
         with cached(firsts):
-            known = near(table.read(table.partitions_of(firsts)), firsts, "symbol", "trade_id")
-            table.append(firsts.join(known, TRADE_IDENTITY, "left_anti"), commit)
+            id_bounds = firsts.groupBy("shelf").agg(F.struct(F.min("trade_id"), F.max("trade_id")))
+            touched = dict(id_bounds.collect())
+            known = table.read(touched).where(filters.around_ranges("trade_id", touched.values()))
+            written = table.append(firsts.join(known, TRADE_IDENTITY, "left_anti"), commit)
+        compact_partitions(table, written.partitions, min_input_files=FILES_PER_SHELF)
 
     trades = timed_trades(records, "symbol", "trade_id", "side", "price", "size", zone=zone)
     return runner.for_each_batch(trades.drop("log_key", "exchange_time"), store, checkpoint, trigger_seconds)

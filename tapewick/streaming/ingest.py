@@ -4,15 +4,12 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewick.functions.times import LOCAL_ZONE, instant_literal, utc_now
-from tapewick.operators import offsets
-from tapewick.operators.records import to_addressed, to_narrow, to_wide
+from tapewick.functions.times import LOCAL_ZONE, utc_now
+from tapewick.operators.records import to_narrow, to_wide
 from tapewick.sources.folders import write_options
 from tapewick.sources.lakehouse import IcebergTable
-from tapewick.sources.scratch import materialize
 from tapewick.sources.table import ParquetTable
 from tapewick.streaming import runner
 from tapewick.streaming.runner import BatchReport, MicroBatch
@@ -60,35 +57,3 @@ def start_wide_ingest(
     rows = to_wide(records, zone).hint("rebalance", "hour_id")
     writer = rows.writeStream.format(table_format).partitionBy("hour_id")
     return runner.start(writer.options(path=target, **write_options()), checkpoint, trigger_seconds)
-
-
-def start_resumed_ingest(
-    records: DataFrame,
-    saved_offsets: DataFrame,
-    table: ParquetTable,
-    progress: ParquetTable,
-    checkpoint: str,
-    trigger_seconds: float | None = NARROW_TRIGGER_SECONDS,
-    zone: str = LOCAL_ZONE,
-) -> StreamingQuery:
-    """Take over from a stopped reader: ingest what follows its last finished batch in each partition.
-
-    The batches done here are saved in `progress`, in the layout of `saved_offsets` and numbered
-    after them. A later takeover reads both, so it adds nothing twice even with a new checkpoint.
-    """
-    known = saved_offsets.unionByName(progress.read())
-    positions = materialize(offsets.committed_positions(known))
-    first_free_id = known.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
-    table.create()
-
-    def store(batch: MicroBatch) -> None:
-        planned = {
-            "batch_id": F.lit(first_free_id + batch.id).cast("bigint"),
-            "end_offset": F.col("position"),
-            "planned_at": instant_literal(utc_now()),
-            "is_committed": F.lit(True),
-        }
-        table.append(to_addressed(batch.rows, zone), batch.commit)
-        progress.append(offsets.end_positions(batch.rows).withColumns(planned))
-
-    return runner.for_each_batch(offsets.from_positions(records, positions), store, checkpoint, trigger_seconds)

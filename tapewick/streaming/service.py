@@ -28,7 +28,7 @@ from tapewick.streaming.ingest import NARROW_TRIGGER_SECONDS, start_ingest
 logger = logging.getLogger(__name__)
 
 ENVIRONMENT_PREFIX = "TAPEWICK_"
-IDLE_CHECK_SECONDS = 5
+UPKEEP_CHECK_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -104,9 +104,9 @@ class Settings:
 class Upkeep:
     """Compacts closed hours and expires old versions. A failure is logged and tried again later.
 
-    It runs between micro-batches, never beside one, so a late trade cannot reach an hour while
-    that hour is being rewritten. The first pass examines the whole table. Later ones list only
-    the hours written since, so their cost does not grow with the table.
+    It runs beside the stream. On Parquet the two share `write_lock`, which upkeep takes only to put
+    prepared files in place; Iceberg needs none. The first pass examines the whole table. Later ones
+    list only the hours written since, so their cost does not grow with the table.
     """
 
     table: ParquetTable | IcebergTable
@@ -121,15 +121,14 @@ class Upkeep:
     def after_batch(self, report: runner.BatchReport) -> None:
         """Report a stored micro-batch and note the hours that it reached."""
         runner.log_batch(report)
-        self.written_hours |= report.hours - {None}
-        self.is_owed = True
-        self.run_if_due()
-
-    def run_if_due(self, least_pause_seconds: float = 0) -> None:
-        """Run if the compaction interval has passed, once no micro-batch is being stored."""
         with self.write_lock:
-            if time.monotonic() - self.last_run >= max(self.settings.compaction_seconds, least_pause_seconds):
-                self.run()
+            self.written_hours |= report.hours - {None}
+            self.is_owed = True
+
+    def run_if_due(self) -> None:
+        """Run if the compaction interval has passed."""
+        if time.monotonic() - self.last_run >= self.settings.compaction_seconds:
+            self.run()
 
     def run(self) -> None:
         """Compact, then expire. If one fails, the other still runs."""
@@ -148,12 +147,16 @@ class Upkeep:
         if isinstance(self.table, IcebergTable):
             self.table.compact(open_hour)
             return
-        if not self.has_seen_whole_table:
-            self.written_hours |= set(self.table.partitions()) - {None}
-            self.has_seen_whole_table = True
-        closed = {hour for hour in self.written_hours if hour < open_hour}
-        logger.info("compacted %d hours before %s", len(compact(self.table, open_hour, among=closed)), open_hour)
-        self.written_hours -= closed
+        with self.write_lock:
+            if not self.has_seen_whole_table:
+                self.written_hours |= set(self.table.partitions()) - {None}
+            closed = {hour for hour in self.written_hours if hour < open_hour}
+            self.written_hours -= closed
+        # Should this pass fail, the next one has to find its hours again.
+        self.has_seen_whole_table = False
+        compacted = compact(self.table, open_hour, among=closed, write_lock=self.write_lock)
+        self.has_seen_whole_table = True
+        logger.info("compacted %d hours before %s", len(compacted), open_hour)
 
     def _expire(self, now: datetime) -> None:
         self.table.expire_versions(now - timedelta(minutes=self.settings.retention_minutes))
@@ -177,9 +180,8 @@ def run_service(
         upkeep.write_lock,
     )
     try:
-        # A quiet log brings no micro-batches, but its hours still close.
-        while not query.awaitTermination(IDLE_CHECK_SECONDS):
-            upkeep.run_if_due(IDLE_CHECK_SECONDS)
+        while not query.awaitTermination(UPKEEP_CHECK_SECONDS):
+            upkeep.run_if_due()
     finally:
         query.stop()
     if upkeep.is_owed:

@@ -1,12 +1,19 @@
+import re
 import uuid
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from tapewick import schemas
-from tapewick.cli import main
+from tapewick.cli import COMMANDS, main
 from tapewick.functions.times import utc_now
 from tapewick.plans import common_sql, streams_sql
-from tests.comparing import assert_matches_sql
+from tapewick.sources.commits import Commit
+from tapewick.sources.table import ParquetTable, VersionExpired
+from tests import awkward_data
+from tests.builders import at, deliver, frame, trade
+from tests.comparing import assert_matches_sql, tuples
 
 
 def test_the_commands_carry_the_feed_to_candles(spark, data_folder, duck, tmp_path, monkeypatch, capsys):
@@ -100,3 +107,57 @@ def test_mistakes_are_explained(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
         main(arguments)
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("command", "statement"),
+    [
+        (["final-candles", "--untimely", "{}/untimely"], streams_sql.STREAM_CLOSED_CANDLES),
+        (["deduplicate"], streams_sql.STREAM_DEDUPLICATE_TRADES),
+        (["jump-alerts"], streams_sql.STREAM_PRICE_JUMP_ALERTS),
+    ],
+    ids=lambda value: value[0] if isinstance(value, list) else "sql",
+)
+def test_a_command_that_needs_order_takes_interleaved_files_together(spark, duck, tmp_path, capsys, command, statement):
+    name, *options = [word.format(tmp_path) for word in command]
+    for first in (2, 0, 1):
+        deliver(tmp_path / "log", awkward_data.tables()["trade_log"][first::3])
+    log, table, checkpoint = (str(tmp_path / part) for part in ("log", "table", "checkpoint"))
+    arguments = [name, log, table, "--checkpoint", checkpoint, "--trigger", "once", *options]
+    with pytest.raises(SystemExit):
+        main([*arguments, "--batch-limit", "1"])
+    assert "order of arrival" in capsys.readouterr().err
+    main(arguments)
+    stored = spark.read.parquet(table).select(duck("awkward").sql(statement).columns)
+    assert_matches_sql(stored, duck("awkward"), statement)
+
+
+def test_a_table_is_found_expired_repaired_and_archived(spark, tmp_path, capsys):
+    table = ParquetTable(spark, str(tmp_path / "lake/market/trades"), schemas.NARROW_TRADE)
+    table.append(frame(spark, [trade(1, at(-50 * 3600)), trade(2)]))
+    between, lake = utc_now(), ["--catalog", f"lake=parquet:{tmp_path}/lake"]
+    table.append(frame(spark, [trade(3)]), Commit("mistake"))
+
+    main(["tables", *lake])
+    main(["describe", "lake.market.trades", *lake])
+    main(["sql", "SELECT DISTINCT typeof(hour_id) AS kind FROM t", "--view", f"t={table.location}"])
+    main(["sql", "SELECT sum(price) AS total FROM t", "--view", "t=lake.market.trades", *lake])
+    printed = capsys.readouterr().out
+    assert all(word in printed for word in ("namespace_name", "mistake", "|string|", "|300.0|"))
+
+    main(["expire", table.location])
+    assert table.read_as_of(between).count() == 2
+    main(["expire", "lake.market.trades", *lake, "--clock", (between + timedelta(minutes=90)).isoformat()])
+    with pytest.raises(VersionExpired):
+        table.read_as_of(between)
+
+    main(["undo", table.location, "mistake", "--by-note"])
+    main(["archive", table.location, str(tmp_path / "archive"), "--clock", at(0).isoformat()])
+    assert tuples(table.read().select("trade_id")) == [(2,)]
+    assert tuples(spark.read.parquet(str(tmp_path / "archive")).select("trade_id")) == [(1,)]
+
+
+def test_the_readme_lists_just_the_commands_that_exist():
+    section = (Path(__file__).parents[1] / "README.md").read_text().partition("| Command |")[2].partition("\n\n")[0]
+    listed = [name for line in section.splitlines()[2:] for name in re.findall(r"`(.+?)`", line.split("|")[1])]
+    assert sorted(listed) == sorted(command.name for command in COMMANDS)

@@ -8,12 +8,13 @@ from tapewick import schemas
 from tapewick.functions.times import utc_now
 from tapewick.maintenance import backfill, candle_store, inspection, replication
 from tapewick.maintenance.compaction import compact
+from tapewick.maintenance.upsert import upsert
 from tapewick.operators import candles
 from tapewick.plans import bars, inventory, pairs, tables
 from tapewick.sources.dataset import read_input
 from tapewick.sources.table import ParquetTable
 from tapewick.sources.warehouse import Warehouse
-from tests.builders import at, data_files, frame, log_frame, record, trade
+from tests.builders import at, data_files, deliver, frame, log_frame, record, trade
 from tests.comparing import assert_same_rows, tuples
 
 TEN, ELEVEN, TWELVE, THIRTEEN = (f"20240301{hour}" for hour in range(10, 14))
@@ -62,7 +63,7 @@ def test_a_large_hour_is_split_to_the_target_size(spark, table, data_folder):
     table.append(rows)
     target = 100_000
     assert compact(table, TWELVE, target, min_input_files=1) == [TEN]
-    hour = inspection.files_per_hour(table).first()
+    hour = inspection.files_per_partition(table).first()
     assert hour.largest_file_bytes <= 2 * target
     assert 1 < hour.file_count < 2 * math.ceil(hour.size_in_bytes / target)
     assert_same_rows(table.read(), rows)
@@ -97,6 +98,44 @@ def test_a_compaction_that_dies_between_dropping_and_moving_files_loses_nothing(
         fragmented.append(frame(spark, late))
     assert compact(fragmented, TWELVE) == [TEN]
     assert_same_rows(fragmented.read(), frame(spark, ONE_PER_HOUR * 3 + late * 2))
+    assert not list(Path(fragmented.location, "_rewrites").iterdir())
+
+
+def test_rows_that_arrive_while_a_compaction_is_prepared_stay_once(spark, fragmented):
+    late = [ONE_PER_HOUR[0], trade(9, at(-7200))]
+    assert compact(fragmented, TWELVE, on_prepared=lambda step: fragmented.append(frame(spark, late))) == [TEN, ELEVEN]
+    assert_same_rows(fragmented.read(), frame(spark, ONE_PER_HOUR * 3 + late))
+    assert [len(data_files(fragmented.location)[hour]) for hour in (TEN, ELEVEN)] == [2, 1]
+
+
+def test_a_compaction_that_another_rewrite_overtakes_changes_nothing(spark, fragmented):
+    with pytest.raises(RuntimeError, match="another writer"):
+        compact(fragmented, TWELVE, on_prepared=lambda step: fragmented.empty_partitions([TEN]))
+    assert_same_rows(fragmented.read(), frame(spark, ONE_PER_HOUR[1:] * 3))
+    assert not list(Path(fragmented.location, "_rewrites").iterdir())
+
+
+def test_a_target_that_no_file_can_meet_is_an_error(spark, table):
+    table.append(frame(spark, ONE_PER_HOUR[:1]))
+    with pytest.raises(ValueError, match="cannot be cut"):
+        compact(table, TWELVE, target_file_bytes=1500, min_input_files=1)
+    assert_same_rows(table.read(), frame(spark, ONE_PER_HOUR[:1]))
+
+
+def test_a_column_of_one_later_file_is_kept_or_the_rewrite_is_refused(spark, fragmented):
+    wider = schemas.layout(schemas.NARROW_TRADE, venue=schemas.STRING)
+    ParquetTable(spark, fragmented.location, wider).append(frame(spark, [trade(9, at(-3600), venue="x")], wider))
+    changed = frame(spark, [trade(2, at(-3600), 5.0)])
+    for rewrite in (
+        lambda: compact(fragmented, TWELVE),
+        lambda: backfill.merge_trades(fragmented, changed),
+        lambda: upsert(fragmented, changed, ["trade_id"]),
+    ):
+        with pytest.raises(ValueError, match="venue"):
+            rewrite()
+    whole = ParquetTable.open(spark, fragmented.location, every_file=True)
+    assert compact(whole, TWELVE) == [TEN, ELEVEN]
+    assert tuples(whole.read().where("venue = 'x'").select("trade_id")) == [(9,)]
 
 
 def test_catching_up_recognizes_rows_without_key_id_or_hour(spark, table):
@@ -133,6 +172,38 @@ def test_the_quarantine_keeps_raw_bytes(spark, tmp_path):
     assert tuples(quarantine.read().select("log_key", "log_value", "verdict")) == [(b"\xfe", b"\xff{", "malformed")]
 
 
+def test_validating_a_rolled_log_stores_each_record_once(spark, tmp_path):
+    for name, offsets in (("first", (0, 1, 2)), ("rolled", (2, 3, 4))):
+        log = [record(n, trade(n)) for n in offsets] + [record(n, b"{x", log_partition=1) for n in offsets]
+        deliver(tmp_path / name / "trade_log.parquet", log)
+        found = tables.validate_and_quarantine(spark, str(tmp_path / name), output_dir=tmp_path / "output")
+    expected = [(offset, verdict) for offset in range(5) for verdict in ("accepted", "malformed")]
+    assert_same_rows(found.select("log_offset", "verdict"), expected)
+
+
+def test_a_refresh_after_the_trades_grew_equals_a_fresh_run(spark, tmp_path):
+    data, one, two, three, four = tmp_path / "data", *(trade(n, at(4000 * n)) for n in range(1, 5))
+    deliver(data / "trades.parquet", [one], schemas.NARROW_TRADE)
+    deliver(data / "trade_log.parquet", [record(2, two)])
+    bars.refresh_stored_candles(spark, str(data), output_dir=tmp_path / "kept")
+    first_files = data_files(tmp_path / "kept/minute_candles")[THIRTEEN]
+    # The fourth trade was stored, and has left the log again, between the two refreshes.
+    deliver(data / "trades.parquet", [two, three, four], schemas.NARROW_TRADE)
+    deliver(data / "trade_log.parquet", [record(1, one), record(3, three), record(5, trade(5, at(12_001), 7.0))])
+    refreshed = tuples(bars.refresh_stored_candles(spark, str(data), output_dir=tmp_path / "kept"))
+    assert len(refreshed) == 4 and data_files(tmp_path / "kept/minute_candles")[THIRTEEN] == first_files
+    assert_same_rows(refreshed, bars.refresh_stored_candles(spark, str(data), output_dir=tmp_path / "fresh"))
+
+
+def test_an_empty_hour_is_copied_apart_from_a_null_one(spark, tmp_path):
+    source, target = Warehouse(spark, str(tmp_path / "here")), Warehouse(spark, str(tmp_path / "there"))
+    rows, original = frame(spark, [trade(1, hour_id=""), trade(2, None)]), source.table("a.b", schemas.NARROW_TRADE)
+    for _ in range(2):
+        original.append(rows)
+    assert compact(original, TWELVE) == [""]
+    assert_same_rows(replication.copy_table(source, target, "a.b").read(), rows.union(rows))
+
+
 def test_refreshing_candles_twice_counts_nothing_twice(spark, tmp_path):
     stored = ParquetTable(spark, str(tmp_path), candle_store.REFRESHED_CANDLE)
     old = [trade(1, at(-7200)), trade(2, at(10), symbol=None), trade(3, at(70))]

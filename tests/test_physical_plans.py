@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tapewick import schemas
+from tapewick.maintenance import candle_store
 from tapewick.operators import candles, offsets, records
 from tapewick.plans import audits, bars, dashboard, indicators, inventory, log, pairs
 from tapewick.sources.dataset import read_input
@@ -82,3 +83,29 @@ def test_a_summary_is_broadcast_by_its_real_size(session, data_folder, threshold
     logged, saved = (read_input(session, data_folder("sf0.1"), name) for name in ("trade_log", "saved_offsets"))
     plan = planned(offsets.with_position(logged, offsets.committed_positions(saved)))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+def pushed_filters(plan: str, table: str) -> list[str]:
+    return re.findall(rf"FileScan.*{table}\.parquet.*PushedFilters: (.*), ReadSchema", plan)
+
+
+def test_a_replay_hands_its_offset_bounds_to_the_scan(session, data_folder):
+    session.conf.set("spark.sql.maxMetadataStringLength", "20000")
+    [pushed] = pushed_filters(planned(log.replay_offset_range(session, data_folder("sf0.01"))), "trade_log")
+    assert "GreaterThanOrEqual(log_offset" in pushed and "LessThan(log_offset" in pushed
+
+
+@pytest.mark.parametrize("query", [dashboard.ticker_24h, dashboard.gap_filled_candles])
+def test_old_trades_are_read_only_for_products_without_a_recent_price(session, data_folder, query):
+    recent, old = pushed_filters(planned(query(session, data_folder("sf0.1"))), "trades")
+    assert re.search(r"GreaterThan(OrEqual)?\(exchange_time_ts", recent)
+    assert "In(symbol" in old and "BTC-USD" not in old
+
+
+def test_a_refresh_reads_only_the_stretches_of_time_that_it_touches(session, data_folder, tmp_path, monkeypatch):
+    plans, trades = [], read_input(session, data_folder("sf0.001"), "trades")
+    monkeypatch.setattr(candle_store, "upsert", lambda table, rows, keys: plans.append(planned(rows)))
+    stored = ParquetTable(session, str(tmp_path), candle_store.REFRESHED_CANDLE)
+    candle_store.refresh(stored, trades, frame(session, [trade()]))
+    [pushed] = pushed_filters(plans[0], "trades")
+    assert "GreaterThanOrEqual(exchange_time_ts,2024-03-01T12:00)" in pushed and "LessThanOrEqual(exchange" in pushed

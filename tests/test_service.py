@@ -2,12 +2,15 @@ import threading
 import uuid
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tapewick.maintenance import inspection
 from tapewick.streaming import service
-from tapewick.streaming.service import Settings, run_service
+from tapewick.streaming.runner import BatchReport
+from tapewick.streaming.service import Settings, Upkeep, run_service
 from tests.builders import at, data_files, deliver, frame, instant, record, trade
 
 REQUIRED = {"TAPEWICK_SOURCE": "log", "TAPEWICK_TABLE": "market.trades", "TAPEWICK_CHECKPOINT": "checkpoint"}
@@ -48,6 +51,28 @@ def test_late_rows_survive_in_hours_that_were_already_compacted(spark, settings)
     table = run_service(spark, settings, half_past_noon)
     assert spark.table(settings.table).count() == 9
     assert file_counts(table) == [1, 3, 3]
+    deliver(Path(settings.source), [record(9, trade(9, at(-3600)))])
+    run_service(spark, settings, half_past_noon)
+    assert spark.table(settings.table).count() == 10
+    assert file_counts(table) == [1, 3, 3]
+
+
+def test_a_micro_batch_is_stored_while_a_compaction_is_being_prepared(spark, settings, monkeypatch):
+    counts = []
+
+    def late_trade_arrives(step) -> None:
+        for query in spark.streams.active:
+            deliver(Path(settings.source), [record(9, trade(9, at(-3600)))])
+            for _ in range(2):
+                query.processAllAvailable()
+            counts.append(spark.table(settings.table).count())
+            query.stop()
+
+    monkeypatch.setattr(service, "UPKEEP_CHECK_SECONDS", 1)
+    monkeypatch.setattr(service, "compact", partial(service.compact, on_prepared=late_trade_arrives))
+    table = run_service(spark, replace(settings, trigger_seconds=0.1), half_past_noon)
+    assert counts == [10] == [table.read().count()]
+    assert file_counts(table) == [1, 3, 3]
 
 
 def test_upkeep_waits_for_its_interval_and_runs_at_the_end(spark, settings, monkeypatch):
@@ -70,11 +95,14 @@ def test_a_failed_compaction_is_reported_and_stops_neither_ingest_nor_expiry(spa
 
 def test_later_upkeep_looks_only_at_the_hours_written_since(spark, settings, monkeypatch):
     asked, table = [], settings.open_table(spark)
-    monkeypatch.setattr(service, "compact", lambda table, before_hour, among: asked.append(among) or [])
+    monkeypatch.setattr(service, "compact", lambda table, before_hour, among, write_lock: asked.append(among) or [])
     table.append(frame(spark, [trade(7, at(-7200))]))
     clocks = iter([half_past_noon(), half_past_noon(), instant(at(3600))])
-    run_service(spark, settings, lambda: next(clocks, instant(at(3600))))
-    assert asked[:3] == [{"2024030110", "2024030111"}, {"2024030111"}, {"2024030111", "2024030112"}]
+    upkeep = Upkeep(table, settings, lambda: next(clocks))
+    for batch in range(3):
+        upkeep.after_batch(BatchReport(batch, half_past_noon(), 3, frozenset({"2024030111", "2024030112", None})))
+        upkeep.run_if_due()
+    assert asked == [{"2024030110", "2024030111"}, {"2024030111"}, {"2024030111", "2024030112"}]
 
 
 def test_an_hour_that_closes_while_the_log_is_quiet_is_compacted(spark, settings, monkeypatch):
@@ -84,7 +112,7 @@ def test_an_hour_that_closes_while_the_log_is_quiet_is_compacted(spark, settings
         spark.streams.active[0].stop()
         return instant(at(3600))
 
-    monkeypatch.setattr(service, "IDLE_CHECK_SECONDS", 1)
+    monkeypatch.setattr(service, "UPKEEP_CHECK_SECONDS", 1)
     table = run_service(spark, replace(settings, trigger_seconds=0.1), clock)
     assert file_counts(table)[:2] == [1, 1]
 

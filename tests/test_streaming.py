@@ -5,13 +5,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tapewick import schemas
 from tapewick.plans import streams, streams_sql
-from tapewick.sources.dataset import TABLES, stream_parquet
+from tapewick.sources.dataset import TABLES
 from tapewick.sources.log import FolderLog
 from tapewick.sources.table import ParquetTable
-from tapewick.streaming import final_candles, ingest, preview
+from tapewick.streaming import arrivals, final_candles, ingest, preview, takeover
 from tapewick.streaming.runner import UNTIL_CAUGHT_UP, finish
 from tests import awkward_data
 from tests.builders import NOON, at, data_files, deliver, forget_last_batch, frame, instant, record, trade
@@ -137,7 +138,7 @@ def test_a_second_takeover_adds_nothing_even_with_a_new_checkpoint(spark, job):
     for name in ("first", "second"):
         checkpoint = str(job.folder / name)
         records = job.log.read_stream(spark, checkpoint)
-        finish(ingest.start_resumed_ingest(records, saved, job.table, progress, checkpoint, UNTIL_CAUGHT_UP))
+        finish(takeover.start_resumed_ingest(records, saved, job.table, progress, checkpoint, UNTIL_CAUGHT_UP))
         assert job.stored_offsets() == [2, 3, 4]
     reached = progress.read().select("batch_id", "log_partition", "end_offset")
     assert_same_rows(reached, [(9, 0, 4), (10, 0, 5), (10, 1, 1)])
@@ -171,9 +172,46 @@ def test_the_preview_prints_whole_values_of_each_batchs_first_rows(spark, job, c
     assert_same_rows(transcript.read().groupBy("batch_id", "batch_rows").count(), [(0, 30, 20), (1, 2, 2)])
 
 
-def test_a_backlog_over_the_byte_limit_arrives_whole_in_several_batches(spark, job):
+def test_a_backlog_over_the_file_limit_arrives_whole_in_several_batches(job):
     for offset in range(3):
         job.deliver(record(offset, trade(offset)))
-    records = stream_parquet(spark, job.log.path, schemas.LOG_RECORD, bytes_per_batch=1)
-    finish(ingest.start_ingest(records, job.table, str(job.folder / "checkpoint"), UNTIL_CAUGHT_UP, job.reports.append))
+    finish(job.start())
     assert (len(job.reports), job.stored_offsets()) == (3, [0, 1, 2])
+
+
+@pytest.mark.parametrize("second_checkpoint", ["first", "second"])
+def test_a_takeover_that_crashes_between_interleaved_files_loses_nothing(spark, job, monkeypatch, second_checkpoint):
+    for offsets in ((0, 3, 5), (1, 2, 4)):
+        job.deliver(*[record(offset, trade(offset)) for offset in offsets])
+    saved, append = frame(spark, [], schemas.SAVED_OFFSET), ParquetTable.append
+    progress = ParquetTable(spark, str(job.folder / "progress"), schemas.SAVED_OFFSET, None)
+
+    def take_over(name: str) -> None:
+        checkpoint = str(job.folder / name)
+        records = job.log.read_stream(spark, checkpoint)
+        finish(takeover.start_resumed_ingest(records, saved, job.table, progress, checkpoint, UNTIL_CAUGHT_UP))
+
+    def crash_once_progress_is_saved(table, *arguments):
+        append(table, *arguments)
+        if table is progress:
+            raise OSError("made-up crash")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patched.setattr(ParquetTable, "append", crash_once_progress_is_saved)
+        take_over("first")
+    take_over(second_checkpoint)
+    assert job.stored_offsets() == [0, 1, 2, 3, 4, 5]
+    assert tuples(progress.read().select("end_offset")) == [(6,)]
+
+
+def test_deduplication_piles_up_neither_files_nor_scratch_folders(spark, job, monkeypatch):
+    monkeypatch.setattr(arrivals, "FILES_PER_SHELF", 3)
+    for number in range(7):
+        sent = [trade(number), trade(0, price=5.0), trade(number, symbol="ETH-USD")]
+        job.deliver(*[record(3 * number + n, content) for n, content in enumerate(sent)])
+    shared, checkpoint = Path(spark.conf.get("spark.checkpoint.dir")), str(job.folder / "checkpoint")
+    table, before = arrivals.first_delivery_table(spark, str(job.folder / "firsts")), set(shared.iterdir())
+    finish(arrivals.start_deduplication(job.log.read_stream(spark, checkpoint), table, checkpoint, UNTIL_CAUGHT_UP))
+    assert_same_rows(table.read().select("trade_id", "price"), [(number, 100.0) for number in range(7)] * 2)
+    assert [len(files) for files in data_files(table.location).values()] == [1, 1]
+    assert set(shared.iterdir()) == before

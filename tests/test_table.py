@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tapewick import schemas
 from tapewick.functions.times import utc_now
 from tapewick.maintenance import inspection
+from tapewick.sources import catalog
 from tapewick.sources.commits import Commit
+from tapewick.sources.lakehouse import read_path
 from tapewick.sources.table import ParquetTable, VersionExpired
 from tapewick.sources.warehouse import Warehouse
 from tests.builders import at, data_files, frame, trade
@@ -68,7 +70,7 @@ def test_a_retry_tells_the_catalog_of_hours_that_the_first_attempt_did_not(spark
 
 
 def test_partitions_with_odd_names_are_found(spark, table):
-    hours = ["0001010100", "a/b=c", "50% *{x,y}?", "é", None]
+    hours = ["0001010100", "a/b=c", "50% *{x,y}?", "é", "", None]
     table.append(frame(spark, [trade(n, hour_id=hour) for n, hour in enumerate(hours)]))
     assert set(table.partitions()) == set(hours)
     for hour in hours:
@@ -170,3 +172,24 @@ def test_rows_from_another_writer_belong_to_every_version(spark, tmp_path):
     adopted, before = ParquetTable.open(spark, str(tmp_path / "trades")), utc_now()
     adopted.append(frame(spark, [trade(9)]))
     assert (ids(adopted.read_as_of(before)), ids(adopted.read())) == ([1, 1, 2, 3], [1, 1, 2, 3, 9])
+
+
+def test_an_append_with_another_partitioning_is_refused(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), schemas.NARROW_TRADE)
+    table.append(frame(spark, ROWS))
+    with pytest.raises(ValueError, match="not partitioned by symbol"):
+        replace(table, partition_column="symbol").append(frame(spark, ROWS))
+
+
+def test_rewrites_and_retries_register_only_their_own_partitions(spark, table, monkeypatch):
+    table.append(frame(spark, ROWS), Commit(id="batch"))
+    monkeypatch.setattr(catalog, "refresh_table", lambda *_, **__: pytest.fail("every partition was listed"))
+    table.append(frame(spark, ROWS), Commit(id="batch", is_retry=True))
+    table.rewrite_partitions(table.read_with_lineage([None]), [None])
+    assert ids(table.read()) == [1, 1, 2, 3]
+
+
+def test_a_table_read_by_its_path_has_hours_as_text(spark, table):
+    rows = frame(spark, [trade(1, hour_id="0001010100"), trade(2, None)])
+    table.append(rows)
+    assert_same_rows(read_path(spark, table.location, "parquet").select(rows.columns), rows)
