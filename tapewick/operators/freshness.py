@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewick.functions.times import DAY, HOUR, LOCAL_ZONE, MICROS, bucket_start, micros_between, slot_number, to_local
-from tapewick.operators import ordered
+from tapewick.functions.text import computed_once
+from tapewick.functions.times import (
+    DAY,
+    HOUR,
+    LOCAL_ZONE,
+    MICROS,
+    bucket_start,
+    micros_between,
+    parse_instant,
+    slot_number,
+    to_local,
+)
+from tapewick.operators import offsets, ordered
 from tapewick.operators.candles import bucketed
 from tapewick.operators.quantiles import exact_percentiles
-from tapewick.operators.records import LOG_ADDRESS, LOG_PARTITION, timed_trades, with_local_time
+from tapewick.operators.records import LOG_ADDRESS, LOG_PARTITION, parse_payloads, timed_trades, with_local_time
 from tapewick.sources.scratch import materialize
 
+HOPS = ("venue", "publish", "store")
+
 
 def with_delay(trades: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The trades with both times, each with `delay_micros` from the venue to the publisher."""
@@ -60,6 +73,57 @@ def hop_delays(records: DataFrame, goal_seconds: float = 15, zone: str = LOCAL_Z
     )
 
 
+def end_to_end_delays(
+    records: DataFrame, saved_offsets: DataFrame, goal_seconds: float = 15, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Per topic and local hour of the log: exact percentiles of the three hops from the venue to the table.
+
+    They lead to the publisher, to the log, and to the micro-batch that reads the record. A record that
+    no batch has reached is pending, and has only two. One whose hops exceed the goal is put down to the
+    slowest, or the earliest of equals. Records without both payload times are left out.
+    """
+    keys, percents = ["topic", "hour_start"], {"p50": 50, "p95": 95}
+    delays = materialize(_three_hops(records, saved_offsets, zone))
+    is_over_goal = F.col("venue") + F.col("publish") + F.zeroifnull("store") > int(goal_seconds * MICROS)
+    slowest = F.coalesce(*[F.when(F.col(hop) == F.greatest(*HOPS), hop) for hop in HOPS])
+    totals = delays.groupBy(*keys).agg(
+        F.count("*").alias("trades"),
+        F.count_if(F.col("store").isNull()).alias("pending"),
+        F.count_if(is_over_goal).alias("over_goal"),
+        *[F.count_if(is_over_goal & (slowest == hop)).alias(f"slow_{hop}") for hop in HOPS],
+    )
+    stacked = delays.unpivot(keys, list(HOPS), "hop", "micros").where(F.col("micros").isNotNull())
+    side_by_side = {
+        f"{hop}_{name}_micros": F.max(F.when(F.col("hop") == hop, F.col(name))) for hop in HOPS for name in percents
+    }
+    percentiles = (
+        exact_percentiles(stacked, [*keys, "hop"], "micros", percents)
+        .groupBy(*keys)
+        .agg(*[value.alias(name) for name, value in side_by_side.items()])
+    )
+    blame = [f"slow_{hop}" for hop in HOPS]
+    return totals.join(percentiles, keys).select(*keys, "trades", "pending", *side_by_side, "over_goal", *blame)
+
+
+def _three_hops(records: DataFrame, saved_offsets: DataFrame, zone: str) -> DataFrame:
+    """Each record's `topic`, `hour_start` and `HOPS`, in microseconds between instants."""
+    timed = (
+        parse_payloads(records, ["exchange_time", "ingest_time"])
+        .withColumn("traded", computed_once(F.unix_micros(parse_instant(F.col("exchange_time")))))
+        .withColumn("received", computed_once(F.unix_micros(parse_instant(F.col("ingest_time")))))
+        .dropna(subset=["traded", "received"])
+        .select(*LOG_ADDRESS, "log_timestamp", "traded", "received")
+    )
+    logged = F.unix_micros("log_timestamp")
+    return offsets.with_batch(materialize(timed), saved_offsets).select(
+        "topic",
+        bucket_start(to_local(F.col("log_timestamp"), zone), HOUR).alias("hour_start"),
+        (F.col("received") - F.col("traded")).alias("venue"),
+        (logged - F.col("received")).alias("publish"),
+        (F.unix_micros("batch.planned_at") - logged).alias("store"),
+    )
+
+
 def late_arrivals(records: DataFrame, tolerance_seconds: float = 30, zone: str = LOCAL_ZONE) -> DataFrame:
     """The records whose exchange time lies more than the tolerance behind an earlier record's."""
     time = F.col("exchange_time_ts")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewick.operators import correlation, indicators, returns
+from tapewick.operators import backtest, correlation, indicators, returns
 from tapewick.plans.defaults import LEAD_SYMBOL
 from tapewick.sources.dataset import read_input
 
@@ -22,6 +22,13 @@ def moving_price_bands(spark: SparkSession, data_dir: str, *, span: int = 20) ->
     return indicators.price_bands(read_input(spark, data_dir, "trades"), span)
 
 
+def crossover_backtest(
+    spark: SparkSession, data_dir: str, *, fast: int = 12, slow: int = 26, fee: float = 0.001
+) -> DataFrame:
+    """What following two moving averages would have made of each symbol after fees, against just holding it."""
+    return backtest.crossover(read_input(spark, data_dir, "trades"), fast, slow, fee)
+
+
 def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume-weighted price of the day so far, at every moment it trades."""
     return indicators.running_vwap(read_input(spark, data_dir, "trades"))

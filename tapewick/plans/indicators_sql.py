@@ -99,3 +99,19 @@ CORRELATED_SYMBOL_GROUPS = f"""
     )
     SELECT symbol, min(member) AS group_symbol, count(*) AS group_size FROM reach GROUP BY symbol
 """
+
+CROSSOVER_BACKTEST = f"""
+    WITH RECURSIVE {_NUMBERED}, walk AS (
+        SELECT symbol, n, open, close, close AS fast, close AS slow, false AS holds, false AS switch,
+            1::DOUBLE AS equity
+        FROM numbered WHERE n = 1
+        UNION ALL
+        SELECT c.symbol, c.n, c.open, c.close, (2 * c.close + 11 * fast) / 13, (2 * c.close + 25 * slow) / 27,
+            fast > 1.000001 * slow AS buys, buys != holds,
+            equity * if(holds, c.open / walk.close, 1) * if(buys != holds, 0.999, 1) * if(buys, c.close / c.open, 1)
+        FROM walk JOIN numbered c ON c.symbol = walk.symbol AND c.n = walk.n + 1
+    )
+    SELECT symbol, count(*) AS candles, count(*) FILTER (switch) AS switches, arg_max(equity, n) AS final_equity,
+        arg_max(close, n) / arg_min(open, n) AS hold_ratio, min(equity / peak) AS worst_ratio
+    FROM (SELECT *, max(equity) OVER (PARTITION BY symbol ORDER BY n) AS peak FROM walk) GROUP BY symbol
+"""

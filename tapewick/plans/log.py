@@ -51,6 +51,12 @@ def hop_delay_report(spark: SparkSession, data_dir: str, *, goal_seconds: float
     return freshness.hop_delays(read_input(spark, data_dir, "trade_log"), goal_seconds)
 
 
+def end_to_end_delay_report(spark: SparkSession, data_dir: str, *, goal_seconds: float = 15.0) -> DataFrame:
+    """How long trades take from the venue to the micro-batch that stores them, and which hop makes them late."""
+    log, saved = read_input(spark, data_dir, "trade_log"), read_input(spark, data_dir, "saved_offsets")
+    return freshness.end_to_end_delays(log, saved, goal_seconds)
+
+
 def subscribed_feed_trades(spark: SparkSession, data_dir: str, *, exchange: str = VENUE) -> DataFrame:
     """The subscribed products' trades straight from the captured feed, to fetch again what the log lost."""
     trades = feed.normalize(read_input(spark, data_dir, "feed_messages"), exchange)

@@ -109,6 +109,34 @@ HOP_DELAY_REPORT = f"""
     WHERE feed IS NOT NULL GROUP BY ALL
 """
 
+_HOP_PERCENTILES = ", ".join(
+    f"list_sort(list({hop}) FILTER ({hop} IS NOT NULL))[(count({hop}) * {percent} + 99) // 100]"
+    f" AS {hop}_p{percent}_micros"
+    for hop in ("venue", "publish", "store")
+    for percent in (50, 95)
+)
+
+END_TO_END_DELAY_REPORT = f"""
+    WITH hops AS (
+        SELECT topic, date_trunc('hour', make_timestamp(epoch_us(log_timestamp)) + INTERVAL 7 HOUR) AS hour_start,
+            epoch_us(ingest_time_ts) - epoch_us(exchange_time_ts) AS venue,
+            epoch_us(log_timestamp) - epoch_us(ingest_time_ts - INTERVAL 7 HOUR) AS publish,
+            (
+                SELECT epoch_us(arg_min(planned_at, batch_id)) FROM saved_offsets s
+                WHERE s.topic = r.topic AND s.log_partition = r.log_partition AND s.end_offset > r.log_offset
+            ) - epoch_us(log_timestamp) AS store
+        FROM {PARSED_LOG} r
+    ), blamed AS (
+        SELECT *, CASE WHEN venue + publish + coalesce(store, 0) > 15000000
+            THEN list_position([venue, publish, store], greatest(venue, publish, store)) END AS slowest
+        FROM hops WHERE venue IS NOT NULL
+    )
+    SELECT topic, hour_start, count(*) AS trades, count(*) - count(store) AS pending, {_HOP_PERCENTILES},
+        count(slowest) AS over_goal, count(*) FILTER (slowest = 1) AS slow_venue,
+        count(*) FILTER (slowest = 2) AS slow_publish, count(*) FILTER (slowest = 3) AS slow_store
+    FROM blamed GROUP BY topic, hour_start
+"""
+
 SUBSCRIBED_FEED_TRADES = f"""
     SELECT message_id, received_at, 'demo_venue' AS exchange, symbol, trade_id, side, price, size, exchange_time,
         strftime(make_timestamp(epoch_us(received_at)), '%Y-%m-%dT%H:%M:%S.%f+00:00') AS ingest_time
