@@ -3,7 +3,8 @@
 A document is cut into passages that overlap by one word less than a window, so each window lies in
 exactly one. Windows meet by their 64-bit fingerprints, and every passage is routed to the first
 holder of each of its windows. Each batch of texts settles its own repeats before the shuffle, so
-the commonest window arrives only once per batch.
+the commonest window arrives only once per batch. A route is found again in every bucket that has
+one of its windows, so routes too travel as arrays until they are made distinct.
 """
 
 from collections.abc import Iterator
@@ -13,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapewick.llm.arrays import bounded_batches, bounds_of, from_lists, ranges, to_lists
+from tapewick.llm.arrays import bounded_batches, from_lists, ranges, to_lists
 from tapewick.llm.frames import block_count, text_bytes
 from tapewick.llm.words import Words, bucket_of, pair_hashes
 
 BATCH_BYTES = 4 * 2**20
 
 _WINDOWS = "bucket int, fingerprint array<bigint>, doc_id array<bigint>, passage array<int>"
+_FOUND = "bucket int, doc_id array<bigint>, passage array<int>, source_id array<bigint>, source_passage array<int>"
 _ROUTES = "doc_id bigint, passage int, source_id bigint, source_passage int"
 
 
@@ -32,7 +34,26 @@ def find_routes(texts: DataFrame, window: int, passage_windows: int) -> DataFram
     deal = partial(_deal_windows, window, passage_windows, buckets)
     # Sorted, a partition falls into the same batches when a lost task is run again.
     dealt = texts.sortWithinPartitions("doc_id").mapInArrow(deal, _WINDOWS)
-    return dealt.groupBy("bucket").applyInArrow(_route_bucket, _ROUTES).distinct()
+    found = dealt.groupBy("bucket").applyInArrow(lambda windows: _route_bucket(windows, buckets), _FOUND)
+    return found.groupBy("bucket").applyInArrow(lambda routes: _distinct(_gathered(routes)), _ROUTES)
+
+
+def _dealt(entries: dict[str, np.ndarray], hashes: np.ndarray, buckets: int) -> pa.Table:
+    """One row for each bucket that the hashes fall into, with an array of each column's entries."""
+    bucket = bucket_of(hashes, buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    used, starts = np.unique(bucket[order], return_index=True)
+    lists = {name: to_lists(values[order], np.append(starts, len(order))) for name, values in entries.items()}
+    return pa.table({"bucket": used.astype(np.int32), **lists})
+
+
+def _gathered(bucket: pa.Table) -> dict[str, np.ndarray]:
+    """All entries that were dealt to one bucket."""
+    return {name: from_lists(bucket[name])[0] for name in bucket.column_names if name != "bucket"}
+
+
+def _distinct(entries: dict[str, np.ndarray]) -> pa.Table:
+    return pa.table(entries).group_by(list(entries), use_threads=False).aggregate([])
 
 
 def _first_holders(fingerprints: np.ndarray, doc_ids: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, pa.Table]:
@@ -51,13 +72,13 @@ def _first_holders(fingerprints: np.ndarray, doc_ids: np.ndarray, passages: np.n
         "source_id": doc_ids[source],
         "source_passage": passages[source],
     }
-    return firsts, pa.table(routes).group_by(list(routes), use_threads=False).aggregate([])
+    return firsts, _distinct(routes)
 
 
 def _as_windows(routes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Routes that are known already travel as made-up windows, each held by just its two passages."""
     doc_id, passage, source_id, source_passage = (column.to_numpy() for column in routes.columns)
-    ends = pair_hashes(doc_id, passage.astype(np.int64)), pair_hashes(source_id, source_passage.astype(np.int64))
+    ends = _passage_hashes(doc_id, passage), _passage_hashes(source_id, source_passage)
     return np.tile(pair_hashes(*ends), 2), np.append(doc_id, source_id), np.append(passage, source_passage)
 
 
@@ -74,13 +95,15 @@ def _deal_windows(
         fingerprints, doc_ids, passages = (
             np.append(own[firsts], made_up) for own, made_up in zip(windows, _as_windows(routes), strict=True)
         )
-        bucket = bucket_of(fingerprints, buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        used, lengths = np.unique(bucket, return_counts=True)
-        lists = {"fingerprint": fingerprints.view(np.int64), "doc_id": doc_ids, "passage": passages}
-        columns = {name: to_lists(values[order], bounds_of(lengths)) for name, values in lists.items()}
-        yield pa.record_batch({"bucket": used.astype(np.int32), **columns})
+        entries = {"fingerprint": fingerprints.view(np.int64), "doc_id": doc_ids, "passage": passages}
+        yield from _dealt(entries, fingerprints, buckets).to_batches()
+
+
+def _route_bucket(windows: pa.Table, buckets: int) -> pa.Table:
+    routes = _first_holders(*_gathered(windows).values())[1]
+    entries = {name: routes[name].to_numpy() for name in routes.column_names}
+    return _dealt(entries, _passage_hashes(entries["doc_id"], entries["passage"]), buckets)
 
 
-def _route_bucket(received: pa.Table) -> pa.Table:
-    return _first_holders(*(from_lists(received[name])[0] for name in ("fingerprint", "doc_id", "passage")))[1]
+def _passage_hashes(doc_ids: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    return pair_hashes(doc_ids, passages.astype(np.int64))
