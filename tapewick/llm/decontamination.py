@@ -7,7 +7,7 @@ to the windows that chose it, and those are compared word for word, so none is m
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tapewick.llm.frames import let, lower_ascii, one_per_id, split_words, texts_by_id, without_ids
 from tapewick.llm.staging import Staging, keep
 
-# Once A to Z are lower-cased: all of ASCII but letters and digits.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks single characters up in a table, and tries ranges one by one.
+SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # A benchmark with more fingerprints than this, of some 100 bytes each, is joined by a shuffle.
 BROADCAST_FINGERPRINTS = 1_000_000
 
@@ -46,11 +46,12 @@ def find_contamination(
     texts = texts_by_id(documents)
     with Staging(documents.sparkSession) as staging:
         windows = staging.store(_item_windows(benchmark, window))
-        wanted = staging.store(windows.groupBy("reach", "fingerprint").agg(F.collect_set("length").alias("lengths")))
-        per_reach = dict(wanted.groupBy("reach").count().collect())
-        if sum(per_reach.values()) <= broadcast_fingerprints:
+        lengths = F.collect_set("length").alias("lengths")
+        wanted = staging.store(windows.groupBy("fingerprint").agg(lengths, F.max("choices").alias("choices")))
+        if wanted.count() <= broadcast_fingerprints:
             wanted = F.broadcast(wanted)
-        seeded = staging.store(_seeds(texts, wanted, sorted(per_reach) or [window]))
+        reaches = sorted(row.reach for row in windows.select("reach").distinct().collect())
+        seeded = staging.store(_seeds(texts, wanted, reaches or [window]))
         shared = _extended(texts, seeded).join(windows.select("window", "item_id"), "window")
         return keep(_verdicts(seeded, shared, percent))
 
@@ -65,106 +66,93 @@ def _words(text: str) -> Column:
     return split_words(lower_ascii(text), SEPARATORS)
 
 
-def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine every `width` consecutive elements, by joining ever longer runs that may overlap."""
+def _gram_words(reach: int) -> int:
+    """The k for windows of `reach` words, each of which then chooses among `reach` - k + 1 hashes."""
+    return math.ceil(0.6 * reach)
 
-    def joined(runs: Column, step: int) -> Column:
-        def shifted(bound: Column, by: int) -> Column:
-            return F.slice(bound, by + 1, F.greatest(F.size(bound) - step, F.lit(0)))
 
-        return let(runs, lambda bound: F.zip_with(shifted(bound, 0), shifted(bound, step), lambda a, b: combine(a, b)))
-
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = joined(values, step), covered + step
-    return values
-
-
-def _least_hashes(word_hashes: Column, reach: int) -> Column:
-    """For every `reach` consecutive words, the least hash of the k-grams inside them."""
-    k = math.ceil(0.6 * reach)
-    return _sliding(_sliding(word_hashes, k, F.xxhash64), reach - k + 1, F.least)
-
-
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _winnowed(texts: DataFrame, reaches: Sequence[int]) -> DataFrame:
+    """One row for each word of a `text`, and one for a text without any, with `n_words` and the word's place `first`.
 
+    `least_<reach>` is the hash that the window from there chooses, null if the text ends before it
+    does. `new_<reach>` is that hash too, unless the window before chose the same k-gram. All this
+    runs as generated code, which reads the text's word hashes in place.
+    """
+    # Words that are equal once A to Z are lower-cased are equal in full lower case too, which is faster.
+    hashes = F.transform(split_words("text", SEPARATORS), lambda word: F.xxhash64(F.lower(word)))
+    first, n_words = F.col("first"), F.col("n_words")
+    nearby = {f"word_{at}": F.coalesce(F.get("hashes", first + at - 1), F.lit(0)) for at in range(max(reaches) + 1)}
+    rows = (
+        texts.withColumn("hashes", hashes)
+        .withColumn("n_words", F.size("hashes"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(n_words - 1, F.lit(0)))))
+        .withColumns(nearby)
+    )
+    for reach in reaches:
+        k = _gram_words(reach)
+        grams = {f"gram_{at}": _combined(list(nearby)[at : at + k]) for at in range(reach - k + 2)}
+        left_behind, *inside = map(F.col, grams)
+        least = F.col(f"least_{reach}")
+        rows = (
+            rows.withColumns(grams)
+            .withColumn(f"least_{reach}", F.when(first + reach <= n_words, F.least(inside[0], *inside)))
+            .withColumn(f"new_{reach}", F.when((first == 0) | (inside[-1] == least) | (left_behind < least), least))
+        )
+    return rows
 
-def _window_text(words: Column, first: Column, length: Column) -> Column:
-    """Picked by position, since `slice` inside an array function copies the whole array each time.
 
-    Positions past the end leave spaces, so such a window equals no other.
-    """
-    return F.array_join(F.transform(F.sequence(first, first + length - 1), lambda at: F.get(words, at)), " ", "")
+def _combined(word_hashes: Sequence[str]) -> Column:
+    return reduce(lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word), map(F.col, word_hashes))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's windows, with the fingerprint of their first `reach` words.
+    """Each item's windows, with the fingerprint of their first `reach` words and its number of `choices`.
 
     The reach of a short item is rounded down to a power of two, so that documents are winnowed a
     few times at most, however many lengths there are.
     """
-    items = benchmark.select("item_id", _words("text").alias("words"))
-    items = items.withColumn("length", F.least(F.size("words"), F.lit(window)))
-    reaches = sorted({window, *(2**power for power in range(window.bit_length()))})
-
-    def windows_of(reach: int, next_reach: int) -> DataFrame:
-        windows = F.transform(
-            F.slice(_least_hashes(_word_hashes(F.col("words")), reach), 1, F.size("words") - F.col("length") + 1),
-            lambda fingerprint, first: F.struct(
-                fingerprint.alias("fingerprint"), _window_text(F.col("words"), first, F.col("length")).alias("window")
-            ),
-        )
-        fitting = items.where(F.col("length").between(reach, next_reach - 1))
-        return fitting.select("item_id", "length", F.lit(reach).alias("reach"), F.inline(windows))
-
-    return reduce(lambda some, more: some.union(more), map(windows_of, reaches, [*reaches[1:], window + 1])).distinct()
-
+    reaches, length = sorted({window, *(2**power for power in range(window.bit_length()))}), F.col("length")
 
-def _fingerprints(word_hashes: Column, reach: int) -> Column:
-    """A text's winnowed hashes, each with the `first` and `last` start of the windows that chose it."""
+    def winnowed_by(reach: int) -> Column:
+        choices = F.lit(reach - _gram_words(reach) + 1).alias("choices")
+        return F.struct(F.lit(reach).alias("reach"), F.col(f"least_{reach}").alias("fingerprint"), choices)
 
-    def chosen(least: Column) -> Column:
-        changes = F.transform(least, lambda value, at: F.when(~value.eqNullSafe(F.get(least, at - 1)), at))
-        return let(
-            F.array_compact(changes),
-            lambda starts: F.transform(
-                starts,
-                lambda first, number: F.struct(
-                    F.lit(reach).alias("reach"),
-                    F.get(least, first).alias("fingerprint"),
-                    first.alias("first"),
-                    (F.coalesce(F.get(starts, number + 1), F.size(least)) - 1).alias("last"),
-                ),
-            ),
-        )
-
-    return let(_least_hashes(word_hashes, reach), chosen)
+    items = benchmark.select("item_id", "text", _words("text").alias("words"))
+    return (
+        _winnowed(items, reaches)
+        .withColumn("length", F.least("n_words", F.lit(window)))
+        .where((length > 0) & (F.col("first") + length <= F.col("n_words")))
+        .withColumn("window", F.array_join(F.slice("words", F.col("first") + 1, length), " "))
+        .withColumn("own", F.coalesce(*[F.when(length >= reach, winnowed_by(reach)) for reach in reversed(reaches)]))
+        .select("item_id", "length", "window", "own.*")
+        .distinct()
+    )
 
 
 def _seeds(texts: DataFrame, wanted: DataFrame, reaches: Sequence[int]) -> DataFrame:
-    """Every document's `n_words`, and as `seeds` its fingerprints that the benchmark has too."""
-    winnowed = let(
-        _word_hashes(_words("text")),
-        lambda hashes: F.struct(
-            F.size(hashes).cast("long").alias("n_words"),
-            F.concat(*[_fingerprints(hashes, reach) for reach in reaches]).alias("fingerprints"),
-        ),
-    )
-    is_hit = F.col("lengths").isNotNull()
+    """Every document's `n_words`, and as `seeds` the windows whose fingerprint the benchmark has too."""
+    # A document's first row stays to carry its word count.
+    is_first, is_hit = F.col("first") == 0, F.col("lengths").isNotNull()
+    last = (F.col("first") + F.col("choices") - 1).alias("last")
     return (
-        texts.select("doc_id", F.inline(F.array(winnowed)))
-        .select("doc_id", "n_words", F.posexplode_outer("fingerprints").alias("number", "chosen"))
-        .select("doc_id", "n_words", "number", "chosen.*")
-        .join(wanted, ["reach", "fingerprint"], "left")
-        # A document's first row stays to carry its word count.
-        .where(is_hit | (F.coalesce("number", F.lit(0)) == 0))
-        .groupBy("doc_id", "n_words")
-        .agg(F.collect_list(F.when(is_hit, F.struct("first", "last", "lengths"))).alias("seeds"))
+        _winnowed(texts, reaches)
+        .withColumn("fingerprint", F.explode(F.array(*[f"new_{reach}" for reach in reaches])))
+        .where(is_first | F.col("fingerprint").isNotNull())
+        .join(wanted, "fingerprint", "left")
+        .where(is_first | is_hit)
+        .groupBy("doc_id", F.col("n_words").cast("long").alias("n_words"))
+        .agg(F.collect_list(F.when(is_hit, F.struct("first", last, "lengths"))).alias("seeds"))
     )
 
 
+def _window_text(words: Column, first: Column, length: Column) -> Column:
+    """Picked by position, since `slice` inside an array function copies the whole array each time.
+
+    Positions past the end leave spaces, so such a window equals no other.
+    """
+    return F.array_join(F.transform(F.sequence(first, first + length - 1), lambda at: F.get(words, at)), " ", "")
+
+
 def _extended(texts: DataFrame, seeded: DataFrame) -> DataFrame:
     """The windows around each seed, as text. Documents without seeds are not split again."""
 
