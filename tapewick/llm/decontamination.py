@@ -13,12 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewick.llm.frames import let, lower_ascii, one_per_id, split_words, texts_by_id, without_ids
+from tapewick.llm.frames import lower_ascii, one_per_id, split_words, texts_by_id, without_ids
 from tapewick.llm.staging import Staging, keep
 
 # All of ASCII but letters and digits. Java looks single characters up in a table, and tries ranges one by one.
 SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # A benchmark with more fingerprints than this, of some 100 bytes each, is joined by a shuffle.
+# A smaller one is broadcast, and the corpus is then read once and not shuffled at all.
 BROADCAST_FINGERPRINTS = 1_000_000
 
 
@@ -48,12 +49,13 @@ def find_contamination(
         windows = staging.store(_item_windows(benchmark, window))
         lengths = F.collect_set("length").alias("lengths")
         wanted = staging.store(windows.groupBy("fingerprint").agg(lengths, F.max("choices").alias("choices")))
-        if wanted.count() <= broadcast_fingerprints:
-            wanted = F.broadcast(wanted)
         reaches = sorted(row.reach for row in windows.select("reach").distinct().collect())
-        seeded = staging.store(_seeds(texts, wanted, reaches or [window]))
-        shared = _extended(texts, seeded).join(windows.select("window", "item_id"), "window")
-        return keep(_verdicts(seeded, shared, percent))
+        fingerprints = _fingerprints(texts, reaches or [window])
+        if wanted.count() <= broadcast_fingerprints:
+            seeds = _seeds(fingerprints, F.broadcast(wanted))
+        else:
+            seeds = _with_words(_seeds(fingerprints.drop("words"), wanted), texts)
+        return keep(_verdicts(staging.store(_extended(seeds)), windows, percent))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
@@ -62,8 +64,13 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return without_ids(documents, find_contamination(documents, benchmark, window, percent).where("contaminated"))
 
 
-def _words(text: str) -> Column:
-    return split_words(lower_ascii(text), SEPARATORS)
+def _words() -> Column:
+    return split_words("text", SEPARATORS)
+
+
+def _window() -> Column:
+    """The `length` of a row's `words` from `first` on, as the text that is compared."""
+    return lower_ascii(F.array_join(F.slice("words", F.col("first") + 1, F.col("length")), " "))
 
 
 def _gram_words(reach: int) -> int:
@@ -72,19 +79,19 @@ def _gram_words(reach: int) -> int:
 
 
 def _winnowed(texts: DataFrame, reaches: Sequence[int]) -> DataFrame:
-    """One row for each word of a `text`, and one for a text without any, with `n_words` and the word's place `first`.
+    """A text's `words` and `n_words`, once for each word's place `first`, and once if it has none.
 
     `least_<reach>` is the hash that the window from there chooses, null if the text ends before it
     does. `new_<reach>` is that hash too, unless the window before chose the same k-gram. All this
     runs as generated code, which reads the text's word hashes in place.
     """
     # Words that are equal once A to Z are lower-cased are equal in full lower case too, which is faster.
-    hashes = F.transform(split_words("text", SEPARATORS), lambda word: F.xxhash64(F.lower(word)))
+    hashes = F.transform("words", lambda word: F.xxhash64(F.lower(word)))
     first, n_words = F.col("first"), F.col("n_words")
     nearby = {f"word_{at}": F.coalesce(F.get("hashes", first + at - 1), F.lit(0)) for at in range(max(reaches) + 1)}
     rows = (
-        texts.withColumn("hashes", hashes)
-        .withColumn("n_words", F.size("hashes"))
+        texts.withColumn("words", _words())
+        .withColumns({"hashes": hashes, "n_words": F.size("words")})
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(n_words - 1, F.lit(0)))))
         .withColumns(nearby)
     )
@@ -117,60 +124,48 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         choices = F.lit(reach - _gram_words(reach) + 1).alias("choices")
         return F.struct(F.lit(reach).alias("reach"), F.col(f"least_{reach}").alias("fingerprint"), choices)
 
-    items = benchmark.select("item_id", "text", _words("text").alias("words"))
     return (
-        _winnowed(items, reaches)
+        _winnowed(benchmark.select("item_id", "text"), reaches)
         .withColumn("length", F.least("n_words", F.lit(window)))
         .where((length > 0) & (F.col("first") + length <= F.col("n_words")))
-        .withColumn("window", F.array_join(F.slice("words", F.col("first") + 1, length), " "))
+        .withColumn("window", _window())
         .withColumn("own", F.coalesce(*[F.when(length >= reach, winnowed_by(reach)) for reach in reversed(reaches)]))
         .select("item_id", "length", "window", "own.*")
         .distinct()
     )
 
 
-def _seeds(texts: DataFrame, wanted: DataFrame, reaches: Sequence[int]) -> DataFrame:
-    """Every document's `n_words`, and as `seeds` the windows whose fingerprint the benchmark has too."""
-    # A document's first row stays to carry its word count.
-    is_first, is_hit = F.col("first") == 0, F.col("lengths").isNotNull()
-    last = (F.col("first") + F.col("choices") - 1).alias("last")
+def _fingerprints(texts: DataFrame, reaches: Sequence[int]) -> DataFrame:
+    """Each chosen k-gram, at the `first` window that chose it. A document's first row stays in any case."""
     return (
         _winnowed(texts, reaches)
         .withColumn("fingerprint", F.explode(F.array(*[f"new_{reach}" for reach in reaches])))
-        .where(is_first | F.col("fingerprint").isNotNull())
-        .join(wanted, "fingerprint", "left")
-        .where(is_first | is_hit)
-        .groupBy("doc_id", F.col("n_words").cast("long").alias("n_words"))
-        .agg(F.collect_list(F.when(is_hit, F.struct("first", last, "lengths"))).alias("seeds"))
+        .where((F.col("first") == 0) | F.col("fingerprint").isNotNull())
+        .select("doc_id", "words", "n_words", "first", "fingerprint")
     )
 
 
-def _window_text(words: Column, first: Column, length: Column) -> Column:
-    """Picked by position, since `slice` inside an array function copies the whole array each time.
+def _seeds(fingerprints: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The fingerprints that the benchmark has too, and each document's first row to carry its word count."""
+    return fingerprints.join(wanted, "fingerprint", "left").where((F.col("first") == 0) | F.col("lengths").isNotNull())
 
-    Positions past the end leave spaces, so such a window equals no other.
-    """
-    return F.array_join(F.transform(F.sequence(first, first + length - 1), lambda at: F.get(words, at)), " ", "")
 
+def _with_words(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Seeds with the words of their document again. Its text is shuffled once, however many seeds it has."""
+    own = F.collect_list(F.struct("n_words", "first", "choices", "lengths")).alias("seeds")
+    gathered = texts.join(seeds.groupBy("doc_id").agg(own), "doc_id")
+    return gathered.withColumn("words", _words()).select("doc_id", "words", F.inline("seeds"))
 
-def _extended(texts: DataFrame, seeded: DataFrame) -> DataFrame:
-    """The windows around each seed, as text. Documents without seeds are not split again."""
 
-    def around(words: Column, seed: Column) -> Column:
-        def starting_at(first: Column) -> Column:
-            return F.transform(
-                seed["lengths"],
-                lambda length: F.struct(
-                    first.alias("first"),
-                    (first + length - 1).alias("last"),
-                    _window_text(words, first, length).alias("window"),
-                ),
-            )
-
-        return F.flatten(F.transform(F.sequence(seed["first"], seed["last"]), starting_at))
-
-    windows = let(_words("text"), lambda words: F.flatten(F.transform("seeds", lambda seed: around(words, seed))))
-    return texts.join(seeded.where(F.size("seeds") > 0), "doc_id").select("doc_id", F.inline(windows))
+def _extended(seeds: DataFrame) -> DataFrame:
+    """The whole windows that can have chosen each seed, in all the lengths that the benchmark has for it."""
+    first, last = F.col("first"), F.col("first") + F.col("length") - 1
+    return (
+        seeds.withColumn("length", F.explode_outer("lengths"))
+        .withColumn("first", F.explode_outer(F.sequence(first, first + F.col("choices") - 1)))
+        .withColumns({"last": last, "window": F.when(last < F.col("n_words"), _window())})
+        .select("doc_id", F.col("n_words").cast("long"), "first", "last", "window")
+    )
 
 
 def _maximal_spans(positions: Column) -> Column:
@@ -182,7 +177,8 @@ def _maximal_spans(positions: Column) -> Column:
     return F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("first"), last.alias("last")))
 
 
-def _verdicts(seeded: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+def _verdicts(extended: DataFrame, windows: DataFrame, percent: int) -> DataFrame:
+    shared = extended.join(windows.select("window", "item_id"), "window")
     covered = F.transform(F.collect_set(F.struct("first", "last")), lambda hit: F.sequence(hit["first"], hit["last"]))
     found = shared.groupBy("doc_id").agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions"),
@@ -190,7 +186,8 @@ def _verdicts(seeded: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     )
     positions = F.coalesce("positions", F.array())
     n_hit = F.size(positions).cast("long")
-    return seeded.join(found, "doc_id", "left").select(
+    word_counts = extended.select("doc_id", "n_words").distinct()
+    return word_counts.join(found, "doc_id", "left").select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
