@@ -146,3 +146,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mix_sources(read_table(spark, data_dir, "documents"), repeating_weights, whole_documents=False)
     taken = mix.draws.groupBy("doc_id").agg(F.sum("taken").alias("taken"))
     return mix.documents.join(taken, "doc_id", "left").fillna(0, "taken")
+
+
+QUERIES = (
+    benchmark_contamination,
+    balanced_shards,
+    nearest_neighbours,
+    url_verdicts,
+    near_copy_components,
+    token_length_histogram,
+    quality_scores,
+    written_token_ids,
+    repeated_passages,
+    source_mix,
+)

@@ -6,16 +6,16 @@ They lie under `spark.checkpoint.dir`, so a lost executor costs no more than the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewick.session import overridden
 from tapewick.sources.folders import write_options
 from tapewick.sources.scratch import new_folder
 from tapewick.sources.storage import Location
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark otherwise keeps shuffle files until a garbage collection happens to find them unused.
+_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A row can hold megabytes, so row groups are small and their size is checked from the first row on.
 _LARGE_ROWS = {"parquet.block.size": str(32 * 2**20), "parquet.page.size.row.check.min": "1"}
 
@@ -23,7 +23,7 @@ _LARGE_ROWS = {"parquet.block.size": str(32 * 2**20), "parquet.page.size.row.che
 def write_table(rows: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
     """Write a new Parquet table, free the shuffle files that led to it, and return it as read back."""
     spark = rows.sparkSession
-    with _freeing_shuffles(spark):
+    with overridden(spark, _FREEING_SHUFFLES):
         rows.write.options(**write_options(), **_LARGE_ROWS).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -55,14 +55,3 @@ class Staging:
         """Remove the folder with all tables stored in it."""
         self.folder.file_system.delete(self.folder.hadoop_path, True)
         self.folder.file_system.cancelDeleteOnExit(self.folder.hadoop_path)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark otherwise keeps shuffle files until a garbage collection happens to find them unused."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

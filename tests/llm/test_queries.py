@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tapewick.llm import queries, queries_sql, staging
+from tapewick.llm.__main__ import main
 from tapewick.llm.encoding import tokenizer_path
 from tapewick.sources.dataset import input_path
 from tests.comparing import assert_matches_sql, assert_same_rows, planned
@@ -86,8 +87,9 @@ def test_token_ids_are_those_of_the_tokenizer(spark, sample):
     assert_same_rows(queries.written_token_ids(spark, sample), expected)
 
 
-def test_the_histogram_counts_every_document(spark, sample):
-    counted = sum(row["documents"] for row in records(queries.token_length_histogram(spark, sample)))
+def test_the_command_writes_a_histogram_of_every_document(spark, sample, tmp_path):
+    main(["token_length_histogram", sample, str(tmp_path / "histogram")])
+    counted = sum(row["documents"] for row in records(spark.read.parquet(str(tmp_path / "histogram"))))
     assert counted == len(column(sample, "documents", "doc_id", "text"))
 
 

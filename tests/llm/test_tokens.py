@@ -83,8 +83,8 @@ def test_the_histogram_answers_for_every_limit(spark):
         for n in np.unique(lengths)
     ]
     limits = [0, 1, int(lengths[100]), 2048, 10**6]
-    cut = [(n, int((lengths > n).sum()), int(lengths.clip(max=n).sum()), int((lengths - n).clip(0).sum())) for n in limits]
-    assert_same_rows(truncation_report(histogram, limits), cut)
+    cut = [(n, (lengths > n).sum(), lengths.clip(max=n).sum(), (lengths - n).clip(0).sum()) for n in limits]
+    assert_same_rows(truncation_report(histogram, limits), np.array(cut).tolist())
     shares = [0.0, 0.1, 0.5, 0.99, 1.0]
     quantiles = np.quantile(lengths, shares, method="inverted_cdf").tolist()
     assert_same_rows(length_quantiles(histogram, shares), zip(shares, quantiles, strict=True))

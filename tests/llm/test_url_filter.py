@@ -63,7 +63,8 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
     ]
     rules = table(spark, [("good.test", None, "allow"), ("bad.test", "/", "block")], RULES)
     found = by_id(judge_pages(pages(spark, rows), rules), "host")
-    assert {host for host, row in found.items() if row["verdict"] == "block"} == {"bad.test", "farm.test", "feeder.test"}
+    blocked = {host for host, row in found.items() if row["verdict"] == "block"}
+    assert blocked == {"bad.test", "farm.test", "feeder.test"}
 
 
 def test_no_pages_and_no_rules(spark):
