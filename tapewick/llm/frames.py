@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapewick.llm.staging import keep
 from tapewick.operators.ordered import running, total
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
 def one_per_id(rows: DataFrame, id_column: str, *tie_breakers: str) -> DataFrame:

@@ -35,8 +35,9 @@ def build_index(
         raise ValueError("the degree must be at least 2")
     vectors = _usable(embeddings)
     shards = max(1, math.ceil(vectors.count() / shard_rows))
-    sharded = vectors.withColumn("shard", block_of(shards, "vec_id")).groupBy("dimension", "shard")
-    return sharded.applyInArrow(lambda rows: _build_shard(rows, degree, beam, seed), INDEX)
+    sharded = vectors.withColumn("shard", block_of(shards, "vec_id"))
+    one_per_task = sharded.repartitionById(shards, "shard").groupBy("dimension", "shard")
+    return one_per_task.applyInArrow(lambda rows: _build_shard(rows, degree, beam, seed), INDEX)
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 200, block_rows: int = 4096) -> DataFrame:

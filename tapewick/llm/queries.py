@@ -21,9 +21,8 @@ from tapewick.llm.staging import Staging, keep
 from tapewick.llm.substring_dedup import remove_repeated_passages
 from tapewick.llm.token_counts import length_histogram
 from tapewick.llm.token_files import write_tokens
-from tapewick.llm.url_filter import ALLOW, BLOCK, RULE, judge_pages
+from tapewick.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 from tapewick.sources.dataset import input_path
-from tapewick.sources.scratch import literal_rows
 
 SHARDS = 16
 QUALITY_THRESHOLD = 0.3
@@ -99,7 +98,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 10, query_st
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by `URL_RULES`, or else by the trust that links give its host."""
-    return judge_pages(read_table(spark, data_dir, "pages"), literal_rows(spark, URL_RULES, RULE))
+    return judge_pages(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

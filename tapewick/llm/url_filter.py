@@ -5,20 +5,27 @@ along links, since good hosts seldom link to bad ones (Gyöngyi, Garcia-Molina a
 2004). Distrust flows against them, to the hosts that do (Krishnan and Raj, AIRWeb 2006).
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from tapewick.llm.frames import lower_ascii
 from tapewick.llm.staging import Staging, keep
 
-RULE = StructType().add("host", StringType()).add("path", StringType()).add("verdict", StringType())
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
+def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """A short list of (host, path, verdict) as a table for `judge_pages`. Read a long one from files."""
+    listed = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
+    typed = listed.cast("array<struct<host: string, path: string, verdict: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
 def judge_pages(
     pages: DataFrame, rules: DataFrame, threshold: float = 0.1, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:

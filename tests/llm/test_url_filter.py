@@ -4,12 +4,10 @@ import numpy as np
 import pytest
 
 from tapewick.llm.queries import URL_RULES
-from tapewick.llm.url_filter import host_links, host_scores, judge_pages
+from tapewick.llm.url_filter import host_links, host_scores, judge_pages, rule_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import by_id, table, with_clashing_columns
 
-RULES = "host string, path string, verdict string"
-
 
 def pages(spark, rows):
     return with_clashing_columns(table(spark, rows, "page_id bigint, url string, html string"))
@@ -33,7 +31,7 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     rows = [(number, url, None) for number, url in enumerate(expected)] + [(None, "", "")] * 2
     rules = [*URL_RULES, URL_RULES[0], ("net", "/es/", "allow"), (None, "/", "block"), ("org", None, None)]
-    found = judge_pages(pages(spark, rows), table(spark, rules, RULES)).drop("trust", "distrust")
+    found = judge_pages(pages(spark, rows), rule_table(spark, rules)).drop("trust", "distrust")
     assert_same_rows(found, [(number, *expected[url]) for number, url, _ in rows])
 
 
@@ -61,11 +59,11 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark):
         (number, f"http://{host}.test/", "".join(f'<a href="http://{to}.test/">' for to in targets))
         for number, (host, targets) in enumerate(links.items())
     ]
-    rules = table(spark, [("good.test", None, "allow"), ("bad.test", "/", "block")], RULES)
+    rules = rule_table(spark, [("good.test", None, "allow"), ("bad.test", "/", "block")])
     found = by_id(judge_pages(pages(spark, rows), rules), "host")
     blocked = {host for host, row in found.items() if row["verdict"] == "block"}
     assert blocked == {"bad.test", "farm.test", "feeder.test"}
 
 
 def test_no_pages_and_no_rules(spark):
-    assert judge_pages(pages(spark, []), table(spark, [], RULES)).isEmpty()
+    assert judge_pages(pages(spark, []), rule_table(spark, [])).isEmpty()
