@@ -5,14 +5,14 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewick import schemas
 from tapewick.maintenance.inspection import files_per_partition
 from tapewick.operators.inventory import TARGET_FILE_BYTES
 from tapewick.sources.folders import Partition
-from tapewick.sources.scratch import literal_rows
+from tapewick.sources.scratch import literal_rows, measured
 from tapewick.sources.table import ParquetTable
 
 # A file is split once it exceeds the target by this factor.
@@ -71,12 +71,13 @@ def compact_partitions(
     chosen, tried = sorted(plan), []
     # Files are planned from the bytes before a rewrite, which tiny files inflate; later passes correct that.
     while plan:
-        if plan in tried:
+        if tried.count(plan) == 2:
             raise ValueError(f"{sorted(plan)} of {table.location} cannot be cut into {target_file_bytes}-byte files")
+        # Ranges of symbols can differ much in bytes, so a plan that has failed once mixes them evenly instead.
+        by_symbol, grown = "symbol" in table.schema.names and plan not in tried, set()
         tried.append(plan)
-        grown = set()
         for step in _steps(plan, files_per_step):
-            grown |= _rewrite(table, step, write_lock, on_prepared)
+            grown |= _rewrite(table, step, by_symbol, write_lock, on_prepared)
         split = [partition for partition, files in plan.items() if files > 1 and partition not in grown]
         plan = _plan(table, split, target_file_bytes)
     return chosen
@@ -107,13 +108,17 @@ def _steps(plan: Plan, files_per_step: int) -> Iterator[Plan]:
 
 
 def _rewrite(
-    table: ParquetTable, step: Plan, write_lock: AbstractContextManager, on_prepared: Callable[[Plan], None]
+    table: ParquetTable,
+    step: Plan,
+    by_symbol: bool,
+    write_lock: AbstractContextManager,
+    on_prepared: Callable[[Plan], None],
 ) -> set[Partition]:
     """Replace the files of one step, and return the partitions that gained rows while it was prepared."""
     with write_lock:
         rows = table.read_with_lineage(step)
     with table.begin_rewrite(step) as rewrite:
-        rewrite.save(_one_task_per_file(rows, table.partition_column, step))
+        rewrite.save(_one_task_per_file(rows, table.partition_column, step, by_symbol))
         on_prepared(step)
         with write_lock:
             current, grown = table.read_with_lineage(step), []
@@ -131,13 +136,27 @@ def _rewrite(
     return set(grown)
 
 
-def _one_task_per_file(rows: DataFrame, column: str, step: Plan) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, column: str, step: Plan, by_symbol: bool) -> DataFrame:
     """Give every wanted file a task of its own, so a large partition is written by many."""
     *first_slots, slot_count = accumulate(step.values(), initial=0)
     layout = schemas.layout(schemas.subset(rows.schema, column), first_slot=schemas.INT, slots=schemas.INT)
     slots = literal_rows(rows.sparkSession, list(zip(step, first_slots, step.values(), strict=True)), layout)
     # A row's place in its file spreads even identical rows, and survives a retried task.
-    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index")).join(slots, column)
-    slot = (F.col("first_slot") + F.pmod("_place", "slots")).cast("int")
-    order = [name for name in CLUSTERING if name in rows.columns]
-    return placed.repartitionById(slot_count, slot).sortWithinPartitions(*order or [column]).select(*rows.columns)
+    hashed = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    placed = rows.withColumn("_place", F.shiftrightunsigned(hashed, 32) / 2**32).join(slots, column)
+    if by_symbol and slot_count > len(step):
+        placed = _within_symbol_ranges(placed, column)
+    slot = (F.col("first_slot") + F.least(F.floor(F.col("_place") * F.col("slots")), F.col("slots") - 1)).cast("int")
+    order = [name for name in CLUSTERING if name in rows.columns] or [column]
+    return placed.repartitionById(slot_count, slot).sortWithinPartitions(*order).select(*rows.columns)
+
+
+def _within_symbol_ranges(placed: DataFrame, column: str) -> DataFrame:
+    """Narrow each row's `_place` between 0 and 1 to its symbol's share, so that readers can skip whole files."""
+    keyed = placed.withColumn("_symbol", F.struct("symbol"))
+    whole, count = Window.partitionBy(column), F.col("count")
+    before, total = F.sum(count).over(whole.orderBy("_symbol")) - count, F.sum(count).over(whole)
+    counts = keyed.groupBy(column, "_symbol").count()
+    shares = counts.select(column, "_symbol", (before / total).alias("_before"), (count / total).alias("_share"))
+    narrowed = F.col("_before") + F.col("_place") * F.col("_share")
+    return keyed.join(measured(shares), [column, "_symbol"]).withColumn("_place", narrowed)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The library also runs on any other."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting: the value to go back to, and how many blocks are overriding it.
+_overrides: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "tapewick",
@@ -32,12 +37,19 @@ def build_session(
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Other SQL settings for the actions inside a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
+    """Other SQL settings for the actions inside a block. Of blocks that overlap, the last to end restores them."""
+    with _overrides_lock:
         for name, value in settings.items():
+            original, users = _overrides.get((spark, name)) or (spark.conf.get(name), 0)
             spark.conf.set(name, value)
+            _overrides[spark, name] = (original, users + 1)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _overrides_lock:
+            for name in settings:
+                original, users = _overrides.pop((spark, name))
+                if users > 1:
+                    _overrides[spark, name] = (original, users - 1)
+                else:
+                    spark.conf.set(name, original)

@@ -64,6 +64,10 @@ class Rewrite:
         """What it was sealed for."""
         return json.loads((self.folder / "partitions.json").read_text())
 
+    def saved(self) -> DataFrame:
+        """The saved rows, with the columns that their files have."""
+        return self.folder.spark.read.parquet(f"{self.folder}/rows")
+
     @contextmanager
     def reading(self, schema: StructType) -> Iterator[DataFrame]:
         """The saved rows. Inside the block one task reads each file, so writing them needs no shuffle."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -235,7 +235,7 @@ class ParquetTable:
     def rewrite_partitions(self, stamped: DataFrame, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with rows made from those same partitions, without risking them."""
         with self.begin_rewrite(partitions) as rewrite:
-            rewrite.save(self._spread(stamped))
+            rewrite.save(self._spread(stamped.select(*self.stored_schema.names)))
             rewrite.seal(partitions)
             self.finish_rewrite(rewrite)
 
@@ -253,7 +253,8 @@ class ParquetTable:
     def finish_interrupted_rewrites(self) -> None:
         """Complete what an earlier writer began. Every writer calls this before it reads or writes."""
         for rewrite in Rewrite.interrupted(self.folder):
-            self.finish_rewrite(rewrite)
+            # That writer may have known more columns than this one.
+            replace(self, schema=rewrite.saved().drop(*schemas.LINEAGE.names).schema).finish_rewrite(rewrite)
 
     def horizon(self) -> datetime | None:
         """The earliest moment as of which the table can be read, or None if there is no limit."""

@@ -1,6 +1,8 @@
 import math
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,17 @@ def test_a_large_hour_is_split_to_the_target_size(spark, table, data_folder):
     assert 1 < hour.file_count < 2 * math.ceil(hour.size_in_bytes / target)
     assert_same_rows(table.read(), rows)
     assert compact(table, TWELVE, target, min_input_files=1) == []
+    files = Path(table.location).rglob("*.parquet")
+    symbols = sum(sorted(pq.read_table(file)["symbol"].drop_null().to_pylist() for file in files), [])
+    assert symbols == sorted(symbols)
+
+
+def test_an_hour_whose_bytes_lie_in_one_symbol_is_still_split_evenly(spark, table):
+    bulky = [trade(n, at(-7200), symbol="A", ingest_time=random.Random(n).randbytes(500).hex()) for n in range(400)]
+    table.append(frame(spark, bulky + [ONE_PER_HOUR[0]] * 4000))
+    compact(table, TWELVE, target_file_bytes=100_000, min_input_files=1)
+    assert inspection.files_per_partition(table).first().largest_file_bytes < 180_000
+    assert table.read().count() == 4400
 
 
 def test_the_overhead_of_tiny_files_does_not_inflate_the_result(spark, table):
@@ -122,7 +135,7 @@ def test_a_target_that_no_file_can_meet_is_an_error(spark, table):
     assert_same_rows(table.read(), frame(spark, ONE_PER_HOUR[:1]))
 
 
-def test_a_column_of_one_later_file_is_kept_or_the_rewrite_is_refused(spark, fragmented):
+def test_a_column_of_one_later_file_is_kept_or_the_rewrite_is_refused(spark, fragmented, monkeypatch):
     wider = schemas.layout(schemas.NARROW_TRADE, venue=schemas.STRING)
     ParquetTable(spark, fragmented.location, wider).append(frame(spark, [trade(9, at(-3600), venue="x")], wider))
     changed = frame(spark, [trade(2, at(-3600), 5.0)])
@@ -134,7 +147,11 @@ def test_a_column_of_one_later_file_is_kept_or_the_rewrite_is_refused(spark, fra
         with pytest.raises(ValueError, match="venue"):
             rewrite()
     whole = ParquetTable.open(spark, fragmented.location, every_file=True)
-    assert compact(whole, TWELVE) == [TEN, ELEVEN]
+    with monkeypatch.context() as patched:
+        patched.setattr(ParquetTable, "finish_rewrite", lambda *arguments: None)
+        assert compact(whole, TWELVE) == [TEN, ELEVEN]
+    fragmented.finish_interrupted_rewrites()
+    assert len(data_files(whole.location)[ELEVEN]) == 1
     assert tuples(whole.read().where("venue = 'x'").select("trade_id")) == [(9,)]
 
 

@@ -1,11 +1,13 @@
 """The log, the scratch folder, and what is sent to the connectors that these tests cannot load."""
 
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from unittest.mock import MagicMock
 
 import pytest
 
 from tapewick import schemas
+from tapewick.session import overridden
 from tapewick.sources import catalog, scratch
 from tapewick.sources.lakehouse import DeltaFolder, IcebergTable
 from tapewick.sources.log import FolderLog, KafkaLog, from_kafka_columns, open_log, to_kafka_columns
@@ -94,3 +96,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_settings_come_back_after_blocks_that_overlap(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    original = spark.conf.get(name)
+    with ExitStack() as second:
+        with overridden(spark, {name: "1t"}):
+            second.enter_context(overridden(spark, {name: "1t"}))
+        assert spark.conf.get(name) == "1t"
+    assert spark.conf.get(name) == original
