@@ -28,6 +28,8 @@ from tapewick.llm.words import Words
 SHARD_BYTES = 2**20
 # An automaton takes about 7 times the size of its text, and never more than 35 times.
 BROADCAST_BYTES = 4 * 2**20
+# Up to so many routes or removed spans, of at most 200 bytes each, are sent to the texts, which then need no shuffle.
+BROADCAST_NOTES = 500_000
 
 _SPAN = pa.schema({"doc_id": pa.int64(), "first": pa.int64(), "last": pa.int64()})
 _CLEANED = pa.schema(
@@ -68,10 +70,16 @@ def remove_repeated_passages(
             matches = _match_broadcast(_visits(passages, shards), automata, window)
         else:
             matches = _match_shuffled(_visits(passages, shards), automata, window, staging)
-        spans = keep(matches.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+        overlapping = matches.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        spans = keep(overlapping.mapInArrow(_merge_spans, overlapping.schema))
+    spans = _broadcast_if_few(spans, spans.agg(F.sum(F.size("spans"))).first()[0] or 0)
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut_spans, from_arrow_schema(_CLEANED))
 
 
+def _broadcast_if_few(per_document: DataFrame, notes: int) -> DataFrame:
+    return F.broadcast(per_document) if notes <= BROADCAST_NOTES else per_document
+
+
 def _passages(texts: DataFrame, routes: DataFrame, window: int, passage_windows: int) -> DataFrame:
     """The passages at either end of a route, their words joined by single spaces."""
     visitors = routes.select("doc_id", "passage", F.struct("source_id", "source_passage").alias("source"))
@@ -83,7 +91,7 @@ def _passages(texts: DataFrame, routes: DataFrame, window: int, passage_windows:
     first = F.col("passage") * passage_windows
     text = F.array_join(F.slice("words", first + 1, passage_windows + window - 1), " ")
     return (
-        texts.join(wanted, "doc_id")
+        texts.join(_broadcast_if_few(wanted, routes.count()), "doc_id")
         .select("doc_id", "wanted", split_words("text").alias("words"))
         .select("doc_id", "words", F.inline("wanted"))
         .select("doc_id", "passage", "is_reference", "sources", first.alias("first"), text.alias("text"))
@@ -163,6 +171,12 @@ def _merged(spans: list[dict]) -> list[dict]:
     return merged
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matches from different passages and shards overlap, and most become one."""
+    for batch in batches:
+        yield pa.record_batch([batch["doc_id"], list(map(_merged, batch["spans"].to_pylist()))], schema=batch.schema)
+
+
 def _without(words: Words, row: int, spans: list[dict]) -> bytes:
     """One text without its spans. Each goes with the white space after it."""
     starts = np.append(words.starts[words.bounds[row] : words.bounds[row + 1]], words.text_bounds[row + 1])
@@ -174,7 +188,7 @@ def _without(words: Words, row: int, spans: list[dict]) -> bytes:
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, BATCH_BYTES):
         words = Words(batch["text"])
-        spans = [_merged(found or []) for found in batch["spans"].to_pylist()]
+        spans = [found or [] for found in batch["spans"].to_pylist()]
         removed = [sum(span["last"] - span["first"] + 1 for span in own) for own in spans]
         texts = batch["text"].cast(pa.binary()).to_pylist()
         kept = [_without(words, row, own) if own else texts[row] for row, own in enumerate(spans)]
