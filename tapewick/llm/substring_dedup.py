@@ -65,7 +65,8 @@ def remove_repeated_passages(
         reference_bytes = reference.agg(F.sum("bytes")).first()[0] or 0
         shards = block_count(spark, reference_bytes, SHARD_BYTES)
         sharded = reference.select("doc_id", "first", "text", block_of(shards, "doc_id", "passage").alias("shard"))
-        automata = sharded.groupBy("shard").applyInArrow(_build_shard, f"shard int, {AUTOMATON}")
+        one_per_task = sharded.repartitionById(shards, "shard").groupBy("shard")
+        automata = one_per_task.applyInArrow(_build_shard, f"shard int, {AUTOMATON}")
         if reference_bytes <= broadcast_bytes:
             matches = _match_broadcast(_visits(passages, shards), automata, window)
         else:
