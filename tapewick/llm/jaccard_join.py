@@ -10,8 +10,9 @@ For a threshold t, bounds that follow from the set sizes leave only a few blocks
    t / (1 + t) of its two sizes (`tiles`).
 
 No link is lost or estimated; shingles are taken for equal if their 64-bit hashes are. Equal sets
-are one row. The work on a crowd of different sets that are all alike grows with the square of its
-size, as their links do, but it is spread over tasks and no pair leaves its task.
+are one row, and a crowd of very close ones is linked without multiplying it (`cliques`). The work
+on a looser crowd grows with the square of its size, as its links do, but it is spread over tasks
+and no pair leaves its task.
 """
 
 from fractions import Fraction
@@ -19,6 +20,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewick.llm.cliques import find_cliques
 from tapewick.llm.frames import block_of, each_below, one_per_id, texts_by_id, without_ids
 from tapewick.llm.incidence import shared_shingles
 from tapewick.llm.staging import Staging, keep
@@ -46,7 +48,10 @@ def jaccard_join(documents: DataFrame, threshold: float = 0.75, width: int = 5,
     with Staging(documents.sparkSession) as staging:
         rows = staging.store(shared_shingles(texts_by_id(documents), width, exact))
         sets = staging.store(_distinct_sets(rows))
-        links = staging.store(_multiply(sets, _blocks(sets, tile_rows, staging), exact))
+        members = staging.store(_block_members(sets, staging))
+        cliques = find_cliques(sets, members, exact, tile_rows, staging)
+        slices = _slices(members.join(cliques.drop("n_links"), "set_id", "left"), tile_rows, staging)
+        links = staging.store(_multiply(sets, slices, exact).unionByName(cliques.withColumnRenamed("clique", "joins")))
         per_set = staging.store(_per_set(sets, links))
         return keep(
             rows.join(per_set, "digest", "left").select(
@@ -72,29 +77,56 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return candidates.join(firsts.drop("digest"), "set_id")
 
 
-def _blocks(sets: DataFrame, tile_rows: int, staging: Staging) -> DataFrame:
-    """The `blocks` that each set is a row of, with the number of slices that each is cut into."""
+def _block_members(sets: DataFrame, staging: Staging) -> DataFrame:
+    """Each `block` that a set is a row of."""
     prefix = F.slice("shared", 1, F.col("prefix_length").cast("int"))
     entries = sets.select("set_id", "n_shingles", F.explode(prefix).alias("shingle"))
     columns = entries.groupBy("shingle").agg(F.min("set_id").alias("block"), F.count("*").alias("rows"))
     # Stored summaries let adaptive execution split the joins at a very common shingle or block.
     homes = staging.store(columns.where(F.col("rows") > 1).drop("rows"))
-    members = staging.store(entries.join(homes, "shingle").drop("shingle").distinct())
-    slices = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("n_shingles") / TILE_SHINGLES))
-    sliced = members.join(staging.store(members.groupBy("block").agg(slices.alias("slices"))), "block")
-    return sliced.groupBy("set_id").agg(F.collect_list(F.struct("block", "slices")).alias("blocks"))
+    return entries.join(homes, "shingle").drop("shingle").distinct()
 
 
-def _multiply(sets: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
+def _slices(members: DataFrame, tile_rows: int, staging: Staging) -> DataFrame:
+    """Each set's `blocks`, with its `slice` there and the number of slices, from the first on, that it `faces`.
+
+    A block's largest clique fills its last slices, which need not face each other.
+    """
+    load = F.greatest(F.count("*") / tile_rows, F.sum("n_shingles") / TILE_SHINGLES).alias("load")
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    layouts = (
+        members.groupBy("block", "clique")
+        .agg(load)
+        .groupBy("block")
+        .agg(
+            largest["clique"].alias("largest"),
+            F.zeroifnull(F.ceil(largest["load"])).alias("inner"),
+            F.ceil(F.sum("load") - F.zeroifnull(largest["load"])).alias("outer"),
+        )
+    )
+    is_inner, inner, outer = F.col("clique") == F.col("largest"), F.col("inner"), F.col("outer")
+    place = F.struct(
+        "block",
+        F.when(is_inner, outer + block_of(inner, "set_id")).otherwise(block_of(outer, "set_id")).alias("slice"),
+        F.when(is_inner, outer).otherwise(outer + inner).alias("faces"),
+    )
+    return (
+        members.join(staging.store(layouts), "block")
+        .groupBy("set_id", F.coalesce("clique", "set_id").alias("clique"))
+        .agg(F.collect_list(place).alias("blocks"))
+    )
+
+
+def _multiply(sets: DataFrame, slices: DataFrame, threshold: Fraction) -> DataFrame:
     """Send each row to the tiles that its slice takes part in, and reduce every tile to its links."""
     return (
-        sets.join(blocks, "set_id")
-        .select("set_id", "copies", "n_shingles", "shared", "blocks", F.inline("blocks"))
+        sets.join(slices, "set_id")
+        .select("set_id", "clique", "copies", "n_shingles", "shared", "blocks", F.inline("blocks"))
+        .where(F.col("faces") > 0)
         .withColumn("earlier_blocks", F.filter("blocks.block", lambda other: other < F.col("block")))
-        .withColumn("slice", block_of(F.col("slices"), "set_id"))
-        .withColumn("facing", each_below(F.col("slices")))
+        .withColumn("facing", each_below(F.col("faces")))
         .withColumns({"left_slice": F.least("slice", "facing"), "right_slice": F.greatest("slice", "facing")})
-        .drop("blocks", "slices", "facing")
+        .drop("blocks", "faces", "facing")
         .groupBy("block", "left_slice", "right_slice")
         .applyInArrow(lambda tile: link_tile(tile, threshold), LINKS)
     )

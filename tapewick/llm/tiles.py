@@ -49,7 +49,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each set with links in a tile: the least set that it `joins` there, and how many documents it links to.
 
     The `joins` connect what the links connect, so a crowd of near copies gives a row each, not a row
-    per pair. A pair that meets in several blocks counts in the first of them only.
+    per pair. A pair that meets in several blocks counts in the first of them only, and one within
+    a `clique` in none.
     """
     tile = tile.sort_by("set_id")
     is_left = tile["slice"].to_numpy() == tile["left_slice"][0].as_py()
@@ -63,7 +64,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     bounds = tile["n_shingles"].to_numpy() * threshold.numerator
     scaled = product("shared") * np.int64(threshold.numerator + threshold.denominator)
     scaled -= bounds[left, None]
-    is_link = (scaled >= bounds[right]) & (product("earlier_blocks") == 0)
+    clique = tile["clique"].to_numpy()
+    is_link = (scaled >= bounds[right]) & (product("earlier_blocks") == 0) & (clique[left, None] != clique[right])
     row, column = np.nonzero(np.triu(is_link, 1) if is_diagonal else is_link)
     one, other = left[row], right[column]
 

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tapewick.llm import jaccard_join as join
 from tapewick.llm import tiles
 from tapewick.llm.arrays import bounds_of
 from tapewick.llm.jaccard_join import jaccard_join
@@ -46,6 +47,21 @@ def test_links_and_components_match_all_pairs(spark, threshold, width, tile_rows
     assert_same_rows(found, brute_force(rows, Fraction(threshold), width))
 
 
+@pytest.mark.parametrize("loose", [0, 25])
+def test_a_crowd_of_very_close_texts_is_multiplied_only_with_the_looser_ones(spark, monkeypatch, loose):
+    base, multiplied, multiply = prose(1, 200), set(), join._multiply
+    texts = [edited(base, seed, 1) for seed in range(150)] + [edited(base, seed, 3 + seed % 4) for seed in range(loose)]
+
+    def noting_sets(sets, slices, threshold):
+        multiplied.update(slices.where("exists(blocks, place -> place.faces > 0)").select("clique").collect())
+        return multiply(sets, slices, threshold)
+
+    monkeypatch.setattr(join, "_multiply", noting_sets)
+    rows = [(number * 89 % 211, " ".join(words)) for number, words in enumerate(texts)]
+    assert_same_rows(jaccard_join(documents(spark, rows), tile_rows=16), brute_force(rows, Fraction(3, 4), 5))
+    assert len(multiplied) <= (loose + 1 if loose else 0)
+
+
 def test_exactly_the_threshold_is_a_link(spark):
     one, other = prose(1, 104), prose(2, 104)
     rows = enumerate(map(" ".join, [one, one[:79], other, other[:78]]))
