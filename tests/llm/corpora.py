@@ -55,7 +55,7 @@ def edited(words: list[str], seed: int, edits: int) -> list[str]:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty and very long texts, a very long word, null ids, a repeated row and a repeated id."""
-    texts = [None, None, "", " \t\r\n\x0b\x0c", "Éé ß 日本語 😀", "x" * 50_000, " ".join(prose(-1, 30_000))]
+    texts = [None, None, "", " \t\r\n\x0b\x0c", "Éé ß 日本語 😀", "x" * 50_000, " ".join(prose(first_id, 30_000))]
     repeats = [(-5, "said twice"), (-5, "said twice"), (-6, "one id"), (-6, "another text"), (-6, None)]
     return [*enumerate(texts, first_id), *repeats, (None, "nameless"), (None, None), (2**63 - 1, "the last id")]
 

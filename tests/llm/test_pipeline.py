@@ -9,7 +9,7 @@ import corpus_pipeline
 from tapewick.llm.staging import keep
 from tests.llm.corpora import documents, edited, odd_rows, prose, records, table
 
-ITEM = prose(-2, 30)
+ITEM = prose(999, 30)
 CLEAN = {n: prose(n, 100) for n in range(60)} | {60: prose(60, 900) + ITEM}
 JUNK = {n: [f"{word.upper()}!!" for word in prose(n, 80)] for n in range(100, 130)}
 COPIES = {200: CLEAN[1], 201: edited(CLEAN[2], 0, 1), 202: edited(CLEAN[2], 1, 2)}
