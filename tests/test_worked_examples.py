@@ -85,6 +85,13 @@ def test_a_price_that_is_a_power_of_the_leads_has_that_power_as_its_beta(spark):
     assert_same_rows(found.select("symbol", "beta"), [("TWICE", 2.0), ("AGAINST", -1.0)])
 
 
+def test_a_record_is_late_only_beyond_the_tolerance_behind_an_earlier_one_of_its_partition(spark):
+    times = [at(100), at(70), at(70) - TICK, at(200), at(0)]
+    log = [record(n, trade(n, time)) for n, time in enumerate(times)] + [record(9, trade(9), log_partition=1)]
+    found = freshness.late_arrivals(log_frame(spark, log)).select("log_offset", "newest_before", "behind_micros")
+    assert_same_rows(found, [(2, at(100), 30 * SECOND + 1), (4, at(200), 200 * SECOND)])
+
+
 def test_gaps_lie_strictly_between_a_symbols_own_ids(spark):
     rows = [trade(n, at(n % 100)) for n in (1, 2, 2, 4, 65_535, 65_536, 131_073)] + [trade(3, symbol="ETH-USD")]
     assert_same_rows(
