@@ -57,14 +57,20 @@ def _distinct(entries: dict[str, np.ndarray]) -> pa.Table:
 
 
 def _first_holders(fingerprints: np.ndarray, doc_ids: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, pa.Table]:
-    """For each fingerprint an entry of its smallest document, and the routes from later documents to those."""
+    """The entries that have no source yet, and the routes from later documents to them.
+
+    Those are one for each fingerprint and each passage in which its smallest document has it.
+    """
     order = np.argsort(fingerprints)
     is_new = np.ones(len(order), bool)
     is_new[1:] = np.diff(fingerprints[order]) != 0
     group, holder = np.cumsum(is_new) - 1, doc_ids[order]
     is_later = holder != np.minimum.reduceat(holder, np.flatnonzero(is_new))[group]
     firsts = np.full(is_new.sum(), len(order))
-    np.minimum.at(firsts, group[~is_later], order[~is_later])
+    own, own_group = order[~is_later], group[~is_later]
+    np.minimum.at(firsts, own_group, own)
+    again = np.flatnonzero(passages[own] != passages[firsts[own_group]])
+    _, once = np.unique((own_group[again] << 32) | passages[own[again]], return_index=True)
     later, source = order[is_later], firsts[group[is_later]]
     routes = {
         "doc_id": doc_ids[later],
@@ -72,7 +78,7 @@ def _first_holders(fingerprints: np.ndarray, doc_ids: np.ndarray, passages: np.n
         "source_id": doc_ids[source],
         "source_passage": passages[source],
     }
-    return firsts, _distinct(routes)
+    return np.append(firsts, own[again[once]]), _distinct(routes)
 
 
 def _as_windows(routes: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

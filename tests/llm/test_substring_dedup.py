@@ -46,6 +46,13 @@ def test_removes_just_the_windows_of_earlier_documents(spark, window, passage_wi
         assert removed or row["text"] == given_texts[doc_id]
 
 
+def test_a_window_goes_from_every_passage_that_has_it_when_its_source_is_in_another_task(spark):
+    common = prose(1, 60)
+    rows = documents(spark, [(1, " ".join(common))])
+    rows = rows.union(documents(spark, [(2, " ".join(common + prose(2, 600) + common + prose(3, 600) + common))]))
+    assert by_id(remove_repeated_passages(rows))[2]["n_removed"] == 180
+
+
 def test_the_rest_keeps_its_spacing(spark):
     rows = [(1, "a b c"), (2, " é\n\na  b\tc y\r\nz "), (3, "a b c")]
     found = by_id(remove_repeated_passages(documents(spark, rows), window=3))
