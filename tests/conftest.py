@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Most plans run on several data sets, and need compiling only once.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # A test may lose shuffle output on purpose, many times over.
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("tapewick tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
