@@ -15,9 +15,18 @@ def word(name: str) -> Column:
 
 def members(name: str) -> Column:
     """Aggregate: the ids of one word as a bitmap, null if there are none."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(name).bitwiseAND(63).cast("int")))
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit(name)))
+
+
+def members_up_to(bitmap: str, name: str) -> Column:
+    """How many ids in the bitmap of an id's word are not above that id."""
+    return F.bit_count(F.call_function("shiftleft", F.col(bitmap), 63 - _bit(name)))
 
 
 def count_members(bitmaps: Column | str) -> Column:
     """Aggregate: the number of ids in bitmaps of different words."""
     return F.zeroifnull(F.sum(F.bit_count(bitmaps)))
+
+
+def _bit(name: str) -> Column:
+    return F.col(name).bitwiseAND(63).cast("int")

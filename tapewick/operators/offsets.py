@@ -10,10 +10,11 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewick.functions import id_sets
 from tapewick.functions.text import is_blank
 from tapewick.functions.times import instant_literal
 from tapewick.operators import ordered
-from tapewick.operators.records import LOG_PARTITION
+from tapewick.operators.records import LOG_ADDRESS, LOG_PARTITION
 from tapewick.sources.catalog import quote_text
 from tapewick.sources.scratch import measured
 
@@ -125,12 +126,10 @@ def batch_metrics(saved_offsets: DataFrame, records: DataFrame) -> DataFrame:
 def _segments(saved_offsets: DataFrame, records: DataFrame) -> DataFrame:
     """Totals of the records between neighbouring batch ends. Segment n starts at the nth end."""
     cuts = saved_offsets.select(*LOG_PARTITION, F.col("end_offset").alias("log_offset")).distinct()
-    read = before_positions(records, _furthest(saved_offsets)).select(
-        *LOG_PARTITION, "log_offset", "log_timestamp", is_blank(F.col("log_value")).alias("is_blank")
-    )
-    is_cut = F.col("is_blank").isNull()
+    pieces = measured(_pieces(before_positions(records, _furthest(saved_offsets)), cuts))
+    is_cut = F.col("records").isNull()
     numbered = ordered.running(
-        read.unionByName(cuts, allowMissingColumns=True),
+        pieces.unionByName(cuts, allowMissingColumns=True),
         LOG_PARTITION,
         ["log_offset"],
         ordered.number_chunks(F.col("log_offset")),
@@ -138,7 +137,26 @@ def _segments(saved_offsets: DataFrame, records: DataFrame) -> DataFrame:
     )
     return numbered.groupBy(*LOG_PARTITION, "segment").agg(
         F.max(F.when(is_cut, F.col("log_offset"))).alias("start_offset"),
-        F.count_if(~is_cut).alias("records"),
-        F.count_if(~F.col("is_blank")).alias("row_count"),
-        F.max("log_timestamp").alias("newest_record_at"),
+        F.sum("records").alias("records"),
+        F.sum("row_count").alias("row_count"),
+        F.max("newest_record_at").alias("newest_record_at"),
+    )
+
+
+def _pieces(records: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Totals of up to 64 neighbouring records that no cut parts, under their first `log_offset`."""
+    stretch, word = [*LOG_PARTITION, "word"], id_sets.word("log_offset")
+    marks = cuts.withColumn("word", word).groupBy(*stretch).agg(id_sets.members("log_offset").alias("cuts"))
+    return (
+        records.select(*LOG_ADDRESS, "log_timestamp", is_blank(F.col("log_value")).alias("is_blank"))
+        .withColumn("word", word)
+        .join(measured(marks), stretch, "left")
+        .groupBy(*stretch, id_sets.members_up_to("cuts", "log_offset").alias("cuts_passed"))
+        .agg(
+            F.min("log_offset").alias("log_offset"),
+            F.count("*").alias("records"),
+            F.count_if(~F.col("is_blank")).alias("row_count"),
+            F.max("log_timestamp").alias("newest_record_at"),
+        )
+        .drop("word", "cuts_passed")
     )

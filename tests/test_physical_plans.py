@@ -8,6 +8,7 @@ from tapewick import schemas
 from tapewick.maintenance import candle_store
 from tapewick.operators import candles, offsets, records
 from tapewick.plans import audits, bars, dashboard, indicators, inventory, log, pairs
+from tapewick.sources import scratch
 from tapewick.sources.dataset import read_input
 from tapewick.sources.table import ParquetTable
 from tests.builders import NOON, frame, trade
@@ -67,6 +68,19 @@ def test_the_trades_are_scanned_once(session, data_folder, query):
     assert len(re.findall(r"FileScan.*trades\.parquet", plan)) <= 1
 
 
+def test_batch_metrics_read_a_large_log_once(session, data_folder, monkeypatch):
+    plans, materialize = [], scratch.materialize
+
+    def noting_plan(rows):
+        plans.append(planned(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(scratch, "materialize", noting_plan)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 100)
+    plans.append(planned(log.micro_batch_metrics(session, data_folder("sf0.001"))))
+    assert len(re.findall(r"FileScan.*trade_log\.parquet", "".join(plans))) == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [bars.tick_bars, indicators.running_vwap, audits.trade_id_gaps, log.late_arrivals, inventory.table_history],

@@ -58,6 +58,13 @@ def test_a_batch_covers_its_first_offset_but_not_its_end(spark):
     )
 
 
+def test_batches_are_told_apart_wherever_they_end_in_a_run_of_64_offsets(spark):
+    log = log_frame(spark, [record(n, trade(n)) for n in range(300) if n != 65])
+    batches = saved(spark, *[(n, 0, end, n, True) for n, end in enumerate((0, 1, 63, 64, 65, 67, 128, 290))])
+    found = offsets.batch_metrics(batches, log).select("batch_id", "records")
+    assert_same_rows(found, enumerate((0, 1, 62, 1, 1, 1, 61, 162)))
+
+
 def test_an_unstored_record_is_lost_before_the_committed_offset_and_pending_from_it(spark):
     log = log_frame(spark, [record(n, trade(n)) for n in range(1, 6)])
     stored = frame(spark, [trade(1), trade(1), trade(1), trade(1), trade(5), trade(9)])
