@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewick.functions import id_sets
 from tapewick.llm.frames import lower_ascii, one_per_id, split_words, texts_by_id, without_ids
 from tapewick.llm.staging import Staging, keep
 
@@ -55,7 +56,7 @@ def find_contamination(
             seeds = _seeds(fingerprints, F.broadcast(wanted))
         else:
             seeds = _with_words(_seeds(fingerprints.drop("words"), wanted), texts)
-        return keep(_verdicts(staging.store(_extended(seeds)), windows, percent))
+        return keep(_verdicts(staging.store(_extended(seeds)), windows, percent, staging))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
@@ -177,13 +178,34 @@ def _maximal_spans(positions: Column) -> Column:
     return F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("first"), last.alias("last")))
 
 
-def _verdicts(extended: DataFrame, windows: DataFrame, percent: int) -> DataFrame:
-    shared = extended.join(windows.select("window", "item_id"), "window")
-    covered = F.transform(F.collect_set(F.struct("first", "last")), lambda hit: F.sequence(hit["first"], hit["last"]))
-    found = shared.groupBy("doc_id").agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("positions"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+def _hit_positions(hits: DataFrame) -> DataFrame:
+    """Each document's sorted `positions` of hit words. Overlapping hits merge as bitmaps before the shuffle."""
+    bitmaps = (
+        hits.select("doc_id", F.explode(F.sequence("first", "last")).alias("position"))
+        .groupBy("doc_id", (64 * id_sets.word("position")).alias("start"))
+        .agg(id_sets.members("position").alias("bitmap"))
     )
+    marked = F.filter(F.sequence("start", F.col("start") + 63), lambda _, bit: F.getbit("bitmap", bit) == 1)
+    return bitmaps.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list(marked))).alias("positions"))
+
+
+def _item_sets(windows: DataFrame) -> DataFrame:
+    """Each `window` once, with a 128-bit hash, `item_set`, of all items that have it."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")]
+    return windows.groupBy("window").agg(F.struct(*halves).alias("item_set"))
+
+
+def _hit_items(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """Each document's sorted `item_ids`. A set of items is spelled out once for it, however often it is hit."""
+    listed = hits.select("doc_id", "item_set").distinct().join(members, "item_set")
+    return listed.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
+def _verdicts(extended: DataFrame, windows: DataFrame, percent: int, staging: Staging) -> DataFrame:
+    item_sets = staging.store(_item_sets(windows))
+    members = staging.store(windows.join(item_sets, "window").select("item_set", "item_id").distinct())
+    hits = extended.join(item_sets, "window")
+    found = _hit_positions(hits).join(_hit_items(hits, members), "doc_id")
     positions = F.coalesce("positions", F.array())
     n_hit = F.size(positions).cast("long")
     word_counts = extended.select("doc_id", "n_words").distinct()

@@ -57,6 +57,14 @@ def test_a_twentieth_of_the_words_is_contamination(spark):
     assert [found[260]["contaminated"], found[261]["contaminated"]] == [True, False]
 
 
+def test_a_window_may_recur_all_through_a_text_and_open_thousands_of_items(spark):
+    opening, repeats, count = " ".join(prose(1, 14)), 20_000, 20_000
+    items = table(spark, [(n, f"{opening} q{n}") for n in range(count)], ITEMS)
+    [found] = by_id(find_contamination(documents(spark, [(1, f"{opening} " * repeats + "q7 end")]), items)).values()
+    assert found["spans"] == [{"first": 0, "last": 14 * repeats}]
+    assert found["item_ids"] == list(range(count))
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, [(1, "some words")]), table(spark, [], ITEMS))
     assert by_id(found) == {1: next(brute_force([(1, "some words")], []))}
