@@ -69,9 +69,13 @@ def _words() -> Column:
     return split_words("text", SEPARATORS)
 
 
-def _window() -> Column:
-    """The `length` of a row's `words` from `first` on, as the text that is compared."""
-    return lower_ascii(F.array_join(F.slice("words", F.col("first") + 1, F.col("length")), " "))
+def _with_window(rows: DataFrame) -> DataFrame:
+    """Add the text that is compared: `length` of a row's `words` from `first` on, or null if they end before."""
+    first, length = F.col("first"), F.col("length")
+    joined = F.when(first + length <= F.col("n_words"), F.array_join(F.slice("words", first + 1, length), " "))
+    # On plain ASCII both give the same, and `lower` is far faster.
+    lowered = F.when(F.length("window") == F.octet_length("window"), F.lower("window")).otherwise(lower_ascii("window"))
+    return rows.withColumn("window", joined).withColumn("window", lowered)
 
 
 def _gram_words(reach: int) -> int:
@@ -129,7 +133,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         _winnowed(benchmark.select("item_id", "text"), reaches)
         .withColumn("length", F.least("n_words", F.lit(window)))
         .where((length > 0) & (F.col("first") + length <= F.col("n_words")))
-        .withColumn("window", _window())
+        .transform(_with_window)
         .withColumn("own", F.coalesce(*[F.when(length >= reach, winnowed_by(reach)) for reach in reversed(reaches)]))
         .select("item_id", "length", "window", "own.*")
         .distinct()
@@ -164,8 +168,8 @@ def _extended(seeds: DataFrame) -> DataFrame:
     return (
         seeds.withColumn("length", F.explode_outer("lengths"))
         .withColumn("first", F.explode_outer(F.sequence(first, first + F.col("choices") - 1)))
-        .withColumns({"last": last, "window": F.when(last < F.col("n_words"), _window())})
-        .select("doc_id", F.col("n_words").cast("long"), "first", "last", "window")
+        .transform(_with_window)
+        .select("doc_id", F.col("n_words").cast("long"), "first", last.alias("last"), "window")
     )
 
 
