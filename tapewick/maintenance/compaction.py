@@ -5,12 +5,13 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewick import schemas
 from tapewick.maintenance.inspection import files_per_partition
-from tapewick.operators.inventory import TARGET_FILE_BYTES
+from tapewick.operators.inventory import MIB, TARGET_FILE_BYTES
+from tapewick.session import overridden
 from tapewick.sources.folders import Partition
 from tapewick.sources.scratch import literal_rows, measured
 from tapewick.sources.table import ParquetTable
@@ -22,6 +23,11 @@ CLUSTERING = ("symbol", "exchange_time_ts")
 # The files written in one step. This bounds the spare space needed, the work that a failure undoes,
 # and the time for which another writer has to wait.
 FILES_PER_STEP = 2048
+# The bytes of old files that one task reads, unless a single row group is larger. A task that deals rows out
+# to many new files holds them all uncompressed, at about ten times this size.
+SPLIT_BYTES = 16 * MIB
+# How many tiny files may share a task, as under Spark's defaults.
+FILES_PER_SPLIT = 32
 
 # The number of files wanted for each partition that needs a rewrite.
 Plan = Mapping[Partition, int]
@@ -118,7 +124,9 @@ def _rewrite(
     with write_lock:
         rows = table.read_with_lineage(step)
     with table.begin_rewrite(step) as rewrite:
-        rewrite.save(_one_task_per_file(rows, table.partition_column, step, by_symbol))
+        arranged = _one_task_per_file(rows, table.partition_column, step, by_symbol)
+        with _small_splits(table.spark):
+            rewrite.save(arranged)
         on_prepared(step)
         with write_lock:
             current, grown = table.read_with_lineage(step), []
@@ -136,6 +144,16 @@ def _rewrite(
     return set(grown)
 
 
+def _small_splits(spark: SparkSession) -> AbstractContextManager:
+    """A block whose scans are cut into `SPLIT_BYTES`, or into less if the session asks for that."""
+    split = min(SPLIT_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.files.openCostInBytes": str(split // FILES_PER_SPLIT),
+    }
+    return overridden(spark, settings)
+
+
 def _one_task_per_file(rows: DataFrame, column: str, step: Plan, by_symbol: bool) -> DataFrame:
     """Give every wanted file a task of its own, so a large partition is written by many."""
     *first_slots, slot_count = accumulate(step.values(), initial=0)

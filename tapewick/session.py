@@ -20,8 +20,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Per session and setting: the value to go back to, and how many blocks are overriding it.
-_overrides: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+# Per session and setting: the values of the open blocks, newest first, and then the one to go back to.
+_overrides: dict[tuple[SparkSession, str], list[str]] = {}
 _overrides_lock = threading.Lock()
 
 
@@ -37,19 +37,19 @@ def build_session(
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Other SQL settings for the actions inside a block. Of blocks that overlap, the last to end restores them."""
+    """Other SQL settings for the actions inside a block. Of blocks that overlap, the newest open one decides."""
     with _overrides_lock:
         for name, value in settings.items():
-            original, users = _overrides.get((spark, name)) or (spark.conf.get(name), 0)
+            values = _overrides.get((spark, name)) or [spark.conf.get(name)]
             spark.conf.set(name, value)
-            _overrides[spark, name] = (original, users + 1)
+            _overrides[spark, name] = [value, *values]
     try:
         yield
     finally:
         with _overrides_lock:
-            for name in settings:
-                original, users = _overrides.pop((spark, name))
-                if users > 1:
-                    _overrides[spark, name] = (original, users - 1)
-                else:
-                    spark.conf.set(name, original)
+            for name, value in settings.items():
+                values = _overrides.pop((spark, name))
+                values.remove(value)
+                if len(values) > 1:
+                    _overrides[spark, name] = values
+                spark.conf.set(name, values[0])

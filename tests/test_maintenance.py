@@ -1,14 +1,16 @@
 import math
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tapewick import schemas
 from tapewick.functions.times import utc_now
-from tapewick.maintenance import backfill, candle_store, inspection, replication
+from tapewick.maintenance import backfill, candle_store, compaction, inspection, replication
 from tapewick.maintenance.compaction import compact
 from tapewick.maintenance.upsert import upsert
 from tapewick.operators import candles
@@ -90,6 +92,37 @@ def test_the_overhead_of_tiny_files_does_not_inflate_the_result(spark, table):
     assert len(data_files(table.location)[TEN]) == 1
 
 
+def test_a_compaction_task_shuffles_a_bounded_part_of_the_old_files(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    # As on a large table, the number of cores does not make the splits any smaller.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    noise = [F.xxhash64("id", F.lit(n)).alias(f"noise_{n}") for n in range(8)]
+    rows = session.range(640_000, numPartitions=40).select(*noise, F.lit(TEN).alias("hour_id"))
+    split = F.struct(F.spark_partition_id(), "_metadata.file_name", "_metadata.file_block_length")
+    splits, deal = F.collect_set("split").alias("splits"), compaction._one_task_per_file
+    digest = F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))
+
+    def mib_per_task(session_split: str) -> list[float]:
+        session.conf.set("spark.sql.files.maxPartitionBytes", session_split)
+        table, seen, read = ParquetTable(session, str(tmp_path / session_split), rows.schema), Observation(), Counter()
+        rows.write.partitionBy("hour_id").parquet(table.location)
+
+        def watched(old, *rest):
+            return deal(old.withColumn("split", split).observe(seen, splits).drop("split"), *rest)
+
+        monkeypatch.setattr(compaction, "_one_task_per_file", watched)
+        assert compact(table, TWELVE) == [TEN]
+        assert len(data_files(table.location)[TEN]) == 1
+        assert tuples(table.read().agg(*digest)) == tuples(rows.agg(*digest))
+        assert session.conf.get("spark.sql.files.maxPartitionBytes") == session_split
+        for task, _, length in seen.get["splits"]:
+            read[task] += length / 2**20
+        return list(read.values())
+
+    assert 8 < max(mib_per_task("128m")) <= 16
+    assert max(mib_per_task("4m")) <= 4
+
+
 def test_compaction_refuses_a_schema_that_would_lose_columns(spark, fragmented):
     too_narrow = ParquetTable(spark, fragmented.location, schemas.subset(schemas.NARROW_TRADE, "symbol", "hour_id"))
     with pytest.raises(ValueError, match="price"):

@@ -106,3 +106,13 @@ def test_settings_come_back_after_blocks_that_overlap(spark):
             second.enter_context(overridden(spark, {name: "1t"}))
         assert spark.conf.get(name) == "1t"
     assert spark.conf.get(name) == original
+
+
+def test_a_block_gets_its_own_setting_back_when_a_later_one_ends(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    original = spark.conf.get(name)
+    with overridden(spark, {name: "16m"}):
+        with overridden(spark, {name: "1t"}):
+            assert spark.conf.get(name) == "1t"
+        assert spark.conf.get(name) == "16m"
+    assert spark.conf.get(name) == original
